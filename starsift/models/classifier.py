@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from starsift.functions.labels import CLASSES, top_class
 from starsift.matrices import to_lists
 from starsift.models.boosting import BoostedTrees
-from starsift.models.features import Embeddings, MeanWordVectors, Tfidf
+from starsift.models.features import Embeddings, Features, MeanWordVectors, Tfidf
 from starsift.models.linear import CalibratedMargins, Logistic
+from starsift.models.transformer import NETWORK_FILE, Transformer
 from starsift.operators.joins import collect_if_small
 from starsift.sources import files, outputs
 from starsift.sources.tables import read_as
@@ -24,7 +25,7 @@ DESCRIPTION_FILE = "model.json"
 BIAS_TERM = "<bias>"
 MAX_MODEL_TERMS = 1_000_000
 
-_FEATURES = {kind.__name__: kind for kind in (Tfidf, MeanWordVectors, Embeddings)}
+_FEATURES = {kind.__name__: kind for kind in (Tfidf, MeanWordVectors, Embeddings, Transformer)}
 _HEADS = {kind.__name__: kind for kind in (Logistic, CalibratedMargins, BoostedTrees)}
 
 
@@ -33,7 +34,7 @@ class Classifier:
     """Features, and a head that turns them into the probabilities of the four classes."""
 
     name: str
-    features: Tfidf | MeanWordVectors | Embeddings
+    features: Features
     head: Logistic | CalibratedMargins | BoostedTrees
 
     def predict(
@@ -84,11 +85,28 @@ def from_term_table(model_terms: DataFrame) -> Classifier:
     return Classifier("tfidf_lr", Tfidf.of(table.filter(pa.array(~is_bias))), head)
 
 
+def from_tuned_transformer(folder: str) -> Classifier:
+    """An exported transformer that gives the four class scores, from a text's first 128 tokens."""
+    scores_as_given = np.eye(len(CLASSES) + 1, len(CLASSES), -1)
+    features = Transformer(folder, first_window_only=True)
+    return Classifier("transformer", features, Logistic(scores_as_given))
+
+
 def load_classifier(spark: SparkSession, path: str) -> Classifier:
-    """Load a saved model, the model that a job last published, or a Parquet table of terms."""
+    """Load a model from any of the forms it is kept in.
+
+    The path may hold a saved `Classifier`, the output of a job that publishes one, an exported
+    fine-tuned transformer, or a Parquet table of terms.
+    """
     folder = outputs.resolve(spark, path, "model", "a model")
-    if not files.exists(spark, f"{folder}/{DESCRIPTION_FILE}"):
-        return from_term_table(read_as(spark, folder, "model_terms"))
+    if files.exists(spark, f"{folder}/{DESCRIPTION_FILE}"):
+        return _load_saved(spark, folder)
+    if files.exists(spark, f"{folder}/{NETWORK_FILE}"):
+        return from_tuned_transformer(folder)
+    return from_term_table(read_as(spark, folder, "model_terms"))
+
+
+def _load_saved(spark: SparkSession, folder: str) -> Classifier:
     description = files.read_json(spark, f"{folder}/{DESCRIPTION_FILE}")
     if tuple(description["classes"]) != CLASSES:
         raise ValueError(f"The model at {folder} has other classes: {description['classes']}")

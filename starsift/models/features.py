@@ -1,12 +1,9 @@
-"""The three ways in which a review becomes a row of numbers.
-
-Each kind works in two steps: `attach` adds a `features` column to a DataFrame, and `to_matrix`
-turns a batch of that column into a matrix inside a task.
-"""
+"""The ways in which a review becomes a row of numbers."""
 
 import io
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +13,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.terms import tokens
-from starsift.matrices import SparseMatrix, ragged_lists, to_matrix
+from starsift.matrices import Matrix, SparseMatrix, ragged_lists, to_matrix
 from starsift.operators.word_vectors import pool_word_vectors
 from starsift.sources import files
 from starsift.workers import arrow_udf
 
 
+class Features(Protocol):
+    """What a classifier needs from its features."""
+
+    def attach(self, rows: DataFrame, source: Column, key: Sequence[str]) -> DataFrame:
+        """Add a `features` column made from `source`. The `key` columns identify a row."""
+
+    def to_matrix(self, batch: pa.Array, /) -> Matrix:
+        """Inside a task, turn a batch of that column into a matrix."""
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store whatever the class method `load` needs to restore these features."""
+
+
 @dataclass(frozen=True)
 class Tfidf:
     """Length-normalised TF-IDF weights over a fixed vocabulary of words and word pairs.

@@ -1,0 +1,128 @@
+"""Running a pretrained transformer inside tasks.
+
+The user supplies a folder with `model.onnx` and `tokenizer.json`, as the usual export tools write
+them. Executors need the `onnxruntime` and `tokenizers` packages; nothing else here does.
+"""
+
+import posixpath
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property, lru_cache
+
+import numpy as np
+import pyarrow as pa
+from pyspark import SparkFiles, TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from starsift.functions.text import or_empty
+from starsift.matrices import to_lists, to_matrix
+from starsift.sources import files
+from starsift.sources.scratch import new_folder
+from starsift.workers import arrow_udf
+
+NETWORK_FILE = "model.onnx"
+TOKENIZER_FILE = "tokenizer.json"
+WINDOW_TOKENS = 128
+WINDOWS_PER_CALL = 64
+
+_SETTINGS_FILE = "transformer.json"
+
+
+@lru_cache(maxsize=2)
+def _open(network_name: str, tokenizer_name: str, window_tokens: int) -> tuple:
+    """Load a shipped network and tokenizer, once per Python worker."""
+    import onnxruntime
+    from tokenizers import Tokenizer
+
+    options = onnxruntime.SessionOptions()
+    options.intra_op_num_threads = TaskContext.get().cpus()
+    tokenizer = Tokenizer.from_file(SparkFiles.get(tokenizer_name))
+    tokenizer.no_padding()
+    tokenizer.enable_truncation(window_tokens)
+    return onnxruntime.InferenceSession(SparkFiles.get(network_name), options), tokenizer
+
+
+def average_outputs(network, windows_per_text: Sequence[Sequence[Sequence[int]]]) -> np.ndarray:
+    """The network's output for each text, averaged over all tokens of all its windows.
+
+    An output per token gives a sentence embedding, which is scaled to length 1. An output per
+    window, such as class scores, is left unscaled. Windows of like length are run together, so
+    that little work goes into padding.
+    """
+    windows = [(row, ids) for row, parts in enumerate(windows_per_text) for ids in parts]
+    windows.sort(key=lambda window: len(window[1]))
+    expected = [each.name for each in network.get_inputs()]
+    sums = []
+    for start in range(0, len(windows), WINDOWS_PER_CALL):
+        group = [ids for _, ids in windows[start : start + WINDOWS_PER_CALL]]
+        lengths = np.array([len(ids) for ids in group])
+        mask = np.arange(max(1, lengths[-1])) < lengths[:, None]
+        padded = np.zeros(mask.shape, np.int64)
+        padded[mask] = np.concatenate(group)
+        inputs = {"input_ids": padded, "attention_mask": mask * 1, "token_type_ids": padded * 0}
+        output = network.run(None, {name: inputs[name] for name in expected})[0]
+        per_token = output.ndim == 3
+        sums.append((mask[:, None] @ output)[:, 0] if per_token else output * lengths[:, None])
+    totals = np.zeros((len(windows_per_text), sums[0].shape[1]))
+    for (row, _), window_sum in zip(windows, np.concatenate(sums), strict=True):
+        totals[row] += window_sum
+    token_counts = np.array([sum(map(len, parts)) for parts in windows_per_text])
+    scale = np.linalg.norm(totals, axis=1) if per_token else token_counts
+    return totals / np.where(scale > 0, scale, 1)[:, None]
+
+
+@dataclass(frozen=True)
+class Transformer:
+    """A transformer's output as the features of a text.
+
+    A text longer than the network's window is read window by window. `first_window_only` suits a
+    model that was tuned on texts cut to one window.
+    """
+
+    folder: str
+    window_tokens: int = WINDOW_TOKENS
+    first_window_only: bool = False
+
+    to_matrix = staticmethod(to_matrix)
+
+    @cached_property
+    def _shipped_names(self) -> list[str]:
+        """Send both files to the executors, under names that no other model uses."""
+        spark = SparkSession.active()
+        prefix = new_folder(spark, "transformer")
+        names = []
+        for name in (NETWORK_FILE, TOKENIZER_FILE):
+            source = files.require(spark, f"{self.folder}/{name}", "a transformer's file")
+            files.copy(spark, source, f"{prefix}-{name}")
+            spark.sparkContext.addFile(f"{prefix}-{name}")
+            names.append(f"{posixpath.basename(prefix)}-{name}")
+        return names
+
+    def encode(self, text: Column | str) -> Column:
+        """The output for a text; null counts as empty."""
+        names, window_tokens = self._shipped_names, self.window_tokens
+        window_limit = 1 if self.first_window_only else None
+
+        @arrow_udf("array<float>")
+        def run_transformer(texts: pa.Array) -> pa.Array:
+            network, tokenizer = _open(*names, window_tokens)
+            windows = [
+                [window.ids for window in [first, *first.overflowing][:window_limit]]
+                for first in map(tokenizer.encode, texts.to_pylist())
+            ]
+            return to_lists(average_outputs(network, windows).astype(np.float32))
+
+        return run_transformer(or_empty(text))
+
+    def attach(self, rows: DataFrame, source: Column, key: Sequence[str]) -> DataFrame:
+        return rows.withColumn("features", self.encode(source))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        for name in (NETWORK_FILE, TOKENIZER_FILE):
+            files.copy(spark, f"{self.folder}/{name}", f"{folder}/{name}")
+        settings = {name: getattr(self, name) for name in ("window_tokens", "first_window_only")}
+        files.write_json(spark, f"{folder}/{_SETTINGS_FILE}", settings)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Transformer":
+        return cls(folder, **files.read_json(spark, f"{folder}/{_SETTINGS_FILE}"))

@@ -15,7 +15,7 @@ from starsift.sources.tables import read_table, spread, table_path
 
 def run_preprocess(
     spark: SparkSession, source: str, output: str, profile: str = "basic", file_format: str = "csv"
-) -> None:
+) -> DataFrame:
     """Clean labelled reviews, drop those left too short, and publish an 80/20 split by label.
 
     The 'full' profile also folds accents, and keeps the rating, the purchase flag and the style
@@ -38,6 +38,7 @@ def run_preprocess(
         layout = {"file_format": file_format, "schema": split.schema.toDDL()}
         files.write_json(spark, f"{version}/layout.json", layout)
         outputs.write_report(spark, version, _report(cleaned, split))
+    return read_split(spark, output)
 
 
 def _report(cleaned: DataFrame, split: DataFrame) -> dict:
@@ -64,10 +65,9 @@ def _ingest_and_preprocess(
     spark: SparkSession, data_dir: str, output: str | None, profile: str, file_format: str
 ) -> DataFrame:
     output = output or new_folder(spark, "preprocessed")
-    labelled, split = f"{output}/labelled", f"{output}/split"
+    labelled = f"{output}/labelled"
     run_ingest(spark, table_path(data_dir, "raw_reviews"), labelled, file_format=file_format)
-    run_preprocess(spark, labelled, split, profile, file_format)
-    return read_split(spark, split)
+    return run_preprocess(spark, labelled, f"{output}/split", profile, file_format)
 
 
 def preprocess_basic(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -32,8 +32,7 @@ def deployed_model(spark: SparkSession, data_dir: str, model: str | None = None)
     return load_classifier(spark, model or table_path(data_dir, "model_terms"))
 
 
-def checked_requests(spark: SparkSession, data_dir: str, *kinds: str) -> DataFrame:
-    """The requests of the given kinds, each once, with the outcome of their validation."""
+def _checked_requests(spark: SparkSession, data_dir: str, *kinds: str) -> DataFrame:
     received = read_table(spark, data_dir, "score_requests").where(F.col("kind").isin(*kinds))
     return requests.check_requests(received.distinct())
 
@@ -54,7 +53,7 @@ def validate_score_requests(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Check single and batch requests; publish the `accepted` ones and the `quarantine`."""
-    checked = checked_requests(spark, data_dir, "single", "batch")
+    checked = _checked_requests(spark, data_dir, "single", "batch")
     trimmed = checked.where(_is_accepted()).drop("text", "texts")
     with outputs.publish(spark, output or new_folder(spark, "requests")) as version:
         accepted, rejected = _store_beside_quarantine(trimmed, "accepted", checked, version)
@@ -93,7 +92,7 @@ def score_single_requests(
 ) -> DataFrame:
     """Classify each valid single request, by the spam rule or else by the model."""
     return _answer_requests(
-        checked_requests(spark, data_dir, "single"),
+        _checked_requests(spark, data_dir, "single"),
         deployed_model(spark, data_dir, model),
         clean,
         output,
@@ -111,7 +110,7 @@ def score_batch_requests(
     """Answer each valid batch with its ordered predictions; return one row per prediction."""
     in_order = F.sort_array(F.collect_list(F.struct("entry_no", "text", *_VERDICT)))
     responses = _answer_requests(
-        checked_requests(spark, data_dir, "batch"),
+        _checked_requests(spark, data_dir, "batch"),
         deployed_model(spark, data_dir, model),
         clean,
         output,
@@ -130,7 +129,7 @@ def split_pasted_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def explain_predictions(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     """List the terms for and against the model's prediction, for single requests that ask."""
     by_model = ~is_spam("text", "verified_purchase", "serving")
-    asking = checked_requests(spark, data_dir, "single").where(
+    asking = _checked_requests(spark, data_dir, "single").where(
         F.col("want_explanation") & _is_accepted() & by_model
     )
     return scoring.explain(asking, deployed_model(spark, data_dir, model), ["request_id"])

@@ -1,0 +1,54 @@
+"""Jobs around a pretrained transformer that the user supplies; see `models.transformer`."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from starsift.functions.labels import probability_columns
+from starsift.models.classifier import load_classifier
+from starsift.models.recipes import TrainingData, TransformerRecipe
+from starsift.models.runs import train_and_record
+from starsift.models.transformer import Transformer
+from starsift.operators import requests
+from starsift.sources import outputs
+from starsift.sources.scratch import new_folder
+from starsift.sources.tables import read_table, spread
+
+
+def publish_embeddings(reviews: DataFrame, encoder: str, output: str) -> DataFrame:
+    """Encode the whole `text` of each review, and publish the vectors for `run_training`."""
+    vectors = reviews.select("review_id", Transformer(encoder).encode("text").alias("embedding"))
+    with outputs.publish(reviews.sparkSession, output) as version:
+        return outputs.store(vectors, f"{version}/vectors")
+
+
+def encode_sentences(
+    spark: SparkSession, data_dir: str, encoder: str, output: str | None = None
+) -> DataFrame:
+    """Publish a sentence embedding of every labelled review."""
+    reviews = spread(read_table(spark, data_dir, "labeled_reviews"))
+    return publish_embeddings(reviews, encoder, output or new_folder(spark, "embeddings"))
+
+
+def finetune_transformer(
+    spark: SparkSession, data_dir: str, encoder: str, output: str | None = None
+) -> DataFrame:
+    """Train and record a classification layer on a frozen encoder; return its test predictions."""
+    data = TrainingData(read_table(spark, data_dir, "labeled_reviews"), cross_validate=False)
+    output = output or new_folder(spark, "training")
+    return train_and_record(TransformerRecipe(encoder), data, f"{output}/runs").predictions
+
+
+def score_with_transformer(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
+    """Give every review in a valid request the class probabilities of a stored transformer."""
+    checked = requests.check_requests(read_table(spark, data_dir, "score_requests").distinct())
+    key = ["request_id", "entry_no"]
+    entries = requests.list_entries(checked.where(F.col("outcome") == requests.ACCEPTED))
+    # Spark sizes tasks by their bytes, which would leave most cores idle for work this heavy.
+    evened = entries.repartition(spark.sparkContext.defaultParallelism, *key)
+    probabilities = probability_columns(F.col("probabilities"))
+    return (
+        load_classifier(spark, model)
+        .predict(evened, F.col("text"), key)
+        .withColumns(probabilities)
+        .select(*key, "predicted", "confidence", *probabilities)
+    )

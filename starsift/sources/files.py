@@ -52,6 +52,14 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         stream.close()
 
 
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file to a new path, also between file systems. An existing file is an error."""
+    (source_system, old), (target_system, new) = _locate(spark, source), _locate(spark, target)
+    spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(
+        source_system.open(old), target_system.create(new, False), spark._jsc.hadoopConfiguration()
+    )
+
+
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     """Store a value as one line of JSON, which `spark.read.json` can read as well."""
     write_bytes(spark, path, json.dumps(value).encode() + b"\n")

@@ -1,0 +1,31 @@
+from types import SimpleNamespace
+
+import numpy as np
+
+from starsift.models import transformer
+
+
+class Network:
+    """Stands in for an ONNX session. Its output for a token is the token's id and a 1."""
+
+    def __init__(self, per_token: bool):
+        self.per_token = per_token
+
+    def get_inputs(self):
+        return [SimpleNamespace(name="input_ids"), SimpleNamespace(name="attention_mask")]
+
+    def run(self, _, inputs):
+        assert list(inputs) == ["input_ids", "attention_mask"]
+        states = np.stack([inputs["input_ids"], np.ones(inputs["input_ids"].shape)], axis=2)
+        return [states if self.per_token else states[:, 0]]
+
+
+def test_embeddings_average_all_windows_and_ignore_padding(monkeypatch):
+    monkeypatch.setattr(transformer, "WINDOWS_PER_CALL", 2)
+    embeddings = transformer.average_outputs(Network(True), [[[1, 1, 0], [1]], [[]], [[2, 2, 0]]])
+    assert np.allclose(embeddings, [[0.6, 0.8], [0, 0], [0.8, 0.6]])
+
+
+def test_class_scores_are_passed_on_unscaled():
+    scores = transformer.average_outputs(Network(False), [[[7, 1, 1]], [[4]]])
+    assert np.allclose(scores, [[7, 1], [4, 1]])
