@@ -17,7 +17,7 @@ from starsift.matrices import Matrix, SparseMatrix, log_softmax
 from starsift.models.training_set import Block, TrainingSet, balanced_weights
 
 _REMEMBERED_STEPS = 20
-_RELATIVE_TOLERANCE = 1e-5
+_RELATIVE_TOLERANCE = 1e-6
 _SMALLEST_STEP = 1e-12
 
 # From a block and its scores, the block's loss and the loss's derivative by each score.

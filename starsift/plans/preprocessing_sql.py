@@ -7,7 +7,9 @@ CLEAN_TEXTS = f"SELECT review_id, {cleaned('text')} AS clean_text FROM raw_revie
 
 TEXT_FEATURES = f"SELECT review_id, {style_columns('text')} FROM raw_reviews"
 
-_UNLINKED = replace_all(replace_all("lower(text)", "<[^>]+>"), r"(https?://|www\.)[^\t-\r ]+")
+# Unicode lower-cases the dotted capital I to an i and a combining dot; DuckDB drops the dot.
+_LOWERED = "lower(replace(text, chr(304), 'i' || chr(775)))"
+_UNLINKED = replace_all(replace_all(_LOWERED, "<[^>]+>"), r"(https?://|www\.)[^\t-\r ]+")
 _LETTERS_AND_SPACE = replace_all(_UNLINKED, r"[^a-z\t-\r ]")
 
 # These two leave out the split, because which reviews land on which side is a random draw.

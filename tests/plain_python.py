@@ -28,7 +28,8 @@ def style(text: str | None) -> tuple:
 
 def is_spam(text: str | None, verified: bool | None, rule_set: str) -> bool:
     text = text or ""
-    hits = (re.search(PATTERNS[name], text, re.IGNORECASE) for name in RULE_SETS[rule_set])
+    patterns = (PATTERNS[name].replace(r"\p{Nd}", r"\d") for name in RULE_SETS[rule_set])
+    hits = (re.search(pattern, text, re.IGNORECASE) for pattern in patterns)
     return verified is False and (len(text.strip()) < 20 or any(hits))
 
 

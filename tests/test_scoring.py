@@ -169,7 +169,8 @@ def test_raw_and_clean_scoring_are_compared_per_dataset(spark, data_dir, model):
 
 def test_requests_are_judged_at_the_limits(spark, tmp_path):
     texts = [None, "four", "five!", "🎿" * 5000, "a" * 5001, "　" * 5, " a   "]
-    batches = [None, [], ["a", None], ["", "\xa0"], ["a"] * 500, ["a"] + [""] * 500, [" ", "a", "a"]]
+    batches = [None, [], ["a", None], ["", "\xa0"]]
+    batches += [["a"] * 500, ["a"] + [""] * 500, [" ", "a", "a"]]
     payloads = [{"kind": "single", "text": text, "texts": ["ignored"]} for text in texts]
     payloads += [{"kind": "batch", "text": "ignored", "texts": batch} for batch in batches]
     payloads += [{"kind": "paste", "text": "a\r\n\n b c\n" * lines} for lines in (0, 10, 11)]

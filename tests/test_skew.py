@@ -55,6 +55,7 @@ def test_ranks_are_found_among_clustered_and_extreme_keys(spark):
 
 
 def test_top_rows_are_cut_before_the_shuffle(spark, capsys):
-    top_per_group(spark.range(9).withColumn("g", F.col("id") % 2), ["g"], ["id"], 1000).explain()
+    rows = spark.range(10**9).withColumn("parity", F.col("id") % 2)
+    top_per_group(rows, ["parity"], ["id"], 1000).explain()
     plan = capsys.readouterr().out
     assert plan.index("Exchange") < plan.index("1000, Partial")

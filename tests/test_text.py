@@ -1,7 +1,7 @@
 import sys
 import unicodedata
 
-from hypothesis import given, settings
+from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -54,7 +54,7 @@ def test_accent_folding_agrees_with_unicode_on_every_decomposable_character(spar
     assert evaluate(spark, characters, text.fold_to_ascii("text")) == expected
 
 
-@settings(max_examples=12, deadline=None, database=None, derandomize=True)
+@settings(max_examples=12, deadline=None, database=None, derandomize=True, phases=[Phase.generate])
 @given(texts=AWKWARD_TEXTS)
 def test_expressions_agree_with_plain_python(spark, texts):
     columns = [
