@@ -46,7 +46,9 @@ def _preconditioner(data: TrainingSet, curvatures: np.ndarray) -> tuple[int, Cal
     (moments,) = data.total(second_moments)
     if moments.shape[1] == 1:
         return len(moments), lambda gradient: gradient / (moments + 1)
-    inverse = np.linalg.inv(moments + np.eye(len(moments)))
+    # Not `np.linalg.inv`: some OpenBLAS builds hang in it once the process has forked the JVM.
+    spectrum, axes = np.linalg.eigh(moments)
+    inverse = (axes / (np.abs(spectrum) + 1)) @ axes.T
     return len(moments), lambda gradient: inverse @ gradient
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.labels import CLASSES, class_code
 from starsift.matrices import Matrix
-from starsift.workers import map_batches
+from starsift.workers import map_batches, speed_up_short_tasks
 
 _MIN_ROWS_PER_TASK = 10_000
 _MAX_ROWS_PER_TASK = 200_000
@@ -37,8 +37,13 @@ def add_parts(first: tuple, second: tuple) -> tuple:
 
 def reduce_blocks(blocks: RDD, summarise: Callable, merge: Callable = add_parts) -> Any:
     """One pass: summarise every block and merge the summaries in a tree of bounded fan-in."""
+
+    def in_task(block: Any) -> Any:
+        speed_up_short_tasks()
+        return summarise(block)
+
     depth = max(1, math.ceil(math.log(blocks.getNumPartitions(), _REDUCE_FAN_IN)))
-    return blocks.map(summarise).treeReduce(merge, depth)
+    return blocks.map(in_task).treeReduce(merge, depth)
 
 
 def balanced_weights(class_sizes: np.ndarray) -> np.ndarray:

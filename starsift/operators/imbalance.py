@@ -4,11 +4,11 @@ SMOTE is due to Chawla et al. (2002), ADASYN to He et al. (2008).
 """
 
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.concurrency import computed_once, side_by_side
 from starsift.functions.draws import SEED, draw_below, draw_fraction, shuffle_key
 from starsift.functions.labels import class_code, is_class
 from starsift.functions.numbers import is_finite_array, round_ratio
@@ -86,6 +86,7 @@ class Oversampler:
 
     def __init__(self, examples: DataFrame, recall: float | None = None, seed: int = SEED):
         self._examples = examples.select("review_id", "label", "embedding")
+        self._spark = examples.sparkSession
         self._recall = recall
         self._seed = seed
         self._sizes = class_sizes(examples)
@@ -94,7 +95,7 @@ class Oversampler:
         self._in_minority = F.col("label").isin(*self._deficits)
         self._minority = self._examples.where(self._in_minority)
 
-    @cached_property
+    @computed_once
     def neighbours(self) -> DataFrame:
         """Each minority example's nearest examples of its own class."""
         points = self._minority.withColumnRenamed("label", "scope")
@@ -103,7 +104,7 @@ class Oversampler:
         ).withColumnRenamed("scope", "label")
         return checkpoint(found.select("review_id", "place", "neighbour_id", "label", "distance"))
 
-    @cached_property
+    @computed_once
     def allocation(self) -> DataFrame:
         """Each minority example's share of synthetic rows, by its neighbours of other classes."""
         points = self._examples.select(
@@ -140,19 +141,21 @@ class Oversampler:
             raise ValueError(f"Unknown oversampling strategy: {strategy}")
         too_small = any(self._sizes[label] <= NEIGHBOURS for label in self._deficits)
         if strategy == "none" or too_small or not self._deficits:
-            nothing = local_table(self._examples.sparkSession, [], _SYNTHETIC_SCHEMA)
-            return self._result(strategy, "none", nothing, {})
+            applied, added, synthetic = "none", {}, local_table(self._spark, [], _SYNTHETIC_SCHEMA)
+        else:
+            steps = [lambda: self._choose_bases(strategy), lambda: self.neighbours]
+            (applied, added, bases), _ = side_by_side(self._spark, steps)
+            synthetic = self._interpolate(bases)
+        after = {label: size + added.get(label, 0) for label, size in self._sizes.items()}
+        return Oversampled(strategy, applied, self._examples, synthetic, self._sizes, after)
+
+    def _choose_bases(self, strategy: str) -> tuple[str, dict[str, int], DataFrame]:
+        """The strategy that applies, the rows it adds per class, and the base of each."""
         if strategy == "adasyn":
             added = dict(self.allocation.groupBy("label").sum("to_generate").collect())
             if all(added.values()):
-                bases = self._allocated_bases(sum(added.values()))
-                return self._result(strategy, "adasyn", self._interpolate(bases), added)
-        bases = self._uniform_bases()
-        return self._result(strategy, "smote", self._interpolate(bases), self._deficits)
-
-    def _result(self, requested: str, strategy: str, synthetic: DataFrame, added: dict):
-        after = {label: size + added.get(label, 0) for label, size in self._sizes.items()}
-        return Oversampled(requested, strategy, self._examples, synthetic, self._sizes, after)
+                return "adasyn", added, self._allocated_bases(sum(added.values()))
+        return "smote", self._deficits, self._uniform_bases()
 
     def _number_within_class(self, rows: DataFrame, step: str) -> DataFrame:
         """Line up each class at random and add `reached`, the running total of `step`."""
@@ -162,7 +165,7 @@ class Oversampler:
         return numbered.withColumnRenamed("review_id", "base_id")
 
     def _tasks_for(self, draws: int) -> int:
-        cores = self._examples.sparkSession.sparkContext.defaultParallelism
+        cores = self._spark.sparkContext.defaultParallelism
         return max(1, min(draws // 1000, cores), draws // (10 * _DRAWS_PER_SLICE))
 
     def _uniform_bases(self) -> DataFrame:
@@ -174,7 +177,7 @@ class Oversampler:
             per_stratum("label", self._sizes), "label", "synthetic_no", seed=self._seed
         )
         draws = (
-            self._examples.sparkSession.range(1, most + 1, numPartitions=self._tasks_for(most))
+            self._spark.range(1, most + 1, numPartitions=self._tasks_for(most))
             .toDF("synthetic_no")
             .withColumn("label", F.explode(F.lit(list(self._deficits))))
             .where(F.col("synthetic_no") <= per_stratum("label", self._deficits))

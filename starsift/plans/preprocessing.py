@@ -1,8 +1,11 @@
 """Preprocessing: from labelled reviews to cleaned train and test sets."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.concurrency import side_by_side
 from starsift.functions.text import clean_full
 from starsift.operators import reviews
 from starsift.operators.sampling import split_train_test
@@ -34,10 +37,11 @@ def run_preprocess(
     )
     split = split_train_test(cleaned.where("kept").drop("kept"))
     with outputs.publish(spark, output) as version:
-        write_reviews(split, f"{version}/reviews", file_format, ["split"])
+        write = partial(write_reviews, split, f"{version}/reviews", file_format, ["split"])
+        _, report = side_by_side(spark, [write, partial(_report, cleaned, split)])
         layout = {"file_format": file_format, "schema": split.schema.toDDL()}
         files.write_json(spark, f"{version}/layout.json", layout)
-        outputs.write_report(spark, version, _report(cleaned, split))
+        outputs.write_report(spark, version, report)
     return read_split(spark, output)
 
 

@@ -1,10 +1,12 @@
 """Making this package available to the Python workers of a session."""
 
+import gc
 import io
 import threading
 import weakref
 import zipfile
 from collections.abc import Callable, Iterator
+from functools import cache
 from importlib import resources
 from importlib.resources.abc import Traversable
 
@@ -42,6 +44,15 @@ def ship_package(spark: SparkSession) -> None:
         _supplied_contexts.add(spark.sparkContext)
 
 
+@cache
+def speed_up_short_tasks() -> None:
+    """Exempt a worker's loaded modules from the garbage collection that follows every task.
+
+    Walking them takes some 30 ms, which is longer than a learner's pass over a block.
+    """
+    gc.freeze()
+
+
 def arrow_udf(result_type: str) -> Callable:
     """Spark's `arrow_udf` decorator, for a function that uses this package."""
     ship_package(SparkSession.active())
