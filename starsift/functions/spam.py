@@ -1,5 +1,9 @@
 """Rules that catch promotional and throwaway reviews without a model."""
 
+import re
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,31 +11,31 @@ from starsift.functions.text import is_ascii, or_empty, strip
 
 SHORT_TEXT_LENGTH = 20
 
-# Signs of spam, as regular expressions over case-folded text.
-PATTERNS = {
-    "http": "https?://",
-    "www": r"www\.",
-    "click_here": "click here",
-    "buy_now": "buy now",
-    "discount_code": "discount code",
-    "promo_code": "promo code",
-    "free_shipping": "free shipping",
-    "limited_offer": "limited offer",
-    "contact_me": "contact me",
-    "message_me": "message me",
-    "cliquez_ici": "cliquez ici",
-    "dollar_amount": r"\$\p{Nd}",
-    "exclamations": "!!!!",
-    "letter_run": "[a-z]{10}",
+# Signs of spam in case-folded text: phrases found anywhere in it, then regular expressions.
+PHRASES = {
+    "http": ["http://", "https://"],
+    "www": ["www."],
+    "click_here": ["click here"],
+    "buy_now": ["buy now"],
+    "discount_code": ["discount code"],
+    "promo_code": ["promo code"],
+    "free_shipping": ["free shipping"],
+    "limited_offer": ["limited offer"],
+    "contact_me": ["contact me"],
+    "message_me": ["message me"],
+    "cliquez_ici": ["cliquez ici"],
+    "exclamations": ["!!!!"],
 }
+PATTERNS = {"dollar_amount": r"\$\p{Nd}", "letter_run": "[a-z]{10}"}
+RULES = (*PHRASES, *PATTERNS)
 
-# The patterns in force at each stage. Every set contains the one before it.
+# The rules in force at each stage. Every set contains the one before it.
 RULE_SETS = {
     "preprocess": [
-        name for name in PATTERNS if name not in ("contact_me", "message_me", "cliquez_ici")
+        name for name in RULES if name not in ("contact_me", "message_me", "cliquez_ici")
     ],
-    "ingest": [name for name in PATTERNS if name != "cliquez_ici"],
-    "serving": list(PATTERNS),
+    "ingest": [name for name in RULES if name != "cliquez_ici"],
+    "serving": list(RULES),
 }
 
 # Dotted and dotless I, long s and the Kelvin sign: the non-ASCII case variants of ASCII letters.
@@ -39,7 +43,7 @@ _CASE_VARIANTS = {"İ": "i", "ı": "i", "ſ": "s", "K": "k"}
 
 
 def fold_case(text: Column | str) -> Column:
-    """The form of a text that `PATTERNS` are matched against."""
+    """The form of a text that the rules are matched against."""
     text = or_empty(text)
     folded = F.translate(text, "".join(_CASE_VARIANTS), "".join(_CASE_VARIANTS.values()))
     return F.lower(F.when(is_ascii(text), text).otherwise(folded))
@@ -55,9 +59,18 @@ def is_verified(verified: Column | str) -> Column:
     return F.coalesce(verified, F.lit(True))
 
 
+def matches(folded_text: Column, rule: str) -> Column:
+    """Whether a text that went through `fold_case` meets one rule."""
+    if rule in PATTERNS:
+        return folded_text.rlike(PATTERNS[rule])
+    return reduce(or_, map(folded_text.contains, PHRASES[rule]))
+
+
 def is_spam(text: Column | str, verified: Column | str, rule_set: str) -> Column:
-    """Whether an unverified review is very short or matches a pattern of the named rule set."""
-    any_pattern = "|".join(PATTERNS[name] for name in RULE_SETS[rule_set])
+    """Whether an unverified review is very short or meets a rule of the named set."""
+    rules = RULE_SETS[rule_set]
+    phrases = (re.escape(phrase) for rule in rules for phrase in PHRASES.get(rule, ()))
+    any_rule = "|".join([*phrases, *(PATTERNS[rule] for rule in rules if rule in PATTERNS)])
     return F.when(is_verified(verified), False).otherwise(
-        is_short(text) | fold_case(text).rlike(any_pattern)
+        is_short(text) | fold_case(text).rlike(any_rule)
     )

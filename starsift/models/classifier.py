@@ -15,6 +15,7 @@ from starsift.matrices import to_lists
 from starsift.models.boosting import BoostedTrees
 from starsift.models.features import Embeddings, Features, MeanWordVectors, Tfidf
 from starsift.models.linear import CalibratedMargins, Logistic
+from starsift.models.term_table import BIAS_TERM, COEFFICIENTS, JoinedTerms
 from starsift.models.transformer import NETWORK_FILE, Transformer
 from starsift.operators.joins import collect_if_small
 from starsift.sources import files, outputs
@@ -22,10 +23,11 @@ from starsift.sources.tables import read_as
 from starsift.workers import arrow_udf
 
 DESCRIPTION_FILE = "model.json"
-BIAS_TERM = "<bias>"
-MAX_MODEL_TERMS = 1_000_000
+IN_TASK_TERMS = 500_000
 
-_FEATURES = {kind.__name__: kind for kind in (Tfidf, MeanWordVectors, Embeddings, Transformer)}
+_FEATURES = {
+    kind.__name__: kind for kind in (Tfidf, JoinedTerms, MeanWordVectors, Embeddings, Transformer)
+}
 _HEADS = {kind.__name__: kind for kind in (Logistic, CalibratedMargins, BoostedTrees)}
 
 
@@ -73,23 +75,34 @@ class Classifier:
         files.write_json(spark, f"{folder}/{DESCRIPTION_FILE}", description)
 
 
+def _softmax_of_features(intercepts: np.ndarray) -> Logistic:
+    return Logistic(np.vstack([intercepts, np.eye(len(CLASSES))]))
+
+
+def _coefficients(table: pa.Table) -> np.ndarray:
+    return np.column_stack([table[name].to_numpy() for name in COEFFICIENTS])
+
+
 def from_term_table(model_terms: DataFrame) -> Classifier:
-    """The linear model in a table of terms, idf and class weights. `BIAS_TERM` has intercepts."""
-    table = collect_if_small(model_terms, MAX_MODEL_TERMS)
+    """The linear model in a table of terms, whose `BIAS_TERM` row holds the intercepts.
+
+    Up to `IN_TASK_TERMS` terms are sent to every task. A larger table is joined instead.
+    """
+    table = collect_if_small(model_terms, IN_TASK_TERMS)
     if table is None:
-        raise ValueError(f"A model is sent to every task, so it may have {MAX_MODEL_TERMS} terms")
-    table = table.sort_by("term")
-    is_bias = pc.equal(table["term"], BIAS_TERM).to_numpy()
-    weights = np.column_stack([table[f"w_{name.lower()}"].to_numpy() for name in CLASSES])
-    head = Logistic(np.vstack([weights[is_bias].sum(axis=0), weights[~is_bias]]))
-    return Classifier("tfidf_lr", Tfidf.of(table.filter(pa.array(~is_bias))), head)
+        bias = model_terms.where(F.col("term") == BIAS_TERM).toArrow()
+        head = _softmax_of_features(_coefficients(bias).sum(axis=0))
+        return Classifier("tfidf_lr", JoinedTerms(model_terms), head)
+    is_bias = pc.field("term") == BIAS_TERM
+    bias, terms = table.filter(is_bias), table.filter(~is_bias).sort_by("term")
+    head = Logistic(np.vstack([_coefficients(bias).sum(axis=0), _coefficients(terms)]))
+    return Classifier("tfidf_lr", Tfidf.of(terms), head)
 
 
 def from_tuned_transformer(folder: str) -> Classifier:
     """An exported transformer that gives the four class scores, from a text's first 128 tokens."""
-    scores_as_given = np.eye(len(CLASSES) + 1, len(CLASSES), -1)
     features = Transformer(folder, first_window_only=True)
-    return Classifier("transformer", features, Logistic(scores_as_given))
+    return Classifier("transformer", features, _softmax_of_features(np.zeros(len(CLASSES))))
 
 
 def load_classifier(spark: SparkSession, path: str) -> Classifier:

@@ -1,27 +1,18 @@
-"""Serving a classifier: the spam rule ahead of it, and the terms behind its predictions."""
+"""Serving a classifier: the spam rule ahead of it, and the answers that callers get."""
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions import labels
 from starsift.functions.labels import CLASSES, RELIABLE_CONFIDENCE, SPAM
 from starsift.functions.spam import is_spam
-from starsift.functions.terms import tokens
 from starsift.functions.text import clean_full
-from starsift.matrices import SparseMatrix
 from starsift.models.classifier import Classifier
-from starsift.models.features import Embeddings, Tfidf
-from starsift.models.linear import Logistic
-from starsift.operators.ordering import top_per_group
-from starsift.workers import arrow_udf, map_batches
+from starsift.models.features import Embeddings
 
 SERVED_DECIMALS = 4
-EXPLANATION_TERMS = 5
-ATTRIBUTION_TERMS = 20
 
 
 def classify(
@@ -57,99 +48,8 @@ def round_as_served(predictions: DataFrame) -> DataFrame:
     return predictions.withColumns({name: F.bround(name, SERVED_DECIMALS) for name in names})
 
 
-def prediction_counts() -> list[Column]:
-    """Aggregates that count the predictions per label, and the unreliable ones."""
-    return [
-        *(F.count_if(F.col("label") == name).alias(name) for name in CLASSES),
-        F.count_if(~F.col("is_reliable")).alias("low_confidence"),
-    ]
-
-
-def has_term_weights(classifier: Classifier) -> bool:
-    """Whether a model's score for a class is a plain weighted sum of terms."""
-    return isinstance(classifier.features, Tfidf) and isinstance(classifier.head, Logistic)
-
-
-def _contributions(
-    tfidf: Tfidf, head: Logistic, batch: pa.Array
-) -> tuple[np.ndarray, SparseMatrix]:
-    """Each row's predicted class code, and what each of its terms adds to that class's score."""
-    weights = tfidf.to_matrix(batch)
-    codes = head.probabilities(weights).argmax(axis=1)
-    coefficients = head.weights[1:][weights.columns, codes[weights.rows]]
-    return codes, weights._replace(values=weights.values * coefficients)
-
-
-def explain(
-    reviews: DataFrame, classifier: Classifier, key: Sequence[str], count: int = EXPLANATION_TERMS
-) -> DataFrame:
-    """The terms of each `text` that speak most for and most against its predicted class.
-
-    A model without term weights explains nothing, and gives no rows.
-    """
-    result_type = "struct<code: bigint, terms: array<struct<term: string, contribution: double>>>"
-    tfidf, head = classifier.features, classifier.head
-
-    @arrow_udf(result_type)
-    def attribute(batch: pa.Array) -> pa.Array:
-        codes, contributions = _contributions(tfidf, head, batch)
-        terms = tfidf.name_entries(contributions, "contribution")
-        return pa.StructArray.from_arrays([pa.array(codes), terms], ["code", "terms"])
-
-    def strongest(sign: int) -> Column:
-        keyed = F.transform(
-            F.filter("attribution.terms", lambda term: term.contribution * sign > 0),
-            lambda term: F.struct((term.contribution * -sign).alias("order"), term.alias("entry")),
-        )
-        return F.slice(F.sort_array(keyed), 1, count)["entry"]
-
-    explainable = has_term_weights(classifier)
-    attribution = attribute(tokens("text")) if explainable else F.lit(None).cast(result_type)
-    sides = F.create_map(F.lit("positive"), strongest(1), F.lit("negative"), strongest(-1))
-    return (
-        reviews.select(*key, attribution.alias("attribution"))
-        .select(*key, "attribution.code", F.explode(sides).alias("direction", "entries"))
-        .select(*key, "code", "direction", F.posexplode("entries").alias("position", "entry"))
-        .select(
-            *key,
-            "direction",
-            (F.col("position") + 1).alias("place"),
-            labels.class_name(F.col("code").cast("int")).alias("label"),
-            "entry.term",
-            F.bround("entry.contribution", SERVED_DECIMALS).alias("contribution"),
-        )
-    )
-
-
-def strongest_terms(
-    reviews: DataFrame, classifier: Classifier, count: int = ATTRIBUTION_TERMS
-) -> DataFrame:
-    """Per predicted class, the terms that contribute most to it over all the reviews' texts."""
-    if not has_term_weights(classifier):
-        raise ValueError(f"Model {classifier.name} has no term weights to attribute")
-    tfidf, head = classifier.features, classifier.head
-
-    def total_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
-        codes, contributions = _contributions(tfidf, head, batch["tokens"])
-        cells = contributions.columns * len(CLASSES) + codes[contributions.rows]
-        review_counts = np.bincount(cells)
-        filled = np.flatnonzero(review_counts)
-        return pa.record_batch(
-            {
-                "label": pa.array(CLASSES).take(filled % len(CLASSES)),
-                "term": tfidf.terms.take(filled // len(CLASSES)),
-                "total": np.bincount(cells, contributions.values)[filled].astype(float),
-                "reviews": review_counts[filled],
-            }
-        )
-
-    token_lists = reviews.select(tokens("text").alias("tokens"))
-    schema = "label string, term string, total double, reviews bigint"
-    totals = (
-        map_batches(token_lists, total_batch, schema)
-        .groupBy("label", "term")
-        .agg(F.sum("total").alias("total_contribution"), F.sum("reviews").alias("reviews"))
-        .where(F.col("total_contribution") > 0)
-    )
-    ranked = top_per_group(totals, ["label"], [F.desc("total_contribution"), "term"], count)
-    return ranked.select("label", "place", "term", "total_contribution", "reviews")
+def count_predictions(predictions: DataFrame) -> dict[str, int]:
+    """The number of predictions per label, and of unreliable ones."""
+    per_label = (F.count_if(F.col("label") == name).alias(name) for name in CLASSES)
+    unsure = F.count_if(~F.col("is_reliable")).alias("low_confidence")
+    return predictions.agg(*per_label, unsure).first().asDict()

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions import labels
+from starsift.functions.histograms import CONFIDENCE_BOUNDS
 from starsift.functions.labels import CLASSES
 from starsift.functions.numbers import is_finite_array, ratio_or_zero
 
@@ -97,3 +98,26 @@ def evaluate(pairs: DataFrame, by: Sequence[str] = (), also: Sequence[Column] =
         )
         .drop("cells")
     )
+
+
+def accuracy_above_thresholds(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group and confidence threshold: the predictions that reach it, and their accuracy."""
+    reached = (F.col("confidence") >= threshold for threshold in CONFIDENCE_BOUNDS)
+    correct = F.col("label") == F.col("predicted")
+    tallies = (
+        F.struct(F.count_if(each).alias("reliable"), F.count_if(each & correct).alias("correct"))
+        for each in reached
+    )
+    by_threshold = F.map_from_arrays(F.lit(list(CONFIDENCE_BOUNDS)), F.array(*tallies))
+    return (
+        pairs.groupBy(*by)
+        .agg(F.count("*").alias("reviews"), by_threshold.alias("tallies"))
+        .select(*by, "reviews", F.explode("tallies").alias("threshold", "tally"))
+        .select(
+            *by,
+            "threshold",
+            "tally.reliable",
+            (F.col("tally.reliable") / F.col("reviews")).alias("coverage"),
+            F.try_divide("tally.correct", "tally.reliable").alias("accuracy"),
+        )
+    )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators.joins import join_lookup
+from starsift.operators.joins import Lookup
 from starsift.operators.reviews import labelled_columns, rejection_reason, with_costly_column
 from starsift.sources.review_files import (
     RATING_FIELDS,
@@ -82,7 +82,7 @@ def _field_value(name_column: str, json_types: str, sql_type: str) -> Column:
 def label_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """Give every line an `outcome`, and the kept ones their text, rating, flag and label."""
     layouts = layouts.drop("total_lines", "malformed_lines")
-    decoded = parse_lines(join_lookup(lines, layouts, ["export_name"], ["line_id"])).withColumns(
+    decoded = parse_lines(Lookup(layouts).join(lines, ["export_name"], ["line_id"])).withColumns(
         {
             "text": _field_value("text_field", "STRING", "string"),
             "rating": _field_value("rating_field", "BIGINT|DECIMAL|DOUBLE", "double"),

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from starsift.functions.labels import is_class
 from starsift.functions.text import fingerprint, or_empty
-from starsift.operators.joins import join_lookup
-from starsift.sources.scratch import stage
+from starsift.operators.joins import Lookup
+from starsift.sources.scratch import checkpoint
 
 MAX_COMMENT_LENGTH = 500
 OTHER_LABEL = "OTHER"
@@ -76,19 +76,15 @@ def merge_corrections(training: DataFrame, held_out: DataFrame, posts: DataFrame
     """
     text_key = fingerprint("text").alias("text_key")
     latest = F.max(F.struct("posted_at", "post_id", "correct_label", "text")).alias("latest")
-    corrections = stage(
+    corrections = checkpoint(
         valid_posts(posts)
         .where(is_class("correct_label"))
         .groupBy(text_key)
         .agg(latest)
         .select("text_key", "latest.post_id", "latest.correct_label", "latest.text")
     )
-    matched = join_lookup(
-        training.select("*", text_key),
-        corrections.select("text_key", "correct_label"),
-        ["text_key"],
-        ["source_id"],
-        "left",
+    matched = Lookup(corrections.select("text_key", "correct_label")).join(
+        training.select("*", text_key), ["text_key"], ["source_id"], "left"
     )
     label = F.coalesce("correct_label", "label")
     relabelled = matched.select(

@@ -12,7 +12,7 @@ from starsift.concurrency import computed_once, side_by_side
 from starsift.functions.draws import SEED, draw_below, draw_fraction, shuffle_key
 from starsift.functions.labels import class_code, is_class
 from starsift.functions.numbers import is_finite_array, round_ratio
-from starsift.operators.joins import join_lookup
+from starsift.operators.joins import Lookup
 from starsift.operators.neighbours import nearest_neighbours
 from starsift.operators.ordering import running_totals
 from starsift.operators.sampling import per_stratum
@@ -23,7 +23,6 @@ EMBEDDING_SIZE = 384
 NEIGHBOURS = 5
 APPROXIMATE_RECALL = 0.96
 
-_BROADCAST_VECTORS = 16_384
 _DRAWS_PER_SLICE = 10_000
 _SYNTHETIC_SCHEMA = """
     label string, synthetic_no bigint, base_id bigint, neighbour_id bigint, gap double,
@@ -115,7 +114,7 @@ class Oversampler:
         )
         found = checkpoint(nearest_neighbours(points, NEIGHBOURS, self._recall))
         hardness = checkpoint(
-            join_lookup(found, labels, ["neighbour_id"], ["review_id"])
+            Lookup(labels).join(found, ["neighbour_id"], ["review_id"])
             .join(self._minority.select("review_id", "label"), "review_id")
             .groupBy("review_id", "label")
             .agg(F.count_if(F.col("label") != F.col("neighbour_label")).alias("others"))
@@ -143,7 +142,7 @@ class Oversampler:
         if strategy == "none" or too_small or not self._deficits:
             applied, added, synthetic = "none", {}, local_table(self._spark, [], _SYNTHETIC_SCHEMA)
         else:
-            steps = [lambda: self._choose_bases(strategy), lambda: self.neighbours]
+            steps = [lambda: self._choose_bases(strategy), lambda: self._lookups]
             (applied, added, bases), _ = side_by_side(self._spark, steps)
             synthetic = self._interpolate(bases)
         after = {label: size + added.get(label, 0) for label, size in self._sizes.items()}
@@ -183,7 +182,7 @@ class Oversampler:
             .where(F.col("synthetic_no") <= per_stratum("label", self._deficits))
             .withColumn("reached", seat + 1)
         )
-        return join_lookup(draws, roster, ["label", "reached"], ["synthetic_no"]).drop("reached")
+        return Lookup(roster).join(draws, ["label", "reached"], ["synthetic_no"]).drop("reached")
 
     def _allocated_bases(self, total: int) -> DataFrame:
         """One row per allocated draw. A large share is cut into slices that spread over tasks."""
@@ -200,15 +199,26 @@ class Oversampler:
             )
         )
 
+    @computed_once
+    def _lookups(self) -> list[Lookup]:
+        """The minority examples' neighbours by place, and their vectors."""
+
+        def links() -> Lookup:
+            named = self.neighbours.withColumnRenamed("review_id", "base_id")
+            return Lookup(named.select("base_id", "place", "neighbour_id"))
+
+        return side_by_side(self._spark, [links, lambda: Lookup(self._minority.drop("label"))])
+
     def _interpolate(self, bases: DataFrame) -> DataFrame:
         """Place each synthetic row at random between its base and one of the base's neighbours."""
         key = ["label", "synthetic_no"]
         place = draw_below(NEIGHBOURS, F.lit("neighbour"), *key, seed=self._seed).cast("int") + 1
-        links = self.neighbours.select(F.col("review_id").alias("base_id"), "place", "neighbour_id")
-        rows = join_lookup(bases.withColumn("place", place), links, ["base_id", "place"], key)
+        links, vectors = self._lookups
+        rows = links.join(bases.withColumn("place", place), ["base_id", "place"], key)
         for end in ("base", "neighbour"):
-            vectors = self._minority.select("review_id", "embedding").toDF(f"{end}_id", end)
-            rows = join_lookup(rows, vectors, [f"{end}_id"], key, max_rows=_BROADCAST_VECTORS)
+            keyed = rows.withColumnRenamed(f"{end}_id", "review_id")
+            joined = vectors.join(keyed, ["review_id"], key)
+            rows = joined.withColumnsRenamed({"review_id": f"{end}_id", "embedding": end})
         embedding = F.zip_with(
             "base",
             "neighbour",

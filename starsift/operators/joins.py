@@ -3,15 +3,18 @@
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
 from starsift.functions.draws import draw_below
 from starsift.sources.scratch import checkpoint
 
-BROADCAST_ROWS = 200_000
 BROADCAST_BYTES = 32 * 2**20
 ROWS_PER_TASK = 500_000
+MAX_HOT_KEYS = 200_000
+
+_BYTES_PER_ENTRY = 40
 
 
 def collect_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
@@ -20,27 +23,32 @@ def collect_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
     return head if head.num_rows <= max_rows else None
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int | None = None) -> DataFrame | None:
-    """A computed copy of the rows, marked for broadcast, or None if they are too large for that."""
-    small = collect_if_small(rows, BROADCAST_ROWS if max_rows is None else max_rows)
-    if small is None or small.nbytes > BROADCAST_BYTES:
-        return None
-    return F.broadcast(rows.sparkSession.createDataFrame(small, rows.schema))
+def _row_bytes(schema: StructType) -> Column:
+    """About how much memory a row of numbers, strings and lists of numbers takes."""
+    size = F.lit(_BYTES_PER_ENTRY + 8 * len(schema))
+    for field in schema:
+        if isinstance(field.dataType, StringType | BinaryType):
+            size += F.coalesce(F.octet_length(field.name), F.lit(0))
+        elif isinstance(field.dataType, ArrayType):
+            size += 8 * F.coalesce(F.array_size(field.name), F.lit(0))
+    return size
 
 
-def join_lookup(
-    rows: DataFrame,
-    lookup: DataFrame,
-    on: Sequence[str],
-    row_key: Sequence[str],
-    how: str = "inner",
-    max_rows: int | None = None,
-) -> DataFrame:
-    """An inner or left join: by broadcast if the lookup proves small, else by `salted_join`."""
-    small = broadcast_if_small(lookup, max_rows)
-    if small is None:
-        return salted_join(rows, lookup, on, row_key, how)
-    return rows.join(small, list(on), how)
+class Lookup:
+    """A table that is computed once and measured, to be joined in the way that suits its size."""
+
+    def __init__(self, table: DataFrame):
+        self._table = checkpoint(table)
+        size = self._table.agg(F.sum(_row_bytes(table.schema))).first()[0]
+        self.is_small = (size or 0) <= BROADCAST_BYTES
+
+    def join(
+        self, rows: DataFrame, on: Sequence[str], row_key: Sequence[str], how: str = "inner"
+    ) -> DataFrame:
+        """An inner or left join of rows to the table: by broadcast, or else by `salted_join`."""
+        if self.is_small:
+            return rows.join(F.broadcast(self._table), list(on), how)
+        return salted_join(rows, self._table, on, row_key, how)
 
 
 def salted_join(
@@ -54,18 +62,18 @@ def salted_join(
 
     The rows of a hot key are dealt out by `row_key` to as many tasks as they fill, and only the
     lookup rows of hot keys are copied. A key is hot if it holds more than a task's worth and more
-    than one in `BROADCAST_ROWS` of all rows, so the list of hot keys is always fit to broadcast.
+    than one in `MAX_HOT_KEYS` of all rows, so the list of hot keys is always fit to broadcast.
     """
     key_hash = F.xxhash64(*on)
     sizes = checkpoint(rows.groupBy(key_hash.alias("_key")).count())
     total = sizes.agg(F.sum("count")).first()[0] or 0
-    share = max(ROWS_PER_TASK, total // BROADCAST_ROWS)
+    share = max(ROWS_PER_TASK, total // MAX_HOT_KEYS)
     hot_keys = sizes.where(F.col("count") > share).select(
         "_key", F.ceil(F.col("count") / share).alias("_tasks")
     )
     tasks = F.coalesce("_tasks", F.lit(1))
 
-    def salted(side: DataFrame, salt) -> DataFrame:
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.withColumn("_key", key_hash).join(F.broadcast(hot_keys), "_key", "left")
         return marked.withColumn("_salt", salt).drop("_key", "_tasks")
 

@@ -21,7 +21,7 @@ from starsift.functions.draws import draw_below, draw_fraction, shuffle_key
 from starsift.matrices import SparseMatrix, to_matrix
 from starsift.operators.ordering import top_per_group
 from starsift.operators.sampling import per_stratum
-from starsift.sources.scratch import stage
+from starsift.sources.scratch import checkpoint
 from starsift.sources.tables import local_table
 from starsift.workers import arrow_udf, ship_package
 
@@ -192,7 +192,7 @@ def _closest(candidates: DataFrame, count: int) -> DataFrame:
 
 
 def _search_exactly(seekers: DataFrame, members: DataFrame, route: Callable, count: int):
-    at_home = stage(
+    at_home = checkpoint(
         _closest(_search(seekers.withColumn("cells", F.array("cell")), members, count), count)
     )
     reaches = at_home.where(F.col("place") == count).select("review_id", "distance")
@@ -200,19 +200,20 @@ def _search_exactly(seekers: DataFrame, members: DataFrame, route: Callable, cou
     abroad = seekers.join(reaches, "review_id", "left").withColumn(
         "cells", F.array_remove(within_reach, F.col("cell"))
     )
-    return at_home.drop("place").unionByName(_search(stage(abroad), members, count))
+    return at_home.drop("place").unionByName(_search(checkpoint(abroad), members, count))
 
 
 def _search_to_recall(
     seekers: DataFrame, members: DataFrame, route: Callable, count: int, recall: float
 ):
     audited = top_per_group(seekers, ["scope"], [shuffle_key("scope", "review_id")], AUDIT_ROWS)
-    truth = _closest(_search(stage(audited.withColumn("cells", route())), members, count), count)
+    everywhere = checkpoint(audited.withColumn("cells", route()))
+    truth = _closest(_search(everywhere, members, count), count)
     needed = truth.groupBy("scope").agg(F.ceil(F.percentile("cell_rank", recall)))
     # No cell is empty, so more cells than neighbours always hold enough other rows.
     cell_counts = {scope: max(rank, count) + 1 for scope, rank in needed.collect()}
     cell_count = F.coalesce(per_stratum("scope", cell_counts), F.lit(1))
-    return _search(stage(seekers.withColumn("cells", route(cell_count))), members, count)
+    return _search(checkpoint(seekers.withColumn("cells", route(cell_count))), members, count)
 
 
 def nearest_neighbours(points: DataFrame, count: int, recall: float | None = None) -> DataFrame:
@@ -225,14 +226,15 @@ def nearest_neighbours(points: DataFrame, count: int, recall: float | None = Non
     """
     sizes = dict(points.groupBy("scope").count().collect())
     if max(sizes.values(), default=0) <= MEMBERS_PER_TASK:
-        seekers = points.where("wanted").withColumn("cells", F.lit([0]))
-        candidates = _search(seekers, points.withColumn("cell", F.lit(0)), count)
+        only_cell = F.lit([0])
+        seekers = points.where("wanted").withColumn("cells", only_cell)
+        candidates = _search(seekers, points.withColumn("cell", F.explode(only_cell)), count)
     else:
         route = _router(points, sizes)
-        placed = stage(points.withColumn("cell", route(1)[0]))
+        placed = checkpoint(points.withColumn("cell", route(1)[0]))
         # Of many equal vectors, only those with the smallest ids can be anybody's neighbour.
         vector = [F.col("scope"), F.xxhash64("embedding"), F.hash("embedding")]
-        members = stage(top_per_group(placed, vector, ["review_id"], count + 1).drop("place"))
+        members = checkpoint(top_per_group(placed, vector, ["review_id"], count + 1).drop("place"))
         seekers = placed.where("wanted")
         if recall is None:
             candidates = _search_exactly(seekers, members, route, count)

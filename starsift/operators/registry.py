@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.labels import CLASSES
 from starsift.functions.times import utc_now
-from starsift.operators.joins import join_lookup
+from starsift.operators.joins import Lookup
 from starsift.operators.ordering import top_per_group
 from starsift.sources.scratch import checkpoint
 
@@ -61,7 +61,7 @@ def production_models(versions: DataFrame, runs: DataFrame) -> DataFrame:
         .agg(newest["version_no"].alias("version_no"), newest["run_id"].alias("run_id"))
     )
     scores = runs.select("run_id", "model_name", "model_type", "f1_weighted")
-    return join_lookup(current, scores, ["run_id"], ["experiment_id"], "left").select(
+    return Lookup(scores).join(current, ["run_id"], ["experiment_id"], "left").select(
         "experiment_id",
         "version_no",
         "run_id",
@@ -155,7 +155,7 @@ def merge_promotions(versions: DataFrame, decisions: DataFrame) -> DataFrame:
     )
     changing = changes.select("experiment_id", F.lit(True).alias("changing"))
     replaced = in_production & F.col("changing")
-    marked = join_lookup(versions, changing, ["experiment_id"], ["version_id"], "left")
+    marked = Lookup(changing).join(versions, ["experiment_id"], ["version_id"], "left")
     earlier = marked.withColumns(
         {
             "stage": F.when(replaced, ARCHIVED).otherwise(F.col("stage")),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starsift.functions import spam
 from starsift.functions.labels import assign_label
 from starsift.functions.numbers import ratio_or_zero, round_ratio
-from starsift.functions.text import clean_basic, clean_full, style_features
+from starsift.functions.text import clean_basic, clean_full, style_features, words
 
 MIN_TEXT_LENGTH = 10
 LABELLED_SCHEMA = (
@@ -88,22 +88,20 @@ def count_rule_hits(raw: DataFrame) -> DataFrame:
 
     Reviews are first counted per combination of matched rules, of which there are few.
     """
-    rules = {name: F.col("folded").rlike(pattern) for name, pattern in spam.PATTERNS.items()}
+    rules = {name: spam.matches(F.col("folded"), name) for name in spam.RULES}
     rules["short_text"] = spam.is_short("text")
+    hits = sum(met.cast("int") * (1 << number) for number, met in enumerate(rules.values()))
     combinations = (
-        raw.withColumn("folded", spam.fold_case("text"))
-        .groupBy(
-            F.array(*rules.values()).alias("hits"),
-            spam.is_verified("verified_purchase").alias("verified"),
-        )
+        with_costly_column(raw, "folded", spam.fold_case("text"))
+        .groupBy(hits.alias("hits"), spam.is_verified("verified_purchase").alias("verified"))
         .count()
     )
     unverified = ~F.col("verified")
-    sole = unverified & (F.size(F.array_remove("hits", False)) == 1)
+    sole = unverified & (F.bit_count("hits") == 1)
     conditions = {"matches": F.lit(True), "unverified_matches": unverified, "sole_matches": sole}
     counts = (
-        combinations.select("*", F.posexplode("hits").alias("rule_no", "hit"))
-        .where("hit")
+        combinations.withColumn("rule_no", F.explode(F.lit(list(range(len(rules))))))
+        .where(F.bit_get("hits", "rule_no") == 1)
         .groupBy("rule_no")
         .agg(*(F.sum(F.when(met, F.col("count"))).alias(name) for name, met in conditions.items()))
     )
@@ -127,6 +125,22 @@ def account_for_rows(raw: DataFrame) -> DataFrame:
     )
 
 
+def compare_profiles(labelled: DataFrame) -> DataFrame:
+    """Per label: the reviews that only one profile keeps, and those whose words differ.
+
+    A model trained under one profile meets other words when it is served under the other.
+    """
+    for profile, clean in CLEANERS.items():
+        labelled = with_costly_column(labelled, profile, clean("text"))
+    kept_by_basic, kept_by_full = is_long_enough("basic"), is_long_enough("full")
+    return labelled.groupBy("label").agg(
+        F.count("*").alias("reviews"),
+        F.count_if(kept_by_basic & ~kept_by_full).alias("only_basic_keeps"),
+        F.count_if(kept_by_full & ~kept_by_basic).alias("only_full_keeps"),
+        F.count_if(F.array_join(words("basic"), " ") != F.col("full")).alias("words_differ"),
+    )
+
+
 def distribution_by_label_and_rating(labelled: DataFrame) -> DataFrame:
     """Reviews per label and rating, with the totals of each and the label's percentage."""
 

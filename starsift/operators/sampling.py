@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.draws import SEED, shuffle_key
-from starsift.operators.joins import join_lookup
+from starsift.operators.joins import Lookup
 from starsift.operators.ordering import RankFinder, top_per_group
 
 TRAIN_SHARE = Fraction(4, 5)
@@ -112,7 +112,7 @@ def sample_for_fast_mode(
     keyed = reviews.withColumns({"_group": group, "_draw": shuffle_key("review_id", seed=seed)})
     drawn = top_per_group(keyed.select("_group", "_draw").dropna(), ["_group"], ["_draw"], size)
     cut_offs = drawn.groupBy("_group").agg(F.max("_draw").alias("_cut_off"))
-    return join_lookup(keyed, cut_offs, ["_group"], ["review_id"], "left").select(
+    return Lookup(cut_offs).join(keyed, ["_group"], ["review_id"], "left").select(
         *reviews.columns,
         F.coalesce(F.col("_draw") <= F.col("_cut_off"), F.lit(False)).alias("sampled"),
     )

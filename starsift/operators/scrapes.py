@@ -1,17 +1,17 @@
 """Fleet-wide figures from the running counters that each replica exposes on its metric page."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions import times
 from starsift.functions.histograms import LATENCY_BOUNDS, LATENCY_PERCENTS, bucket_quantiles
-from starsift.functions.numbers import is_finite
+from starsift.functions.numbers import is_finite, ratio_or_zero
+from starsift.functions.text import or_empty
 from starsift.operators.ordering import top_per_group
 
 QUANTILE_WINDOW_SECONDS = 5 * times.MINUTE
 DURATION_BUCKET_METRIC = "request_duration_seconds_bucket"
+PREDICTIONS_METRIC = "predictions_total"
 
 # The metric behind each headline figure.
 HEADLINE_METRICS = {
@@ -99,29 +99,39 @@ def merged_latency_quantiles(scrapes: DataFrame) -> DataFrame:
     )
 
 
-def fleet_totals(scrapes: DataFrame) -> DataFrame:
-    """Per minute, the headline metrics summed over each replica's last page of that minute."""
+def _last_page_per_minute(scrapes: DataFrame, *columns: Column) -> DataFrame:
+    minute = times.period_start(F.col("scraped_at"), times.MINUTE).alias("minute_start")
+    pages = scrapes.dropna(subset="samples").select(
+        minute, "pod", "scraped_at", "scrape_id", *columns
+    )
+    newest_first = [F.desc("scraped_at"), F.desc("scrape_id")]
+    return top_per_group(pages, ["minute_start", "pod"], newest_first, 1)
 
-    def adding(metric: str) -> Callable[[Column, Column], Column]:
-        def add(total: Column, sample: Column) -> Column:
-            counts = (sample["metric"] == metric) & is_finite(sample["value"])
-            return total + F.when(counts, sample["value"]).otherwise(0.0)
 
-        return add
+def _readings(metric: str) -> Column:
+    return F.filter("samples", lambda sample: (sample.metric == metric) & is_finite(sample.value))
 
-    pages = scrapes.dropna(subset="samples").select(
-        times.period_start(F.col("scraped_at"), times.MINUTE).alias("minute_start"),
-        "pod",
-        "scraped_at",
-        "scrape_id",
-        *(
-            F.aggregate("samples", F.lit(0.0), adding(metric)).alias(name)
-            for name, metric in HEADLINE_METRICS.items()
-        ),
+
+def fleet_totals(scrapes: DataFrame) -> DataFrame:
+    """Per minute, the headline metrics summed over each replica's last page of that minute."""
+    page_totals = (
+        F.aggregate(_readings(metric).value, F.lit(0.0), lambda a, b: a + b).alias(name)
+        for name, metric in HEADLINE_METRICS.items()
     )
-    newest_first = [F.desc("scraped_at"), F.desc("scrape_id")]
     return (
-        top_per_group(pages, ["minute_start", "pod"], newest_first, 1)
+        _last_page_per_minute(scrapes, *page_totals)
         .groupBy("minute_start")
         .agg(F.count("*").alias("pods"), *(F.sum(name).alias(name) for name in HEADLINE_METRICS))
     )
+
+
+def prediction_shares(scrapes: DataFrame) -> DataFrame:
+    """Per minute and class, the predictions on each replica's last page, and their share."""
+    in_minute = F.sum("predictions").over(Window.partitionBy("minute_start"))
+    return (
+        _last_page_per_minute(scrapes, _readings(PREDICTIONS_METRIC).alias("readings"))
+        .select("minute_start", F.inline("readings"))
+        .groupBy("minute_start", or_empty("tag").alias("label"))
+        .agg(F.sum("value").alias("predictions"))
+        .withColumn("share", ratio_or_zero("predictions", in_minute))
+    )

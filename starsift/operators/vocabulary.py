@@ -38,11 +38,21 @@ def count_terms(documents: DataFrame, tokens: Column, keep: Sequence[str] = ())
 
 
 def term_statistics(documents: DataFrame, tokens: Column, by: Sequence[str] = ()) -> DataFrame:
-    """Per term and `by` group: the documents that hold the term, and its occurrences in them."""
+    """Per term and `by` group: the documents that hold the term, and its occurrences in them.
+
+    Each document lists its distinct terms after all its terms, so one aggregation gives both.
+    """
+    terms = documents.select(*by, tokens.alias("tokens")).withColumn("terms", with_pairs("tokens"))
+    listed = F.posexplode(F.concat("terms", F.array_distinct("terms"))).alias("position", "term")
+    is_occurrence = F.col("position") < F.col("length")
     return (
-        count_terms(documents, tokens, by)
+        terms.withColumn("length", F.size("terms"))
+        .select(*by, "length", listed)
         .groupBy("term", *by)
-        .agg(F.count("*").alias("doc_count"), F.sum("occurrences").alias("total_count"))
+        .agg(
+            F.count_if(~is_occurrence).alias("doc_count"),
+            F.count_if(is_occurrence).alias("total_count"),
+        )
     )
 
 

@@ -18,7 +18,7 @@ from starsift.models.features import Embeddings
 from starsift.models.scoring import SERVED_DECIMALS
 from starsift.operators import drift, profiling
 from starsift.operators.drift import REFERENCE, Distributions
-from starsift.operators.joins import collect_if_small, join_lookup
+from starsift.operators.joins import Lookup, collect_if_small
 from starsift.operators.reviews import clean_reviews, measure_reviews
 from starsift.plans.preprocessing import read_split
 from starsift.plans.scoring import deployed_model
@@ -66,12 +66,16 @@ def load_model_if_usable(spark: SparkSession, model: str | None) -> Classifier |
     return None if isinstance(classifier.features, Embeddings) else classifier
 
 
+def _is_measured(reviews: DataFrame) -> bool:
+    return any(name in reviews.columns for name in STYLE_FEATURES)
+
+
 def add_drift_columns(reviews: DataFrame, classifier: Classifier | None) -> DataFrame:
     """Add what drift tests compare: style features, the label's code and the model's answers.
 
     Style features that the reviews already have are kept, as they may predate cleaning.
     """
-    if not set(STYLE_FEATURES) & set(reviews.columns):
+    if not _is_measured(reviews):
         reviews = measure_reviews(reviews)
     if "label" in reviews.columns:
         reviews = reviews.withColumn("label_code", class_code("label"))
@@ -85,6 +89,17 @@ def add_drift_columns(reviews: DataFrame, classifier: Classifier | None) -> Data
     )
 
 
+def measure_clean_text(reviews: DataFrame) -> DataFrame:
+    """Add the two style features that survive cleaning. An empty text counts as missing."""
+    has_text = F.col("text") != ""
+    return reviews.withColumns(
+        {
+            "text_length": F.when(has_text, F.length("text")),
+            "word_count": F.when(has_text, F.size(words("text"))),
+        }
+    )
+
+
 def _distributions(sides: DataFrame, classifier: Classifier | None) -> Distributions:
     inputs = add_drift_columns(sides, classifier)
     columns = [name for name in (*STYLE_FEATURES, "label_code") if name in inputs.columns]
@@ -166,10 +181,11 @@ def run_drift_report(
     model: str | None = None,
     file_format: str = "csv",
 ) -> DataFrame:
-    """Publish the drift report for two sets of review files.
+    """Publish the drift report for two sets of preprocessed review files.
 
     The output of `run_preprocess` stands for its train side as the reference, and for its test
-    side as the current set. A `text_clean` column is preferred to `text`.
+    side as the current set. A `text_clean` column is preferred to `text`. Unless both sides bring
+    style features, the length and word count of the text are compared.
     """
 
     def read(path: str, split: str) -> DataFrame:
@@ -180,7 +196,10 @@ def run_drift_report(
             return reviews.withColumn("text", F.col("text_clean"))
         return reviews
 
-    return publish_drift_report(read(reference, "train"), read(current, "test"), output, model)
+    sides = [read(reference, "train"), read(current, "test")]
+    if not all(map(_is_measured, sides)):
+        sides = map(measure_clean_text, sides)
+    return publish_drift_report(*sides, output, model)
 
 
 def _dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -250,13 +269,7 @@ def categorical_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_only_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the test reviews for drift with nothing but cleaned text and labels."""
     sides = clean_reviews(spread(_against_training(spark, data_dir, "test")))
-    has_text = F.col("text") != ""
-    columns = {
-        "text_length": F.when(has_text, F.length("text")),
-        "word_count": F.when(has_text, F.size(words("text"))),
-        "label_code": class_code("label"),
-    }
-    return Distributions(sides.withColumns(columns), list(columns)).verdicts().drop("period")
+    return _distributions(measure_clean_text(sides), None).verdicts().drop("period")
 
 
 def latest_window_drift(spark: SparkSession, data_dir: str, size: int = WINDOW_SIZE) -> DataFrame:
@@ -340,7 +353,7 @@ def vocabulary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     known = read_table(spark, data_dir, "model_terms").select("term", F.lit(True).alias("known"))
     occurrences = sides.select("period", "review_id", terms)
     totals = checkpoint(
-        join_lookup(occurrences, known, ["term"], ["review_id"], "left")
+        Lookup(known).join(occurrences, ["term"], ["review_id"], "left")
         .groupBy("period")
         .agg(
             F.count_if(F.coalesce("position", F.lit(0)) == 0).alias("reviews"),

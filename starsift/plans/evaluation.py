@@ -21,9 +21,11 @@ def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def _publish_per_model(
     spark: SparkSession, data_dir: str, output: str | None, table: str
 ) -> DataFrame:
-    rows = evaluate(_pairs(spark, data_dir), ["model_name"]).select("model_name", F.inline(table))
+    scores = evaluate(_pairs(spark, data_dir), ["model_name"])
+    rows = checkpoint(scores.select("model_name", F.inline(table)))
     with outputs.publish(spark, output or new_folder(spark, table)) as version:
-        return outputs.store(rows.sortWithinPartitions("model_name"), f"{version}/{table}")
+        rows.write.partitionBy("model_name").parquet(f"{version}/{table}")
+    return rows
 
 
 def outputs_to_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,3 +49,8 @@ def scrape_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def scrape_fleet_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the headline panels minute by minute from each replica's latest page."""
     return scrapes.fleet_totals(read_table(spark, data_dir, "metric_scrapes"))
+
+
+def scrape_prediction_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay minute by minute how the running replicas' predictions divide among the classes."""
+    return scrapes.prediction_shares(read_table(spark, data_dir, "metric_scrapes"))

@@ -142,11 +142,19 @@ SCRAPED_LATENCY_QUANTILES = f"""
     )
     WHERE requests > 0"""
 
-SCRAPED_FLEET_TOTALS = """
-    WITH pages AS (
-        SELECT DISTINCT ON (minute_start, pod) date_trunc('minute', scraped_at) AS minute_start, *
-        FROM metric_scrapes WHERE samples IS NOT NULL ORDER BY scraped_at DESC, scrape_id DESC
-    ),
+_LAST_PAGES = """
+    SELECT DISTINCT ON (minute_start, pod) date_trunc('minute', scraped_at) AS minute_start, *
+    FROM metric_scrapes WHERE samples IS NOT NULL ORDER BY scraped_at DESC, scrape_id DESC"""
+
+SCRAPED_PREDICTION_SHARES = f"""
+    SELECT minute_start, coalesce(tag, '') AS label, sum(value) AS predictions,
+        coalesce(predictions / nullif(sum(predictions) OVER (PARTITION BY minute_start), 0), 0)
+            AS share
+    FROM (SELECT minute_start, unnest(samples, recursive := true) FROM ({_LAST_PAGES}))
+    WHERE metric = 'predictions_total' AND isfinite(value) GROUP BY minute_start, label"""
+
+SCRAPED_FLEET_TOTALS = f"""
+    WITH pages AS ({_LAST_PAGES}),
     readings AS (
         SELECT minute_start, pod, entry.metric, if(isfinite(entry.value), entry.value, 0) AS value
         FROM (SELECT minute_start, pod, unnest(list_append(samples, NULL)) AS entry FROM pages)

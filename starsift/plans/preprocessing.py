@@ -108,3 +108,8 @@ def split_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = reviews.clean_reviews(reviews.label_reviews(_dump(spark, data_dir)))
     kept = cleaned.where(reviews.is_long_enough("text")).select("review_id", "label")
     return reviews.class_balance(split_train_test(checkpoint(kept)))
+
+
+def compare_cleaning_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per label where basic and full cleaning disagree on the ingested reviews."""
+    return reviews.compare_profiles(reviews.label_reviews(_dump(spark, data_dir)))

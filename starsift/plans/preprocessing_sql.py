@@ -55,3 +55,14 @@ SPLIT_CLASS_BALANCE = f"""
     SELECT 'train' AS split, label, quota::BIGINT AS reviews, quota / t AS share FROM quotas
     UNION ALL
     SELECT 'test', label, (size - quota)::BIGINT, (size - quota) / (n - t) FROM quotas"""
+
+CLEANING_PROFILE_DIFFERENCES = f"""
+    SELECT label, count(*) AS reviews,
+        count(*) FILTER (length(light) >= 10 AND length(thorough) < 10) AS only_basic_keeps,
+        count(*) FILTER (length(light) < 10 AND length(thorough) >= 10) AS only_full_keeps,
+        count(*) FILTER (trim({replace_all("light", "[^a-z]+")}) <> thorough) AS words_differ
+    FROM (
+        SELECT label, trim({_LETTERS_AND_SPACE}, ' ') AS light, {cleaned("text")} AS thorough
+        FROM ({LABELLED_REVIEWS})
+    )
+    GROUP BY label"""

@@ -4,10 +4,9 @@ Where a job takes `model`, that is any path that `load_classifier` accepts. The
 `model_terms` table of the data folder.
 """
 
-from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.concurrency import side_by_side
@@ -16,10 +15,10 @@ from starsift.functions.labels import PROBABILITY_COLUMNS, RELIABLE_CONFIDENCE
 from starsift.functions.spam import is_spam
 from starsift.functions.text import clean_full, or_empty, strip
 from starsift.functions.times import utc_now
-from starsift.models import scoring
+from starsift.models import attribution, scoring
 from starsift.models.classifier import Classifier, load_classifier
 from starsift.operators import requests
-from starsift.operators.evaluation import evaluate
+from starsift.operators.evaluation import accuracy_above_thresholds, evaluate
 from starsift.sources import outputs
 from starsift.sources.scratch import new_folder
 from starsift.sources.tables import read_table, spread, table_path
@@ -63,24 +62,10 @@ def validate_score_requests(
     )
 
 
-def _answer_requests(
-    checked: DataFrame,
-    classifier: Classifier,
-    clean: bool,
-    output: str | None,
-    as_responses: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    """Publish the `responses` to accepted requests, the `quarantine` and the label counts."""
-    spark = checked.sparkSession
+def _serve(checked: DataFrame, classifier: Classifier, clean: bool) -> DataFrame:
     entries = requests.list_entries(checked.where(_is_accepted()))
     predictions = scoring.classify(entries, classifier, ["request_id", "entry_no"], clean)
-    counts = Observation()
-    served = scoring.round_as_served(predictions).observe(counts, *scoring.prediction_counts())
-    responses = as_responses(served).withColumn("scored_at", utc_now())
-    with outputs.publish(spark, output or new_folder(spark, "responses")) as version:
-        stored, _ = _store_beside_quarantine(responses, "responses", checked, version)
-        outputs.write_report(spark, version, counts.get)
-    return stored.drop("scored_at")
+    return scoring.round_as_served(predictions).withColumn("scored_at", utc_now())
 
 
 def score_single_requests(
@@ -90,14 +75,18 @@ def score_single_requests(
     model: str | None = None,
     clean: bool = False,
 ) -> DataFrame:
-    """Classify each valid single request, by the spam rule or else by the model."""
-    return _answer_requests(
-        _checked_requests(spark, data_dir, "single"),
-        deployed_model(spark, data_dir, model),
-        clean,
-        output,
-        lambda rows: rows.select("request_id", "text", *_VERDICT, "by_rule"),
+    """Classify each valid single request, by the spam rule or else by the model.
+
+    Publishes the `responses`, the `quarantine` and the counts per label.
+    """
+    checked = _checked_requests(spark, data_dir, "single")
+    responses = _serve(checked, deployed_model(spark, data_dir, model), clean).select(
+        "request_id", "text", *_VERDICT, "by_rule", "scored_at"
     )
+    with outputs.publish(spark, output or new_folder(spark, "responses")) as version:
+        stored, _ = _store_beside_quarantine(responses, "responses", checked, version)
+        outputs.write_report(spark, version, scoring.count_predictions(stored))
+    return stored.drop("scored_at")
 
 
 def score_batch_requests(
@@ -107,18 +96,22 @@ def score_batch_requests(
     model: str | None = None,
     clean: bool = False,
 ) -> DataFrame:
-    """Answer each valid batch with its ordered predictions; return one row per prediction."""
+    """Answer each valid batch with its ordered predictions; return one row per prediction.
+
+    Publishes one row per batch as `responses`, the `quarantine` and the counts per label.
+    """
+    checked = _checked_requests(spark, data_dir, "batch")
     in_order = F.sort_array(F.collect_list(F.struct("entry_no", "text", *_VERDICT)))
-    responses = _answer_requests(
-        _checked_requests(spark, data_dir, "batch"),
-        deployed_model(spark, data_dir, model),
-        clean,
-        output,
-        lambda rows: rows.groupBy("request_id", "batch_size").agg(in_order.alias("predictions")),
-    )
-    return responses.select("request_id", "batch_size", F.inline("predictions")).select(
-        "request_id", "entry_no", "batch_size", "text", *_VERDICT
+    responses = (
+        _serve(checked, deployed_model(spark, data_dir, model), clean)
+        .groupBy("request_id", "batch_size", "scored_at")
+        .agg(in_order.alias("predictions"))
     )
+    with outputs.publish(spark, output or new_folder(spark, "responses")) as version:
+        stored, _ = _store_beside_quarantine(responses, "responses", checked, version)
+        predictions = stored.select("request_id", "batch_size", F.inline("predictions"))
+        outputs.write_report(spark, version, scoring.count_predictions(predictions))
+    return predictions.select("request_id", "entry_no", "batch_size", "text", *_VERDICT)
 
 
 def split_pasted_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,13 +119,22 @@ def split_pasted_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.split_pasted(read_table(spark, data_dir, "score_requests"))
 
 
+def score_pasted_reviews(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """Classify every line of the pasted blocks, as the entries of a batch are classified."""
+    lines = split_pasted_reviews(spark, data_dir)
+    verified = lines.withColumn("verified_purchase", F.lit(True))
+    classifier = deployed_model(spark, data_dir, model)
+    predictions = scoring.classify(verified, classifier, ["request_id", "line_no"])
+    return scoring.round_as_served(predictions).select(*lines.columns, *_VERDICT)
+
+
 def explain_predictions(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     """List the terms for and against the model's prediction, for single requests that ask."""
     by_model = ~is_spam("text", "verified_purchase", "serving")
     asking = _checked_requests(spark, data_dir, "single").where(
         F.col("want_explanation") & _is_accepted() & by_model
     )
-    return scoring.explain(asking, deployed_model(spark, data_dir, model), ["request_id"])
+    return attribution.explain(asking, deployed_model(spark, data_dir, model), ["request_id"])
 
 
 def model_probabilities(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
@@ -195,7 +197,7 @@ def top_attribution_terms(
 ) -> DataFrame:
     """Find the terms that weigh most for each predicted class over the whole dump."""
     dump = spread(read_table(spark, data_dir, "raw_reviews"))
-    return scoring.strongest_terms(dump, deployed_model(spark, data_dir, model))
+    return attribution.strongest_terms(dump, deployed_model(spark, data_dir, model))
 
 
 def raw_versus_clean_scoring(
@@ -220,3 +222,12 @@ def raw_versus_clean_scoring(
     return evaluate(pairs, ["dataset", "input_form"], counts).select(
         "dataset", "input_form", "reviews", "accuracy", "f1_weighted", "low_confidence", "changed"
     )
+
+
+def reliability_by_threshold(
+    spark: SparkSession, data_dir: str, model: str | None = None
+) -> DataFrame:
+    """Show per dataset what each confidence threshold gains in accuracy and costs in coverage."""
+    reviews = spread(read_table(spark, data_dir, "labeled_reviews")).where(labels.is_class("label"))
+    pairs = deployed_model(spark, data_dir, model).predict(reviews, F.col("text"))
+    return accuracy_above_thresholds(pairs, ["dataset"])

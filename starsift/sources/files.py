@@ -6,14 +6,15 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system of a path, and the path as Hadoop takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
@@ -26,7 +27,7 @@ def require(spark: SparkSession, path: str, what: str) -> str:
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder does not exist."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
@@ -34,7 +35,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a file and its parent folders. An existing file is an error."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.create(location, False)
     try:
         stream.write(content)
@@ -44,7 +45,7 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The content of a file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes())
@@ -54,7 +55,7 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
 
 def copy(spark: SparkSession, source: str, target: str) -> None:
     """Copy a file to a new path, also between file systems. An existing file is an error."""
-    (source_system, old), (target_system, new) = _locate(spark, source), _locate(spark, target)
+    (source_system, old), (target_system, new) = locate(spark, source), locate(spark, target)
     spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(
         source_system.open(old), target_system.create(new, False), spark._jsc.hadoopConfiguration()
     )

@@ -9,6 +9,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starsift.sources.files import locate
 from starsift.sources.outputs import store
 
 _SETTING = "spark.checkpoint.dir"
@@ -37,5 +38,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Compute rows once into Parquet, for later steps that each need only some columns."""
-    return store(rows, new_folder(rows.sparkSession, "stage"))
+    """Compute rows once into Parquet, for later steps that each need only some columns.
+
+    The folder made for them is removed when the application ends.
+    """
+    folder = new_folder(rows.sparkSession, "stage")
+    staged = store(rows, folder)
+    file_system, location = locate(rows.sparkSession, folder)
+    file_system.deleteOnExit(location)
+    return staged

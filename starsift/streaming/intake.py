@@ -7,7 +7,7 @@ from starsift.functions.times import utc_now
 from starsift.models import scoring
 from starsift.operators import feedback, requests, reviews
 from starsift.plans.scoring import deployed_model
-from starsift.streaming.jobs import Schedule, StreamingJob, first_deliveries, read_upserted
+from starsift.streaming.jobs import Schedule, StreamingJob, read_upserted
 
 _LABEL_COUNTS_SCHEMA = "label string, predictions bigint, low_confidence bigint"
 
@@ -39,7 +39,8 @@ def stream_score_requests(
     """
     job = StreamingJob(spark, output, schedule)
     classifier = deployed_model(spark, data_dir, model)
-    received = first_deliveries(job.read(data_dir, "score_requests"), "request_id")
+    arriving = job.read(data_dir, "score_requests")
+    received = job.first_deliveries(arriving, "request_id", "received_at")
     entries = requests.list_entries(requests.check_requests(received))
     key, accepted = ["request_id", "entry_no"], F.col("outcome") == requests.ACCEPTED
     verdict = ("label", "confidence", "is_reliable", "by_rule")
@@ -48,6 +49,7 @@ def stream_score_requests(
         "received_at",
         *(F.when(accepted, F.col(name)).alias(name) for name in verdict),
         utc_now().alias("scored_at"),
+        "rejected_payload",
         "outcome",
     )
     job.append(answers, "answers", ["outcome"])
@@ -62,7 +64,7 @@ def stream_score_requests(
     )
     job.upsert(label_counts, "label_counts")
     job.wait()
-    return job.appended("answers", answers).where(accepted).drop("scored_at", "outcome")
+    return job.appended("answers", answers).where(accepted).select(*key, "received_at", *verdict)
 
 
 def read_label_counts(spark: SparkSession, output: str) -> DataFrame:
@@ -75,7 +77,8 @@ def stream_feedback_log(
 ) -> DataFrame:
     """Append corrections to the feedback log, filing invalid ones apart under their reason."""
     job = StreamingJob(spark, output, schedule)
-    posts = first_deliveries(job.read(data_dir, "feedback_posts"), "post_id")
+    arriving = job.read(data_dir, "feedback_posts")
+    posts = job.first_deliveries(arriving, "post_id", "posted_at").drop("event_time")
     entries = feedback.as_log_entries(feedback.check_posts(posts))
     job.append(entries, "log", ["outcome"])
     job.wait()

@@ -6,7 +6,7 @@ import unicodedata
 from collections import Counter
 
 from starsift.functions.labels import CLASSES
-from starsift.functions.spam import PATTERNS, RULE_SETS
+from starsift.functions.spam import PHRASES, RULE_SETS
 
 
 def clean(text: str | None) -> str:
@@ -28,7 +28,8 @@ def style(text: str | None) -> tuple:
 
 def is_spam(text: str | None, verified: bool | None, rule_set: str) -> bool:
     text = text or ""
-    patterns = (PATTERNS[name].replace(r"\p{Nd}", r"\d") for name in RULE_SETS[rule_set])
+    phrases = (phrase for rule in RULE_SETS[rule_set] for phrase in PHRASES.get(rule, ()))
+    patterns = [*map(re.escape, phrases), r"\$\d", "[a-z]{10}"]
     hits = (re.search(pattern, text, re.IGNORECASE) for pattern in patterns)
     return verified is False and (len(text.strip()) < 20 or any(hits))
 

@@ -77,7 +77,8 @@ def test_plain_files_are_compared_even_if_the_model_is_broken(spark, tmp_path, o
     (tmp_path / "model").write_text("corrupt")
     old, new, model = (str(tmp_path / name) for name in ("old.csv", "new.csv", "model"))
     report = drift.run_drift_report(spark, old, new, output, model).collect()
-    assert len(report) == 6 and not any(row.drifted for row in report)
+    assert {row.column_name for row in report} == {"text_length", "word_count", "label_code"}
+    assert not any(row.drifted for row in report)
     missing = files.read_json(spark, f"{outputs.latest(spark, output)}/missing_values.json")
     assert [row["column_name"] for row in missing if row["missing"]] == ["label_code"]
 

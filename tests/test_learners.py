@@ -137,5 +137,6 @@ def test_sigmoids_converge_on_awkward_scores(spark):
     assert_sigmoids_are_optimal(spark)
 
 
-def test_sigmoids_need_not_fit_in_a_broadcast(spark, nothing_is_small):
+def test_sigmoids_need_not_fit_in_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("starsift.operators.calibration.BROADCAST_GROUPS", 2)
     assert_sigmoids_are_optimal(spark)

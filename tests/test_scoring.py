@@ -7,10 +7,10 @@ import pyarrow as pa
 import pytest
 
 from starsift.functions.labels import CLASSES
+from starsift.models.attribution import explain
 from starsift.models.classifier import Classifier
 from starsift.models.features import Tfidf
 from starsift.models.linear import CalibratedMargins
-from starsift.models.scoring import explain
 from starsift.plans import features, scoring, scoring_sql
 from starsift.sources import outputs
 from starsift.sources.tables import local_table
@@ -167,6 +167,36 @@ def test_raw_and_clean_scoring_are_compared_per_dataset(spark, data_dir, model):
     assert_same_rows(scoring.raw_versus_clean_scoring(spark, data_dir), expected)
 
 
+def test_pasted_lines_are_scored_one_by_one(spark, data_dir, model):
+    lines = scoring.split_pasted_reviews(spark, data_dir).collect()
+    expected = ((*line, *as_served(model.predict(line.text))) for line in lines)
+    assert_same_rows(scoring.score_pasted_reviews(spark, data_dir), expected)
+
+
+def test_higher_thresholds_cover_fewer_reviews(spark, small_data_dir, model):
+    datasets = defaultdict(list)
+    for row in table_rows(small_data_dir, "labeled_reviews"):
+        if row["label"] in CLASSES:
+            predicted, confidence, *_ = model.predict(row["text"])
+            datasets[row["dataset"]].append((confidence, predicted == row["label"]))
+    expected = []
+    for dataset, verdicts in datasets.items():
+        for threshold in (tenths / 10 for tenths in range(1, 11)):
+            kept = [correct for confidence, correct in verdicts if confidence >= threshold]
+            accuracy = statistics.fmean(kept) if kept else None
+            expected.append((dataset, threshold, len(kept), len(kept) / len(verdicts), accuracy))
+    assert_same_rows(scoring.reliability_by_threshold(spark, small_data_dir), expected)
+
+
+@pytest.mark.parametrize("query", [scoring.score_single_requests, scoring.explain_predictions])
+def test_a_model_too_large_for_tasks_gives_the_same_answers(
+    spark, small_data_dir, monkeypatch, query
+):
+    expected = query(spark, small_data_dir).collect()
+    monkeypatch.setattr("starsift.models.classifier.IN_TASK_TERMS", 100)
+    assert_same_rows(query(spark, small_data_dir), expected)
+
+
 def test_requests_are_judged_at_the_limits(spark, tmp_path):
     texts = [None, "four", "five!", "🎿" * 5000, "a" * 5001, "　" * 5, " a   "]
     batches = [None, [], ["a", None], ["", "\xa0"]]

@@ -16,7 +16,7 @@ def test_a_salted_join_equals_a_plain_one(spark, nothing_is_small):
     rows = local_table(spark, enumerate(keys), "id long, key string")
     lookup = local_table(spark, enumerate(["hot", "hot", "cold", None]), "value int, key string")
     for how in ("inner", "left"):
-        joined = joins.join_lookup(rows, lookup, ["key"], ["id"], how)
+        joined = joins.Lookup(lookup).join(rows, ["key"], ["id"], how)
         assert_same_rows(joined, rows.join(lookup, "key", how).collect())
 
 
@@ -31,8 +31,9 @@ def test_a_salted_join_spreads_a_hot_key_over_tasks(spark, monkeypatch):
 
 
 def test_only_tables_of_checked_size_are_broadcast(spark):
-    assert joins.broadcast_if_small(spark.range(11), max_rows=10) is None
-    assert joins.broadcast_if_small(spark.range(10), max_rows=10).count() == 10
+    rows = spark.range(1000)
+    assert joins.Lookup(rows.withColumn("text", F.repeat(F.lit("a"), 1000))).is_small
+    assert not joins.Lookup(rows.withColumn("text", F.repeat(F.lit("a"), 100_000))).is_small
 
 
 def test_running_totals_cross_bucket_borders(spark):
