@@ -7,7 +7,7 @@ import pyarrow as pa
 
 
 class SparseMatrix(NamedTuple):
-    """The non-zero entries of a matrix. Like an ndarray, it has `@`, `T` and `shape`."""
+    """The non-zero entries of a matrix. Like an ndarray, it has `@`, `**`, `T` and `shape`."""
 
     rows: np.ndarray
     columns: np.ndarray
@@ -18,18 +18,49 @@ class SparseMatrix(NamedTuple):
     def T(self) -> "SparseMatrix":
         return SparseMatrix(self.columns, self.rows, self.values, self.shape[::-1])
 
+    def __pow__(self, exponent: int) -> "SparseMatrix":
+        return self._replace(values=self.values**exponent)
+
     def __matmul__(self, dense: np.ndarray) -> np.ndarray:
         rows, columns = self.rows.astype(np.intp), self.columns.astype(np.intp)
-        products = [
-            np.bincount(rows, self.values * vector[columns], self.shape[0])
-            for vector in np.ascontiguousarray(dense.T)
-        ]
-        return np.stack(products, axis=1, dtype=np.float64)
+        values = self.values.astype(np.float64)
+        steps = np.diff(rows, prepend=-1)
+        # Entries that are ordered by row can be summed as runs, which is twice as fast.
+        runs = np.flatnonzero(steps > 0) if steps.min(initial=0) >= 0 else None
+        products, result = np.empty(len(values)), np.zeros((dense.shape[1], self.shape[0]))
+        for vector, sums in zip(dense.T, result, strict=True):
+            np.multiply(vector.take(columns), values, out=products)
+            if runs is None:
+                sums[:] = np.bincount(rows, products, self.shape[0])
+            else:
+                sums[rows[runs]] = np.add.reduceat(products, runs)
+        return result.T
 
 
 Matrix = SparseMatrix | np.ndarray
 
 
+def dense_columns(matrix: Matrix, columns: np.ndarray) -> np.ndarray:
+    """A dense copy of some columns."""
+    if isinstance(matrix, np.ndarray):
+        return matrix[:, columns].astype(np.float64)
+    places = np.full(matrix.shape[1], -1)
+    places[columns] = np.arange(len(columns))
+    wanted = places[matrix.columns] >= 0
+    dense = np.zeros((matrix.shape[0], len(columns)))
+    dense[matrix.rows[wanted], places[matrix.columns[wanted]]] = matrix.values[wanted]
+    return dense
+
+
+def compact(matrix: Matrix) -> Matrix:
+    """The matrix in single precision and with the narrowest indexes, for keeping in a cache."""
+    if isinstance(matrix, np.ndarray):
+        return matrix.astype(np.float32)
+    rows, columns, values, shape = matrix
+    index = np.min_scalar_type(max(shape))
+    return SparseMatrix(rows.astype(index), columns.astype(index), values.astype(np.float32), shape)
+
+
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty Arrow column of equally long lists as a matrix of doubles."""
     if isinstance(vectors, pa.ChunkedArray):

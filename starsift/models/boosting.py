@@ -44,7 +44,7 @@ class _Answers(NamedTuple):
     @classmethod
     def index(cls, features: SparseMatrix) -> "_Answers":
         hardest = np.searchsorted(THRESHOLDS, features.values) - 1
-        questions = features.columns * len(THRESHOLDS) + hardest
+        questions = features.columns.astype(np.intp) * len(THRESHOLDS) + hardest
         sizes = np.bincount(questions + 1, minlength=features.shape[1] * len(THRESHOLDS) + 1)
         rows = features.rows[np.argsort(questions, kind="stable")]
         return cls(rows, np.cumsum(sizes, dtype=np.int32), features.shape[0])
@@ -214,7 +214,7 @@ def fit_boosted_trees(
     """
     random = np.random.default_rng(seed)
     class_weights = balanced_weights(data.class_sizes)
-    cached = [data.blocks.map(_start).persist(StorageLevel.MEMORY_AND_DISK)]
+    cached = [data.blocks.map(_start).persist(StorageLevel.MEMORY_AND_DISK_DESER)]
     nodes, applied, shortlists = [], 0, [[] for _ in CLASSES]
     try:
         for iteration in range(iterations + 1):
@@ -233,7 +233,7 @@ def fit_boosted_trees(
             ]
             if 0 < iteration < iterations and iteration % _ITERATIONS_PER_CACHE == 0:
                 advanced = cached[-1].map(partial(_advance, BoostedTrees.of(nodes[applied:])))
-                cached.append(advanced.persist(StorageLevel.MEMORY_AND_DISK))
+                cached.append(advanced.persist(StorageLevel.MEMORY_AND_DISK_DESER))
                 applied = len(nodes)
                 if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
                     advanced.checkpoint()

@@ -13,10 +13,11 @@ from dataclasses import dataclass
 import numpy as np
 
 from starsift.functions.labels import CLASSES
-from starsift.matrices import Matrix, SparseMatrix, log_softmax
+from starsift.matrices import Matrix, dense_columns, log_softmax
 from starsift.models.training_set import Block, TrainingSet, balanced_weights
 
-_REMEMBERED_STEPS = 20
+_CORRELATED_FEATURES = 768
+_REMEMBERED_STEPS = 10
 _RELATIVE_TOLERANCE = 1e-6
 _SMALLEST_STEP = 1e-12
 
@@ -32,38 +33,53 @@ def scores(features: Matrix, weights: np.ndarray) -> np.ndarray:
 def _preconditioner(data: TrainingSet, curvatures: np.ndarray) -> tuple[int, Callable]:
     """The number of weights per score, and a cheap stand-in for the inverse Hessian.
 
-    It is the diagonal for sparse features, and the whole matrix for narrow, dense ones.
+    It holds the correlations among the intercept and the heaviest features, where words that
+    always come together would otherwise slow the fit most, and only the diagonal for the rest.
     """
 
-    def second_moments(block: Block) -> tuple[np.ndarray]:
-        features, row_weights = block.features, curvatures[block.codes, None]
-        if isinstance(features, SparseMatrix):
-            squares = features._replace(values=features.values**2)
-            return (np.vstack([row_weights.sum(), squares.T @ row_weights]),)
-        design = np.hstack([np.ones_like(row_weights), features])
-        return (design.T @ (design * row_weights),)
-
-    (moments,) = data.total(second_moments)
-    if moments.shape[1] == 1:
-        return len(moments), lambda gradient: gradient / (moments + 1)
+    def diagonal_of(block: Block) -> tuple[np.ndarray]:
+        row_weights = curvatures[block.codes, None]
+        return (np.vstack([row_weights.sum(), (block.features**2).T @ row_weights]),)
+
+    (diagonal,) = data.total(diagonal_of)
+    heaviest = np.sort(np.argsort(-diagonal[1:, 0], kind="stable")[:_CORRELATED_FEATURES])
+
+    def moments_of(block: Block) -> tuple[np.ndarray]:
+        ones = np.sqrt(curvatures[block.codes, None])
+        design = dense_columns(block.features, heaviest)
+        design *= ones
+        means = ones.T @ design
+        return (np.block([[ones.T @ ones, means], [means.T, design.T @ design]]),)
+
     # Not `np.linalg.inv`: some OpenBLAS builds hang in it once the process has forked the JVM.
-    spectrum, axes = np.linalg.eigh(moments)
+    spectrum, axes = np.linalg.eigh(*data.total(moments_of))
     inverse = (axes / (np.abs(spectrum) + 1)) @ axes.T
-    return len(moments), lambda gradient: inverse @ gradient
+    correlated = np.concatenate([[0], heaviest + 1])
+
+    def precondition(gradient: np.ndarray) -> np.ndarray:
+        scaled = gradient / (diagonal + 1)
+        scaled[correlated] = np.einsum("ij,kj->ik", inverse, gradient[correlated].T.copy())
+        return scaled
+
+    return len(diagonal), precondition
+
+
+def _dot(first: np.ndarray, second: np.ndarray) -> float:
+    return np.einsum("ij,ij", first, second)
 
 
 def _search_direction(gradient: np.ndarray, steps: deque, precondition: Callable) -> np.ndarray:
     """The L-BFGS direction (Nocedal, 1980) from recent changes of weights and gradient."""
-    remainder, factors = gradient, []
-    for moved, change in reversed(steps):
-        factors.append(np.sum(moved * remainder) / np.sum(moved * change))
-        remainder = remainder - factors[-1] * change
+    remainder, factors = gradient.copy(), []
+    for moved, change, curvature in reversed(steps):
+        factors.append(_dot(moved, remainder) / curvature)
+        remainder -= factors[-1] * change
     direction = precondition(remainder)
     if steps:
-        moved, change = steps[-1]
-        direction *= np.sum(moved * change) / np.sum(change * precondition(change))
-    for moved, change in steps:
-        direction += moved * (factors.pop() - np.sum(change * direction) / np.sum(moved * change))
+        _, change, curvature = steps[-1]
+        direction *= curvature / _dot(change, precondition(change))
+    for moved, change, curvature in steps:
+        direction += moved * (factors.pop() - _dot(change, direction) / curvature)
     return -direction
 
 
@@ -90,7 +106,7 @@ def minimise(
     steps = deque(maxlen=_REMEMBERED_STEPS)
     for _ in range(max_iterations):
         direction = _search_direction(gradient, steps, precondition)
-        expected_gain = -np.sum(gradient * direction)
+        expected_gain = -_dot(gradient, direction)
         if expected_gain <= _RELATIVE_TOLERANCE * value:
             break
         step = 1.0
@@ -102,8 +118,9 @@ def minimise(
                 raise ArithmeticError("The fit cannot proceed; are all features finite?")
             overshoot = next_value - value + step * expected_gain
             step *= max(0.01, step * expected_gain / (2 * overshoot))
-        steps.append((step * direction, next_gradient - gradient))
-        weights, value, gradient = weights + step * direction, next_value, next_gradient
+        moved, change = step * direction, next_gradient - gradient
+        steps.append((moved, change, _dot(moved, change)))
+        weights, value, gradient = weights + moved, next_value, next_gradient
     return weights
 
 

@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.labels import CLASSES, class_code
-from starsift.matrices import Matrix
+from starsift.matrices import Matrix, compact
 from starsift.workers import map_batches, speed_up_short_tasks
 
-_MIN_ROWS_PER_TASK = 10_000
+_ROWS_WORTH_A_TASK = 10_000
 _MAX_ROWS_PER_TASK = 200_000
 _REDUCE_FAN_IN = 32
 
@@ -77,19 +77,19 @@ def training_set(
     if not sizes:
         raise ValueError("There are no training rows")
     rows = sum(sizes.values())
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(cores, rows // _MIN_ROWS_PER_TASK), rows // _MAX_ROWS_PER_TASK)
+    # More tasks shorten the work of a pass but add to its overhead; the square root balances them.
+    tasks = math.ceil(max(math.sqrt(rows / _ROWS_WORTH_A_TASK), rows / _MAX_ROWS_PER_TASK))
 
     def pack(batch: pa.RecordBatch) -> pa.RecordBatch:
         features, codes, folds = batch.columns
-        block = Block(to_features(features), codes.to_numpy(), folds.to_numpy())
+        block = Block(compact(to_features(features)), codes.to_numpy(), folds.to_numpy())
         return pa.record_batch({"block": [pickle.dumps(block)]})
 
     fold = F.col("fold") if "fold" in examples.columns else F.lit(0)
     columns = examples.select("features", class_code("label").alias("code"), fold.alias("fold"))
     packed = map_batches(columns.repartition(tasks), pack, "block binary")
     blocks = packed.rdd.map(lambda row: pickle.loads(row.block))
-    blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
     try:
         yield TrainingSet(blocks, np.array([sizes.get(name, 0) for name in CLASSES]))
     finally:
