@@ -154,7 +154,7 @@ def _merge(first: list[tuple], second: list[tuple]) -> list[tuple]:
 def _split_gains(yes: np.ndarray, total: complex) -> np.ndarray:
     """How much each split lowers the second-order estimate of the loss."""
 
-    def merit(sums):
+    def merit(sums: np.ndarray | complex) -> np.ndarray | float:
         return sums.real**2 / (abs(sums.imag) + _LEAF_PENALTY)
 
     no = total - yes
@@ -176,7 +176,9 @@ def _draw_shortlist(by_question: np.ndarray, total: complex, random: np.random.G
     return (useful * len(THRESHOLDS) + gains[useful].argmax(axis=1)).tolist()
 
 
-def _grow(shortlist: list[int], combinations: np.ndarray, totals: np.ndarray, max_depth: int):
+def _grow(
+    shortlist: list[int], combinations: np.ndarray, totals: np.ndarray, max_depth: int
+) -> list[tuple[int, int, float]]:
     """The greedy tree over a shortlist, as the source, question and Newton step of each node."""
     answers = (combinations[:, None] >> np.arange(len(shortlist)) & 1).astype(bool)
     splits, members, depths = [(-1, -1)], [np.arange(len(totals))], [0]

@@ -114,7 +114,8 @@ class Oversampler:
         )
         found = checkpoint(nearest_neighbours(points, NEIGHBOURS, self._recall))
         hardness = checkpoint(
-            Lookup(labels).join(found, ["neighbour_id"], ["review_id"])
+            Lookup(labels)
+            .join(found, ["neighbour_id"], ["review_id"])
             .join(self._minority.select("review_id", "label"), "review_id")
             .groupBy("review_id", "label")
             .agg(F.count_if(F.col("label") != F.col("neighbour_label")).alias("others"))

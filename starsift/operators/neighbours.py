@@ -10,12 +10,15 @@ using MapReduce", 2012). On vectors without clusters that is most cells. The app
 looks in as many of the nearest cells as an exact search for a sample proves necessary.
 """
 
-from collections.abc import Callable
+import logging
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from starsift.functions.draws import draw_below, draw_fraction, shuffle_key
 from starsift.matrices import SparseMatrix, to_matrix
@@ -25,17 +28,33 @@ from starsift.sources.scratch import checkpoint
 from starsift.sources.tables import local_table
 from starsift.workers import arrow_udf, ship_package
 
-CELL_ROWS = 1024
+logger = logging.getLogger(__name__)
+
+# A review is shuffled once per cell that it visits. The exact search visits many, so its cells
+# are large.
+EXACT_CELL_ROWS = 16_384
+APPROXIMATE_CELL_ROWS = 4096
 MAX_CELLS = 4096
-MEMBERS_PER_TASK = 8192
-SEEKERS_PER_TASK = 2048
+BLOCK_ROWS = 32_768
 AUDIT_ROWS = 400
 
+_CELLS_WORTH_ROUTING = 4
+_MIN_SEEKERS_PER_TASK = 1024
 _SAMPLE_PER_CELL = 16
 _MIN_SAMPLE = 2048
 _K_MEANS_STEPS = 5
 _SLICE_ROWS = 512
+_STRIPES = 128
 _ROUNDING_SLACK = 1e-9
+_CANDIDATES = pa.schema(
+    {
+        "review_id": pa.int64(),
+        "scope": pa.string(),
+        "cell_rank": pa.int32(),
+        "neighbour_id": pa.int64(),
+        "distance": pa.float64(),
+    }
+)
 
 
 def _slices(count: int) -> list[slice]:
@@ -49,9 +68,9 @@ def _squared_distances(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return squared
 
 
-def _cell_centres(scope: DataFrame, size: int) -> np.ndarray:
+def _cell_centres(scope: DataFrame, size: int, cell_rows: int) -> np.ndarray:
     """Centres for one scope, by k-means on a bounded sample. No cell is empty."""
-    cells = min(MAX_CELLS, max(1, size // CELL_ROWS))
+    cells = min(MAX_CELLS, max(1, size // cell_rows))
     sample_size = max(_MIN_SAMPLE, cells * _SAMPLE_PER_CELL)
     drawn = scope.where(draw_fraction("review_id") < 2 * sample_size / size)
     ordered = drawn.orderBy(shuffle_key("review_id")).limit(sample_size)
@@ -69,11 +88,11 @@ def _cell_centres(scope: DataFrame, size: int) -> np.ndarray:
     return centres[np.unique(assign(centres))]
 
 
-def _router(points: DataFrame, sizes: dict[str, int]) -> Callable[..., Column]:
+def _router(points: DataFrame, sizes: dict[str, int], cell_rows: int) -> Callable[..., Column]:
     """A function that lists a row's cells, nearest first: up to `count` of those within `reach`."""
     shared = points.sparkSession.sparkContext.broadcast(
         {
-            scope: _cell_centres(points.where(F.col("scope") == scope), size)
+            scope: _cell_centres(points.where(F.col("scope") == scope), size, cell_rows)
             for scope, size in sizes.items()
         }
     )
@@ -111,79 +130,102 @@ def _beyond_reach(to_centres: np.ndarray, centres: np.ndarray, reaches: np.ndarr
     return excess - slack > 2 * reaches[:, None] * (apart + _ROUNDING_SLACK)
 
 
-def _compare_blocks(seekers: pa.Table, members: pa.Table, count: int) -> pa.Table:
-    """The `count` closest members of every seeker.
+def _close_pairs(queries: np.ndarray, targets: np.ndarray, count: int) -> Iterator[tuple]:
+    """Row numbers of queries and targets that include each query's `count` closest targets.
 
-    The matrix product only narrows the field. Whatever it cannot rule out within its rounding
-    error is measured directly, so distances and ties do not depend on the blocks.
+    A single-precision product estimates all distances, and whatever it cannot rule out within its
+    rounding error is kept. The minima of a few stripes of targets bound the last wanted distance.
     """
-    found = [(np.empty(0, np.intp), np.empty(0, np.intp), np.empty(0))]
-    if seekers.num_rows and members.num_rows:
-        queries, targets = to_matrix(seekers["embedding"]), to_matrix(members["embedding"])
-        query_ids, target_ids = seekers["review_id"].to_numpy(), members["review_id"].to_numpy()
-        last = min(count, len(targets) - 1)
-        for part in _slices(len(queries)):
-            squared = _squared_distances(queries[part], targets)
-            cut_off = np.partition(squared, last, axis=1)[:, last]
-            cut_off += _ROUNDING_SLACK * (np.abs(cut_off) + np.square(queries[part]).sum(axis=1))
-            others = query_ids[part, None] != target_ids
-            rows, columns = np.nonzero((squared <= cut_off[:, None]) & others)
-            rows += part.start
-            distances = np.empty(len(rows))
-            for pairs in _slices(len(rows)):
-                gaps = queries[rows[pairs]] - targets[columns[pairs]]
-                distances[pairs] = np.linalg.norm(gaps, axis=1)
-            order = np.lexsort((target_ids[columns], distances, rows))
-            closest = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < count]
-            found.append((rows[closest], columns[closest], distances[closest]))
-    rows, columns, distances = map(np.concatenate, zip(*found, strict=True))
+    origin = np.median(targets[:_STRIPES], axis=0)
+    scale = max(np.abs(side - origin).max() for side in (queries, targets)) or 1.0
+    queries, targets = (((side - origin) / scale).astype(np.float32) for side in (queries, targets))
+    precision = np.finfo(np.float32)
+    error = 8 * (targets.shape[1] + 4) * precision.eps
+    stripes = min(len(targets), max(_STRIPES, count))
+    for part in _slices(len(queries)):
+        squared = _squared_distances(queries[part], targets)
+        striped = squared[:, : len(targets) // stripes * stripes].reshape(len(squared), -1, stripes)
+        bound = np.sort(striped.min(axis=1))[:, min(count, stripes) - 1]
+        bound += error * (np.abs(bound) + np.square(queries[part]).sum(axis=1)) + precision.tiny
+        rows, columns = np.divmod(np.flatnonzero(squared <= bound[:, None]), len(targets))
+        yield rows + part.start, columns
+
+
+def _compare_blocks(seekers: pa.Table, members: pa.Table, count: int) -> pa.Table:
+    """The `count` closest other members of every seeker, by directly measured distances."""
+    queries, targets = to_matrix(seekers["embedding"]), to_matrix(members["embedding"])
+    query_ids, target_ids = seekers["review_id"].to_numpy(), members["review_id"].to_numpy()
+    found = []
+    for rows, columns in _close_pairs(queries, targets, count + 1):
+        others = query_ids[rows] != target_ids[columns]
+        rows, columns = rows[others], columns[others]
+        distances = np.empty(len(rows))
+        for part in _slices(len(rows)):
+            distances[part] = np.linalg.norm(queries[rows[part]] - targets[columns[part]], axis=1)
+        order = np.lexsort((target_ids[columns], distances, rows))
+        closest = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < count]
+        found.append((rows[closest], target_ids[columns[closest]], distances[closest]))
+    rows, neighbour_ids, distances = map(np.concatenate, zip(*found, strict=True))
     return (
         seekers.select(["review_id", "scope", "cell_rank"])
         .take(rows)
-        .append_column("neighbour_id", members["review_id"].take(columns))
+        .append_column("neighbour_id", pa.array(neighbour_ids))
         .append_column("distance", pa.array(distances))
     )
 
 
-def _search(seekers: DataFrame, members: DataFrame, count: int) -> DataFrame:
-    """The closest members in the `cells` of each seeker. Crowded cells are cut into blocks."""
+def _block_counts(visits: DataFrame, members: DataFrame) -> list[tuple[str, int, int, int]]:
+    """For each scope and visited cell, into how many blocks its seekers and members are cut."""
     cell = ["scope", "cell"]
-    visits = seekers.select(
-        "review_id", "scope", "embedding", F.posexplode("cells").alias("cell_rank", "cell")
-    )
     loads = (
         visits.select(*cell, F.lit(True).alias("visit"))
         .unionByName(members.select(*cell, F.lit(False).alias("visit")))
         .groupBy(*cell)
-        .agg(
-            F.ceil(F.count_if("visit") / SEEKERS_PER_TASK),
-            F.ceil(F.count_if(~F.col("visit")) / MEMBERS_PER_TASK),
-        )
+        .agg(F.count_if("visit").alias("seekers"), F.count_if(~F.col("visit")))
+        .collect()
     )
-    blocks = [row for row in loads.collect() if row[2] and row[3]]
+    cores = visits.sparkSession.sparkContext.defaultParallelism
+    per_core = sum(load.seekers for load in loads) / cores
+    seekers_per_task = min(BLOCK_ROWS, max(_MIN_SEEKERS_PER_TASK, per_core / 2))
+    return [
+        (scope, number, math.ceil(seekers / seekers_per_task), math.ceil(size / BLOCK_ROWS))
+        for scope, number, seekers, size in loads
+        if seekers and size
+    ]
+
 
-    def deal(side: DataFrame, own: str, other: str):
+def _search(seekers: DataFrame, members: DataFrame, count: int) -> DataFrame:
+    """The closest members in the `cells` of each seeker, from every block of those cells."""
+    spark = seekers.sparkSession
+    visits = seekers.select(
+        "review_id", "scope", "embedding", F.posexplode("cells").alias("cell_rank", "cell")
+    )
+    blocks = _block_counts(visits, members)
+    pairings = sum(seeker_blocks * member_blocks for *_, seeker_blocks, member_blocks in blocks)
+    tasks = max(1, min(2 * pairings, 32 * spark.sparkContext.defaultParallelism))
+    pairing = ["scope", "cell", "seeker_block", "member_block"]
+
+    def deal(side: DataFrame, own: str, other: str) -> GroupedData:
+        """Put each row in one block of its own side, and copy it to every block of the other."""
         schema = "scope string, cell int, seeker_block bigint, member_block bigint"
-        return (
-            side.join(F.broadcast(local_table(side.sparkSession, blocks, schema)), cell)
+        dealt = (
+            side.join(F.broadcast(local_table(spark, blocks, schema)), ["scope", "cell"])
             .withColumn(own, draw_below(F.col(own), "review_id") + 1)
             .withColumn(other, F.explode(F.sequence(F.lit(1), other)))
-            .toDF(*cell, *side.drop(*cell).columns, "seeker_block", "member_block")
-            .repartition(tasks, *cell, "seeker_block", "member_block")
-            .groupBy(*cell, "seeker_block", "member_block")
         )
+        # Both sides come from the same rows, and a cogroup needs to tell their columns apart.
+        return dealt.toDF(*dealt.columns).repartition(tasks, *pairing).groupBy(*pairing)
 
-    ship_package(seekers.sparkSession)
-    block_pairs = sum(row[2] * row[3] for row in blocks)
-    cores = seekers.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(block_pairs, cores), min(block_pairs // 32, cores * 32))
+    def compare(seeker_block: pa.Table, member_block: pa.Table) -> pa.Table:
+        if seeker_block.num_rows and member_block.num_rows:
+            return _compare_blocks(seeker_block, member_block, count)
+        return _CANDIDATES.empty_table()
+
+    ship_package(spark)
     return (
         deal(visits, "seeker_block", "member_block")
         .cogroup(deal(members, "member_block", "seeker_block"))
-        .applyInArrow(
-            lambda left, right: _compare_blocks(left, right, count),
-            "review_id bigint, scope string, cell_rank int, neighbour_id bigint, distance double",
-        )
+        .applyInArrow(compare, from_arrow_schema(_CANDIDATES))
     )
 
 
@@ -191,10 +233,16 @@ def _closest(candidates: DataFrame, count: int) -> DataFrame:
     return top_per_group(candidates, ["review_id"], ["distance", "neighbour_id"], count)
 
 
-def _search_exactly(seekers: DataFrame, members: DataFrame, route: Callable, count: int):
-    at_home = checkpoint(
-        _closest(_search(seekers.withColumn("cells", F.array("cell")), members, count), count)
-    )
+def _possible_neighbours(points: DataFrame, count: int) -> DataFrame:
+    """Of many equal vectors, only those with the smallest ids can be anybody's neighbour."""
+    vector = [F.col("scope"), F.xxhash64("embedding"), F.hash("embedding")]
+    return checkpoint(top_per_group(points, vector, ["review_id"], count + 1).drop("place"))
+
+
+def _search_exactly(points: DataFrame, route: Callable, count: int) -> DataFrame:
+    seekers, members = points.where("wanted"), _possible_neighbours(points, count)
+    in_own_cell = _search(seekers.withColumn("cells", F.array("cell")), members, count)
+    at_home = checkpoint(_closest(in_own_cell, count))
     reaches = at_home.where(F.col("place") == count).select("review_id", "distance")
     within_reach = route(reach=F.coalesce("distance", F.lit(np.inf)))
     abroad = seekers.join(reaches, "review_id", "left").withColumn(
@@ -203,15 +251,15 @@ def _search_exactly(seekers: DataFrame, members: DataFrame, route: Callable, cou
     return at_home.drop("place").unionByName(_search(checkpoint(abroad), members, count))
 
 
-def _search_to_recall(
-    seekers: DataFrame, members: DataFrame, route: Callable, count: int, recall: float
-):
+def _search_to_recall(points: DataFrame, route: Callable, count: int, recall: float) -> DataFrame:
+    seekers, members = points.where("wanted"), _possible_neighbours(points, count)
     audited = top_per_group(seekers, ["scope"], [shuffle_key("scope", "review_id")], AUDIT_ROWS)
     everywhere = checkpoint(audited.withColumn("cells", route()))
     truth = _closest(_search(everywhere, members, count), count)
     needed = truth.groupBy("scope").agg(F.ceil(F.percentile("cell_rank", recall)))
     # No cell is empty, so more cells than neighbours always hold enough other rows.
     cell_counts = {scope: max(rank, count) + 1 for scope, rank in needed.collect()}
+    logger.info("Cells searched per review, by scope: %s", cell_counts)
     cell_count = F.coalesce(per_stratum("scope", cell_counts), F.lit(1))
     return _search(checkpoint(seekers.withColumn("cells", route(cell_count))), members, count)
 
@@ -225,21 +273,18 @@ def nearest_neighbours(points: DataFrame, count: int, recall: float | None = Non
     true neighbours to aim for in each scope.
     """
     sizes = dict(points.groupBy("scope").count().collect())
-    if max(sizes.values(), default=0) <= MEMBERS_PER_TASK:
-        only_cell = F.lit([0])
-        seekers = points.where("wanted").withColumn("cells", only_cell)
-        candidates = _search(seekers, points.withColumn("cell", F.explode(only_cell)), count)
+    cell_rows = EXACT_CELL_ROWS if recall is None else APPROXIMATE_CELL_ROWS
+    if max(sizes.values(), default=0) < _CELLS_WORTH_ROUTING * cell_rows:
+        in_one_cell = points.withColumn("cells", F.lit([0]))
+        members = _possible_neighbours(points.withColumn("cell", F.lit(0)), count)
+        candidates = _search(in_one_cell.where("wanted"), members, count)
     else:
-        route = _router(points, sizes)
+        route = _router(points, sizes, cell_rows)
         placed = checkpoint(points.withColumn("cell", route(1)[0]))
-        # Of many equal vectors, only those with the smallest ids can be anybody's neighbour.
-        vector = [F.col("scope"), F.xxhash64("embedding"), F.hash("embedding")]
-        members = checkpoint(top_per_group(placed, vector, ["review_id"], count + 1).drop("place"))
-        seekers = placed.where("wanted")
         if recall is None:
-            candidates = _search_exactly(seekers, members, route, count)
+            candidates = _search_exactly(placed, route, count)
         else:
-            candidates = _search_to_recall(seekers, members, route, count, recall)
+            candidates = _search_to_recall(placed, route, count, recall)
     return _closest(candidates, count).select(
         "review_id", "scope", "place", "neighbour_id", "distance"
     )

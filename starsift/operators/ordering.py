@@ -50,7 +50,7 @@ def running_totals(
 
 
 def top_per_group(
-    rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], count: int
+    rows: DataFrame, groups: Sequence[Column | str], order: Sequence[Column | str], count: int
 ) -> DataFrame:
     """The first `count` rows of each group, numbered from 1 in `place`.
 

@@ -83,7 +83,9 @@ def _skip_gram(sentences: DataFrame, min_occurrences: int, word_total: int, seed
     return model.getVectors().withColumn("vector", vector_to_array("vector", "float32"))
 
 
-def _from_contexts(sentences: DataFrame, rare: DataFrame, learned: DataFrame, seed: int):
+def _from_contexts(
+    sentences: DataFrame, rare: DataFrame, learned: DataFrame, seed: int
+) -> DataFrame:
     """Give each rare word the mean vector of the frequent words around its occurrences.
 
     A word that never stands near a frequent one gets a small random vector, as in skip-gram.

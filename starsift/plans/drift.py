@@ -353,7 +353,8 @@ def vocabulary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     known = read_table(spark, data_dir, "model_terms").select("term", F.lit(True).alias("known"))
     occurrences = sides.select("period", "review_id", terms)
     totals = checkpoint(
-        Lookup(known).join(occurrences, ["term"], ["review_id"], "left")
+        Lookup(known)
+        .join(occurrences, ["term"], ["review_id"], "left")
         .groupBy("period")
         .agg(
             F.count_if(F.coalesce("position", F.lit(0)) == 0).alias("reviews"),

@@ -11,7 +11,7 @@ SCHEMA = "review_id long, scope string, embedding array<float>, wanted boolean"
 @pytest.fixture
 def small_blocks(monkeypatch):
     """Make a thousand vectors need cells and blocks, as a billion would."""
-    limits = {"CELL_ROWS": 25, "MEMBERS_PER_TASK": 30, "SEEKERS_PER_TASK": 150, "AUDIT_ROWS": 150}
+    limits = dict(EXACT_CELL_ROWS=50, APPROXIMATE_CELL_ROWS=25, BLOCK_ROWS=40, AUDIT_ROWS=150)
     for name, value in limits.items():
         monkeypatch.setattr(neighbours, name, value)
 
@@ -65,5 +65,17 @@ def test_the_approximate_search_is_complete_and_reaches_its_recall(spark, small_
         assert np.mean(hits) >= 0.9
 
 
+def test_distances_too_fine_or_too_large_for_single_precision_are_still_exact(spark):
+    random = np.random.default_rng(8)
+    vectors = random.normal(size=(300, 6)) * 1e-4 + random.choice([-1, 1], size=(300, 1))
+    vectors[[0, -1]] = [[0] * 6, [3e38] * 6]
+    points = [
+        (number, "with outlier" if number > 150 else "tight", vector, True)
+        for number, vector in enumerate(vectors.astype(np.float32).tolist())
+    ]
+    found = neighbours.nearest_neighbours(local_table(spark, points, SCHEMA), 5)
+    assert_same_rows(found, by_brute_force(points))
+
+
 def test_no_points_have_no_neighbours(spark):
     assert neighbours.nearest_neighbours(local_table(spark, [], SCHEMA), 5).isEmpty()
