@@ -31,7 +31,9 @@ _JOBS_ON_PATHS = {
     "ingest": ingestion.run_ingest,
     "preprocess": preprocessing.run_preprocess,
     "train": training.run_training,
+    "best-run": promotion.best_run,
     "promote": promotion.run_promotion,
+    "deployed": promotion.read_production_metadata,
     "drift": drift.run_drift_report,
     "release": release.run_release,
 }

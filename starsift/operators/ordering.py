@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from starsift.operators.joins import collect_if_small
 from starsift.sources.tables import local_table
 
-MAX_STRATA = 256
-
+_MAX_SPANS = 1_000_000
 _FIRST_PASS_BITS = 10
 _LATER_PASS_BITS = 12
 
@@ -71,9 +70,10 @@ class _Span(NamedTuple):
 class RankFinder:
     """Finds the n-th smallest key of each stratum, exactly, without shuffling any rows.
 
-    Keys are 64-bit integers, unique within a stratum. Each pass counts the keys in a few thousand
-    ranges and the next looks only into the range that holds the wanted rank, so a trillion rows
-    take four passes over two columns. `sizes` holds the rows per stratum.
+    Strata are few, such as labels. Keys are 64-bit integers, unique within a stratum. Each pass
+    counts the keys in a few thousand ranges and the next looks only into the range that holds the
+    wanted rank, so a trillion random keys take four passes over two columns. `sizes` holds the
+    rows per stratum.
     """
 
     def __init__(self, rows: DataFrame, stratum: str, key: Column):
@@ -123,9 +123,9 @@ class RankFinder:
         counts = keys.groupBy(owner, bucket.alias("bucket")).agg(
             F.min("key").alias("low"), F.max("key").alias("high"), F.count("*").alias("rows")
         )
-        table = collect_if_small(counts.drop("bucket"), MAX_STRATA << _LATER_PASS_BITS + 1)
+        table = collect_if_small(counts.drop("bucket"), _MAX_SPANS)
         if table is None:
-            raise ValueError(f"Too many strata: up to {MAX_STRATA} are supported")
+            raise ValueError("Too many strata; stratify by a column with few values")
         spans = defaultdict(list)
         for name, *span in zip(*table.sort_by("low").to_pydict().values(), strict=True):
             spans[name].append(_Span(*span))

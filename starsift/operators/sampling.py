@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from starsift.functions.draws import SEED, shuffle_key
 from starsift.operators.joins import Lookup
 from starsift.operators.ordering import RankFinder, top_per_group
+from starsift.sources.scratch import checkpoint
 
 TRAIN_SHARE = Fraction(4, 5)
 FOLDS = 3
@@ -56,7 +57,7 @@ class _Draw:
 
 def sample_equally(reviews: DataFrame, max_samples: int, seed: int = SEED) -> DataFrame:
     """Mark as `sampled` equally many reviews per star rating, or all if they are few enough."""
-    draw = _Draw(reviews, "rating", seed)
+    draw = _Draw(checkpoint(reviews.select("review_id", "rating")), "rating", seed)
     quotas = draw.sizes
     if sum(quotas.values()) > max_samples:
         quotas = {rating: min(size, max_samples // STAR_RATINGS) for rating, size in quotas.items()}
@@ -67,7 +68,7 @@ def sample_proportionally(
     reviews: DataFrame, size: int, stratum: str = "rating", seed: int = SEED
 ) -> DataFrame:
     """Mark as `sampled` exactly `size` reviews, keeping the shares of the strata."""
-    draw = _Draw(reviews, stratum, seed)
+    draw = _Draw(checkpoint(reviews.select("review_id", stratum)), stratum, seed)
     quotas = proportional_quotas(draw.sizes, min(size, sum(draw.sizes.values())))
     return reviews.withColumn("sampled", draw.first(quotas))
 

@@ -83,12 +83,12 @@ def ingest_reviews_sampled(
 def proportional_sample(spark: SparkSession, data_dir: str, size: int = SAMPLE_SIZE) -> DataFrame:
     """Mark a sample of exact size that keeps the rating distribution of the ingested reviews."""
     ratings = reviews.label_reviews(_raw(spark, data_dir)).select("review_id", "rating")
-    return sampling.sample_proportionally(checkpoint(ratings), size)
+    return sampling.sample_proportionally(ratings, size)
 
 
 def export_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the text, rating and purchase field of each export, and count its broken lines."""
-    lines = read_table(spark, data_dir, "review_exports")
+    lines = spread(read_table(spark, data_dir, "review_exports"))
     return exports.choose_layouts(exports.list_fields(lines))
 
 
@@ -100,7 +100,7 @@ def ingest_review_exports(
     Publishes the kept `reviews` in the layout of `run_ingest`, as Parquet; the other lines as
     `quarantine`, with their reason; and the fields of `unusable_exports`.
     """
-    lines = read_table(spark, data_dir, "review_exports")
+    lines = spread(read_table(spark, data_dir, "review_exports"))
     fields = checkpoint(exports.list_fields(lines))
     layouts = exports.choose_layouts(fields)
     judged = checkpoint(exports.label_lines(lines, layouts))

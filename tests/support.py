@@ -26,7 +26,10 @@ def add_file(data_dir: Path, name: str, rows: Iterable[dict]) -> str:
     folder.mkdir(parents=True, exist_ok=True)
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
     path = folder / f"part-{len(list(folder.iterdir())):04d}.parquet"
-    pq.write_table(pa.Table.from_pylist(list(rows), schema), path)
+    # Spark skips hidden files, so a running stream never sees this one half written.
+    hidden = folder / f".{path.name}"
+    pq.write_table(pa.Table.from_pylist(list(rows), schema), hidden)
+    hidden.rename(path)
     return str(data_dir)
 
 

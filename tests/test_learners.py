@@ -7,7 +7,7 @@ import pytest
 
 from starsift.matrices import SparseMatrix
 from starsift.models import boosting, linear
-from starsift.models.training_set import Block, TrainingSet
+from starsift.models.training_set import Block, TrainingSet, reduce_blocks
 from starsift.operators.calibration import fit_sigmoids
 from starsift.sources.tables import local_table
 from starsift.workers import ship_package
@@ -111,6 +111,21 @@ def test_boosting_equals_exhaustive_greedy_trees_when_every_term_is_shortlisted(
     assert np.allclose(fitted.probabilities(sparse(features)), softmax(scores))
 
 
+def test_boosting_survives_the_loss_of_every_cached_block(spark, problem, monkeypatch):
+    monkeypatch.setattr(boosting, "_ITERATIONS_PER_CACHE", 2)
+    monkeypatch.setattr(boosting, "_ITERATIONS_PER_CHECKPOINT", 4)
+    expected = boosting.fit_boosted_trees(distribute(spark, *problem), 7)
+
+    def lose_caches_first(*arguments):
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+        return reduce_blocks(*arguments)
+
+    monkeypatch.setattr(boosting, "reduce_blocks", lose_caches_first)
+    refitted = boosting.fit_boosted_trees(distribute(spark, *problem), 7)
+    assert np.array_equal(refitted.values, expected.values)
+
+
 def assert_sigmoids_are_optimal(spark):
     random = np.random.default_rng(2)
     groups = {

@@ -1,7 +1,9 @@
 """Streams under redelivery, disorder and restarts. Single runs are in `test_against_sql`."""
 
 import random
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 
 import pytest
@@ -112,3 +114,27 @@ def test_streamed_requests_get_the_answers_of_the_batch_jobs(spark, data_dir, tm
         .select("request_id", "outcome")
         .collect(),
     )
+
+
+def test_a_running_job_takes_up_new_files(spark, small_data_dir, tmp_path, output):
+    def send(request_id: int) -> str:
+        request = {"request_id": request_id, "received_at": datetime(2026, 3, 1), "kind": "single"}
+        return add_file(tmp_path, "score_requests", [{**request, "text": "great tent"}])
+
+    def counted() -> int:
+        return sum(row.predictions for row in intake.read_label_counts(spark, output).collect())
+
+    model, schedule = f"{small_data_dir}/model_terms.parquet", Schedule(every="1 second")
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(intake.stream_score_requests, spark, send(1), output, schedule, model)
+        try:
+            deadline = time.monotonic() + 180
+            for sent in (1, 2):
+                while counted() < sent:
+                    assert not job.done() and time.monotonic() < deadline
+                    time.sleep(0.5)
+                send(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert job.result().count() == 2

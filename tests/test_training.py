@@ -10,7 +10,7 @@ from starsift.functions.text import clean_full
 from starsift.models.classifier import load_classifier
 from starsift.models.recipes import RECIPES, TrainingData
 from starsift.models.runs import read_runs
-from starsift.plans import evaluation, training
+from starsift.plans import evaluation, promotion, training
 from starsift.sources import files, outputs
 from starsift.sources.tables import read_table
 from tests.support import add_file, assert_same_rows, table_rows, weighted_f1
@@ -83,6 +83,7 @@ def test_selection_skips_a_failed_model_and_keeps_the_best(spark, small_data_dir
     ]
     assert load_classifier(spark, f"{output}/best").name == "tfidf_lr"
     assert read_runs(spark, f"{output}/runs").count() == 2
+    assert promotion.best_run(spark, f"{output}/runs").first().model_name == "tfidf_lr"
     with pytest.raises(RuntimeError, match="needs sentence embeddings"):
         training.train_and_select(reviews, None, output, [RECIPES["sentence_lr"]])
 
