@@ -212,7 +212,7 @@ def fit_boosted_trees(
     """Fit one tree per class and iteration to the class-balanced softmax loss.
 
     Row scores are cached every few iterations and checkpointed now and then, so a lost executor
-    costs a bounded amount of work. The checkpoint directory must be set.
+    costs a bounded amount of work.
     """
     random = np.random.default_rng(seed)
     class_weights = balanced_weights(data.class_sizes)

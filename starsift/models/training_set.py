@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.labels import CLASSES, class_code
 from starsift.matrices import Matrix, compact
+from starsift.sources.scratch import shared_folder
 from starsift.workers import map_batches, speed_up_short_tasks
 
 _ROWS_WORTH_A_TASK = 10_000
@@ -73,6 +74,7 @@ def training_set(
     examples: DataFrame, to_features: Callable[[pa.Array], Matrix]
 ) -> Iterator[TrainingSet]:
     """Cache rows with `features`, a class in `label` and optionally a `fold`, while a fit runs."""
+    shared_folder(examples.sparkSession)
     sizes = dict(examples.groupBy("label").count().collect())
     if not sizes:
         raise ValueError("There are no training rows")

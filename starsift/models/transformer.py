@@ -4,7 +4,7 @@ The user supplies a folder with `model.onnx` and `tokenizer.json`, as the usual
 them. Executors need the `onnxruntime` and `tokenizers` packages; nothing else here does.
 """
 
-import posixpath
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
@@ -17,8 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from starsift.functions.text import or_empty
 from starsift.matrices import to_lists, to_matrix
 from starsift.sources import files
-from starsift.sources.scratch import new_folder
-from starsift.workers import arrow_udf
+from starsift.workers import arrow_udf, shipping_folder
 
 NETWORK_FILE = "model.onnx"
 TOKENIZER_FILE = "tokenizer.json"
@@ -89,14 +88,13 @@ class Transformer:
     def _shipped_names(self) -> list[str]:
         """Send both files to the executors, under names that no other model uses."""
         spark = SparkSession.active()
-        prefix = new_folder(spark, "transformer")
-        names = []
-        for name in (NETWORK_FILE, TOKENIZER_FILE):
+        names = {name: f"{uuid.uuid4().hex}-{name}" for name in (NETWORK_FILE, TOKENIZER_FILE)}
+        for name, shipped_name in names.items():
             source = files.require(spark, f"{self.folder}/{name}", "a transformer's file")
-            files.copy(spark, source, f"{prefix}-{name}")
-            spark.sparkContext.addFile(f"{prefix}-{name}")
-            names.append(f"{posixpath.basename(prefix)}-{name}")
-        return names
+            target = f"{shipping_folder(spark)}/{shipped_name}"
+            files.copy(spark, source, target)
+            spark.sparkContext.addFile(target)
+        return list(names.values())
 
     def encode(self, text: Column | str) -> Column:
         """The output for a text; null counts as empty."""

@@ -181,25 +181,28 @@ def run_drift_report(
     model: str | None = None,
     file_format: str = "csv",
 ) -> DataFrame:
-    """Publish the drift report for two sets of preprocessed review files.
+    """Publish the drift report for two sets of review files.
 
     The output of `run_preprocess` stands for its train side as the reference, and for its test
-    side as the current set. A `text_clean` column is preferred to `text`. Unless both sides bring
-    style features, the length and word count of the text are compared.
+    side as the current set. If the reference brings style features, the current raw text is
+    measured likewise. If not, the length and word count of both sides' cleaned text are compared.
+    A `text_clean` column is preferred to `text` wherever cleaned text is needed.
     """
 
     def read(path: str, split: str) -> DataFrame:
         if outputs.latest(spark, path):
             return read_split(spark, path).where(F.col("split") == split)
-        reviews = read_reviews(spark, path, file_format)
-        if "text_clean" in reviews.columns:
-            return reviews.withColumn("text", F.col("text_clean"))
-        return reviews
+        return read_reviews(spark, path, file_format)
 
     sides = [read(reference, "train"), read(current, "test")]
-    if not all(map(_is_measured, sides)):
-        sides = map(measure_clean_text, sides)
-    return publish_drift_report(*sides, output, model)
+
+    def prepare(side: DataFrame) -> DataFrame:
+        text = F.col("text_clean" if "text_clean" in side.columns else "text")
+        if not _is_measured(sides[0]):
+            return measure_clean_text(clean_reviews(side.withColumn("text", text)))
+        return (side if _is_measured(side) else measure_reviews(side)).withColumn("text", text)
+
+    return publish_drift_report(*map(prepare, sides), output, model)
 
 
 def _dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -23,8 +23,9 @@ def _publish_per_model(
 ) -> DataFrame:
     scores = evaluate(_pairs(spark, data_dir), ["model_name"])
     rows = checkpoint(scores.select("model_name", F.inline(table)))
+    filed = rows.withColumn("model", F.regexp_replace("model_name", r"[^\w.-]", "_"))
     with outputs.publish(spark, output or new_folder(spark, table)) as version:
-        rows.write.partitionBy("model_name").parquet(f"{version}/{table}")
+        filed.write.partitionBy("model").parquet(f"{version}/{table}")
     return rows
 
 

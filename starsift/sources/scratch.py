@@ -15,12 +15,17 @@ from starsift.sources.outputs import store
 _SETTING = "spark.checkpoint.dir"
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def shared_folder(spark: SparkSession) -> str:
-    """This application's own folder under the checkpoint directory."""
+    """This application's own folder under the checkpoint directory, set up on first use."""
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get(_SETTING, None)
-        if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not configured and not is_local(spark):
             raise RuntimeError(f"Set {_SETTING} to a folder that all executors can reach")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="starsift-"))
     return context.getCheckpointDir()

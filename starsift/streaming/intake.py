@@ -7,7 +7,7 @@ from starsift.functions.times import utc_now
 from starsift.models import scoring
 from starsift.operators import feedback, requests, reviews
 from starsift.plans.scoring import deployed_model
-from starsift.streaming.jobs import Schedule, StreamingJob, read_upserted
+from starsift.streaming.jobs import Schedule, StreamingJob, read_current
 
 _LABEL_COUNTS_SCHEMA = "label string, predictions bigint, low_confidence bigint"
 
@@ -21,9 +21,8 @@ def stream_ingest_reviews(
     kept = cleaned.where(reviews.is_long_enough("text")).select(
         "review_id", F.col("text").alias("clean_text"), "rating", "label"
     )
-    job.append(kept, "reviews")
-    job.wait()
-    return job.appended("reviews", kept)
+    job.start_appending(kept, "reviews")
+    return job.finish_appending("reviews")
 
 
 def stream_score_requests(
@@ -52,9 +51,9 @@ def stream_score_requests(
         "rejected_payload",
         "outcome",
     )
-    job.append(answers, "answers", ["outcome"])
+    job.start_appending(answers, "answers", ["outcome"])
     label_counts = (
-        job.follow("answers", answers)
+        job.follow("answers")
         .where(accepted)
         .groupBy("label")
         .agg(
@@ -62,14 +61,13 @@ def stream_score_requests(
             F.count_if(~F.col("is_reliable")).alias("low_confidence"),
         )
     )
-    job.upsert(label_counts, "label_counts")
-    job.wait()
-    return job.appended("answers", answers).where(accepted).select(*key, "received_at", *verdict)
+    job.keep_up_to_date(label_counts, "label_counts", ["label"])
+    return job.finish_appending("answers").where(accepted).select(*key, "received_at", *verdict)
 
 
 def read_label_counts(spark: SparkSession, output: str) -> DataFrame:
     """The running counts of `stream_score_requests`: predictions and unsure ones per label."""
-    return read_upserted(spark, f"{output}/label_counts", ["label"], _LABEL_COUNTS_SCHEMA)
+    return read_current(spark, f"{output}/label_counts", ["label"], _LABEL_COUNTS_SCHEMA)
 
 
 def stream_feedback_log(
@@ -80,6 +78,5 @@ def stream_feedback_log(
     arriving = job.read(data_dir, "feedback_posts")
     posts = job.first_deliveries(arriving, "post_id", "posted_at").drop("event_time")
     entries = feedback.as_log_entries(feedback.check_posts(posts))
-    job.append(entries, "log", ["outcome"])
-    job.wait()
-    return job.appended("log", entries).where(F.col("outcome") == "valid").select(*posts.columns)
+    job.start_appending(entries, "log", ["outcome"])
+    return job.finish_appending("log").where(F.col("outcome") == "valid").select(*posts.columns)

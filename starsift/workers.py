@@ -9,14 +9,16 @@ from collections.abc import Callable, Iterator
 from functools import cache
 from importlib import resources
 from importlib.resources.abc import Traversable
+from pathlib import Path
 
 import pyarrow as pa
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starsift.sources import files
-from starsift.sources.scratch import shared_folder
+from starsift.sources.scratch import is_local, shared_folder
 
 _supplied_contexts = weakref.WeakSet()
 _lock = threading.Lock()
@@ -30,6 +32,13 @@ def _add_sources(archive: zipfile.ZipFile, folder: Traversable, prefix: str) ->
             archive.writestr(f"{prefix}/{entry.name}", entry.read_bytes())
 
 
+def shipping_folder(spark: SparkSession) -> str:
+    """Where to put a file for `addFile`, which may fetch it again until the application ends."""
+    if is_local(spark):
+        return Path(SparkFiles.getRootDirectory(), "shipped").as_uri()
+    return shared_folder(spark)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Send the package to all executors, once, so that it need not be installed on them."""
     with _lock:
@@ -38,7 +47,7 @@ def ship_package(spark: SparkSession) -> None:
         content = io.BytesIO()
         with zipfile.ZipFile(content, "w") as archive:
             _add_sources(archive, resources.files(__package__), __package__)
-        path = f"{shared_folder(spark)}/{__package__}-workers.zip"
+        path = f"{shipping_folder(spark)}/{__package__}-workers.zip"
         files.write_bytes(spark, path, content.getvalue())
         spark.sparkContext.addPyFile(path)
         _supplied_contexts.add(spark.sparkContext)

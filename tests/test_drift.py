@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from starsift.operators.drift import REFERENCE, Distributions, compare_labels
-from starsift.plans import drift, drift_sql
+from starsift.plans import drift, drift_sql, preprocessing
 from starsift.sources import files, outputs
 from starsift.sources.tables import local_table
 from tests import plain_python
@@ -83,6 +83,16 @@ def test_plain_files_are_compared_even_if_the_model_is_broken(spark, tmp_path, o
     assert [row["column_name"] for row in missing if row["missing"]] == ["label_code"]
 
 
+def test_raw_reviews_are_measured_like_the_preprocessed_reference(spark, tmp_path, output):
+    text = "A <b>GREAT</b> tent, see www.shop.example !!"
+    rows = [{"review_id": n, "text": text, "rating": 5.0} for n in range(20)]
+    preprocessing.preprocess_full(spark, add_file(tmp_path, "raw_reviews", rows), output)
+    recent = tmp_path / "recent.csv"
+    recent.write_text("text\n" + f'"{text}"\n' * 20)
+    report = drift.run_drift_report(spark, f"{output}/split", str(recent), f"{output}/drift")
+    assert [row.drifted for row in report.collect()] == [False] * 5
+
+
 def test_history_is_filled_in_and_replaced_day_by_day(spark, small_data_dir, tmp_path, output):
     for name in ("model_terms", "labeled_reviews"):
         folder = add_file(tmp_path, name, table_rows(small_data_dir, name))
