@@ -1,10 +1,13 @@
 """Batches of rows as numpy matrices, for the arithmetic done inside tasks."""
 
+from itertools import pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
+_ENTRIES_AT_A_TIME = 16_000
+
 
 class SparseMatrix(NamedTuple):
     """The non-zero entries of a matrix. Like an ndarray, it has `@`, `**`, `T` and `shape`."""
@@ -22,18 +25,27 @@ class SparseMatrix(NamedTuple):
         return self._replace(values=self.values**exponent)
 
     def __matmul__(self, dense: np.ndarray) -> np.ndarray:
-        rows, columns = self.rows.astype(np.intp), self.columns.astype(np.intp)
-        values = self.values.astype(np.float64)
-        steps = np.diff(rows, prepend=-1)
-        # Entries that are ordered by row can be summed as runs, which is twice as fast.
-        runs = np.flatnonzero(steps > 0) if steps.min(initial=0) >= 0 else None
-        products, result = np.empty(len(values)), np.zeros((dense.shape[1], self.shape[0]))
-        for vector, sums in zip(dense.T, result, strict=True):
-            np.multiply(vector.take(columns), values, out=products)
-            if runs is None:
-                sums[:] = np.bincount(rows, products, self.shape[0])
-            else:
-                sums[rows[runs]] = np.add.reduceat(products, runs)
+        """The product, from as many entries at a time as fit the processor's cache.
+
+        Entries that are ordered by row are summed as runs. That is faster, and as no row is cut
+        in two, equal rows get equal results wherever they stand.
+        """
+        vectors = np.ascontiguousarray(dense.T)
+        result = np.zeros((len(vectors), self.shape[0]))
+        ordered = np.all(self.rows[:-1] <= self.rows[1:])
+        cuts = np.arange(0, len(self.rows), _ENTRIES_AT_A_TIME)
+        if ordered:
+            cuts = np.unique(np.searchsorted(self.rows, self.rows[cuts]))
+        for part in starmap(slice, pairwise([*cuts, None])):
+            rows, columns = self.rows[part].astype(np.intp), self.columns[part].astype(np.intp)
+            values = self.values[part].astype(np.float64)
+            runs = np.flatnonzero(np.diff(rows, prepend=-1)) if ordered else None
+            for vector, sums in zip(vectors, result, strict=True):
+                products = vector.take(columns, mode="wrap") * values
+                if ordered:
+                    sums[rows[runs]] = np.add.reduceat(products, runs)
+                else:
+                    sums += np.bincount(rows, products, len(sums))
         return result.T
 
 

@@ -55,9 +55,10 @@ class _Answers(NamedTuple):
 
     def totals(self, values: np.ndarray) -> np.ndarray:
         """For each question, the sum of the values of the rows that answer yes."""
-        sums = np.zeros((len(self.starts) - 1), np.complex64)
+        sums = np.zeros(len(self.starts) - 1, np.complex64)
         filled = np.flatnonzero(np.diff(self.starts))
-        sums[filled] = np.add.reduceat(values.take(self.rows), self.starts[filled])
+        by_entry = values.astype(np.complex64).take(self.rows, mode="wrap")
+        sums[filled] = np.add.reduceat(by_entry, self.starts[filled])
         for lower in reversed(range(len(THRESHOLDS) - 1)):
             sums[lower :: len(THRESHOLDS)] += sums[lower + 1 :: len(THRESHOLDS)]
         return sums
@@ -132,7 +133,8 @@ def _summarise(
     A total is a complex number, so that one sum carries both derivatives of the loss: the
     gradient as its real part and the curvature as its imaginary part.
     """
-    answers, codes, scores = _advance(recent, state)
+    answers = state.answers._replace(rows=state.answers.rows.astype(np.intp))
+    codes, scores = state.codes, state.scores + recent.scores(answers)
     probabilities = np.exp(log_softmax(scores))
     summaries = []
     for code, (p, shortlist) in enumerate(zip(probabilities.T, shortlists, strict=True)):

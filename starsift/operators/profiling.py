@@ -15,11 +15,16 @@ FREQUENT_TERM_SHARE = 0.0001
 
 # 2^14 registers give a distinct count a standard error of 0.8%.
 _REGISTER_BITS = 14
-_SKETCH_MERGERS = 64
+_SKETCH_MERGERS = 1024
 
 
-def _varies(value: Column) -> Column:
-    return F.coalesce(F.min(value) != F.max(value), F.lit(False))
+def _merger() -> Column:
+    """A group for a first step of merging, so that no task receives the sketches of all others."""
+    return (F.spark_partition_id() % _SKETCH_MERGERS).alias("merger")
+
+
+def _varies(lowest: Column, highest: Column) -> Column:
+    return F.coalesce(F.min(lowest) != F.max(highest), F.lit(False))
 
 
 def count_missing(rows: DataFrame, by: str, columns: Sequence[str]) -> DataFrame:
@@ -34,7 +39,7 @@ def count_missing(rows: DataFrame, by: str, columns: Sequence[str]) -> DataFrame
         F.struct(
             F.lit(name).alias("column_name"),
             F.count_if(value.isNull()).alias("missing"),
-            _varies(value).alias("informative"),
+            _varies(value, value).alias("informative"),
         )
         for name, value in values.items()
     )
@@ -57,20 +62,35 @@ def count_missing(rows: DataFrame, by: str, columns: Sequence[str]) -> DataFrame
 def estimate_distinct(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: its filled rows, a sketched count of its values, and whether it varies."""
 
-    def summary(name: str) -> Column:
+    def summarise(name: str) -> Column:
         value = F.col(name)
         if isinstance(rows.schema[name].dataType, DoubleType | FloatType):
             value = F.when(~F.isnan(value), value)
         # Sketches skip empty strings and take few types, so they are given hashes.
-        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _REGISTER_BITS)
+        hashed = F.when(value.isNotNull(), F.xxhash64(value))
+        return F.struct(
+            F.count(value).alias("filled"),
+            F.hll_sketch_agg(hashed, _REGISTER_BITS).alias("sketch"),
+            F.min(value).alias("lowest"),
+            F.max(value).alias("highest"),
+        ).alias(name)
+
+    def merge(name: str) -> Column:
+        part = F.col(name)
         return F.struct(
             F.lit(name).alias("column_name"),
-            F.count(value).alias("filled_rows"),
-            F.hll_sketch_estimate(sketch).alias("distinct_estimate"),
-            _varies(value).alias("informative"),
+            F.coalesce(F.sum(part.filled), F.lit(0)).alias("filled_rows"),
+            F.hll_sketch_estimate(F.hll_union_agg(part.sketch)).alias("distinct_estimate"),
+            _varies(part.lowest, part.highest).alias("informative"),
         )
 
-    return rows.agg(F.array(*map(summary, columns)).alias("columns")).select(F.inline("columns"))
+    return (
+        rows.select(*columns, _merger())
+        .groupBy("merger")
+        .agg(*map(summarise, columns))
+        .agg(F.array(*map(merge, columns)).alias("columns"))
+        .select(F.inline("columns"))
+    )
 
 
 def sketch_frequent_terms(
@@ -80,12 +100,11 @@ def sketch_frequent_terms(
 
     Each task keeps a frequent-items sketch of fixed size, so the long tail of rare pairs is never
     shuffled. A sketch of n items overcounts by at most 3.5 / n of all occurrences and never
-    undercounts. Sketches are merged in two steps, so that no task receives all of them.
+    undercounts.
     """
     capacity = math.ceil(8 / share)
     terms = documents.select(tokens.alias("tokens")).select(
-        (F.spark_partition_id() % _SKETCH_MERGERS).alias("merger"),
-        F.explode(with_pairs("tokens")).alias("term"),
+        _merger(), F.explode(with_pairs("tokens")).alias("term")
     )
     sketches = terms.groupBy("merger").agg(
         F.expr(f"approx_top_k_accumulate(term, {capacity})").alias("sketch"),
@@ -97,7 +116,5 @@ def sketch_frequent_terms(
         F.sum("occurrences").alias("total_occurrences"),
     )
     leaders = F.expr(f"approx_top_k_estimate(sketch, {math.ceil(2 / share)})")
-    return (
-        merged.select(F.inline(leaders).alias("term", "estimated_count"), "total_occurrences")
-        .where(F.col("estimated_count") >= F.col("total_occurrences") * (share * 0.99))
-    )
+    counted = merged.select(F.inline(leaders).alias("term", "estimated_count"), "total_occurrences")
+    return counted.where(F.col("estimated_count") >= F.floor(F.col("total_occurrences") * share))
