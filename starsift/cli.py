@@ -24,9 +24,12 @@ from starsift.plans import (
     training,
     transformers,
 )
+from starsift.sources.outputs import store
 from starsift.streaming import dashboard, intake
 from starsift.streaming.jobs import Schedule
 
+logger = logging.getLogger(__package__)
+
 _JOBS_ON_PATHS = {
     "ingest": ingestion.run_ingest,
     "preprocess": preprocessing.run_preprocess,
@@ -89,8 +92,11 @@ def _add_arguments(parser: argparse.ArgumentParser, function: Callable) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starsift", description="Review analytics on Spark.")
-    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE")
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+    )
     parser.add_argument("--show", type=int, default=20, help="how many result rows to print")
+    parser.add_argument("--save", metavar="PATH", help="write the result as a new Parquet table")
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, function in commands().items():
         description = inspect.getdoc(function)
@@ -103,17 +109,21 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a promotion was refused."""
+    """Run one command. The exit status is 1 for a refused promotion and 2 for a missing input."""
     arguments = vars(_parser().parse_args(argv))
-    function, rows, settings = (arguments.pop(name) for name in ("function", "show", "conf"))
+    function, rows, target, settings = map(arguments.pop, ("function", "show", "save", "conf"))
     if "schedule" in function.__annotations__:
         options = {name: arguments.pop(name) for name in inspect.signature(Schedule).parameters}
         arguments["schedule"] = Schedule(**options)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger(__package__).setLevel(logging.INFO)
+    logger.setLevel(logging.INFO)
     config = {"spark.ui.enabled": "false", **dict(each.split("=", 1) for each in settings)}
     spark = SparkSession.builder.appName(function.__name__).config(map=config).getOrCreate()
-    result = function(spark, **arguments)
-    result.show(rows)
+    try:
+        result = function(spark, **arguments)
+    except FileNotFoundError as error:
+        logger.error("%s", error)
+        return 2
+    (store(result, target) if target else result).show(rows)
     is_promotion = function in (promotion.run_promotion, promotion.promote_model)
     return int(is_promotion and promotion.refused(result))

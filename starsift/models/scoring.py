@@ -38,7 +38,9 @@ def classify(
         "is_reliable": confidence >= RELIABLE_CONFIDENCE,
     }
     return classifier.predict(flagged, text, key).select(
-        *reviews.columns, *(value.alias(name) for name, value in verdict.items()), by_rule
+        *reviews.drop(*verdict, "by_rule").columns,
+        *(value.alias(name) for name, value in verdict.items()),
+        by_rule,
     )
 
 

@@ -4,7 +4,9 @@ Where a job takes `model`, that is any path that `load_classifier` accepts. The
 `model_terms` table of the data folder.
 """
 
+import math
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -149,36 +151,52 @@ def model_probabilities(spark: SparkSession, data_dir: str, model: str | None =
     )
 
 
+def _id_ranges(reviews: DataFrame, size: int) -> list[DataFrame]:
+    """The reviews cut by id into parts of about the given size."""
+    parts = math.ceil(reviews.count() / size)
+    if parts <= 1:
+        return [reviews]
+    cuts = reviews.approxQuantile("review_id", [n / parts for n in range(1, parts)], 0.1 / parts)
+    review_id, ends = F.col("review_id"), [int(cut) for cut in cuts]
+    inner = ((review_id > low) & (review_id <= high) for low, high in pairwise(ends))
+    return list(map(reviews.where, [review_id <= ends[0], *inner, review_id > ends[-1]]))
+
+
+def _archive_entries(reviews: DataFrame, classifier: Classifier, clean: bool) -> DataFrame:
+    checked = reviews.withColumn("outcome", requests.text_outcome(F.col("text")))
+    trimmed = checked.withColumn("text", F.when(_is_accepted(), strip("text")))
+    return scoring.classify(trimmed, classifier, ["review_id"], clean).select(
+        "review_id",
+        "parent_asin",
+        *(F.when(_is_accepted(), F.col(name)).alias(name) for name in (*_VERDICT, "by_rule")),
+        utc_now().alias("scored_at"),
+        "outcome",
+    )
+
+
 def score_review_archive(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
     model: str | None = None,
     clean: bool = False,
+    reviews_per_commit: int = 10**9,
 ) -> DataFrame:
     """Backfill predictions for the reviews of the dump that have none, and sum up per product.
 
-    The output is a log with one entry per review. Reviews that would be rejected as a request are
-    set aside in it under their reason.
+    The output is a log with one entry per review, committed range by range so that a restart
+    keeps the finished ranges. Reviews that would be rejected as a request are set aside in it
+    under their reason.
     """
     log = output or new_folder(spark, "archive")
-    dump = spread(read_table(spark, data_dir, "raw_reviews")).select(
-        "review_id", "parent_asin", "text", "verified_purchase"
-    )
-    checked = (
-        outputs.not_yet_logged(dump, log, "review_id")
-        .withColumn("outcome", requests.text_outcome(F.col("text")))
-        .withColumn("text", F.when(_is_accepted(), strip("text")))
-    )
     classifier = deployed_model(spark, data_dir, model)
-    entries = scoring.classify(checked, classifier, ["review_id"], clean).select(
-        "review_id",
-        "parent_asin",
-        *(F.when(_is_accepted(), F.col(name)).alias(name) for name in (*_VERDICT, "by_rule")),
-        utc_now().alias("scored_at"),
-        "outcome",
+    dump = read_table(spark, data_dir, "raw_reviews").select(
+        "review_id", "parent_asin", "text", "verified_purchase"
     )
-    outputs.append(entries, log, ["outcome"])
+    for reviews in _id_ranges(dump, reviews_per_commit):
+        unscored = outputs.not_yet_logged(spread(reviews), log, "review_id")
+        entries = _archive_entries(unscored, classifier, clean)
+        outputs.append(entries, log, ["outcome"])
     return (
         outputs.read_log(spark, log, entries.schema)
         .where(_is_accepted())

@@ -25,12 +25,13 @@ def require(spark: SparkSession, path: str, what: str) -> str:
     return path
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if the folder does not exist."""
+def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The sorted names in a folder that match a pattern; none if the folder does not exist."""
     file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+    entries = file_system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+    return sorted(entry.getPath().getName() for entry in entries)
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:

@@ -26,7 +26,7 @@ _VERSION_NAME = re.compile(r"version=(\d{8})-[0-9a-f]{8}")
 
 
 def _version_names(spark: SparkSession, output: str) -> list[str]:
-    return [name for name in files.list_names(spark, output) if _VERSION_NAME.fullmatch(name)]
+    return list(filter(_VERSION_NAME.fullmatch, files.list_names(spark, output, "version=*")))
 
 
 def _newest_first(spark: SparkSession, output: str) -> Iterator[str]:

@@ -34,12 +34,15 @@ def test_the_stages_chain_on_the_command_line(spark, small_data_dir, output, cap
     def run(line: str) -> int:
         return cli.main(line.format(data=small_data_dir, out=output).split())
 
+    assert run("preprocess {out}/labelled {out}/split") == 2
     assert run("ingest {data}/raw_reviews.parquet {out}/labelled --max-samples 500") == 0
     assert run("preprocess {out}/labelled {out}/split --profile full") == 0
     assert run("train {out}/split {out}/training --models tfidf_lr") == 0
     assert run("promote {out}/training/runs {out}/production --threshold 0.99") == 1
     assert outputs.latest(spark, f"{output}/production") is None
     assert run("promote {out}/training/runs {out}/production --threshold 0.1") == 0
+    assert run("--save {out}/saved deployed {out}/production") == 0
+    assert spark.read.parquet(f"{output}/saved").first().model_name == "tfidf_lr"
     assert run("stream-ingest-reviews {data} --files-per-batch 1") == 0
     printed = capsys.readouterr().out
     assert "below_threshold" in printed and "clean_text" in printed

@@ -125,7 +125,7 @@ def test_the_backfill_stores_each_review_once_across_runs(
     for part in (dump[::2], dump[1::2]):
         folder = add_file(tmp_path, "raw_reviews", part)
         terms = f"{small_data_dir}/model_terms.parquet"
-        totals = scoring.score_review_archive(spark, folder, output, terms)
+        totals = scoring.score_review_archive(spark, folder, output, terms, reviews_per_commit=250)
     columns = {key: list(zip(*rows, strict=True)) for key, rows in groups.items()}
     expected = (
         (*key, len(by_rule), sum(by_rule), sum(unsure), statistics.fmean(confidence))

@@ -1,5 +1,6 @@
 """Streams under redelivery, disorder and restarts. Single runs are in `test_against_sql`."""
 
+import os
 import random
 import time
 from collections import Counter
@@ -46,6 +47,15 @@ def test_a_later_run_takes_only_what_is_new(
     assert_matches_sql(result, folder, statement)
 
 
+def test_a_new_file_with_an_old_date_is_not_skipped(spark, tmp_path, output):
+    review = {"text": "a fine tent for the price", "rating": 5.0}
+    folder = add_file(tmp_path, "raw_reviews", [{"review_id": 1, **review}])
+    intake.stream_ingest_reviews(spark, folder, output)
+    add_file(tmp_path, "raw_reviews", [{"review_id": 2, **review}])
+    os.utime(max(tmp_path.glob("raw_reviews.parquet/*")), (0, 0))
+    assert intake.stream_ingest_reviews(spark, folder, output).count() == 2
+
+
 def test_a_crash_between_writing_and_committing_counts_nothing_twice(
     spark, small_data_dir, tmp_path, output, monkeypatch
 ):
