@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.concurrency import side_by_side
-from starsift.functions.labels import class_code, is_class
+from starsift.functions.labels import CLASSES, class_code, is_class
 from starsift.functions.terms import clean_tokens
 from starsift.functions.text import STYLE_FEATURES, clean_full, words
 from starsift.models.classifier import Classifier, load_classifier
@@ -18,7 +18,7 @@ from starsift.models.features import Embeddings
 from starsift.models.scoring import SERVED_DECIMALS
 from starsift.operators import drift, profiling
 from starsift.operators.drift import REFERENCE, Distributions
-from starsift.operators.joins import Lookup, collect_if_small
+from starsift.operators.joins import Lookup
 from starsift.operators.reviews import clean_reviews, measure_reviews
 from starsift.plans.preprocessing import read_split
 from starsift.plans.scoring import deployed_model
@@ -38,7 +38,6 @@ HISTORY_SCHEMA = """
     drift_score double, drift_detected boolean, mean_drift_pct double, label_alert boolean"""
 
 _DAYS_PER_COMMIT = 92
-_MAX_SUMMARISED_LABELS = 1000
 
 
 class DriftSummary(NamedTuple):
@@ -113,49 +112,55 @@ def _as_sides(reference: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
-def _summarise_labels(sides: DataFrame) -> dict | None:
+def _store_label_drift(sides: DataFrame, version: str) -> dict | None:
+    """Store the shift of every label, and sum it up with those of the four classes."""
     if "label" not in sides.columns:
         return None
-    shifts = collect_if_small(drift.compare_labels(sides, [CURRENT]), _MAX_SUMMARISED_LABELS)
-    if shifts is None:
-        raise ValueError(f"Found over {_MAX_SUMMARISED_LABELS} labels; is this the label column?")
-    rows = shifts.sort_by("label").to_pylist()
+    shifts = outputs.store(drift.compare_labels(sides, [CURRENT]), f"{version}/labels")
+    rows = shifts.orderBy(~is_class("label"), "label").take(len(CLASSES))
     figures = ("reference_pct", "current_pct", "drift_abs")
     return {
-        "label_distribution": {row["label"]: {name: row[name] for name in figures} for row in rows},
-        "mean_drift_pct": rows[0]["mean_drift_pct"] if rows else None,
-        "alert": any(row["alert"] for row in rows),
+        "label_distribution": {
+            row.label: {name: row[name] for name in figures} for row in rows if row.label in CLASSES
+        },
+        "mean_drift_pct": rows[0].mean_drift_pct if rows else None,
+        "alert": any(row.alert for row in rows),
     }
 
 
+def _store_column_tests(
+    sides: DataFrame, model: str | None, version: str
+) -> tuple[DataFrame, dict[str, int]]:
+    """Store each column's test and missing values; return the tests and the rows per side."""
+    spark = sides.sparkSession
+    distributions = _distributions(sides, load_model_if_usable(spark, model))
+    profile = sorted(distributions.profile.values())
+    fields = ("period", "column_name", "rows", "missing")
+    missing = [{name: row[name] for name in fields} for row in profile]
+    files.write_json(spark, f"{version}/missing_values.json", missing)
+    tests = outputs.store(distributions.verdicts().drop("period"), f"{version}/columns")
+    return tests, {row.period: row.rows for row in profile}
+
+
 def publish_drift_report(
     reference: DataFrame, current: DataFrame, output: str, model: str | None = None
 ) -> DataFrame:
     """Compare two sets of reviews on the columns they share, and publish the verdict.
 
-    The output holds the test of each column, which is also returned, the missing values per
-    side, and the summary that `read_drift_summary` gives.
+    The output holds the test of each column, which is also returned, the shift of each label,
+    the missing values per side, and the summary that `read_drift_summary` gives.
     """
     spark = reference.sparkSession
-    sides = _as_sides(spread(reference), spread(current))
-    distributions, label_summary = side_by_side(
-        spark,
-        [
-            partial(_distributions, sides, load_model_if_usable(spark, model)),
-            partial(_summarise_labels, _as_sides(reference, current)),
-        ],
-    )
-    profile = distributions.profile.values()
-    sizes = {row.period: row.rows for row in profile}
+    spread_sides = _as_sides(spread(reference), spread(current))
     with outputs.publish(spark, output) as version:
-        columns = outputs.store(distributions.verdicts().drop("period"), f"{version}/columns")
-        missing = [
-            {name: row[name] for name in ("period", "column_name", "rows", "missing")}
-            for row in sorted(profile)
+        steps = [
+            partial(_store_column_tests, spread_sides, model, version),
+            partial(_store_label_drift, _as_sides(reference, current), version),
         ]
-        files.write_json(spark, f"{version}/missing_values.json", missing)
+        (tests, sizes), label_summary = side_by_side(spark, steps)
+        verdict = tests.select("drift_score", "drift_detected").first() or ()
         summary = DriftSummary(
-            *columns.select("drift_score", "drift_detected").first() or (),
+            *verdict,
             n_reference=sizes.get(REFERENCE, 0),
             n_current=sizes.get(CURRENT, 0),
             label_drift=label_summary,
@@ -163,7 +168,7 @@ def publish_drift_report(
             available=True,
         )
         outputs.write_report(spark, version, summary._asdict())
-    return columns
+    return tests
 
 
 def read_drift_summary(spark: SparkSession, output: str) -> DriftSummary:
