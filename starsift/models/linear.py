@@ -2,7 +2,7 @@
 
 MLlib's solvers do not fit these models. Its logistic regression rescales features internally,
 which leaves a penalty on unscaled TF-IDF weights so ill-conditioned that it does not converge in
-1,000 passes; the method here takes a few dozen. Its support vector classifier fits one class at a
+1,000 passes; the method here takes about thirty. Its support vector classifier fits one class at a
 time, whereas here every pass serves all classes and folds.
 """
 
@@ -21,6 +21,10 @@ _REMEMBERED_STEPS = 10
 _RELATIVE_TOLERANCE = 1e-6
 _SMALLEST_STEP = 1e-12
 
+# Typical second derivatives of a row's loss near the optimum, where most rows are fitted well.
+_LOGISTIC_CURVATURE = 0.05
+_HINGE_CURVATURE = 0.25
+
 # From a block and its scores, the block's loss and the loss's derivative by each score.
 Loss = Callable[[Block, np.ndarray], tuple[float, np.ndarray]]
 
@@ -151,7 +155,8 @@ def fit_logistic(
         row_weights = class_weights[block.codes, None]
         return -np.sum(row_weights * truth * log_p), row_weights * (np.exp(log_p) - truth)
 
-    fitted = minimise(data, cross_entropy, class_weights / 5, len(present), max_iterations)
+    curvatures = class_weights * _LOGISTIC_CURVATURE
+    fitted = minimise(data, cross_entropy, curvatures, len(present), max_iterations)
     fitted[0] -= fitted[0].mean()
     weights = np.zeros((len(fitted), len(CLASSES)))
     weights[0] = -np.inf
@@ -181,7 +186,7 @@ def fit_fold_margins(
         row_weights = class_weights[block.codes] * (block.folds[:, None] != fold_of)
         return np.sum(row_weights * shortfall**2), -2 * row_weights * side * shortfall
 
-    curvatures = class_weights.mean(axis=1)
+    curvatures = class_weights.mean(axis=1) * _HINGE_CURVATURE
     return minimise(data, squared_hinge, curvatures, folds * classes, max_iterations)
 
 

@@ -8,14 +8,17 @@ _SPACE = r"\t-\r\x1c-\x1f\x85\p{Z}"
 
 
 def replace_all(text: str, pattern: str, replacement: str = " ") -> str:
+    """The text with every match of a pattern replaced."""
     return f"regexp_replace({text}, '{pattern}', '{replacement}', 'g')"
 
 
 def stripped(text: str) -> str:
+    """The text without outer white space."""
     return replace_all(text, f"^[{_SPACE}]+|[{_SPACE}]+$", "")
 
 
 def cleaned(text: str) -> str:
+    """The text after full cleaning."""
     result = f"lower(coalesce({text}, ''))"
     for pattern in ("<[^>]+>", f"https?://[^{_SPACE}]+", rf"www\.[^{_SPACE}]+"):
         result = replace_all(result, pattern)
@@ -24,6 +27,7 @@ def cleaned(text: str) -> str:
 
 
 def style_columns(text: str) -> str:
+    """The five style features, as a list of named columns."""
     text = f"coalesce({text}, '')"
     return rf"""
         length({text})::INT AS text_length,
@@ -62,6 +66,7 @@ def counts_up_to(values: str, bounds: str) -> str:
 
 
 def bucket_quantile(counts: str, total: str, bounds: str, percent: str | int) -> str:
+    """A percentile interpolated from a list of cumulative counts."""
     reached = f"list_transform({counts}, lambda c: 100 * c >= {percent} * {total})"
     at = f"list_position({reached}, true)"
     low, before = f"coalesce(({bounds})[{at} - 1], 0)", f"coalesce({counts}[{at} - 1], 0)"
@@ -70,6 +75,7 @@ def bucket_quantile(counts: str, total: str, bounds: str, percent: str | int) ->
 
 
 def quantile_columns(counts: str, total: str, bounds: str, percents: tuple[int, ...]) -> str:
+    """Several such percentiles, as a list of named columns."""
     return ", ".join(
         f"{bucket_quantile(counts, total, bounds, percent)} AS p{percent}" for percent in percents
     )

@@ -16,14 +16,14 @@ VERIFIED_FIELDS = ("verified_purchase", "verified")
 # Failing those, the text is the first field whose lower-cased name contains one of these.
 TEXT_FIELD_HINTS = ("text", "review")
 
-# Quotes are doubled rather than escaped. A fixed line separator keeps the reader from guessing
-# one and then rewriting the line breaks inside reviews.
-_CSV_DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8", "lineSep": "\n"}
+# Quotes are doubled rather than escaped, so a backslash is an ordinary character.
+_CSV_DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
 _READ_OPTIONS = {"csv": {**_CSV_DIALECT, "multiLine": True, "enforceSchema": False}}
 # A CSV file with quoted line breaks is read by a single task, so no file may grow large.
 _WRITE_OPTIONS = {
     "csv": {
         **_CSV_DIALECT,
+        "lineSep": "\n",
         "quoteAll": True,
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,

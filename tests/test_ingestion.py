@@ -103,7 +103,7 @@ def test_preprocessing_reads_a_plain_csv_file_and_drops_unlabelled_rows(spark, t
     lines = [f'{n},"a ""good""\ntent here",5,true,POSITIF' for n in range(5)]
     source = tmp_path / "labelled.csv"
     header = "review_id,text,rating,verified_purchase,label"
-    source.write_text("\n".join([header, *lines, f"5,{OPINION},5,true,", "6,,5,true,POSITIF"]))
+    source.write_text("\r\n".join([header, *lines, f"5,{OPINION},5,true,", "6,,5,true,POSITIF"]))
     result = preprocessing.run_preprocess(spark, str(source), output)
     assert Counter(row[1:] for row in result.collect()) == {
         ("a  good \ntent here", "POSITIF", "train"): 4,
