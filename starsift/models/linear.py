@@ -111,7 +111,7 @@ def minimise(
     for _ in range(max_iterations):
         direction = _search_direction(gradient, steps, precondition)
         expected_gain = -_dot(gradient, direction)
-        if expected_gain <= _RELATIVE_TOLERANCE * value:
+        if expected_gain <= _RELATIVE_TOLERANCE * max(value, 1):
             break
         step = 1.0
         while True:

@@ -79,6 +79,15 @@ def test_each_margin_classifier_is_optimal_without_its_fold(spark, problem):
     assert np.allclose(fitted[:, 4:8], expected, atol=0.05)
 
 
+@pytest.mark.parametrize("terms", [0, 6])
+def test_a_single_class_and_an_empty_vocabulary_still_fit(spark, problem, terms):
+    features = problem[0][:, :terms]
+    data = distribute(spark, features, np.full(len(features), 2))
+    margins = linear.CalibratedMargins(linear.fit_fold_margins(data, 3), np.ones(12), np.zeros(12))
+    for head in (linear.fit_logistic(data), margins, boosting.fit_boosted_trees(data, 2)):
+        assert (head.probabilities(sparse(features)).argmax(axis=1) == 2).all()
+
+
 def greedy_tree(features, gradients, curvatures, rows, depth) -> np.ndarray:
     """The leaf value of every row, from trying every split at every node."""
 
