@@ -22,7 +22,6 @@ from starsift.plans import (
     release,
     scoring,
     training,
-    transformers,
 )
 from starsift.sources.outputs import store
 from starsift.streaming import dashboard, intake
@@ -45,7 +44,6 @@ _MODULES = (
     preprocessing,
     features,
     training,
-    transformers,
     evaluation,
     promotion,
     release,

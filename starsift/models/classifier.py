@@ -16,7 +16,6 @@ from starsift.models.boosting import BoostedTrees
 from starsift.models.features import Embeddings, Features, MeanWordVectors, Tfidf
 from starsift.models.linear import CalibratedMargins, Logistic
 from starsift.models.term_table import BIAS_TERM, COEFFICIENTS, JoinedTerms
-from starsift.models.transformer import NETWORK_FILE, Transformer
 from starsift.operators.joins import collect_if_small
 from starsift.sources import files, outputs
 from starsift.sources.tables import read_as
@@ -25,9 +24,7 @@ from starsift.workers import arrow_udf
 DESCRIPTION_FILE = "model.json"
 IN_TASK_TERMS = 500_000
 
-_FEATURES = {
-    kind.__name__: kind for kind in (Tfidf, JoinedTerms, MeanWordVectors, Embeddings, Transformer)
-}
+_FEATURES = {kind.__name__: kind for kind in (Tfidf, JoinedTerms, MeanWordVectors, Embeddings)}
 _HEADS = {kind.__name__: kind for kind in (Logistic, CalibratedMargins, BoostedTrees)}
 
 
@@ -99,23 +96,15 @@ def from_term_table(model_terms: DataFrame) -> Classifier:
     return Classifier("tfidf_lr", Tfidf.of(terms), head)
 
 
-def from_tuned_transformer(folder: str) -> Classifier:
-    """An exported transformer that gives the four class scores, from a text's first 128 tokens."""
-    features = Transformer(folder, first_window_only=True)
-    return Classifier("transformer", features, _softmax_of_features(np.zeros(len(CLASSES))))
-
-
 def load_classifier(spark: SparkSession, path: str) -> Classifier:
     """Load a model from any of the forms it is kept in.
 
-    The path may hold a saved `Classifier`, the output of a job that publishes one, an exported
-    fine-tuned transformer, or a Parquet table of terms.
+    The path may hold a saved `Classifier`, the output of a job that publishes one, or a Parquet
+    table of terms.
     """
     folder = outputs.resolve(spark, path, "model", "a model")
     if files.exists(spark, f"{folder}/{DESCRIPTION_FILE}"):
         return _load_saved(spark, folder)
-    if files.exists(spark, f"{folder}/{NETWORK_FILE}"):
-        return from_tuned_transformer(folder)
     return from_term_table(read_as(spark, folder, "model_terms"))
 
 
