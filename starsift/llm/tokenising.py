@@ -24,7 +24,7 @@ _WORDS_PER_CALL = 256
 _SEPARATOR = "\uffff"
 # The first bytes of the UTF-8 forms of all white space and ASCII control characters.
 _MAY_START_WHITE_SPACE = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
-_PROBE = " It's  a   test,\n\nof\t 12 345 cafés \u0301 ΟΔΟΣ 's \xa0 (x) \r\n中文 end. \n"
+_PROBE = " It's  a   test,\n\nof\t 12 345 cafe\u0301s \u0301 ΟΔΟΣ 's \xa0 (x) \r\n中文 end. \n"
 
 
 class Vocabulary(NamedTuple):
@@ -92,7 +92,8 @@ class _Encoder:
         data, offsets = raw_bytes(texts)
         blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[blanks[self._starts_word[data[blanks + 1]]]] = is_cut[offsets] = True
+        is_cut[offsets] = True
+        is_cut[blanks[self._starts_word[data[blanks + 1]] & ~is_cut[blanks + 1]]] = True
         cuts = np.flatnonzero(is_cut)
         words = cut_bytes(data, cuts, pa.string()).dictionary_encode()
         ids = self._look_up(words.dictionary).take(words.indices)
