@@ -78,13 +78,18 @@ def fit_line_model(
     Line labels stay hidden, so a bad document may hold good lines and the reverse. A score's
     derivative by a parameter equals the change in that parameter's expected feature count when the
     lines' odds are nudged by their weights (Domke, 2010), which takes one more sweep.
+
+    Whole documents would teach that labels never change. Two of every three, which should come in
+    random order, are therefore joined into one chain, while each is still scored by itself.
     """
-    inputs, shares = lines.with_neighbours(), lines.weights()
+    chain_starts = np.flatnonzero(np.arange(len(is_good)) % 3 != 2)
+    chains = lines._replace(per_document=np.add.reduceat(lines.per_document, chain_starts))
+    inputs, shares = chains.with_neighbours(), lines.weights()
     starts = offsets_of(lines.per_document)[:-1]
 
     def infer(parameters: np.ndarray, nudge: float = 0) -> tuple[np.ndarray, np.ndarray]:
         odds = np.einsum("ij,j", inputs, parameters[:-1]) + nudge * shares
-        return forward_backward(odds, lines.per_document, parameters[-1])
+        return forward_backward(odds, chains.per_document, parameters[-1])
 
     def evaluate(parameters: np.ndarray) -> tuple[float, np.ndarray, tuple]:
         beliefs = infer(parameters)

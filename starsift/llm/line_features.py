@@ -55,9 +55,9 @@ class Lines(NamedTuple):
         return inputs
 
     def weights(self) -> np.ndarray:
-        """Each line's share of its document's characters, a line break included."""
+        """Each line's share of its document's characters. A blank line has none."""
         document = owners_of(self.per_document)
-        return (self.lengths + 1) / np.bincount(document, self.lengths + 1)[document]
+        return self.lengths / np.maximum(np.bincount(document, self.lengths), 1)[document]
 
 
 def describe_lines(texts: pa.Array) -> Lines:
@@ -87,4 +87,4 @@ def describe_lines(texts: pa.Array) -> Lines:
     columns["repeats_a_line"] = n_words > 0
     columns["repeats_a_line"][np.unique(wordings, return_index=True)[1]] = False
     features = np.stack([columns[name] for name in FEATURES], axis=1, dtype=np.float32)
-    return Lines(features, lengths, per_document)
+    return Lines(features, lengths * (n_words > 0), per_document)

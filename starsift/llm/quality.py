@@ -39,7 +39,7 @@ def train_quality_model(
 
     The fit uses a repeatable random sample of at most `max_documents` whole documents, with at
     most `max_lines` lines in all. Labels that are null, contradict each other or match no document
-    are ignored. Without any label, every text scores 0.5.
+    are ignored. Without any label, every line scores 0.5.
     """
     verdicts = (
         labels.where(F.col("quality").isin(0, 1) & ~is_held_out())
@@ -104,7 +104,7 @@ def line_quality(text: Column | str, model: LineModel) -> Column:
 def quality_score(text: Column | str, model: LineModel) -> Column:
     """The expected share of a whole text that lies in good lines, from 0 to 1.
 
-    A null or empty text is scored as one empty line.
+    Blank lines weigh nothing, so a null, empty or blank text scores 0.
     """
 
     @arrow_udf("double")
