@@ -16,7 +16,7 @@ from starsift.sources.scratch import stage
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Train the line model on the labelled documents, and drop the documents that it rejects.
 
-    A null text is judged as an empty one. If no document has a label, all stay.
+    Null, empty and blank texts go. If no document has a label, all the others stay.
     """
     model = quality.train_quality_model(docs, read_corpus_table(spark, sf_dir, "labels"))
     return quality.drop_low_quality(docs, model)
