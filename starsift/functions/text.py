@@ -17,7 +17,9 @@ STYLE_FEATURES = ("text_length", "word_count", "exclamation_count", "uppercase_r
 
 _NON_SPACE_RUN = r"[^\p{IsWhite_Space}\x1c-\x1f]+"
 _ASCII_NON_SPACE_RUN = f"[^{''.join(filter(str.isascii, WHITE_SPACE))}]+"
-_TAG = "<[^>]+>"
+# The text up to the next tag, and that tag. Each match must start where the last one ended, so the
+# search stops at the first `<` that is never closed instead of starting over at every later one.
+_UP_TO_TAG = r"\G((?:[^<]++|<>)*+)<[^>]++>"
 
 
 def or_empty(text: Column | str) -> Column:
@@ -68,6 +70,10 @@ def fold_to_ascii(text: Column | str) -> Column:
     return F.regexp_replace(unaccented, r"\P{ASCII}+", "")
 
 
+def _blank_tags(text: Column) -> Column:
+    return F.regexp_replace(text, _UP_TO_TAG, "$1 ")
+
+
 def clean_full(text: Column | str) -> Column:
     """Reduce a text to words of a-z between single spaces; null gives the empty string.
 
@@ -76,8 +82,8 @@ def clean_full(text: Column | str) -> Column:
     text = or_empty(text)
     lowered = F.lower(text)
     markup = text.contains("<") | text.contains("://") | lowered.contains("www.")
-    unmarked = lowered
-    for pattern in (_TAG, f"https?://{_NON_SPACE_RUN}", rf"www\.{_NON_SPACE_RUN}"):
+    unmarked = _blank_tags(lowered)
+    for pattern in (f"https?://{_NON_SPACE_RUN}", rf"www\.{_NON_SPACE_RUN}"):
         unmarked = F.regexp_replace(unmarked, pattern, " ")
     plain = (
         F.when(~is_ascii(text), fold_to_ascii(unmarked)).when(markup, unmarked).otherwise(lowered)
@@ -90,8 +96,8 @@ def clean_basic(text: Column | str) -> Column:
 
     Unlike `clean_full`, accented letters become spaces and runs of white space stay.
     """
-    cleaned = F.lower(text)
-    for pattern in (_TAG, r"(?:https?://|www\.)\S+", r"[^a-z\s]"):
+    cleaned = _blank_tags(F.lower(text))
+    for pattern in (r"(?:https?://|www\.)\S+", r"[^a-z\s]"):
         cleaned = F.regexp_replace(cleaned, pattern, " ")
     return F.trim(cleaned)
 

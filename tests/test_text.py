@@ -1,5 +1,8 @@
+import re
 import sys
+import time
 import unicodedata
+from itertools import product
 
 from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
@@ -48,6 +51,23 @@ def test_basic_cleaning_keeps_white_space_and_blanks_accents(spark):
     assert evaluate(spark, cases, text.clean_basic("text")) == list(cases.values())
 
 
+def test_tags_are_blanked_however_their_brackets_fall(spark):
+    texts = ["www." + "".join(characters) for characters in product("<>a ", repeat=6)]
+    expected = texts
+    for pattern in ("<[^>]+>", r"www\.\S+", "[^a-z ]"):
+        expected = [re.sub(pattern, " ", each) for each in expected]
+    assert evaluate(spark, texts, text.clean_basic("text")) == [each.strip() for each in expected]
+    assert evaluate(spark, texts, text.clean_full("text")) == list(map(plain_python.clean, texts))
+
+
+def test_unclosed_tags_are_cleaned_in_linear_time(spark):
+    texts = [f"a<b>c{junk * 100_000}" for junk in ("<", "<>")]
+    started = time.monotonic()
+    for clean in (text.clean_full, text.clean_basic):
+        assert evaluate(spark, texts, clean("text")) == ["a c", "a c"]
+    assert time.monotonic() - started < 8
+
+
 def test_accent_folding_agrees_with_unicode_on_every_decomposable_character(spark):
     characters = [c for c in map(chr, range(sys.maxunicode)) if unicodedata.decomposition(c)]
     expected = ["".join(filter(str.isascii, unicodedata.normalize("NFD", c))) for c in characters]
