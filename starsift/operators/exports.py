@@ -15,25 +15,39 @@ from starsift.sources.review_files import (
 )
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
+_STRING_MARK = "s"
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add `fields`, the top-level entries of `line`; null unless it is exactly one JSON object.
 
+    Values stay JSON text, so nested objects may hold anything, even a name twice. To tell strings
+    from other values, every string first gets a mark at its start.
+
     Spark's parser ignores whatever follows the first value. The line is therefore parsed in an
-    array, ahead of an end mark that only a line without leftovers lets the parser reach.
+    array, ahead of an unmarked name that only a line without leftovers lets the parser reach.
     """
-    end_mark = F.xxhash64("line").cast("string")
-    wrapped = F.concat(F.lit("["), "line", F.lit(',{"'), end_mark, F.lit('":0}]'))
-    parsed = F.from_json(wrapped, "array<map<string, variant>>", _STRICT_JSON)
-    complete = (F.size("parsed") == 2) & F.map_contains_key(F.get("parsed", 1), end_mark)
+    marked = F.regexp_replace("line", _JSON_STRING, f'"{_STRING_MARK}$1')
+    wrapped = F.concat(F.lit("["), marked, F.lit(',{"end":0}]'))
+    parsed = F.from_json(wrapped, "array<map<string, string>>", _STRICT_JSON)
+    complete = (F.size("parsed") == 2) & F.map_contains_key(F.get("parsed", 1), "end")
+    entries = F.transform(
+        F.map_entries(F.get("parsed", 0)),
+        lambda entry: entry.withField("key", _unmarked(entry["key"])),
+    )
     return (
         with_costly_column(lines, "parsed", parsed)
-        .withColumn("fields", F.when(complete, F.map_entries(F.get("parsed", 0))))
+        .withColumn("fields", F.when(complete, entries))
         .drop("parsed")
     )
 
 
+def _unmarked(value: Column) -> Column:
+    """The string that a value of `fields` holds; null if it is of another JSON type."""
+    return F.when(value.startswith(_STRING_MARK), F.substr(value, F.lit(2)))
+
+
 def list_fields(lines: DataFrame) -> DataFrame:
     """One row per export and field name, with where the name first appears.
 
@@ -72,11 +86,10 @@ def choose_layouts(fields: DataFrame) -> DataFrame:
     )
 
 
-def _field_value(name_column: str, json_types: str, sql_type: str) -> Column:
-    """The value of the field that a column names; null if absent or of another JSON type."""
+def _field_value(name_column: str) -> Column:
+    """The last value of the field that a column names; null if it is absent."""
     entries = F.filter("fields", lambda entry: entry["key"] == F.col(name_column))
-    value = F.try_element_at(entries, F.lit(-1))["value"]
-    return F.when(F.schema_of_variant(value).rlike(f"^({json_types})"), value.try_cast(sql_type))
+    return F.try_element_at(entries, F.lit(-1))["value"]
 
 
 def label_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
@@ -84,9 +97,9 @@ def label_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     layouts = layouts.drop("total_lines", "malformed_lines")
     decoded = parse_lines(Lookup(layouts).join(lines, ["export_name"], ["line_id"])).withColumns(
         {
-            "text": _field_value("text_field", "STRING", "string"),
-            "rating": _field_value("rating_field", "BIGINT|DECIMAL|DOUBLE", "double"),
-            "verified_purchase": _field_value("verified_field", "BOOLEAN", "boolean"),
+            "text": _unmarked(_field_value("text_field")),
+            "rating": _field_value("rating_field").try_cast("double"),
+            "verified_purchase": _field_value("verified_field") != "false",
         }
     )
     outcome = (

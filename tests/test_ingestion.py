@@ -42,6 +42,10 @@ def test_export_lines_are_parsed_strictly_and_bad_ones_set_aside(spark, tmp_path
     cases = {
         f"  {good}\r": "kept",
         f'{{"text": 1, "text": "{OPINION}", "rating": 4e0, "verified": "false"}}': "kept",
+        good[:-1] + ', "m": {"a": 1, "a": 2}, "n": [{"\\"": "\\\\", "\\"": null}]}': "kept",
+        good[:-1] + ', "m": {"a": 1, "a"}}': "malformed",
+        good[:-1] + ', "m": ["\\x"]}': "malformed",
+        good + ',{"end":0}]': "malformed",
         good + " trailing": "malformed",
         good + good: "malformed",
         f"{good},{good}": "malformed",
@@ -65,9 +69,9 @@ def test_export_lines_are_parsed_strictly_and_bad_ones_set_aside(spark, tmp_path
     result = sorted(ingestion.ingest_review_exports(spark, folder, output).collect())
     assert [row.outcome for row in result] == [*cases.values(), "unusable_export"]
     kept = ingestion.read_labelled(spark, output, "parquet")
-    assert_same_rows(kept, [(n, OPINION, 4, True, "POSITIF") for n in (0, 1)])
+    assert_same_rows(kept, [(n, OPINION, 4, True, "POSITIF") for n in (0, 1, 2)])
     version = outputs.latest(spark, output)
-    assert spark.read.parquet(f"{version}/quarantine").count() == len(rows) - 2
+    assert spark.read.parquet(f"{version}/quarantine").count() == len(rows) - 3
     unusable = spark.read.parquet(f"{version}/unusable_exports")
     assert_same_rows(unusable, [("b", "Text"), ("b", "stars")])
 
@@ -152,3 +156,11 @@ def test_frequent_terms_stay_within_their_error_when_the_sketch_overflows(spark,
     assert {row.total_occurrences for row in found} == {truth.total()}
     for term, estimate, _ in found:
         assert truth[term] >= tolerance >= abs(estimate - truth[term])
+
+
+def test_the_cleaning_profiles_are_compared_on_worked_examples(spark, tmp_path):
+    texts = [OPINION, "good 123456 ok", "ééééé ééééé", "don’t buy this tent"]
+    rows = [{"review_id": n, "text": text, "rating": 5.0} for n, text in enumerate(texts)]
+    folder = add_file(tmp_path, "raw_reviews", [*rows, {**rows[0], "review_id": 9, "rating": 1.0}])
+    compared = preprocessing.compare_cleaning_profiles(spark, folder)
+    assert_same_rows(compared, [("POSITIF", 4, 1, 1, 2), ("NEGATIF", 1, 0, 0, 0)])
