@@ -1,5 +1,6 @@
 """The human loop: logging corrections, merging them into the training set and retraining."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from starsift.sources import outputs
 from starsift.sources.scratch import new_folder
 from starsift.sources.tables import read_table
 
+BACKLOG_END = date(2026, 3, 15)
+
 
 def append_feedback(posts: DataFrame, log: str) -> None:
     """Add the posts that a log has not seen. Invalid ones are set aside under their reason."""
@@ -34,16 +37,20 @@ def read_rejected_feedback(spark: SparkSession, log: str) -> DataFrame:
     return _read_log(spark, log).where(F.col("outcome") != "valid")
 
 
-def feedback_log_append(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def feedback_log_append(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    backlog_before: date = BACKLOG_END,
+) -> DataFrame:
     """Bring the feedback log up to date and read it back.
 
-    The days that are over are committed first, and then whatever the log still lacks, so trouble
-    with the posts of the day in progress cannot hold up the backlog.
+    The posts from before the day `backlog_before` are committed first, and then whatever the log
+    still lacks, so trouble with newer posts cannot hold up the backlog.
     """
     log = output or new_folder(spark, "feedback")
     posts = read_table(spark, data_dir, "feedback_posts")
-    day = F.col("posted_at").cast("date")
-    append_feedback(posts.where(day < posts.agg(F.max(day)).first()[0]), log)
+    append_feedback(posts.where(F.col("posted_at").cast("date") < backlog_before), log)
     append_feedback(posts, log)
     return read_feedback(spark, log)
 

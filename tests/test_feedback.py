@@ -2,6 +2,7 @@ from datetime import datetime
 
 from starsift.models.runs import read_runs
 from starsift.plans import feedback
+from starsift.sources import outputs
 from tests.support import add_file, assert_same_rows, weighted_f1
 
 
@@ -32,6 +33,13 @@ def test_the_log_takes_each_post_once_and_keeps_earlier_entries(spark, tmp_path,
     )
 
 
+def test_the_first_append_holds_only_the_backlog(spark, tmp_path, output):
+    posts = [post(day, "text", "SPAM", day) for day in (14, 15, 16)]
+    feedback.feedback_log_append(spark, add_file(tmp_path, "feedback_posts", posts), output)
+    appends = (spark.read.parquet(version).collect() for version in outputs.history(spark, output))
+    assert [sorted(row.post_id for row in rows) for rows in appends] == [[14], [15, 16]]
+
+
 def test_the_latest_correction_wins_and_reapplying_changes_nothing(
     spark, tmp_path, output, nothing_is_small
 ):
