@@ -30,8 +30,14 @@ def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str
     file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
-    entries = file_system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
-    return sorted(entry.getPath().getName() for entry in entries)
+    apache = spark._jvm.org.apache
+    entries = file_system.listStatus(location, apache.hadoop.fs.GlobFilter(pattern))
+    if not entries:
+        return []
+    # The JVM prints all paths at once, as asking for each name would take three calls per entry.
+    listed = apache.commons.lang3.ArrayUtils.toString(apache.hadoop.fs.FileUtil.stat2Paths(entries))
+    parent = entries[0].getPath().getParent().toString().removesuffix("/")
+    return sorted(f",{listed[1:-1]}".split(f",{parent}/")[1:])
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
@@ -54,12 +60,10 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         stream.close()
 
 
-def copy(spark: SparkSession, source: str, target: str) -> None:
-    """Copy a file to a new path, also between file systems. An existing file is an error."""
-    (source_system, old), (target_system, new) = locate(spark, source), locate(spark, target)
-    spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(
-        source_system.open(old), target_system.create(new, False), spark._jsc.hadoopConfiguration()
-    )
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
 
 
 def write_json(spark: SparkSession, path: str, value: Any) -> None:

@@ -7,10 +7,12 @@ is its `latest` version; a log is its whole `history`. Nothing is ever deleted.
 """
 
 import logging
+import math
 import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from itertools import islice, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +23,11 @@ from starsift.sources.tables import local_table
 
 logger = logging.getLogger(__name__)
 
+MERGED_APPENDS = 32
+SMALL_APPEND_BYTES = 64 * 2**20
+
 _MARKER = "_PUBLISHED"
+_MERGED_FROM = "_MERGED_FROM"
 _VERSION_NAME = re.compile(r"version=(\d{8})-[0-9a-f]{8}")
 
 
@@ -29,16 +35,36 @@ def _version_names(spark: SparkSession, output: str) -> list[str]:
     return list(filter(_VERSION_NAME.fullmatch, files.list_names(spark, output, "version=*")))
 
 
+def version_number(version: str) -> int:
+    """The number in the name of a version's folder."""
+    return int(_VERSION_NAME.fullmatch(version.rpartition("/")[2])[1])
+
+
+def _first_held(spark: SparkSession, version: str) -> int:
+    """The number of the earliest version whose rows a version holds."""
+    note = f"{version}/{_MERGED_FROM}"
+    return files.read_json(spark, note) if files.exists(spark, note) else version_number(version)
+
+
 def _newest_first(spark: SparkSession, output: str) -> Iterator[str]:
-    versions = (f"{output}/{name}" for name in reversed(_version_names(spark, output)))
-    return (version for version in versions if files.exists(spark, f"{version}/{_MARKER}"))
+    """The published versions, without a look at those that a later one has taken in."""
+    merged_from = math.inf
+    for name in reversed(_version_names(spark, output)):
+        version, number = f"{output}/{name}", version_number(name)
+        if number < merged_from and files.exists(spark, f"{version}/{_MARKER}"):
+            yield version
+            if (first := _first_held(spark, version)) < number:
+                merged_from = first
 
 
 @contextmanager
-def publish(spark: SparkSession, output: str) -> Iterator[str]:
-    """Yield a new folder to write into, and publish it if the block ends without an error."""
-    names = _version_names(spark, output)
-    number = int(_VERSION_NAME.fullmatch(names[-1])[1]) + 1 if names else 1
+def publish(spark: SparkSession, output: str, number: int | None = None) -> Iterator[str]:
+    """Yield a new folder to write into, and publish it if the block ends without an error.
+
+    A caller that numbers its versions itself must give rising numbers.
+    """
+    if number is None:
+        number = max(map(version_number, _version_names(spark, output)), default=0) + 1
     version = f"{output}/version={number:08d}-{uuid.uuid4().hex[:8]}"
     yield version
     files.write_bytes(spark, f"{version}/{_MARKER}", b"")
@@ -87,12 +113,18 @@ def read_report(spark: SparkSession, output: str) -> dict:
     return files.read_json(spark, f"{version}/report.json")
 
 
+def _read_versions(
+    spark: SparkSession, log: str, versions: list[str], schema: StructType | str
+) -> DataFrame:
+    return spark.read.schema(schema).option("basePath", log).parquet(*versions).drop("version")
+
+
 def read_log(spark: SparkSession, log: str, schema: StructType | str) -> DataFrame:
     """Everything appended to a log; no rows if the log does not exist yet."""
     versions = history(spark, log)
     if not versions:
         return local_table(spark, [], schema)
-    return spark.read.schema(schema).option("basePath", log).parquet(*versions).drop("version")
+    return _read_versions(spark, log, versions, schema)
 
 
 def not_yet_logged(rows: DataFrame, log: str, key: str) -> DataFrame:
@@ -108,7 +140,22 @@ def not_yet_logged(rows: DataFrame, log: str, key: str) -> DataFrame:
     return rows.join(logged.where(F.col(key).between(lowest, highest)), key, "left_anti")
 
 
-def append(rows: DataFrame, log: str, partition_by: Sequence[str] = ()) -> None:
-    """Add rows to a log: all of them or, if the job stops, none."""
-    with publish(rows.sparkSession, log) as version:
+def append(
+    rows: DataFrame, log: str, partition_by: Sequence[str] = (), number: int | None = None
+) -> None:
+    """Add rows to a log: all of them or, if the job stops, none.
+
+    After `MERGED_APPENDS` small appends in a row, the next takes their rows in and stands for them,
+    so the folders that a reader opens grow with the log's size and not with its age.
+    """
+    spark = rows.sparkSession
+    newest = islice(_newest_first(spark, log), MERGED_APPENDS)
+    small = list(takewhile(lambda each: files.size_of(spark, each) < SMALL_APPEND_BYTES, newest))
+    with publish(spark, log, number) as version:
+        is_merging = len(small) == MERGED_APPENDS
+        if is_merging:
+            earlier = _read_versions(spark, log, small, rows.schema)
+            rows = rows.unionByName(earlier.hint("rebalance", *partition_by))
         rows.write.partitionBy(*partition_by).parquet(version)
+        if is_merging:
+            files.write_json(spark, f"{version}/{_MERGED_FROM}", _first_held(spark, small[-1]))

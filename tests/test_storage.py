@@ -32,6 +32,16 @@ def test_a_log_ignores_an_append_that_was_cut_short(spark, output):
     assert_same_rows(outputs.read_log(spark, output, "id long"), zip(range(6)))
 
 
+def test_small_appends_are_merged_without_losing_a_row(spark, output, monkeypatch):
+    monkeypatch.setattr(outputs, "MERGED_APPENDS", 3)
+    for start in range(8):
+        rows = spark.range(start, start + 1).selectExpr("id", "id % 2 AS parity")
+        outputs.append(rows, output, ["parity"])
+    assert list(map(outputs.version_number, outputs.history(spark, output))) == [7, 8]
+    stored = outputs.read_log(spark, output, "id long, parity long")
+    assert_same_rows(stored, ((n, n % 2) for n in range(8)))
+
+
 def test_small_files_are_never_overwritten(spark, output):
     files.write_json(spark, f"{output}/a.json", ["é"])
     with pytest.raises(Exception, match="already exists"):
