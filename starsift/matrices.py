@@ -49,10 +49,40 @@ class SparseMatrix(NamedTuple):
         return result.T
 
 
-Matrix = SparseMatrix | np.ndarray
+class SharedMatrix(NamedTuple):
+    """A sparse matrix that several fits share, each with its own scale for every row and column.
 
+    A product takes the columns of the first fit, then equally many of the second, and so on.
+    """
 
-def dense_columns(matrix: Matrix, columns: np.ndarray) -> np.ndarray:
+    entries: SparseMatrix
+    row_scales: np.ndarray
+    column_scales: np.ndarray
+
+    @property
+    def T(self) -> "SharedMatrix":
+        return SharedMatrix(self.entries.T, self.column_scales, self.row_scales)
+
+    def __matmul__(self, dense: np.ndarray) -> np.ndarray:
+        width = dense.shape[1] // self.row_scales.shape[1]
+        product = self.entries @ (dense * self.column_scales.repeat(width, axis=1))
+        return product * self.row_scales.repeat(width, axis=1)
+
+
+Matrix = SparseMatrix | SharedMatrix | np.ndarray
+
+
+def of_fit(matrix: Matrix, fit: int) -> SparseMatrix | np.ndarray:
+    """A matrix as one of the fits that share it sees it."""
+    if not isinstance(matrix, SharedMatrix):
+        return matrix
+    rows, columns, values, shape = matrix.entries
+    values = values * matrix.row_scales[rows, fit] * matrix.column_scales[columns, fit]
+    kept = np.flatnonzero(values)
+    return SparseMatrix(rows[kept], columns[kept], values[kept], shape)
+
+
+def dense_columns(matrix: SparseMatrix | np.ndarray, columns: np.ndarray) -> np.ndarray:
     """A dense copy of some columns."""
     if isinstance(matrix, np.ndarray):
         return matrix[:, columns].astype(np.float64)
@@ -68,6 +98,8 @@ def compact(matrix: Matrix) -> Matrix:
     """The matrix in single precision and with the narrowest indexes, for keeping in a cache."""
     if isinstance(matrix, np.ndarray):
         return matrix.astype(np.float32)
+    if isinstance(matrix, SharedMatrix):
+        return SharedMatrix(*map(compact, matrix))
     rows, columns, values, shape = matrix
     index = np.min_scalar_type(max(shape))
     return SparseMatrix(rows.astype(index), columns.astype(index), values.astype(np.float32), shape)

@@ -1,67 +1,91 @@
-"""Multi-class gradient-boosted trees on TF-IDF features, in one cluster pass per iteration.
+"""Multi-class gradient-boosted trees on sparse, non-negative features such as TF-IDF weights.
 
-MLlib's boosted trees are binary, store every row densely and take a pass per tree level: 4,800
-passes over 10,000 columns for this model. Here each pass does two things for all classes:
+MLlib's boosted trees are binary and store every row densely. Here trees grow level by level from
+sparse histograms of all terms, and one cluster pass serves a level of the trees of all classes and
+folds. Only the lighter side of a split is counted, and the other follows by subtraction. Every row
+takes part, and no histogram grows beyond the number of possible splits.
 
-* It totals gradients for every question of the form "is this term's weight above this
-  threshold?". The best questions become the feature subset, or shortlist, of the next tree.
-* It totals gradients per combination of answers to the current shortlist. That small table
-  determines the greedy tree over those questions exactly, at any depth.
-
-Every row takes part in every total, and no total grows with the number of rows.
+A question asks whether a term's weight reaches a threshold. It is one integer: the term above the
+threshold's leading bits as a single-precision number, so questions sort by term and threshold.
+A total is a complex number, so that one sum carries both derivatives of the loss: the gradient as
+its real part and the curvature as its imaginary part.
 """
 
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
-from pyspark import StorageLevel
+from pyspark import RDD, StorageLevel
 
-from starsift.functions.draws import SEED
 from starsift.functions.labels import CLASSES
-from starsift.matrices import SparseMatrix, log_softmax
+from starsift.matrices import SparseMatrix, log_softmax, of_fit
 from starsift.models.training_set import Block, TrainingSet, balanced_weights, reduce_blocks
 
-# Question number `term * len(THRESHOLDS) + i` asks whether the term's weight exceeds threshold i.
-THRESHOLDS = (0.0, 0.15, 0.3)
-SHORTLIST_SIZE = 16
-
+_WEIGHT_BITS = 14
+_LEAF_SHIFT = 44
+_MIN_ROWS_PER_BIN = 16
 _LEAF_PENALTY = 1.0
 _MIN_LEAF_CURVATURE = 1.0
 _MIN_GAIN = 1e-6
-_ITERATIONS_PER_CACHE = 10
-_ITERATIONS_PER_CHECKPOINT = 100
+_TIE_TOLERANCE = 1e-9
+_ITERATIONS_PER_CHECKPOINT = 20
+
+# Distinct sorted keys, and a total for each.
+Histogram = tuple[np.ndarray, np.ndarray]
+
+
+def _hardest_questions(features: SparseMatrix) -> np.ndarray:
+    """For each entry of a matrix, the last question about its term that it answers with yes."""
+    leading_bits = features.values.astype(np.float32).view(np.int32) >> 31 - _WEIGHT_BITS
+    return features.columns.astype(np.int64) << _WEIGHT_BITS | leading_bits
+
+
+def _runs(ordered: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts, and where the last one ends."""
+    is_bound = np.ones(len(ordered) + 1, bool)
+    is_bound[1:-1] = ordered[1:] != ordered[:-1]
+    return is_bound.nonzero()[0]
+
+
+def _histogram(keys: np.ndarray, values: np.ndarray, kind: str | None = None) -> Histogram:
+    order = keys.argsort(kind=kind)
+    keys = keys[order]
+    starts = _runs(keys)[:-1]
+    return keys[starts], np.add.reduceat(values[order], starts)
+
+
+def _merge(first: list[Histogram], second: list[Histogram]) -> list[Histogram]:
+    return [
+        _histogram(np.concatenate([a[0], b[0]]), np.concatenate([a[1], b[1]]), "stable")
+        for a, b in zip(first, second, strict=True)
+    ]
 
 
 class _Answers(NamedTuple):
-    """A block's rows by question: those of each term, ordered by the thresholds they exceed."""
+    """The rows of a block, grouped by the hardest question that they meet for each term."""
 
+    questions: np.ndarray
+    bounds: np.ndarray
     rows: np.ndarray
-    starts: np.ndarray
     row_count: int
 
     @classmethod
-    def index(cls, features: SparseMatrix) -> "_Answers":
-        hardest = np.searchsorted(THRESHOLDS, features.values) - 1
-        questions = features.columns.astype(np.intp) * len(THRESHOLDS) + hardest
-        sizes = np.bincount(questions + 1, minlength=features.shape[1] * len(THRESHOLDS) + 1)
-        rows = features.rows[np.argsort(questions, kind="stable")]
-        return cls(rows, np.cumsum(sizes, dtype=np.int32), features.shape[0])
-
-    def yes(self, question: int) -> np.ndarray:
-        next_term = (question // len(THRESHOLDS) + 1) * len(THRESHOLDS)
-        return self.rows[self.starts[question] : self.starts[next_term]]
-
-    def totals(self, values: np.ndarray) -> np.ndarray:
-        """For each question, the sum of the values of the rows that answer yes."""
-        sums = np.zeros(len(self.starts) - 1, np.complex64)
-        filled = np.flatnonzero(np.diff(self.starts))
-        by_entry = values.astype(np.complex64).take(self.rows, mode="wrap")
-        sums[filled] = np.add.reduceat(by_entry, self.starts[filled])
-        for lower in reversed(range(len(THRESHOLDS) - 1)):
-            sums[lower :: len(THRESHOLDS)] += sums[lower + 1 :: len(THRESHOLDS)]
-        return sums
+    def index(cls, questions: np.ndarray, rows: np.ndarray, row_count: int) -> "_Answers":
+        order = questions.argsort(kind="stable")
+        bounds = _runs(questions[order])
+        return cls(questions[order[bounds[:-1]]], bounds, rows[order], row_count)
+
+    def leaves(self, sources: np.ndarray, questions: np.ndarray) -> np.ndarray:
+        """Each row's leaf, where split n moves the yes-rows of leaf `sources[n]` to leaf n + 1."""
+        next_terms = (questions >> _WEIGHT_BITS) + 1 << _WEIGHT_BITS
+        spans = self.bounds[self.questions.searchsorted([questions, next_terms])].T.tolist()
+        leaves = np.zeros(self.row_count, np.intp)
+        for leaf, (source, span) in enumerate(zip(sources.tolist(), spans, strict=True), start=1):
+            rows = self.rows[slice(*span)]
+            leaves[rows[leaves.take(rows) == source]] = leaf
+        return leaves
 
 
 @dataclass(frozen=True)
@@ -82,126 +106,170 @@ class BoostedTrees:
     def of(cls, nodes: list[tuple[int, int, int, float]]) -> "BoostedTrees":
         """Build the trees from rows of class code, source, question and value."""
         table = np.array(nodes, dtype=np.float64).reshape(-1, 4)
-        return cls(*table[:, :3].astype(np.int32).T, table[:, 3])
+        return cls(*table[:, :3].astype(np.int64).T, table[:, 3])
 
     def scores(self, answers: _Answers) -> np.ndarray:
         """Each row's summed leaf values per class."""
         totals = np.zeros((len(CLASSES), answers.row_count))
-        splits = list(zip(self.sources.tolist(), self.questions.tolist(), strict=True))
-        roots = np.flatnonzero(self.questions < 0).tolist()
-        for root, end in zip(roots, [*roots[1:], len(splits)], strict=False):
-            leaves = np.zeros(answers.row_count, np.intp)
-            for leaf, (source, question) in enumerate(splits[root + 1 : end], start=1):
-                rows = answers.yes(question)
-                leaves[rows[leaves.take(rows) == source]] = leaf
+        for root, end in pairwise([*np.flatnonzero(self.questions < 0), len(self.questions)]):
+            leaves = answers.leaves(self.sources[root + 1 : end], self.questions[root + 1 : end])
             totals[self.codes[root]] += self.values[root:end].take(leaves)
         return totals.T
 
     def probabilities(self, features: SparseMatrix) -> np.ndarray:
         """The class probabilities of each row."""
-        return np.exp(log_softmax(self.scores(_Answers.index(features))))
-
-
-class _State(NamedTuple):
-    """A block with the scores that the trees applied so far give its rows."""
-
-    answers: _Answers
-    codes: np.ndarray
-    scores: np.ndarray
-
+        answers = _Answers.index(_hardest_questions(features), features.rows, features.shape[0])
+        return np.exp(log_softmax(self.scores(answers)))
 
-def _start(block: Block) -> _State:
-    scores = np.zeros((len(block.codes), len(CLASSES)), order="F")
-    return _State(_Answers.index(block.features), block.codes, scores)
 
+def _fitted_entries(block: Block, fit: int, left_out: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hardest question and the row of each entry that a fit learns from."""
+    features = of_fit(block.features, fit)
+    fitted = block.folds[features.rows] != left_out
+    return _hardest_questions(features)[fitted], features.rows[fitted]
 
-def _advance(trees: BoostedTrees, state: _State) -> _State:
-    return state._replace(scores=state.scores + trees.scores(state.answers))
 
+def _quantile_questions(questions: np.ndarray, counts: np.ndarray, max_bins: int) -> np.ndarray:
+    """Per term: whether it is present, and whether it reaches each quantile of its weights."""
+    bounds, before = _runs(questions >> _WEIGHT_BITS), np.append(0, counts.cumsum())
+    term = np.arange(len(bounds) - 1).repeat(np.diff(bounds))
+    rows = np.diff(before[bounds])[term]
+    bins = np.clip(rows // _MIN_ROWS_PER_BIN, 1, max_bins)
+    own_bin = (before[:-1] - before[bounds[term]]) * bins // rows
+    lowest = np.where(own_bin > 0, questions, questions >> _WEIGHT_BITS << _WEIGHT_BITS)
+    return lowest[_runs(term * max_bins + own_bin)[:-1]]
 
-def _sum_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(keys, kind="stable")
-    distinct, starts = np.unique(keys[order], return_index=True)
-    return distinct, np.add.reduceat(values[order], starts)
-
-
-def _summarise(
-    recent: BoostedTrees, shortlists: list[list[int]], class_weights: np.ndarray, state: _State
-) -> list[tuple]:
-    """Per class: the totals by question, and the answer combinations with their totals.
-
-    A total is a complex number, so that one sum carries both derivatives of the loss: the
-    gradient as its real part and the curvature as its imaginary part.
-    """
-    answers = state.answers._replace(rows=state.answers.rows.astype(np.intp))
-    codes, scores = state.codes, state.scores + recent.scores(answers)
-    probabilities = np.exp(log_softmax(scores))
-    summaries = []
-    for code, (p, shortlist) in enumerate(zip(probabilities.T, shortlists, strict=True)):
-        derivatives = class_weights[codes] * (p - (codes == code) + 2j * p * (1 - p))
-        combinations = np.zeros(len(codes), np.uint16)
-        for bit, question in enumerate(shortlist):
-            combinations[answers.yes(question)] |= 1 << bit
-        summaries.append((answers.totals(derivatives), *_sum_by_key(combinations, derivatives)))
-    return summaries
-
-
-def _merge(first: list[tuple], second: list[tuple]) -> list[tuple]:
-    return [
-        (a[0] + b[0], *_sum_by_key(np.concatenate([a[1], b[1]]), np.concatenate([a[2], b[2]])))
-        for a, b in zip(first, second, strict=True)
-    ]
-
-
-def _split_gains(yes: np.ndarray, total: complex) -> np.ndarray:
-    """How much each split lowers the second-order estimate of the loss."""
-
-    def merit(sums: np.ndarray | complex) -> np.ndarray | float:
-        return sums.real**2 / (abs(sums.imag) + _LEAF_PENALTY)
-
-    no = total - yes
-    allowed = np.minimum(yes.imag, no.imag) >= _MIN_LEAF_CURVATURE
-    return (merit(yes) + merit(no) - merit(total)) * allowed
 
+class _State(NamedTuple):
+    """One fit's view of a block, by question and by row, with the scores of the trees so far."""
 
-def _draw_shortlist(by_question: np.ndarray, total: complex, random: np.random.Generator) -> list:
-    """Draw terms, favouring those with a high gain, and take the best question about each.
+    answers: _Answers
+    by_row: np.ndarray
+    row_bounds: np.ndarray
+    codes: np.ndarray
+    weights: np.ndarray
+    scores: np.ndarray | float = 0.0
+    derivatives: np.ndarray | None = None
 
-    Taking strictly the best would fill the list with the terms of a single stock phrase.
-    """
-    gains = _split_gains(by_question, complex(total)).reshape(-1, len(THRESHOLDS))
-    best = np.maximum.reduce(list(gains.T))
-    useful = np.flatnonzero(best > _MIN_GAIN)
-    if len(useful) > SHORTLIST_SIZE:
-        arrival = random.exponential(size=len(best))[useful] / best[useful].astype(float) ** 4
-        useful = np.sort(useful[np.argpartition(arrival, SHORTLIST_SIZE)[:SHORTLIST_SIZE]])
-    return (useful * len(THRESHOLDS) + gains[useful].argmax(axis=1)).tolist()
-
-
-def _grow(
-    shortlist: list[int], combinations: np.ndarray, totals: np.ndarray, max_depth: int
-) -> list[tuple[int, int, float]]:
-    """The greedy tree over a shortlist, as the source, question and Newton step of each node."""
-    answers = (combinations[:, None] >> np.arange(len(shortlist)) & 1).astype(bool)
-    splits, members, depths = [(-1, -1)], [np.arange(len(totals))], [0]
-    for leaf, _ in enumerate(splits):
-        while depths[leaf] < max_depth and len(members[leaf]) > 1:
-            cells = members[leaf]
-            by_question = np.einsum("c,cq", totals[cells], answers[cells])
-            gains = _split_gains(by_question, totals[cells].sum())
-            best = gains.argmax()
-            if gains[best] <= _MIN_GAIN:
-                break
-            moving = answers[cells, best]
-            members[leaf], depths[leaf] = cells[~moving], depths[leaf] + 1
-            splits.append((leaf, shortlist[best]))
-            members.append(cells[moving])
-            depths.append(depths[leaf])
-    sums = (totals[cells].sum() for cells in members)
-    return [
-        (*split, -total.real / (total.imag + _LEAF_PENALTY))
-        for split, total in zip(splits, sums, strict=True)
-    ]
+    @classmethod
+    def start(cls, block: Block, fit: int, left_out: int, asked: np.ndarray, sizes: np.ndarray):
+        questions, rows = _fitted_entries(block, fit, left_out)
+        questions = asked[asked.searchsorted(questions, "right") - 1]
+        answers = _Answers.index(questions, rows, len(block.codes))
+        by_row = answers.questions.searchsorted(questions[rows.argsort(kind="stable")])
+        return cls(
+            answers,
+            by_row.astype(np.min_scalar_type(len(answers.questions))),
+            np.append(0, np.bincount(rows, minlength=len(block.codes)).cumsum()),
+            block.codes,
+            balanced_weights(sizes)[block.codes] * (block.folds != left_out),
+        ).advance(BoostedTrees.of([]))
+
+    def advance(self, trees: BoostedTrees) -> "_State":
+        scores = self.scores + trees.scores(self.answers)
+        p, truth = np.exp(log_softmax(scores)).T, self.codes == np.arange(len(CLASSES))[:, None]
+        derivatives = self.weights * (p - truth + 2j * p * (1 - p))
+        return self._replace(scores=scores, derivatives=np.ascontiguousarray(derivatives))
+
+    def count_root(self, code: int) -> Histogram:
+        """The totals by question, after the total of all rows under the key -1."""
+        answers, derivatives = self.answers, self.derivatives[code]
+        sums = np.add.reduceat(derivatives.take(answers.rows), answers.bounds[:-1])
+        return np.append(-1, answers.questions), np.append(derivatives.sum(), sums)
+
+    def count_leaves(self, code: int, splits: list[tuple], wanted: list[int]) -> Histogram:
+        """The totals by wanted leaf and question."""
+        leaves = self.answers.leaves(*np.array(splits[1:], np.int64).reshape(-1, 2).T)
+        rows = np.bincount(wanted, minlength=len(splits)).take(leaves).nonzero()[0]
+        firsts = self.row_bounds[rows]
+        sizes = self.row_bounds[rows + 1] - firsts
+        entries = np.arange(sizes.sum()) + (firsts + sizes - sizes.cumsum()).repeat(sizes)
+        questions = self.answers.questions.take(self.by_row.take(entries))
+        keys = (leaves[rows] << _LEAF_SHIFT).repeat(sizes) | questions
+        return _histogram(keys, self.derivatives[code, rows].repeat(sizes))
+
+
+def _count_roots(states: list[_State]) -> list[Histogram]:
+    return [state.count_root(code) for state in states for code in range(len(CLASSES))]
+
+
+def _count_leaves(requests: list[tuple], states: list[_State]) -> list[Histogram]:
+    return [states[fit].count_leaves(*request) for fit, *request in requests]
+
+
+def _advance(trees: list[BoostedTrees], states: list[_State]) -> list[_State]:
+    return list(map(_State.advance, states, trees))
+
+
+def _merit(sums: np.ndarray | complex) -> np.ndarray | float:
+    """How much a Newton step on some rows lowers the second-order estimate of their loss."""
+    return sums.real**2 / (abs(sums.imag) + _LEAF_PENALTY)
+
+
+class _Tree:
+    """A tree while it grows: its splits, its leaves' totals, and the histograms of open leaves."""
+
+    def __init__(self, fit: int, code: int, root: Histogram):
+        self.fit, self.code = fit, code
+        self.splits, self._totals = [(-1, -1)], [root[1][0]]
+        self._open, self._divided = {0: (root[0][1:], root[1][1:])}, {}
+
+    def split(self) -> list[int]:
+        """Split each open leaf by its best question, and name the lighter side of each split."""
+        self._divided = {}
+        for leaf, (questions, sums) in self._open.items():
+            total, bounds = self._totals[leaf], _runs(questions >> _WEIGHT_BITS)
+            before, sizes = np.concatenate([[0], sums]).cumsum(), bounds[1:] - bounds[:-1]
+            yes = before[bounds[1:]].repeat(sizes) - before[:-1]
+            is_heavy = yes.imag >= _MIN_LEAF_CURVATURE
+            allowed = (is_heavy & (total.imag - yes.imag >= _MIN_LEAF_CURVATURE)).nonzero()[0]
+            moved = yes[allowed]
+            merits = _merit(moved) + _merit(total - moved)
+            if (highest := merits.max(initial=0)) <= _merit(total) + _MIN_GAIN:
+                continue
+            best = allowed[(merits >= highest * (1 - _TIE_TOLERANCE)).argmax()]
+            self._totals[leaf] -= yes[best]
+            self._totals.append(yes[best])
+            lighter, heavier = sorted((len(self.splits), leaf), key=lambda n: self._totals[n].imag)
+            self.splits.append((leaf, int(questions[best])))
+            # A term too light to split this leaf is too light for any leaf below it.
+            usable = is_heavy[bounds[:-1]].repeat(sizes)
+            self._divided[lighter] = heavier, questions[usable], sums[usable]
+        self._open = {}
+        return list(self._divided)
+
+    def open_children(self, counted: Histogram) -> None:
+        """Take the histograms of the lighter sides, and derive those of their siblings."""
+        for lighter, (heavier, questions, sums) in self._divided.items():
+            first = lighter << _LEAF_SHIFT
+            own = slice(*counted[0].searchsorted([first, first + (1 << _LEAF_SHIFT)]))
+            met, parts = counted[0][own] - first, counted[1][own]
+            places = questions.searchsorted(met)
+            usable = questions.take(places, mode="clip") == met
+            sums[places[usable]] -= parts[usable]
+            self._open |= {lighter: (met[usable], parts[usable]), heavier: (questions, sums)}
+
+    def nodes(self, learning_rate: float) -> list[tuple]:
+        steps = (-total.real / (total.imag + _LEAF_PENALTY) for total in self._totals)
+        return [
+            (self.code, *split, learning_rate * step)
+            for split, step in zip(self.splits, steps, strict=True)
+        ]
+
+
+def _grow_trees(states: RDD, max_depth: int) -> list[_Tree]:
+    """One greedy tree per fit and class, in at most one pass per level."""
+    roots = reduce_blocks(states, _count_roots, _merge)
+    trees = [_Tree(*divmod(number, len(CLASSES)), root) for number, root in enumerate(roots)]
+    for depth in range(1, max_depth + 1):
+        growing = {tree: wanted for tree in trees if (wanted := tree.split())}
+        if depth == max_depth or not growing:
+            break
+        requests = [(tree.fit, tree.code, tree.splits, growing[tree]) for tree in growing]
+        counted = reduce_blocks(states, partial(_count_leaves, requests), _merge)
+        for tree, histogram in zip(growing, counted, strict=True):
+            tree.open_children(histogram)
+    return trees
 
 
 def fit_boosted_trees(
@@ -209,39 +277,41 @@ def fit_boosted_trees(
     iterations: int = 200,
     max_depth: int = 6,
     learning_rate: float = 0.1,
-    seed: int = SEED,
-) -> BoostedTrees:
-    """Fit one tree per class and iteration to the class-balanced softmax loss.
+    max_bins: int = 16,
+) -> list[BoostedTrees]:
+    """For each fit of the data, a tree per class and iteration on the class-balanced softmax loss.
 
-    Row scores are cached every few iterations and checkpointed now and then, so a lost executor
-    costs a bounded amount of work.
+    Every node chooses among all terms, each with up to `max_bins` thresholds at quantiles of its
+    weights. Nothing is random. Row scores are cached, and checkpointed now and then, so a lost
+    executor costs a bounded amount of work.
     """
-    random = np.random.default_rng(seed)
-    class_weights = balanced_weights(data.class_sizes)
-    cached = [data.blocks.map(_start).persist(StorageLevel.MEMORY_AND_DISK_DESER)]
-    nodes, applied, shortlists = [], 0, [[] for _ in CLASSES]
+    fits = list(enumerate(data.left_out))
+
+    def count_weights(block: Block) -> list[Histogram]:
+        return [np.unique(_fitted_entries(block, *fit)[0], return_counts=True) for fit in fits]
+
+    weights = reduce_blocks(data.blocks, count_weights, _merge)
+    questions = [_quantile_questions(*each, max_bins) for each in weights]
+    asked, sizes = data.blocks.context.broadcast(questions), data.sizes_per_fit()
+
+    def start(block: Block) -> list[_State]:
+        return [_State.start(block, fit, fold, asked.value[fit], sizes[fit]) for fit, fold in fits]
+
+    cached = [data.blocks.map(start).persist(StorageLevel.MEMORY_AND_DISK_DESER)]
+    nodes = [[] for _ in fits]
     try:
-        for iteration in range(iterations + 1):
-            recent = BoostedTrees.of(nodes[applied:])
-            summarise = partial(_summarise, recent, shortlists, class_weights)
-            summaries = reduce_blocks(cached[-1], summarise, _merge)
+        for iteration in range(1, iterations + 1):
+            latest = [[] for _ in fits]
+            for tree in _grow_trees(cached[-1], max_depth):
+                latest[tree.fit] += (grown := tree.nodes(learning_rate))
+                nodes[tree.fit] += grown
             while len(cached) > 1:
                 cached.pop(0).unpersist()
-            if iteration:
-                for code, (_, combinations, totals) in enumerate(summaries):
-                    tree = _grow(shortlists[code], combinations, totals, max_depth)
-                    nodes += [(code, *split, learning_rate * step) for *split, step in tree]
-            shortlists = [
-                _draw_shortlist(by_question, totals.sum(), random)
-                for by_question, _, totals in summaries
-            ]
-            if 0 < iteration < iterations and iteration % _ITERATIONS_PER_CACHE == 0:
-                advanced = cached[-1].map(partial(_advance, BoostedTrees.of(nodes[applied:])))
-                cached.append(advanced.persist(StorageLevel.MEMORY_AND_DISK_DESER))
-                applied = len(nodes)
-                if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
-                    advanced.checkpoint()
+            advanced = cached[0].map(partial(_advance, list(map(BoostedTrees.of, latest))))
+            cached.append(advanced.persist(StorageLevel.MEMORY_AND_DISK_DESER))
+            if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
+                advanced.checkpoint()
     finally:
         for states in cached:
             states.unpersist()
-    return BoostedTrees.of(nodes)
+    return list(map(BoostedTrees.of, nodes))

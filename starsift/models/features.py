@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.terms import tokens
-from starsift.matrices import Matrix, SparseMatrix, ragged_lists, to_matrix
+from starsift.matrices import Matrix, SharedMatrix, SparseMatrix, ragged_lists, to_matrix
 from starsift.operators.word_vectors import pool_word_vectors
 from starsift.sources import files
 from starsift.workers import arrow_udf
@@ -31,6 +31,34 @@ class Features(Protocol):
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store whatever the class method `load` needs to restore these features."""
 
+    def digest(self) -> bytes:
+        """Bytes that tell these features from others."""
+
+
+def _damped_counts(token_lists: pa.Array, terms: pa.Array) -> SparseMatrix:
+    """One plus the logarithm of how often each term occurs among a row's words and word pairs."""
+    words = token_lists.flatten()
+    word_rows = pc.list_parent_indices(token_lists).to_numpy()
+    pairs = pc.binary_join_element_wise(words[:-1], words[1:], pa.scalar(" ", words.type))
+    pair_rows = np.where(word_rows[:-1] == word_rows[1:], word_rows[1:], -1)
+    rows = np.concatenate([word_rows, pair_rows])
+    columns = pc.index_in(pa.chunked_array([words, pairs]), terms).fill_null(-1).to_numpy()
+    known = (rows >= 0) & (columns >= 0)
+    entries, counts = np.unique((rows * len(terms) + columns)[known], return_counts=True)
+    rows, columns = (part.astype(np.int32) for part in np.divmod(entries, max(len(terms), 1)))
+    return SparseMatrix(rows, columns, 1 + np.log(counts), (len(token_lists), len(terms)))
+
+
+def _lengths(counts: SparseMatrix, idf: np.ndarray) -> np.ndarray:
+    """The length of each row once it is weighted; 1 for a row of zeros."""
+    squares = np.bincount(counts.rows, (counts.values * idf[counts.columns]) ** 2, counts.shape[0])
+    return np.sqrt(np.where(squares > 0, squares, 1))
+
+
+def table_digest(rows: DataFrame) -> bytes:
+    """A few bytes that follow from a table's distinct rows, in whatever order they lie."""
+    return repr(rows.agg(F.bit_xor(F.xxhash64(*rows.columns))).first()[0]).encode()
+
 
 @dataclass(frozen=True)
 class Tfidf:
@@ -52,21 +80,9 @@ class Tfidf:
         return rows.withColumn("features", tokens(source))
 
     def to_matrix(self, token_lists: pa.Array) -> SparseMatrix:
-        words = token_lists.flatten()
-        word_rows = pc.list_parent_indices(token_lists).to_numpy()
-        pairs = pc.binary_join_element_wise(words[:-1], words[1:], pa.scalar(" ", words.type))
-        pair_rows = np.where(word_rows[:-1] == word_rows[1:], word_rows[1:], -1)
-        rows = np.concatenate([word_rows, pair_rows])
-        columns = pc.index_in(pa.chunked_array([words, pairs]), self.terms).fill_null(-1).to_numpy()
-        width = len(self.terms)
-        known = (rows >= 0) & (columns >= 0)
-        entries, counts = np.unique((rows * width + columns)[known], return_counts=True)
-        rows, columns = np.divmod(entries, max(width, 1))
-        weights = (1 + np.log(counts)) * self.idf[columns]
-        norms = np.sqrt(np.bincount(rows, weights**2))
-        weights /= np.where(norms > 0, norms, 1)[rows]
-        shape = (len(token_lists), width)
-        return SparseMatrix(rows.astype(np.int32), columns.astype(np.int32), weights, shape)
+        counts = _damped_counts(token_lists, self.terms)
+        weights = counts.values * self.idf[counts.columns]
+        return counts._replace(values=weights / _lengths(counts, self.idf)[counts.rows])
 
     def name_entries(self, matrix: SparseMatrix, value_name: str) -> pa.ListArray:
         """Each row of a matrix over the vocabulary as a list of terms and values."""
@@ -94,6 +110,24 @@ class Tfidf:
         content = files.read_bytes(spark, f"{folder}/vocabulary.parquet")
         return cls.of(pq.read_table(pa.BufferReader(content)))
 
+    def digest(self) -> bytes:
+        return "\n".join(self.terms.to_pylist()).encode() + self.idf.tobytes()
+
+
+class SharedTfidf:
+    """Several vocabularies over one count of their union, which starts with the first one."""
+
+    def __init__(self, vocabularies: Sequence[Tfidf]):
+        self._terms = pa.concat_arrays([each.terms for each in vocabularies]).unique()
+        self._idf = np.zeros((len(self._terms), len(vocabularies)))
+        for fit, each in enumerate(vocabularies):
+            self._idf[pc.index_in(each.terms, self._terms).to_numpy(), fit] = each.idf
+
+    def to_matrix(self, token_lists: pa.Array) -> SharedMatrix:
+        counts = _damped_counts(token_lists, self._terms)
+        lengths = np.column_stack([_lengths(counts, idf) for idf in self._idf.T])
+        return SharedMatrix(counts, 1 / lengths, self._idf)
+
 
 @dataclass(frozen=True)
 class MeanWordVectors:
@@ -114,6 +148,9 @@ class MeanWordVectors:
     def load(cls, spark: SparkSession, folder: str) -> "MeanWordVectors":
         return cls(spark.read.parquet(f"{folder}/word_vectors"))
 
+    def digest(self) -> bytes:
+        return table_digest(self.vectors)
+
 
 @dataclass(frozen=True)
 class Embeddings:
@@ -130,3 +167,6 @@ class Embeddings:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Embeddings":
         return cls()
+
+    def digest(self) -> bytes:
+        return b""

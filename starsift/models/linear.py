@@ -8,18 +8,19 @@ time, whereas here every pass serves all classes and folds.
 
 from collections import deque
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
 from starsift.functions.labels import CLASSES
-from starsift.matrices import Matrix, dense_columns, log_softmax
+from starsift.matrices import Matrix, dense_columns, log_softmax, of_fit
 from starsift.models.training_set import Block, TrainingSet, balanced_weights
 
 _CORRELATED_FEATURES = 768
 _REMEMBERED_STEPS = 10
 _RELATIVE_TOLERANCE = 1e-6
 _SMALLEST_STEP = 1e-12
+_UNREACHABLE = 1e4
 
 # Typical second derivatives of a row's loss near the optimum, where most rows are fitted well.
 _LOGISTIC_CURVATURE = 0.05
@@ -43,14 +44,14 @@ def _preconditioner(data: TrainingSet, curvatures: np.ndarray) -> tuple[int, Cal
 
     def diagonal_of(block: Block) -> tuple[np.ndarray]:
         row_weights = curvatures[block.codes, None]
-        return (np.vstack([row_weights.sum(), (block.features**2).T @ row_weights]),)
+        return (np.vstack([row_weights.sum(), (of_fit(block.features, 0) ** 2).T @ row_weights]),)
 
     (diagonal,) = data.total(diagonal_of)
     heaviest = np.sort(np.argsort(-diagonal[1:, 0], kind="stable")[:_CORRELATED_FEATURES])
 
     def moments_of(block: Block) -> tuple[np.ndarray]:
         ones = np.sqrt(curvatures[block.codes, None])
-        design = dense_columns(block.features, heaviest)
+        design = dense_columns(of_fit(block.features, 0), heaviest)
         design *= ones
         means = ones.T @ design
         return (np.block([[ones.T @ ones, means], [means.T, design.T @ design]]),)
@@ -111,7 +112,7 @@ def minimise(
     for _ in range(max_iterations):
         direction = _search_direction(gradient, steps, precondition)
         expected_gain = -_dot(gradient, direction)
-        if expected_gain <= _RELATIVE_TOLERANCE * max(value, 1):
+        if expected_gain <= _RELATIVE_TOLERANCE * max(value / len(data.left_out), 1):
             break
         step = 1.0
         while True:
@@ -141,27 +142,30 @@ class Logistic:
 
 def fit_logistic(
     data: TrainingSet, balanced: bool = True, c: float = 1.0, max_iterations: int = 1000
-) -> Logistic:
-    """Fit logistic regression; `c` weighs the loss against the penalty.
+) -> list[Logistic]:
+    """Logistic regression for each fit of the data, all in the same passes.
 
-    A class without training rows gets the intercept minus infinity and is never predicted.
+    `c` weighs the loss against the penalty. A class without training rows gets the intercept minus
+    infinity and is never predicted.
     """
-    present = np.flatnonzero(data.class_sizes)
-    class_weights = c * (balanced_weights(data.class_sizes) if balanced else np.ones(len(CLASSES)))
+    sizes, left_out = data.sizes_per_fit(), np.array(data.left_out)
+    class_weights = c * (np.array(list(map(balanced_weights, sizes))) if balanced else sizes > 0).T
+    handicaps = np.where(sizes > 0, 0, _UNREACHABLE).ravel()
 
     def cross_entropy(block: Block, block_scores: np.ndarray) -> tuple[float, np.ndarray]:
-        log_p = log_softmax(block_scores)
-        truth = block.codes[:, None] == present
-        row_weights = class_weights[block.codes, None]
-        return -np.sum(row_weights * truth * log_p), row_weights * (np.exp(log_p) - truth)
+        by_class = (block_scores - handicaps).T.reshape(*sizes.shape, -1)
+        log_p, truth = log_softmax(by_class), block.codes == np.arange(len(CLASSES))[:, None]
+        row_weights = (class_weights[block.codes] * (block.folds[:, None] != left_out)).T[:, None]
+        slopes = row_weights * (np.exp(log_p) - truth)
+        return -np.sum(row_weights * truth * log_p), slopes.reshape(sizes.size, -1).T
 
-    curvatures = class_weights * _LOGISTIC_CURVATURE
-    fitted = minimise(data, cross_entropy, curvatures, len(present), max_iterations)
-    fitted[0] -= fitted[0].mean()
-    weights = np.zeros((len(fitted), len(CLASSES)))
-    weights[0] = -np.inf
-    weights[:, present] = fitted
-    return Logistic(weights)
+    curvatures = class_weights[:, 0] * _LOGISTIC_CURVATURE
+    fitted = minimise(data, cross_entropy, curvatures, sizes.size, max_iterations)
+    models = np.hsplit(fitted, len(sizes))
+    for weights, present in zip(models, sizes > 0, strict=True):
+        if present.any():
+            weights[0] = np.where(present, weights[0] - weights[0, present].mean(), -np.inf)
+    return list(map(Logistic, models))
 
 
 def fit_fold_margins(
@@ -174,10 +178,7 @@ def fit_fold_margins(
     """
     classes = len(CLASSES)
     fold_of, code_of = np.divmod(np.arange(folds * classes), classes)
-    (held_out,) = data.total(
-        lambda block: (np.bincount(block.folds * classes + block.codes, None, folds * classes),)
-    )
-    fitted_sizes = data.class_sizes - held_out.reshape(folds, classes)
+    fitted_sizes = replace(data, left_out=range(folds)).sizes_per_fit()
     class_weights = c * np.stack([balanced_weights(fitted_sizes[fold]) for fold in fold_of], axis=1)
 
     def squared_hinge(block: Block, block_scores: np.ndarray) -> tuple[float, np.ndarray]:

@@ -10,6 +10,7 @@ from starsift.functions.labels import CLASSES
 from starsift.functions.numbers import ratio_or_zero
 from starsift.functions.terms import tokens
 from starsift.matrices import to_matrix
+from starsift.models.features import table_digest
 from starsift.operators.joins import salted_join
 from starsift.operators.vocabulary import count_terms
 
@@ -46,3 +47,6 @@ class JoinedTerms:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "JoinedTerms":
         return cls(spark.read.parquet(f"{folder}/terms"))
+
+    def digest(self) -> bytes:
+        return table_digest(self.terms)

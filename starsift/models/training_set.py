@@ -2,7 +2,7 @@
 
 import math
 import pickle
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any, NamedTuple
@@ -18,7 +18,9 @@ from starsift.matrices import Matrix, compact
 from starsift.sources.scratch import shared_folder
 from starsift.workers import map_batches, speed_up_short_tasks
 
-_ROWS_WORTH_A_TASK = 10_000
+NO_FOLD = -1
+
+_ROWS_WORTH_A_TASK = 5000
 _MAX_ROWS_PER_TASK = 200_000
 _REDUCE_FAN_IN = 32
 
@@ -55,7 +57,7 @@ def balanced_weights(class_sizes: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Cached blocks and the number of rows per class.
+    """Cached blocks, the rows per class, and the fold that each fit of them leaves out.
 
     The blocks are an RDD because a fit takes up to hundreds of passes, and planning a query for
     each would cost more than the pass. Lost blocks are rebuilt from the DataFrame they came from.
@@ -63,22 +65,37 @@ class TrainingSet:
 
     blocks: RDD
     class_sizes: np.ndarray
+    left_out: Sequence[int] = (NO_FOLD,)
 
     def total(self, summarise: Callable[[Block], tuple]) -> tuple:
         """The sum of a summary over all blocks."""
         return reduce_blocks(self.blocks, summarise)
 
+    def sizes_per_fit(self) -> np.ndarray:
+        """The rows per class that each fit learns from."""
+        folds = list(self.left_out)
+        if folds == [NO_FOLD]:
+            return self.class_sizes[None]
+
+        def count(block: Block) -> tuple:
+            fitted = (block.codes[block.folds != fold] for fold in folds)
+            return tuple(np.bincount(codes, minlength=len(CLASSES)) for codes in fitted)
+
+        return np.array(self.total(count))
+
 
 @contextmanager
 def training_set(
-    examples: DataFrame, to_features: Callable[[pa.Array], Matrix]
+    examples: DataFrame,
+    to_features: Callable[[pa.Array], Matrix],
+    left_out: Sequence[int] = (NO_FOLD,),
 ) -> Iterator[TrainingSet]:
     """Cache rows with `features`, a class in `label` and optionally a `fold`, while a fit runs."""
     shared_folder(examples.sparkSession)
     sizes = dict(examples.groupBy("label").count().collect())
     if not sizes:
         raise ValueError("There are no training rows")
-    rows = sum(sizes.values())
+    rows = sum(sizes.values()) * len(left_out)
     # More tasks shorten the work of a pass but add to its overhead; the square root balances them.
     tasks = math.ceil(max(math.sqrt(rows / _ROWS_WORTH_A_TASK), rows / _MAX_ROWS_PER_TASK))
 
@@ -93,6 +110,6 @@ def training_set(
     blocks = packed.rdd.map(lambda row: pickle.loads(row.block))
     blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
     try:
-        yield TrainingSet(blocks, np.array([sizes.get(name, 0) for name in CLASSES]))
+        yield TrainingSet(blocks, np.array([sizes.get(name, 0) for name in CLASSES]), left_out)
     finally:
         blocks.unpersist()

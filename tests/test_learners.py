@@ -1,11 +1,13 @@
 """The distributed learners, against the same mathematics done densely in one process."""
 
 import math
+from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pytest
 
-from starsift.matrices import SparseMatrix
+from starsift.matrices import SharedMatrix, SparseMatrix
 from starsift.models import boosting, linear
 from starsift.models.training_set import Block, TrainingSet, reduce_blocks
 from starsift.operators.calibration import fit_sigmoids
@@ -56,13 +58,13 @@ def test_logistic_regression_reaches_the_penalised_optimum(spark, problem, conve
     expected = descend(
         lambda w: design.T @ (row_weights * (softmax(design @ w) - np.eye(4)[codes])), (7, 4), 3e-3
     )
-    fitted = linear.fit_logistic(distribute(spark, features, codes, convert))
+    (fitted,) = linear.fit_logistic(distribute(spark, features, codes, convert))
     assert np.allclose(fitted.weights, expected, atol=0.03)
 
 
 def test_a_class_without_examples_is_never_predicted(spark, problem):
     features, codes = problem
-    fitted = linear.fit_logistic(distribute(spark, features, codes % 2 * 2))
+    (fitted,) = linear.fit_logistic(distribute(spark, features, codes % 2 * 2))
     probabilities = fitted.probabilities(features)
     assert not probabilities[:, [1, 3]].any() and np.allclose(probabilities.sum(axis=1), 1)
 
@@ -84,46 +86,65 @@ def test_a_single_class_and_an_empty_vocabulary_still_fit(spark, problem, terms)
     features = problem[0][:, :terms]
     data = distribute(spark, features, np.full(len(features), 2))
     margins = linear.CalibratedMargins(linear.fit_fold_margins(data, 3), np.ones(12), np.zeros(12))
-    for head in (linear.fit_logistic(data), margins, boosting.fit_boosted_trees(data, 2)):
+    for head in (*linear.fit_logistic(data), margins, *boosting.fit_boosted_trees(data, 2)):
         assert (head.probabilities(sparse(features)).argmax(axis=1) == 2).all()
 
 
-def greedy_tree(features, gradients, curvatures, rows, depth) -> np.ndarray:
+def greedy_tree(answers, gradients, curvatures, rows, depth) -> np.ndarray:
     """The leaf value of every row, from trying every split at every node."""
 
     def merit(part):
         return gradients[part].sum() ** 2 / (curvatures[part].sum() + 1)
 
-    answers = [column > limit for column in features.T for limit in boosting.THRESHOLDS]
     splits = [(rows & yes, rows & ~yes) for yes in answers if depth]
     splits = [split for split in splits if min(curvatures[part].sum() for part in split) >= 1]
     best = max(splits, key=lambda split: sum(map(merit, split)), default=None)
     if best is None or sum(map(merit, best)) <= merit(rows) + 1e-6:
         return rows * -gradients[rows].sum() / (curvatures[rows].sum() + 1)
-    return sum(greedy_tree(features, gradients, curvatures, part, depth - 1) for part in best)
+    return sum(greedy_tree(answers, gradients, curvatures, part, depth - 1) for part in best)
 
 
-def test_boosting_equals_exhaustive_greedy_trees_when_every_term_is_shortlisted(
-    spark, problem, monkeypatch
-):
-    monkeypatch.setattr(boosting, "_ITERATIONS_PER_CACHE", 2)
-    monkeypatch.setattr(boosting, "_ITERATIONS_PER_CHECKPOINT", 4)
-    features, codes = (problem[0] > 0.2) * 1.0, problem[1]
+def test_boosting_equals_trees_that_try_every_weight_of_every_term(spark):
+    random = np.random.default_rng(4)
+    levels = random.choice([0.1, 0.3, 0.7], (900, 120)) * random.uniform(0.5, 1, 120)
+    features = levels * (random.random((900, 120)) < 0.5)
+    # The last term tells nothing by itself, but much below a split on the first one.
+    first, last, draws = features[:, 0] > 0, features[:, -1] > 0, random.random(900)
+    codes = np.select([draws < 0.55, draws < 0.8], [first ^ last, first], 2 + (draws < 0.9))
+    answers = [column > limit for column in features.T for limit in np.unique(column)[:-1]]
     scores, everyone = np.zeros((len(codes), 4)), np.ones(len(codes), bool)
-    for _ in range(7):
+    for _ in range(3):
         p, weights = softmax(scores), balanced(codes)[:, None]
         gradients, curvatures = weights * (p - np.eye(4)[codes]), weights * 2 * p * (1 - p)
         for code in range(4):
-            tree = greedy_tree(features, gradients[:, code], curvatures[:, code], everyone, 3)
+            tree = greedy_tree(answers, gradients[:, code], curvatures[:, code], everyone, 4)
             scores[:, code] += 0.1 * tree
-    fitted = boosting.fit_boosted_trees(distribute(spark, features, codes), 7, max_depth=3)
-    assert np.allclose(fitted.probabilities(sparse(features)), softmax(scores))
+    (fitted,) = boosting.fit_boosted_trees(distribute(spark, features, codes), 3, max_depth=4)
+    probabilities = fitted.probabilities(sparse(features))
+    assert np.allclose(probabilities, softmax(scores))
+    assert np.mean(probabilities[:, :2].argmax(axis=1) == first ^ last) > 0.9
+
+
+@pytest.mark.parametrize(
+    "learn", [linear.fit_logistic, partial(boosting.fit_boosted_trees, iterations=2)]
+)
+def test_fits_that_share_their_passes_equal_separate_fits(spark, problem, learn):
+    features, codes = problem
+    scales = np.array([[1, 1, 1, 1, 1, 0], [0, 2, 1, 1, 0.5, 1]]).T
+
+    def shared(rows: np.ndarray) -> SharedMatrix:
+        return SharedMatrix(sparse(rows), np.full((len(rows), 2), [1, 2]), scales)
+
+    _, together = learn(replace(distribute(spark, features, codes, shared), left_out=[-1, 1]))
+    seen, fitted = 2 * features * scales[:, 1], np.arange(len(codes)) % 3 != 1
+    (alone,) = learn(distribute(spark, seen[fitted], codes[fitted]))
+    expected = alone.probabilities(sparse(seen))
+    assert np.allclose(together.probabilities(sparse(seen)), expected, atol=0.003)
 
 
 def test_boosting_survives_the_loss_of_every_cached_block(spark, problem, monkeypatch):
-    monkeypatch.setattr(boosting, "_ITERATIONS_PER_CACHE", 2)
     monkeypatch.setattr(boosting, "_ITERATIONS_PER_CHECKPOINT", 4)
-    expected = boosting.fit_boosted_trees(distribute(spark, *problem), 7)
+    (expected,) = boosting.fit_boosted_trees(distribute(spark, *problem), 7)
 
     def lose_caches_first(*arguments):
         for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
@@ -131,7 +152,7 @@ def test_boosting_survives_the_loss_of_every_cached_block(spark, problem, monkey
         return reduce_blocks(*arguments)
 
     monkeypatch.setattr(boosting, "reduce_blocks", lose_caches_first)
-    refitted = boosting.fit_boosted_trees(distribute(spark, *problem), 7)
+    (refitted,) = boosting.fit_boosted_trees(distribute(spark, *problem), 7)
     assert np.array_equal(refitted.values, expected.values)
 
 

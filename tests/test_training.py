@@ -55,9 +55,9 @@ def test_a_model_ignores_test_rows_and_predicts_the_same_once_reloaded(
     spark, small_data_dir, output, recipe
 ):
     reviews = read_table(spark, small_data_dir, "labeled_reviews")
-    fitted = recipe.fit(TrainingData(reviews, cross_validate=False))
+    fitted, _ = recipe.fit(TrainingData(reviews, cross_validate=False))
     only_train = TrainingData(reviews.where(F.col("dataset") == "train"), cross_validate=False)
-    recipe.fit(only_train).save(spark, output)
+    recipe.fit(only_train)[0].save(spark, output)
     first, second = (
         model.predict(reviews, clean_full("text")).select("review_id", "predicted", "confidence")
         for model in (fitted, load_classifier(spark, output))
@@ -106,6 +106,24 @@ def test_cross_validation_is_stable(spark, data_dir):
     assert folds[0][-2:] == pytest.approx((statistics.mean(scores), statistics.pstdev(scores)))
 
 
+def test_a_fold_is_scored_as_by_a_model_trained_without_it(spark, small_data_dir):
+    data = TrainingData(read_table(spark, small_data_dir, "labeled_reviews"))
+    _, fold_scores = RECIPES["tfidf_lr"].fit(data)
+    others = data.train_texts.where("fold != 1").withColumn("dataset", F.lit("train"))
+    model, _ = RECIPES["tfidf_lr"].fit(TrainingData(others, cross_validate=False))
+    judged = model.predict(data.train_texts.where("fold = 1"), F.col("text"))
+    expected = weighted_f1(judged.select("label", "predicted").collect())
+    assert (fold_scores[1].fold, fold_scores[1].f1_weighted) == (1, pytest.approx(expected))
+
+
+def test_models_with_similar_names_are_filed_apart(spark, tmp_path, output):
+    add_file(tmp_path, "labeled_reviews", [{"review_id": 1, "dataset": "test", "label": "SPAM"}])
+    scores = [{"review_id": 1, "model_name": name, "logits": [0.0] * 4} for name in ("a b", "a_b")]
+    evaluation.confusion_matrix(spark, add_file(tmp_path, "model_outputs", scores), output)
+    folders = files.list_names(spark, f"{outputs.latest(spark, output)}/confusion", "model*")
+    assert folders == ["model_name=a b", "model_name=a_b"]
+
+
 def test_exported_coefficients_minimise_the_objective(spark, data_dir):
     reviews = (row for row in table_rows(data_dir, "labeled_reviews") if row["dataset"] == "train")
     labels = {row["review_id"]: row["label"] for row in reviews if row["label"] in CLASSES}
