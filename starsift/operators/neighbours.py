@@ -1,27 +1,31 @@
 """Nearest-neighbour joins on dense vectors, exact or to a measured recall.
 
-Space is cut into cells around k-means centres, and a review is sent only to some cells. A task
-compares one bounded block of reviews with one bounded block of a cell by a matrix product and
-emits only the closest few per review, so pairs never become rows.
-
-The exact search looks in a review's own cell, and then in every cell whose border is nearer than
-the neighbours found there (after Lu et al., "Efficient processing of k nearest neighbor joins
-using MapReduce", 2012). On vectors without clusters that is most cells. The approximate search
-looks in as many of the nearest cells as an exact search for a sample proves necessary.
+A task compares one bounded block of vectors with another by a matrix product and emits only the
+closest few per review, so pairs never become rows. Each search runs the same steps at every size.
+
+The exact search deals a scope into equal blocks and sends each two of them to one task, which
+serves both. Its work is quadratic, as no exact method prunes much in hundreds of dimensions.
+
+The approximate search cuts space into cells around k-means centres, their number growing with the
+square root of the rows. A review visits as many of its nearest cells as an exact search for a
+sample proves necessary.
 """
 
 import logging
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+import pyarrow.compute as pc
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from starsift.functions.draws import draw_below, draw_fraction, shuffle_key
-from starsift.matrices import SparseMatrix, to_matrix
+from starsift.matrices import to_matrix
 from starsift.operators.ordering import top_per_group
 from starsift.operators.sampling import per_stratum
 from starsift.sources.scratch import checkpoint
@@ -30,22 +34,16 @@ from starsift.workers import arrow_udf, ship_package
 
 logger = logging.getLogger(__name__)
 
-# A review is shuffled once per cell that it visits. The exact search visits many, so its cells
-# are large.
-EXACT_CELL_ROWS = 16_384
-APPROXIMATE_CELL_ROWS = 4096
-MAX_CELLS = 4096
 BLOCK_ROWS = 32_768
+# The neighbours of this many rows give a recall near 0.96 to within about 0.01.
 AUDIT_ROWS = 400
+MAX_CENTRE_BYTES = 512 * 2**20
 
-_CELLS_WORTH_ROUTING = 4
-_MIN_SEEKERS_PER_TASK = 1024
-_SAMPLE_PER_CELL = 16
-_MIN_SAMPLE = 2048
-_K_MEANS_STEPS = 5
+_SAMPLE_PER_CELL = 256
+_SEED_DRAWS_PER_CELL = 16
+_K_MEANS_STEPS = 3
 _SLICE_ROWS = 512
 _STRIPES = 128
-_ROUNDING_SLACK = 1e-9
 _CANDIDATES = pa.schema(
     {
         "review_id": pa.int64(),
@@ -68,66 +66,58 @@ def _squared_distances(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return squared
 
 
-def _cell_centres(scope: DataFrame, size: int, cell_rows: int) -> np.ndarray:
-    """Centres for one scope, by k-means on a bounded sample. No cell is empty."""
-    cells = min(MAX_CELLS, max(1, size // cell_rows))
-    sample_size = max(_MIN_SAMPLE, cells * _SAMPLE_PER_CELL)
-    drawn = scope.where(draw_fraction("review_id") < 2 * sample_size / size)
-    ordered = drawn.orderBy(shuffle_key("review_id")).limit(sample_size)
-    sample = to_matrix(ordered.select("embedding").toArrow()["embedding"])
-
-    def assign(centres: np.ndarray) -> np.ndarray:
-        parts = (_squared_distances(sample[rows], centres) for rows in _slices(len(sample)))
-        return np.concatenate([part.argmin(axis=1) for part in parts])
-
-    centres = sample[np.sort(np.unique(sample, axis=0, return_index=True)[1])[:cells]]
-    for _ in range(_K_MEANS_STEPS):
-        _, cell, sizes = np.unique(assign(centres), return_inverse=True, return_counts=True)
-        shape = (len(sizes), len(sample))
-        centres = SparseMatrix(cell, np.arange(len(sample)), 1 / sizes[cell], shape) @ sample
-    return centres[np.unique(assign(centres))]
-
-
-def _router(points: DataFrame, sizes: dict[str, int], cell_rows: int) -> Callable[..., Column]:
-    """A function that lists a row's cells, nearest first: up to `count` of those within `reach`."""
-    shared = points.sparkSession.sparkContext.broadcast(
-        {
-            scope: _cell_centres(points.where(F.col("scope") == scope), size, cell_rows)
-            for scope, size in sizes.items()
-        }
-    )
+class _Cells:
+    """The centres of each scope's cells, from rows with `scope`, `cell` and `embedding`."""
 
-    @arrow_udf("array<int>")
-    def list_cells(
-        scopes: pa.Array, embeddings: pa.Array, counts: pa.Array, reaches: pa.Array
-    ) -> pa.Array:
-        vectors, counts, reaches = to_matrix(embeddings), counts.to_numpy(), reaches.to_numpy()
-        cells = [None] * len(vectors)
-        for scope, centres in shared.value.items():
-            in_scope = np.flatnonzero(scopes.to_numpy(zero_copy_only=False) == scope)
-            for rows in (in_scope[part] for part in _slices(len(in_scope))):
-                to_centres = _squared_distances(vectors[rows], centres)
-                if np.isfinite(reaches[rows]).any():
-                    beyond = _beyond_reach(to_centres, centres, reaches[rows])
-                    to_centres[beyond] = np.inf
-                for row, distances in zip(rows, to_centres, strict=True):
-                    count = min(counts[row], np.isfinite(distances).sum())
-                    nearest = np.argpartition(distances, count - 1)[:count]
-                    cells[row] = nearest[np.argsort(distances[nearest])].astype(np.int32)
-        return pa.array(cells, pa.list_(pa.int32()))
-
-    def route(count: Column | int = MAX_CELLS, reach: Column | float = np.inf) -> Column:
-        return list_cells("scope", "embedding", F.lit(count), F.lit(reach))
-
-    return route
-
-
-def _beyond_reach(to_centres: np.ndarray, centres: np.ndarray, reaches: np.ndarray) -> np.ndarray:
-    """Where the plane midway between a row's own centre and another is out of the row's reach."""
-    apart = np.sqrt(np.abs(_squared_distances(centres[to_centres.argmin(axis=1)], centres)))
-    excess = to_centres - to_centres.min(axis=1, keepdims=True)
-    slack = _ROUNDING_SLACK * (np.abs(to_centres) + np.square(centres).sum(axis=1))
-    return excess - slack > 2 * reaches[:, None] * (apart + _ROUNDING_SLACK)
+    def __init__(self, centres: DataFrame):
+        table = centres.select("scope", "cell", "embedding").toArrow().sort_by("cell")
+        self.count = table.num_rows
+        self._shared = centres.sparkSession.sparkContext.broadcast(
+            {
+                scope: to_matrix(table.filter(pc.field("scope") == scope)["embedding"])
+                for scope in table["scope"].unique().to_pylist()
+            }
+        )
+
+    @classmethod
+    def fit(cls, points: DataFrame, sizes: dict[str, int]) -> "_Cells":
+        """Run k-means on the cluster, over a repeatable sample of a few hundred rows per cell."""
+        counts = {scope: math.ceil(math.sqrt(size)) for scope, size in sizes.items()}
+        needed = 8 * sum(counts.values()) * points.select(F.size("embedding")).first()[0]
+        if needed > MAX_CENTRE_BYTES:
+            raise ValueError(f"The cell centres would take {needed} bytes in every task")
+        shares = per_stratum("scope", {scope: counts[scope] / sizes[scope] for scope in sizes})
+        draw = draw_fraction("review_id") / shares
+        sample = checkpoint(points.where(draw < _SAMPLE_PER_CELL))
+        in_turn = F.row_number().over(Window.partitionBy("scope").orderBy(draw))
+        drawn = sample.where(draw < _SEED_DRAWS_PER_CELL).withColumn("cell", in_turn)
+        cells = cls(drawn.where(F.col("cell") <= per_stratum("scope", counts)))
+        mean = vector_to_array(Summarizer.mean(array_to_vector("embedding")), "float32")
+        for _ in range(_K_MEANS_STEPS):
+            placed = sample.withColumn("cell", cells.nearest(1)[0])
+            cells = cls(placed.groupBy("scope", "cell").agg(mean.alias("embedding")))
+        return cells
+
+    def nearest(self, count: Column | int) -> Column:
+        """The numbers of a row's nearest cells, nearest first."""
+        shared = self._shared
+
+        @arrow_udf("array<int>")
+        def list_cells(scopes: pa.Array, embeddings: pa.Array, counts: pa.Array) -> pa.Array:
+            vectors, counts = to_matrix(embeddings), counts.to_numpy()
+            cells = [None] * len(vectors)
+            for scope, centres in shared.value.items():
+                in_scope = np.flatnonzero(scopes.to_numpy(zero_copy_only=False) == scope)
+                for rows in (in_scope[part] for part in _slices(len(in_scope))):
+                    to_centres = _squared_distances(vectors[rows], centres)
+                    for row, distances in zip(rows, to_centres, strict=True):
+                        last = min(counts[row], len(centres)) - 1
+                        near = np.flatnonzero(distances <= np.partition(distances, last)[last])
+                        ranked = near[np.argsort(distances[near], kind="stable")]
+                        cells[row] = ranked[: last + 1].astype(np.int32)
+            return pa.array(cells, pa.list_(pa.int32()))
+
+        return list_cells("scope", "embedding", F.lit(count))
 
 
 def _close_pairs(queries: np.ndarray, targets: np.ndarray, count: int) -> Iterator[tuple]:
@@ -153,6 +143,8 @@ def _close_pairs(queries: np.ndarray, targets: np.ndarray, count: int) -> Iterat
 
 def _compare_blocks(seekers: pa.Table, members: pa.Table, count: int) -> pa.Table:
     """The `count` closest other members of every seeker, by directly measured distances."""
+    if not seekers.num_rows or not members.num_rows:
+        return _CANDIDATES.empty_table()
     queries, targets = to_matrix(seekers["embedding"]), to_matrix(members["embedding"])
     query_ids, target_ids = seekers["review_id"].to_numpy(), members["review_id"].to_numpy()
     found = []
@@ -174,8 +166,8 @@ def _compare_blocks(seekers: pa.Table, members: pa.Table, count: int) -> pa.Tabl
     )
 
 
-def _block_counts(visits: DataFrame, members: DataFrame) -> list[tuple[str, int, int, int]]:
-    """For each scope and visited cell, into how many blocks its seekers and members are cut."""
+def _block_counts(visits: DataFrame, members: DataFrame) -> tuple[list[tuple], int]:
+    """Into how many blocks each visited cell's seekers and members are cut; and all visits."""
     cell = ["scope", "cell"]
     loads = (
         visits.select(*cell, F.lit(True).alias("visit"))
@@ -184,14 +176,12 @@ def _block_counts(visits: DataFrame, members: DataFrame) -> list[tuple[str, int,
         .agg(F.count_if("visit").alias("seekers"), F.count_if(~F.col("visit")))
         .collect()
     )
-    cores = visits.sparkSession.sparkContext.defaultParallelism
-    per_core = sum(load.seekers for load in loads) / cores
-    seekers_per_task = min(BLOCK_ROWS, max(_MIN_SEEKERS_PER_TASK, per_core / 2))
-    return [
-        (scope, number, math.ceil(seekers / seekers_per_task), math.ceil(size / BLOCK_ROWS))
+    blocks = [
+        (scope, number, math.ceil(seekers / BLOCK_ROWS), math.ceil(size / BLOCK_ROWS))
         for scope, number, seekers, size in loads
         if seekers and size
     ]
+    return blocks, sum(load.seekers for load in loads)
 
 
 def _search(seekers: DataFrame, members: DataFrame, count: int) -> DataFrame:
@@ -200,9 +190,8 @@ def _search(seekers: DataFrame, members: DataFrame, count: int) -> DataFrame:
     visits = seekers.select(
         "review_id", "scope", "embedding", F.posexplode("cells").alias("cell_rank", "cell")
     )
-    blocks = _block_counts(visits, members)
-    pairings = sum(seeker_blocks * member_blocks for *_, seeker_blocks, member_blocks in blocks)
-    tasks = max(1, min(2 * pairings, 32 * spark.sparkContext.defaultParallelism))
+    blocks, visit_count = _block_counts(visits, members)
+    tasks = max(spark.sparkContext.defaultParallelism, visit_count // (4 * BLOCK_ROWS))
     pairing = ["scope", "cell", "seeker_block", "member_block"]
 
     def deal(side: DataFrame, own: str, other: str) -> GroupedData:
@@ -217,9 +206,7 @@ def _search(seekers: DataFrame, members: DataFrame, count: int) -> DataFrame:
         return dealt.toDF(*dealt.columns).repartition(tasks, *pairing).groupBy(*pairing)
 
     def compare(seeker_block: pa.Table, member_block: pa.Table) -> pa.Table:
-        if seeker_block.num_rows and member_block.num_rows:
-            return _compare_blocks(seeker_block, member_block, count)
-        return _CANDIDATES.empty_table()
+        return _compare_blocks(seeker_block, member_block, count)
 
     ship_package(spark)
     return (
@@ -239,29 +226,68 @@ def _possible_neighbours(points: DataFrame, count: int) -> DataFrame:
     return checkpoint(top_per_group(points, vector, ["review_id"], count + 1).drop("place"))
 
 
-def _search_exactly(points: DataFrame, route: Callable, count: int) -> DataFrame:
-    seekers, members = points.where("wanted"), _possible_neighbours(points, count)
-    in_own_cell = _search(seekers.withColumn("cells", F.array("cell")), members, count)
-    at_home = checkpoint(_closest(in_own_cell, count))
-    reaches = at_home.where(F.col("place") == count).select("review_id", "distance")
-    within_reach = route(reach=F.coalesce("distance", F.lit(np.inf)))
-    abroad = seekers.join(reaches, "review_id", "left").withColumn(
-        "cells", F.array_remove(within_reach, F.col("cell"))
+def _first_copies(block: pa.Table, count: int) -> pa.Table:
+    """What `_possible_neighbours` leaves of one block."""
+    block = block.sort_by([("vector_hash", "ascending"), ("review_id", "ascending")])
+    vectors, places = to_matrix(block["embedding"]), np.arange(block.num_rows)
+    is_new = np.append(True, (vectors[1:] != vectors[:-1]).any(axis=1))
+    return block.filter(places - np.maximum.accumulate(places * is_new) <= count)
+
+
+def _search_exactly(points: DataFrame, sizes: dict[str, int], count: int) -> DataFrame:
+    def compare(pairing: tuple, rows: pa.Table) -> pa.Table:
+        _, low, high = pairing
+        found = [_CANDIDATES.empty_table()]
+        for own, other in {(low, high), (high, low)}:
+            seekers = rows.filter((pc.field("block") == own) & pc.field("wanted"))
+            if (members := rows.filter(pc.field("block") == other)).num_rows:
+                found.append(_compare_blocks(seekers, _first_copies(members, count), count))
+        return pa.concat_tables(each.cast(_CANDIDATES) for each in found)
+
+    blocks = {scope: math.ceil(size / BLOCK_ROWS) for scope, size in sizes.items()}
+    own_blocks = per_stratum("scope", blocks)
+    dealt = points.select(
+        "review_id",
+        "scope",
+        "embedding",
+        "wanted",
+        F.lit(0).alias("cell_rank"),
+        F.xxhash64("embedding").alias("vector_hash"),
+        draw_below(own_blocks, "review_id").alias("block"),
+        F.explode(F.sequence(F.lit(0), own_blocks - 1)).alias("partner"),
+    ).withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+    pairing = ["scope", "low", "high"]
+    ship_package(points.sparkSession)
+    return (
+        dealt.repartition(sum(n * (n + 1) for n in blocks.values()), *pairing)
+        .groupBy(*pairing)
+        .applyInArrow(compare, from_arrow_schema(_CANDIDATES))
     )
-    return at_home.drop("place").unionByName(_search(checkpoint(abroad), members, count))
 
 
-def _search_to_recall(points: DataFrame, route: Callable, count: int, recall: float) -> DataFrame:
-    seekers, members = points.where("wanted"), _possible_neighbours(points, count)
+def _search_to_recall(
+    points: DataFrame, sizes: dict[str, int], count: int, recall: float
+) -> DataFrame:
+    cells = _Cells.fit(points, sizes)
+    seekers = points.where("wanted")
+    members = _possible_neighbours(points.withColumn("cell", cells.nearest(1)[0]), count)
     audited = top_per_group(seekers, ["scope"], [shuffle_key("scope", "review_id")], AUDIT_ROWS)
-    everywhere = checkpoint(audited.withColumn("cells", route()))
-    truth = _closest(_search(everywhere, members, count), count)
-    needed = truth.groupBy("scope").agg(F.ceil(F.percentile("cell_rank", recall)))
-    # No cell is empty, so more cells than neighbours always hold enough other rows.
-    cell_counts = {scope: max(rank, count) + 1 for scope, rank in needed.collect()}
-    logger.info("Cells searched per review, by scope: %s", cell_counts)
-    cell_count = F.coalesce(per_stratum("scope", cell_counts), F.lit(1))
-    return _search(checkpoint(seekers.withColumn("cells", route(cell_count))), members, count)
+
+    def search(rows: DataFrame, cell_count: Column | int) -> DataFrame:
+        routed = checkpoint(rows.withColumn("cells", cells.nearest(cell_count)))
+        return _closest(_search(routed, members, count), count)
+
+    truth = search(audited, cells.count)
+    needed = truth.groupBy("scope").agg(F.ceil(F.percentile("cell_rank", recall)) + 1)
+    cell_counts = dict.fromkeys(sizes, 1) | dict(needed.collect())
+    logger.info("Cells searched per review, by scope: %s of %d in all", cell_counts, cells.count)
+    found = checkpoint(search(seekers, per_stratum("scope", cell_counts)))
+    # The few reviews whose cells hold too few others look everywhere.
+    is_last = F.col("place") == F.least(F.lit(count), per_stratum("scope", sizes) - 1)
+    short = checkpoint(seekers.join(found.where(is_last), "review_id", "left_anti"))
+    if short.isEmpty():
+        return found
+    return found.join(short, "review_id", "left_anti").unionByName(search(short, cells.count))
 
 
 def nearest_neighbours(points: DataFrame, count: int, recall: float | None = None) -> DataFrame:
@@ -273,18 +299,10 @@ def nearest_neighbours(points: DataFrame, count: int, recall: float | None = Non
     true neighbours to aim for in each scope.
     """
     sizes = dict(points.groupBy("scope").count().collect())
-    cell_rows = EXACT_CELL_ROWS if recall is None else APPROXIMATE_CELL_ROWS
-    if max(sizes.values(), default=0) < _CELLS_WORTH_ROUTING * cell_rows:
-        in_one_cell = points.withColumn("cells", F.lit([0]))
-        members = _possible_neighbours(points.withColumn("cell", F.lit(0)), count)
-        candidates = _search(in_one_cell.where("wanted"), members, count)
+    if not sizes:
+        found = _closest(points.sparkSession.createDataFrame(_CANDIDATES.empty_table()), count)
+    elif recall is None:
+        found = _closest(_search_exactly(points, sizes, count), count)
     else:
-        route = _router(points, sizes, cell_rows)
-        placed = checkpoint(points.withColumn("cell", route(1)[0]))
-        if recall is None:
-            candidates = _search_exactly(placed, route, count)
-        else:
-            candidates = _search_to_recall(placed, route, count, recall)
-    return _closest(candidates, count).select(
-        "review_id", "scope", "place", "neighbour_id", "distance"
-    )
+        found = _search_to_recall(points, sizes, count, recall)
+    return found.select("review_id", "scope", "place", "neighbour_id", "distance")

@@ -1,34 +1,40 @@
 """Learning word vectors, and representing a text by the mean vector of its words.
 
-A corpus has ever more rare words as it grows, so only a bounded number of frequent words is held
-in memory. Rare words go through joins, where none of them can be a hot key.
+Skip-gram training implicitly factorises the positive pointwise mutual information of words and
+their contexts (Levy and Goldberg, 2014). Here that matrix is counted exactly and factorised by
+subspace iteration. Matrix and vectors stay distributed tables, so every repeated word is learned
+in the same way however many there are, and the result follows from the texts and the seed alone.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from starsift.functions.draws import SEED, draw_fraction, shuffle_key
+from starsift.functions.draws import SEED, draw_below, draw_fraction
 from starsift.functions.text import words
 from starsift.matrices import SparseMatrix, to_lists, to_matrix
-from starsift.sources.scratch import checkpoint
-from starsift.workers import arrow_udf
+from starsift.operators.joins import Lookup
+from starsift.sources.scratch import checkpoint, stage
+from starsift.workers import arrow_udf, map_batches
 
 DIMENSIONS = 100
 CONTEXT_WORDS = 5
 MIN_OCCURRENCES = 2
 PASSES = 5
 FREQUENT_WORDS = 200_000
+TILE_ENTRIES = 2_000_000
+TILE_WORDS = 100_000
 
-_MIN_WORDS_PER_TASK = 50_000
-_WHOLE_REVIEW = 2**31 - 1
+_RIDGE = 1e-12
+_SUMS = pa.schema({"word": pa.string(), "vector": pa.list_(pa.float64())})
 
 
 def _by_frequency(counted: DataFrame) -> DataFrame:
@@ -66,88 +72,121 @@ def _in_memory_sums(vectors: DataFrame) -> Callable[[Column], Column]:
     return sum_known
 
 
-def _skip_gram(sentences: DataFrame, min_occurrences: int, word_total: int, seed: int) -> DataFrame:
-    cores = sentences.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(cores, word_total // _MIN_WORDS_PER_TASK))
-    order = shuffle_key("review_id", seed=seed)
-    model = Word2Vec(
-        inputCol="words",
-        vectorSize=DIMENSIONS,
-        windowSize=CONTEXT_WORDS,
-        minCount=min_occurrences,
-        maxIter=PASSES,
-        maxSentenceLength=_WHOLE_REVIEW,
-        numPartitions=tasks,
-        seed=seed,
-    ).fit(sentences.repartition(tasks, order).sortWithinPartitions(order))
-    return model.getVectors().withColumn("vector", vector_to_array("vector", "float32"))
-
-
-def _from_contexts(
-    sentences: DataFrame, rare: DataFrame, learned: DataFrame, seed: int
-) -> DataFrame:
-    """Give each rare word the mean vector of the frequent words around its occurrences.
+def _associations(sentences: DataFrame, counted: DataFrame) -> DataFrame:
+    """The `strength` of each `word` with each `context` that it meets more often than by chance.
 
-    A word that never stands near a frequent one gets a small random vector, as in skip-gram.
+    Nearer words count more. Every word is also its own context, so none is left without a vector.
     """
+    following = F.slice("words", F.col("at") + 2, CONTEXT_WORDS)
+    ends = F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other")
+    pairs = (
+        sentences.select("words", F.posexplode("words").alias("at", "one"))
+        .select("one", F.posexplode(following).alias("gap", "other"))
+        .where("one != other")
+        .groupBy(*ends)
+        .agg(F.sum(CONTEXT_WORDS - F.col("gap")).alias("ratio"))
+    )
+    occurrences, pairs = Lookup(counted), stage(pairs)
+    for end in ("one", "other"):
+        joined = occurrences.join(pairs.withColumn("word", F.col(end)), ["word"], ["one", "other"])
+        pairs = joined.selectExpr("one", "other", "ratio / occurrences AS ratio")
+    total = counted.agg(F.sum("occurrences")).first()[0] or 0
+    strength = F.log(F.col("ratio") * total / (CONTEXT_WORDS * (CONTEXT_WORDS + 1)))
+    return (
+        pairs.withColumn("strength", strength)
+        .where("strength > 0")
+        .selectExpr("stack(2, one, other, other, one) AS (word, context)", "strength")
+        .union(counted.selectExpr("word", "word", "1.0D"))
+    )
 
-    def context(position: Column) -> Column:
-        first = F.greatest(position - CONTEXT_WORDS, F.lit(0))
-        return F.slice("words", first + 1, position + CONTEXT_WORDS + 1 - first)
 
-    occurrences = F.transform(
-        "words", lambda word, at: F.struct(word.alias("word"), context(at).alias("context"))
-    )
-    sums = (
-        sentences.select(F.inline(occurrences))
-        .join(F.broadcast(learned.select("word")), "word", "left_anti")
-        .withColumn("sums", _in_memory_sums(learned)("context"))
+def _inverse_gram(vectors: DataFrame, power: float) -> np.ndarray:
+    """A negative power of the Gram matrix of all vectors; -1/2 makes their columns orthonormal."""
+
+    def gram(batch: pa.RecordBatch) -> pa.RecordBatch:
+        matrix = to_matrix(batch["vector"])
+        return pa.record_batch({"row": np.arange(DIMENSIONS), "part": to_lists(matrix.T @ matrix)})
+
+    parts = map_batches(vectors.select("vector"), gram, "row long, part array<double>")
+    table = parts.groupBy("row").agg(_sum_vectors("part").alias("sums")).toArrow().sort_by("row")
+    spectrum, axes = np.linalg.eigh(to_matrix(table["sums"]))
+    return (axes * (np.abs(spectrum) + _RIDGE * spectrum.max()) ** power) @ axes.T
+
+
+def _multiply(matrix: DataFrame, vectors: DataFrame, tiles: int) -> DataFrame:
+    """One pass: each word's sum of its contexts' orthonormalised vectors, a tile at a time."""
+    whitening = _inverse_gram(vectors, -1 / 2)
+
+    def product(entries: pa.Table, contexts: pa.Table) -> pa.Table:
+        if not entries.num_rows:
+            return _SUMS.empty_table()
+        owners = entries["word"].combine_chunks().dictionary_encode()
+        rows, strengths = owners.indices.to_numpy(), entries["strength"].to_numpy()
+        columns = pc.index_in(entries["context"], contexts["word"]).to_numpy()
+        order, shape = np.argsort(rows), (len(owners.dictionary), contexts.num_rows)
+        tile = SparseMatrix(rows[order], columns[order], strengths[order], shape)
+        sums = tile @ (to_matrix(contexts["vector"]) @ whitening)
+        return pa.table({"word": owners.dictionary, "vector": to_lists(sums)})
+
+    tiled = matrix.withColumns({"i": draw_below(tiles, "word"), "j": draw_below(tiles, "context")})
+    every_tile = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(tiles - 1)))
+    copied = vectors.select("*", every_tile.alias("i"), draw_below(tiles, "word").alias("j"))
+    return (
+        tiled.groupBy("i", "j")
+        .cogroup(copied.groupBy("i", "j"))
+        .applyInArrow(product, from_arrow_schema(_SUMS))
         .groupBy("word")
-        .agg(F.sum("sums.known").alias("known"), _sum_vectors("sums.total").alias("total"))
-    )
-    noise = F.transform(
-        F.sequence(F.lit(1), F.lit(DIMENSIONS)),
-        lambda place: draw_fraction("word", place, seed=seed) - 0.5,
-    )
-    vector = F.when(F.col("known") > 0, _scaled(F.col("total"), F.col("known")))
-    return rare.join(sums, "word").select(
-        "word", "occurrences", vector.otherwise(_scaled(noise, F.lit(DIMENSIONS))).alias("vector")
+        .agg(_sum_vectors("vector").alias("vector"))
     )
 
 
 def learn_word_vectors(reviews: DataFrame, seed: int = SEED) -> DataFrame:
-    """`word`, `occurrences` and `vector` for every repeated word in the reviews' cleaned `text`."""
-    sentences = reviews.select("review_id", words("text").alias("words"))
-    counted = checkpoint(
+    """`word`, `occurrences` and a unit `vector` for every repeated word in the cleaned `text`."""
+    sentences = reviews.select(words("text").alias("words"))
+    counted = stage(
         sentences.select(F.explode("words").alias("word"))
         .groupBy("word")
         .agg(F.count("*").alias("occurrences"))
         .where(F.col("occurrences") >= MIN_OCCURRENCES)
     )
-    top = _by_frequency(counted).limit(FREQUENT_WORDS + 1).toArrow()["occurrences"].to_numpy()
-    has_rare = len(top) > FREQUENT_WORDS
-    frequent_from = int(top.min()) + 1 if has_rare else MIN_OCCURRENCES
-    frequent_total = int(top[top >= frequent_from].sum())
-    if frequent_total:
-        vectors = _skip_gram(sentences, frequent_from, frequent_total, seed)
-        learned = counted.join(F.broadcast(vectors), "word")
-    else:
-        learned = counted.limit(0).withColumn("vector", F.lit(None).cast("array<float>"))
-    if not has_rare:
-        return learned
-    rare = counted.where(F.col("occurrences") < frequent_from)
-    return learned.unionByName(_from_contexts(sentences, rare, learned, seed))
+    size = counted.count()
+    if not size:
+        return counted.withColumn("vector", F.lit(None).cast("array<float>"))
+    matrix = stage(_associations(sentences, counted))
+    tiles = 1 + math.ceil(max(math.sqrt(matrix.count() / TILE_ENTRIES), size / TILE_WORDS))
+    noise = F.transform(
+        F.sequence(F.lit(1), F.lit(DIMENSIONS)),
+        lambda place: draw_fraction("word", place, seed=seed) - 0.5,
+    )
+    vectors = counted.select("word", noise.alias("vector"))
+    for _ in range(PASSES):
+        vectors = checkpoint(_multiply(matrix, vectors, tiles))
+    # This leaves each direction weighted by the square root of its singular value.
+    weighting = _inverse_gram(vectors, -1 / 4)
+
+    @arrow_udf("array<float>")
+    def finish(sums: pa.Array) -> pa.Array:
+        rows = to_matrix(sums) @ weighting
+        return to_lists((rows / np.linalg.norm(rows, axis=1, keepdims=True)).astype(np.float32))
+
+    return counted.join(vectors, "word").withColumn("vector", finish("vector"))
 
 
 def pool_word_vectors(
-    rows: DataFrame, text: Column, vectors: DataFrame, key: Sequence[str] = ("review_id",)
+    rows: DataFrame, text: Column, vectors: DataFrame, key: Sequence[str] | None = ("review_id",)
 ) -> DataFrame:
-    """Add `total_words`, `known_words` and `vector`: the known words' mean, zeros without any."""
+    """Add `total_words`, `known_words` and `vector`: the known words' mean, zeros without any.
+
+    The `FREQUENT_WORDS` commonest words are summed inside the tasks. Any others are joined, where
+    none of them can be a hot key; the mean is the same either way. Rows without a `key` that
+    identifies them are numbered for that join.
+    """
     frequent = _by_frequency(vectors).limit(FREQUENT_WORDS)
     split = rows.withColumn("_words", words(text))
-    summed = split.withColumn("_sums", _in_memory_sums(frequent)("_words"))
     known, total = F.col("_sums.known"), F.col("_sums.total")
     if vectors.count() > FREQUENT_WORDS:
+        if key is None:
+            split, key = stage(split.withColumn("_row", F.monotonically_increasing_id())), ["_row"]
         rare_sums = (
             split.select(*key, F.explode("_words").alias("word"))
             .join(F.broadcast(frequent.select("word")), "word", "left_anti")
@@ -155,10 +194,10 @@ def pool_word_vectors(
             .groupBy(*key)
             .agg(F.count("*").alias("_rare_known"), _sum_vectors("vector").alias("_rare_total"))
         )
-        summed = summed.join(rare_sums, list(key), "left")
+        split = split.join(rare_sums, list(key), "left")
         known = (known + F.coalesce("_rare_known", F.lit(0))).cast("int")
         total = F.coalesce(F.zip_with(total, "_rare_total", lambda a, b: a + b), total)
-    return summed.select(
+    return split.withColumn("_sums", _in_memory_sums(frequent)("_words")).select(
         *rows.columns,
         F.size("_words").alias("total_words"),
         known.alias("known_words"),

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from starsift.sources import files
 from starsift.sources.scratch import is_local, shared_folder
@@ -32,7 +32,7 @@ def _add_sources(archive: zipfile.ZipFile, folder: Traversable, prefix: str) ->
             archive.writestr(f"{prefix}/{entry.name}", entry.read_bytes())
 
 
-def shipping_folder(spark: SparkSession) -> str:
+def _shipping_folder(spark: SparkSession) -> str:
     """Where to put a file for `addFile`, which may fetch it again until the application ends."""
     if is_local(spark):
         return Path(SparkFiles.getRootDirectory(), "shipped").as_uri()
@@ -47,7 +47,7 @@ def ship_package(spark: SparkSession) -> None:
         content = io.BytesIO()
         with zipfile.ZipFile(content, "w") as archive:
             _add_sources(archive, resources.files(__package__), __package__)
-        path = f"{shipping_folder(spark)}/{__package__}-workers.zip"
+        path = f"{_shipping_folder(spark)}/{__package__}-workers.zip"
         files.write_bytes(spark, path, content.getvalue())
         spark.sparkContext.addPyFile(path)
         _supplied_contexts.add(spark.sparkContext)
@@ -62,7 +62,7 @@ def speed_up_short_tasks() -> None:
     gc.freeze()
 
 
-def arrow_udf(result_type: str) -> Callable:
+def arrow_udf(result_type: DataType | str) -> Callable:
     """Spark's `arrow_udf` decorator, for a function that uses this package."""
     ship_package(SparkSession.active())
     return F.arrow_udf(result_type)

@@ -10,10 +10,9 @@ SCHEMA = "review_id long, scope string, embedding array<float>, wanted boolean"
 
 @pytest.fixture
 def small_blocks(monkeypatch):
-    """Make a thousand vectors need cells and blocks, as a billion would."""
-    limits = dict(EXACT_CELL_ROWS=50, APPROXIMATE_CELL_ROWS=25, BLOCK_ROWS=40, AUDIT_ROWS=150)
-    for name, value in limits.items():
-        monkeypatch.setattr(neighbours, name, value)
+    """Make a thousand vectors need several blocks and a sampled audit, as a billion would."""
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 40)
+    monkeypatch.setattr(neighbours, "AUDIT_ROWS", 150)
 
 
 def clustered_points() -> list[tuple]:
@@ -47,7 +46,7 @@ def test_a_single_block_is_searched_exactly(spark):
     assert_same_rows(found, by_brute_force(points))
 
 
-def test_the_search_across_cells_is_exact_despite_ties_and_copies(spark, small_blocks):
+def test_the_search_across_blocks_is_exact_despite_ties_and_copies(spark, small_blocks):
     points = clustered_points()
     found = neighbours.nearest_neighbours(local_table(spark, points, SCHEMA), 5)
     assert_same_rows(found, by_brute_force(points))

@@ -8,7 +8,7 @@ from starsift.operators.imbalance import Oversampler
 from starsift.plans import features, features_sql
 from starsift.sources import outputs
 from starsift.sources.tables import local_table
-from tests.support import assert_matches_sql, assert_same_rows, sql_rows, table_rows
+from tests.support import assert_same_rows, sql_rows, table_rows
 
 
 def examples(spark, sizes: dict[str, int], apart: float):
@@ -61,9 +61,32 @@ def test_adasyn_gives_each_review_its_allocation(spark, data_dir, links, monkeyp
     assert {row.strategy for row in rows} == {"adasyn"}
 
 
-def test_small_classes_need_no_approximation(spark, data_dir):
-    found = features.approx_nearest_same_class(spark, data_dir)
-    assert_matches_sql(found, data_dir, features_sql.NEAREST_SAME_CLASS)
+def test_approximate_neighbours_reach_their_recall_in_a_few_of_many_cells(spark, data_dir, caplog):
+    folder = data_dir.replace("sf0.01", "sf0.1")
+    with caplog.at_level("INFO", "starsift.operators.neighbours"):
+        found = features.approx_nearest_same_class(spark, folder).toPandas()
+    visited, cells = caplog.records[-1].args
+    assert 1 < max(visited.values()) and sum(visited.values()) < cells / 2
+    vectors = {row["review_id"]: row["embedding"] for row in table_rows(folder, "review_vectors")}
+    for _, rows in found.sort_values("review_id").groupby("label"):
+        points = np.array([vectors[review_id] for review_id in rows.review_id.unique()])
+        norms = np.square(points).sum(axis=1)
+        fifth = np.sqrt(np.sort(norms[:, None] + norms - 2 * points @ points.T)[:, 5])
+        assert np.mean(rows.distance.to_numpy().reshape(-1, 5) <= fifth[:, None] + 1e-6) >= 0.9
+
+
+def test_approximate_oversampling_stays_close_to_the_exact_one(spark, data_dir, output, links):
+    rows = features.approx_oversample(spark, data_dir, output).collect()
+    for strategy in ("smote", "adasyn"):
+        own = [row for row in rows if row.strategy == strategy]
+        report = outputs.read_report(spark, f"{output}/{strategy}")
+        added = Counter(row.label for row in own)
+        assert Counter(report["rows_before"]) + added == report["rows_after"]
+        assert np.mean([(row.label, row.base_id, row.neighbour_id) in links for row in own]) >= 0.85
+    columns = ["review_id", "to_generate", "label", "other_class_neighbours"]
+    made = Counter(row.base_id for row in own)
+    shares = sql_rows(data_dir, features_sql.ADASYN_ALLOCATION, columns)
+    assert np.mean([abs(made[review_id] - share) <= 1 for review_id, share, *_ in shares]) >= 0.7
 
 
 def test_adasyn_falls_back_to_the_same_rows_as_smote_for_separate_classes(spark, request):
