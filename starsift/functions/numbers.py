@@ -39,9 +39,3 @@ def round_ratio(numerator: Column, denominator: Column) -> Column:
     half_up = F.call_function("div", doubled + denominator, denominator * 2)
     half_above_even = doubled % (denominator * 4) == denominator
     return half_up - half_above_even.cast("long")
-
-
-def magnitude_bucket(value: Column | str) -> Column:
-    """A bucket number that never falls as a finite value rises; 1,024 buckets per doubling."""
-    above_smallest_double = F.log2(F.abs(value)) + 1100
-    return F.coalesce(F.floor(F.signum(value) * above_smallest_double * 1024), F.lit(0))

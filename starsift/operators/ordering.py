@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.operators.joins import collect_if_small
+from starsift.sources.scratch import checkpoint
 from starsift.sources.tables import local_table
 
 _MAX_SPANS = 1_000_000
@@ -16,15 +17,24 @@ _LATER_PASS_BITS = 12
 
 
 def running_totals(
-    rows: DataFrame, groups: Sequence[str], order: str, bucket: Column, totals: Mapping[str, str]
+    rows: DataFrame,
+    groups: Sequence[str],
+    order: str,
+    bucket: Column | None,
+    totals: Mapping[str, str],
 ) -> DataFrame:
     """Add running sums within each group, up to and including each row.
 
     `totals` maps each new column to the column it sums. `bucket` must never fall as `order`
     rises, and neither it nor the groups may be null. Each bucket is summed by itself and then
-    lifted by the sum of the buckets before it. The rows are read twice.
+    lifted by the sum of the buckets before it. The rows are read twice. Where no even bucket is
+    known, give None: the rows are then sorted into ranges of about equal load.
     """
-    rows = rows.withColumn("_bucket", bucket)
+    if bucket is None:
+        ranges = rows.repartitionByRange(*groups, order)
+        rows = checkpoint(ranges.withColumn("_bucket", F.spark_partition_id()))
+    else:
+        rows = rows.withColumn("_bucket", bucket)
     keys = [*groups, "_bucket"]
     earlier_buckets = (
         Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

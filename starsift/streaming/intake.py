@@ -7,7 +7,8 @@ from starsift.functions.times import utc_now
 from starsift.models import scoring
 from starsift.operators import feedback, requests, reviews
 from starsift.plans.scoring import deployed_model
-from starsift.streaming.jobs import Schedule, StreamingJob, read_current
+from starsift.streaming.jobs import Log, Schedule, StreamingJob
+from starsift.streaming.totals import Totals, read_current
 
 _LABEL_COUNTS_SCHEMA = "label string, predictions bigint, low_confidence bigint"
 
@@ -21,8 +22,7 @@ def stream_ingest_reviews(
     kept = cleaned.where(reviews.is_long_enough("text")).select(
         "review_id", F.col("text").alias("clean_text"), "rating", "label"
     )
-    job.start_appending(kept, "reviews")
-    return job.finish_appending("reviews")
+    return job.append(kept, "reviews")
 
 
 def stream_score_requests(
@@ -38,36 +38,38 @@ def stream_score_requests(
     """
     job = StreamingJob(spark, output, schedule)
     classifier = deployed_model(spark, data_dir, model)
-    arriving = job.read(data_dir, "score_requests")
-    received = job.first_deliveries(arriving, "request_id", "received_at")
-    entries = requests.list_entries(requests.check_requests(received))
     key, accepted = ["request_id", "entry_no"], F.col("outcome") == requests.ACCEPTED
     verdict = ("label", "confidence", "is_reliable", "by_rule")
-    answers = scoring.round_as_served(scoring.classify(entries, classifier, key)).select(
-        *key,
-        "received_at",
-        *(F.when(accepted, F.col(name)).alias(name) for name in verdict),
-        utc_now().alias("scored_at"),
-        "rejected_payload",
-        "outcome",
-    )
-    job.start_appending(answers, "answers", ["outcome"])
-    label_counts = (
-        job.follow("answers")
-        .where(accepted)
-        .groupBy("label")
-        .agg(
-            F.count("*").alias("predictions"),
-            F.count_if(~F.col("is_reliable")).alias("low_confidence"),
+
+    def answer(received: DataFrame) -> DataFrame:
+        entries = requests.list_entries(requests.check_requests(received))
+        return scoring.round_as_served(scoring.classify(entries, classifier, key)).select(
+            *key,
+            "received_at",
+            *(F.when(accepted, F.col(name)).alias(name) for name in verdict),
+            utc_now().alias("scored_at"),
+            "rejected_payload",
+            "outcome",
         )
-    )
-    job.keep_up_to_date(label_counts, "label_counts", ["label"])
-    return job.finish_appending("answers").where(accepted).select(*key, "received_at", *verdict)
+
+    def count_labels(answers: DataFrame) -> DataFrame:
+        unsure = F.count_if(~F.col("is_reliable")).alias("low_confidence")
+        per_label = answers.where(accepted).groupBy("label")
+        return per_label.agg(F.count("*").alias("predictions"), unsure)
+
+    sums = [F.sum(name).alias(name) for name in ("predictions", "low_confidence")]
+    tables = [
+        Log("answers", partition_by=["outcome"]),
+        Totals("label_counts", ["label"], count_labels, sums),
+    ]
+    arriving = job.read(data_dir, "score_requests")
+    answers = job.deliver_once(arriving, "request_id", "received_at", tables, answer)
+    return answers.where(accepted).select(*key, "received_at", *verdict)
 
 
 def read_label_counts(spark: SparkSession, output: str) -> DataFrame:
     """The running counts of `stream_score_requests`: predictions and unsure ones per label."""
-    return read_current(spark, f"{output}/label_counts", ["label"], _LABEL_COUNTS_SCHEMA)
+    return read_current(spark, f"{output}/label_counts", _LABEL_COUNTS_SCHEMA)
 
 
 def stream_feedback_log(
@@ -75,8 +77,7 @@ def stream_feedback_log(
 ) -> DataFrame:
     """Append corrections to the feedback log, filing invalid ones apart under their reason."""
     job = StreamingJob(spark, output, schedule)
-    arriving = job.read(data_dir, "feedback_posts")
-    posts = job.first_deliveries(arriving, "post_id", "posted_at").drop("event_time")
-    entries = feedback.as_log_entries(feedback.check_posts(posts))
-    job.start_appending(entries, "log", ["outcome"])
-    return job.finish_appending("log").where(F.col("outcome") == "valid").select(*posts.columns)
+    posts = job.read(data_dir, "feedback_posts")
+    log = Log("log", lambda rows: feedback.as_log_entries(feedback.check_posts(rows)), ["outcome"])
+    entries = job.deliver_once(posts, "post_id", "posted_at", [log])
+    return entries.where(F.col("outcome") == "valid").select(*posts.columns)

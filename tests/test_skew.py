@@ -44,6 +44,16 @@ def test_running_totals_cross_bucket_borders(spark):
     assert_same_rows(totals.select("id", "total"), expected)
 
 
+def test_values_that_crowd_together_are_still_summed_in_even_ranges(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = session.range(8000).withColumn("value", 30 + F.col("id") / 1e9)
+    totals = running_totals(rows, [], "value", None, {"total": "id"})
+    assert_same_rows(totals.select("id", "total"), enumerate(accumulate(range(8000))))
+    loads = totals.groupBy(F.spark_partition_id()).agg(F.count("total")).collect()
+    assert max(load for _, load in loads) < 4000
+
+
 def test_ranks_are_found_among_clustered_and_extreme_keys(spark):
     draw = random.Random(1)
     clustered = {-(2**63), 2**63 - 1, *range(-20, 20), *draw.sample(range(10**12), 500)}

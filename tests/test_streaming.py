@@ -6,15 +6,23 @@ import time
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
+from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from starsift.models.classifier import Classifier
+from starsift.models.features import MeanWordVectors
+from starsift.models.linear import Logistic
 from starsift.plans import scoring
+from starsift.sources import outputs
+from starsift.sources.tables import local_table
 from starsift.streaming import dashboard, dashboard_sql, intake, intake_sql
 from starsift.streaming.jobs import Schedule
+from starsift.streaming.totals import Totals, read_current
 from tests.support import add_file, assert_matches_sql, assert_same_rows, table_rows
 
 
@@ -56,12 +64,13 @@ def test_a_new_file_with_an_old_date_is_not_skipped(spark, tmp_path, output):
     assert intake.stream_ingest_reviews(spark, folder, output).count() == 2
 
 
+@pytest.mark.parametrize("step", [(DataFrameWriter, "parquet"), (Totals, "add")])
 def test_a_crash_between_writing_and_committing_counts_nothing_twice(
-    spark, small_data_dir, tmp_path, output, monkeypatch
+    spark, small_data_dir, tmp_path, output, monkeypatch, step
 ):
     for rows in deliveries(small_data_dir, "metric_events"):
         folder = add_file(tmp_path, "metric_events", rows)
-    write = DataFrameWriter.parquet
+    write = getattr(*step)
 
     def write_and_crash(*arguments):
         write(*arguments)
@@ -69,7 +78,7 @@ def test_a_crash_between_writing_and_committing_counts_nothing_twice(
 
     schedule = Schedule(files_per_batch=1)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(DataFrameWriter, "parquet", write_and_crash)
+        patch.setattr(*step, write_and_crash)
         dashboard.stream_health_counts(spark, folder, output, schedule)
     resumed = dashboard.stream_health_counts(spark, folder, output, schedule)
     assert_matches_sql(resumed, folder, dashboard_sql.HEALTH_COUNTS)
@@ -85,21 +94,56 @@ def test_late_events_are_set_aside_once(spark, small_data_dir, tmp_path, output)
     limit = timedelta(minutes=10)
     late = {row["event_id"] for row in events if row["arrived_at"] - row["ts"] > limit}
     assert late
-    assert_same_rows(spark.read.parquet(f"{output}/late_events").select("event_id"), zip(late))
+    assert_same_rows(outputs.read_log(spark, f"{output}/late_events", "event_id long"), zip(late))
 
 
-def test_bounded_state_ignores_only_events_beyond_its_horizon(spark, tmp_path, output):
-    noon = datetime(2026, 3, 14, 12)
-    for hours_by_id in ({1: 0, 2: -5}, {1: 0, 3: -5, 4: -1}):
+def test_an_event_and_a_redelivery_days_late_each_count_once(spark, tmp_path, output):
+    def deliver(days_by_id: dict[int, int]):
         events = [
-            {"event_id": number, "metric": "error", "ts": noon + timedelta(hours=hours)}
-            for number, hours in hours_by_id.items()
+            {"event_id": number, "metric": "error", "ts": datetime(2026, 3, day)}
+            for number, day in days_by_id.items()
         ]
-        folder = add_file(tmp_path, "metric_events", events)
-        schedule = Schedule(forget_after="2 hours")
-        minutes = dashboard.stream_health_counts(spark, folder, output, schedule)
-    expected = [(noon + timedelta(hours=hours), 1) for hours in (0, -1, -5)]
-    assert_same_rows(minutes.select("minute_start", "errors"), expected)
+        folder = add_file(tmp_path, "metric_events", events * 2)
+        return dashboard.stream_health_counts(spark, folder, output)
+
+    deliver({1: 1, 2: 5})
+    deliver({3: 20})
+    minutes = deliver({1: 1, 4: 1, 5: 2}).select("minute_start", "errors")
+    expected = [(datetime(2026, 3, day), n) for day, n in {1: 2, 2: 1, 5: 1, 20: 1}.items()]
+    assert_same_rows(minutes, expected)
+    # Only the touched hour was written again, and Spark itself keeps no state.
+    assert len(list(Path(output).glob("windows/hour=*/batch=*"))) == len(expected) + 1
+    assert not Path(output, "checkpoint", "state").exists()
+    recent = read_current(spark, f"{output}/windows", minutes.schema, datetime(2026, 3, 5))
+    assert_same_rows(recent, expected[2:])
+
+
+def batch_answers(spark, data_dir: str, columns: list[str], model: str | None = None) -> list:
+    singles = scoring.score_single_requests(spark, data_dir, model=model)
+    batches = scoring.score_batch_requests(spark, data_dir, model=model)
+    singles = singles.withColumn("entry_no", F.lit(1)).select(columns)
+    return singles.union(batches.withColumn("by_rule", F.lit(False)).select(columns)).collect()
+
+
+@pytest.mark.parametrize("kind", ["terms", "word vectors"])
+def test_a_stream_is_scored_alike_by_a_model_too_large_for_its_tasks(
+    spark, small_data_dir, output, monkeypatch, kind
+):
+    model = None
+    if kind == "word vectors":
+        draw, model = np.random.default_rng(1), output
+        terms = table_rows(small_data_dir, "model_terms")
+        words = [row["term"] for row in terms if " " not in row["term"]]
+        rows = [(word, 2, draw.normal(size=100).tolist()) for word in words]
+        vectors = local_table(spark, rows, "word string, occurrences long, vector array<float>")
+        head = Logistic(draw.normal(size=(101, 4)))
+        Classifier("word_lr", MeanWordVectors(vectors), head).save(spark, model)
+    columns = ["request_id", "entry_no", "label", "confidence", "by_rule"]
+    expected = batch_answers(spark, small_data_dir, columns, model)
+    monkeypatch.setattr("starsift.models.classifier.IN_TASK_TERMS", 100)
+    monkeypatch.setattr("starsift.operators.word_vectors.FREQUENT_WORDS", 100)
+    streamed = intake.stream_score_requests(spark, small_data_dir, model=model)
+    assert_same_rows(streamed.select(columns), expected)
 
 
 def test_streamed_requests_get_the_answers_of_the_batch_jobs(spark, data_dir, tmp_path, output):
@@ -108,9 +152,7 @@ def test_streamed_requests_get_the_answers_of_the_batch_jobs(spark, data_dir, tm
         model = f"{data_dir}/model_terms.parquet"
         streamed = intake.stream_score_requests(spark, folder, output, model=model)
     answers = streamed.drop("received_at")
-    singles = scoring.score_single_requests(spark, data_dir).withColumn("entry_no", F.lit(1))
-    batches = scoring.score_batch_requests(spark, data_dir).withColumn("by_rule", F.lit(False))
-    expected = singles.select(answers.columns).union(batches.select(answers.columns)).collect()
+    expected = batch_answers(spark, data_dir, answers.columns)
     assert_same_rows(answers, expected)
     totals = Counter(row.label for row in expected)
     unsure = Counter(row.label for row in expected if not row.is_reliable)
@@ -126,6 +168,23 @@ def test_streamed_requests_get_the_answers_of_the_batch_jobs(spark, data_dir, tm
     )
 
 
+def run_until(spark, job, *conditions):
+    """Run an endless job until each condition has held in turn, and give its result."""
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(job)
+        try:
+            deadline = time.monotonic() + 180
+            for holds in conditions:
+                while not holds():
+                    assert not running.done() and time.monotonic() < deadline
+                    time.sleep(0.5)
+            spark.streams.active[0].processAllAvailable()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    return running.result()
+
+
 def test_a_running_job_takes_up_new_files(spark, small_data_dir, tmp_path, output):
     def send(request_id: int) -> str:
         request = {"request_id": request_id, "received_at": datetime(2026, 3, 1), "kind": "single"}
@@ -135,16 +194,27 @@ def test_a_running_job_takes_up_new_files(spark, small_data_dir, tmp_path, outpu
         return sum(row.predictions for row in intake.read_label_counts(spark, output).collect())
 
     model, schedule = f"{small_data_dir}/model_terms.parquet", Schedule(every="1 second")
-    with ThreadPoolExecutor() as pool:
-        job = pool.submit(intake.stream_score_requests, spark, send(1), output, schedule, model)
-        try:
-            deadline = time.monotonic() + 180
-            for sent in (1, 2):
-                while counted() < sent:
-                    assert not job.done() and time.monotonic() < deadline
-                    time.sleep(0.5)
-                send(2)
-        finally:
-            for query in spark.streams.active:
-                query.stop()
-    assert job.result().count() == 2
+    answers = run_until(
+        spark,
+        lambda: intake.stream_score_requests(spark, send(1), output, schedule, model),
+        lambda: counted() == 1 and send(2) and send(2),
+        lambda: counted() == 2,
+    )
+    assert answers.count() == 2
+
+
+def test_shares_can_be_read_while_the_job_runs(spark, tmp_path, output):
+    def send(label: str, *ids: int) -> str:
+        event = {"metric": "prediction", "label": label, "ts": datetime(2026, 3, 1)}
+        return add_file(tmp_path, "metric_events", [{**event, "event_id": n} for n in ids])
+
+    def shares() -> set:
+        return set(read_current(spark, f"{output}/windows", "label string, share double").collect())
+
+    schedule = Schedule(every="1 second")
+    run_until(
+        spark,
+        lambda: dashboard.stream_prediction_rate(spark, send("SPAM", 1), output, schedule),
+        lambda: shares() == {("SPAM", 1.0)} and send("NEUTRE", 2, 3, 4),
+        lambda: shares() == {("SPAM", 0.25), ("NEUTRE", 0.75)},
+    )
