@@ -28,18 +28,24 @@ def _varies(lowest: Column, highest: Column) -> Column:
 
 
 def count_missing(rows: DataFrame, by: str, columns: Sequence[str]) -> DataFrame:
-    """Per group and column: how often it is null or empty, and whether it varies otherwise."""
-    values = {
-        name: F.nullif(name, F.lit(""))
-        if isinstance(rows.schema[name].dataType, StringType)
-        else F.col(name)
-        for name in columns
-    }
+    """Per group and column: how often it is null or empty, and whether it varies otherwise.
+
+    Texts are told apart by two independent hashes, 96 bits in all, since taking the least and the
+    greatest text would make Spark sort them.
+    """
+    is_text = {name: isinstance(rows.schema[name].dataType, StringType) for name in columns}
+    values = {name: F.nullif(name, F.lit("")) if is_text[name] else F.col(name) for name in columns}
+
+    def is_informative(name: str) -> Column:
+        value = values[name]
+        hashes = [F.when(value.isNotNull(), digest(value)) for digest in (F.xxhash64, F.hash)]
+        return reduce(or_, (_varies(each, each) for each in (hashes if is_text[name] else [value])))
+
     summaries = (
         F.struct(
             F.lit(name).alias("column_name"),
             F.count_if(value.isNull()).alias("missing"),
-            _varies(value, value).alias("informative"),
+            is_informative(name).alias("informative"),
         )
         for name, value in values.items()
     )

@@ -8,6 +8,7 @@ from starsift.functions.histograms import LATENCY_BOUNDS, LATENCY_PERCENTS, buck
 from starsift.functions.numbers import is_finite, ratio_or_zero
 from starsift.functions.text import or_empty
 from starsift.operators.ordering import top_per_group
+from starsift.sources.scratch import checkpoint
 
 QUANTILE_WINDOW_SECONDS = 5 * times.MINUTE
 DURATION_BUCKET_METRIC = "request_duration_seconds_bucket"
@@ -30,29 +31,28 @@ def counter_steps(scrapes: DataFrame, wanted: Column) -> DataFrame:
     A series is ordered hour by hour, so a long-lived one spreads over many tasks. The first sample
     of an hour is then set against the last one of the series' previous hour.
     """
-    samples = (
+    within_hour = Window.partitionBy(*_SERIES, "hour").orderBy("scraped_at")
+    whole_hour = within_hour.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    samples = checkpoint(
         scrapes.select("pod", "scraped_at", F.inline("samples"))
         .where(wanted & is_finite("value"))
         .fillna("", ["tag", "le"])
         .groupBy(*_SERIES, "scraped_at")
         .agg(F.max("value").alias("value"))
         .withColumn("hour", times.period_start(F.col("scraped_at"), times.HOUR))
-    )
-    within_hour = Window.partitionBy(*_SERIES, "hour").orderBy("scraped_at")
-    inside_hours = samples.withColumn("previous", F.lag("value").over(within_hour))
-    across_hours = (
-        samples.groupBy(*_SERIES, "hour")
-        .agg(
-            F.min("scraped_at").alias("scraped_at"),
-            F.min_by("value", "scraped_at").alias("value"),
-            F.max_by("value", "scraped_at").alias("closing"),
+        .withColumns(
+            {
+                "previous": F.lag("value").over(within_hour),
+                "closing": F.last("value").over(whole_hour),
+            }
         )
-        .withColumn("previous", F.lag("closing").over(Window.partitionBy(*_SERIES).orderBy("hour")))
-        .drop("closing")
     )
     value, previous = F.col("value"), F.col("previous")
+    across_hours = samples.where(previous.isNull()).withColumn(
+        "previous", F.lag("closing").over(Window.partitionBy(*_SERIES).orderBy("hour"))
+    )
     return (
-        inside_hours.unionByName(across_hours)
+        samples.unionByName(across_hours)
         .dropna(subset="previous")
         .select(
             *_SERIES,

@@ -150,12 +150,15 @@ def publish_drift_report(
     The output holds the test of each column, which is also returned, the shift of each label,
     the missing values per side, and the summary that `read_drift_summary` gives.
     """
-    spark = reference.sparkSession
-    spread_sides = _as_sides(spread(reference), spread(current))
+    return _publish_report(_as_sides(reference, current), output, model)
+
+
+def _publish_report(sides: DataFrame, output: str, model: str | None) -> DataFrame:
+    spark = sides.sparkSession
     with outputs.publish(spark, output) as version:
         steps = [
-            partial(_store_column_tests, spread_sides, model, version),
-            partial(_store_label_drift, _as_sides(reference, current), version),
+            partial(_store_column_tests, spread(sides), model, version),
+            partial(_store_label_drift, sides, version),
         ]
         (tests, sizes), label_summary = side_by_side(spark, steps)
         verdict = tests.select("drift_score", "drift_detected").first() or ()
@@ -231,13 +234,14 @@ def _review_day() -> Column:
     return F.col("reviewed_at").cast("date")
 
 
-def drift_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def drift_report(
+    spark: SparkSession, data_dir: str, output: str | None = None, model: str | None = None
+) -> DataFrame:
     """Compare the recent reviews with the training data, column by column, and publish it."""
-    return publish_drift_report(
-        _dataset(spark, data_dir, "train"),
-        _dataset(spark, data_dir, "recent"),
+    return _publish_report(
+        _against_training(spark, data_dir),
         output or new_folder(spark, "drift"),
-        table_path(data_dir, "model_terms"),
+        model or table_path(data_dir, "model_terms"),
     )
 
 

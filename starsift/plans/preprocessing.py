@@ -1,11 +1,9 @@
 """Preprocessing: from labelled reviews to cleaned train and test sets."""
 
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.concurrency import side_by_side
+from starsift.functions.labels import CLASSES
 from starsift.functions.text import clean_full
 from starsift.operators import reviews
 from starsift.operators.sampling import split_train_test
@@ -15,6 +13,8 @@ from starsift.sources.review_files import read_reviews, write_reviews
 from starsift.sources.scratch import checkpoint, new_folder, stage
 from starsift.sources.tables import read_table, spread, table_path
 
+_SIDES = ("test", "train")
+
 
 def run_preprocess(
     spark: SparkSession, source: str, output: str, profile: str = "basic", file_format: str = "csv"
@@ -23,6 +23,7 @@ def run_preprocess(
 
     The 'full' profile also folds accents, and keeps the rating, the purchase flag and the style
     features of the raw text. Train and test go to separate folders, in the format of the input.
+    The report counts all rows, and lists the four classes by name.
     """
     labelled = spread(read_labelled(spark, source, file_format))
     if profile == "full":
@@ -30,31 +31,51 @@ def run_preprocess(
     else:
         labelled = labelled.select("review_id", "text", "label")
     keep = F.coalesce(reviews.is_long_enough("text") & F.isnotnull("label"), F.lit(False))
+    marked = reviews.clean_reviews(labelled, profile).select(
+        *labelled.drop("label").columns, "label", keep.alias("kept")
+    )
+    cleaning, splitting = Observation(), Observation()
     cleaned = stage(
-        reviews.clean_reviews(labelled, profile).select(
-            *labelled.drop("label").columns, "label", keep.alias("kept")
-        )
+        marked.observe(cleaning, _counts(F.lit(True), "loaded"), _counts(F.col("kept"), "kept"))
+    )
+    split = split_train_test(cleaned.where("kept").drop("kept")).observe(
+        splitting, *(_counts(F.col("split") == side, side) for side in _SIDES)
     )
-    split = split_train_test(cleaned.where("kept").drop("kept"))
     with outputs.publish(spark, output) as version:
-        write = partial(write_reviews, split, f"{version}/reviews", file_format, ["split"])
-        _, report = side_by_side(spark, [write, partial(_report, cleaned, split)])
+        write_reviews(split, f"{version}/reviews", file_format, ["split"])
         layout = {"file_format": file_format, "schema": split.schema.toDDL()}
         files.write_json(spark, f"{version}/layout.json", layout)
-        outputs.write_report(spark, version, report)
+        outputs.write_report(spark, version, _report(cleaning.get | splitting.get))
     return read_split(spark, output)
 
 
-def _report(cleaned: DataFrame, split: DataFrame) -> dict:
-    counts = cleaned.groupBy("label").agg(F.count("*"), F.count_if("kept")).collect()
-    loaded, kept = (sum(row[column] for row in counts) for column in (1, 2))
+def _counts(condition: Column, name: str) -> Column:
+    """An aggregate: the rows that meet a condition, in all and per class."""
+    per_class = (F.count_if(condition & (F.col("label") == each)).alias(each) for each in CLASSES)
+    return F.struct(F.count_if(condition).alias("rows"), *per_class).alias(name)
+
+
+def _report(counts: dict[str, Row]) -> dict:
+    def per_class(name: str) -> dict[str, int]:
+        return {label: counts[name][label] for label in CLASSES if counts[name][label]}
+
+    loaded, kept = counts["loaded"].rows, counts["kept"].rows
     return {
         "loaded": loaded,
         "kept": kept,
         "removed": loaded - kept,
-        "labels_before": {label: before for label, before, _ in counts if label is not None},
-        "labels_after": {label: after for label, _, after in counts if after},
-        "splits": [row.asDict() for row in sorted(reviews.class_balance(split).collect())],
+        "labels_before": per_class("loaded"),
+        "labels_after": per_class("kept"),
+        "splits": [
+            {
+                "split": side,
+                "label": label,
+                "reviews": counts[side][label],
+                "share": counts[side][label] / max(counts[side].rows, 1),
+            }
+            for side in _SIDES
+            for label in per_class("kept")
+        ],
     }
 
 

@@ -61,6 +61,24 @@ def test_counter_steps_bridge_gaps_hours_and_restarts(spark, tmp_path):
     assert_matches_sql(totals, folder, monitoring_sql.SCRAPED_FLEET_TOTALS)
 
 
+def test_prediction_shares_come_from_the_last_page_of_each_replica(spark, tmp_path):
+    pages = [("a", 0, {"SPAM": 50.0}), ("a", 15, {"SPAM": 1.0, "NEUTRE": 2.0})]
+    pages += [("b", 5, {"SPAM": 5.0, "NEUTRE": math.nan}), ("b", 35, {None: 0.0})]
+    scrapes = [
+        {
+            "scrape_id": seconds,
+            "pod": pod,
+            "scraped_at": at(seconds),
+            "samples": [{"metric": "predictions_total", "tag": t, "value": page[t]} for t in page],
+        }
+        for pod, seconds, page in pages
+    ]
+    folder = add_file(tmp_path, "metric_scrapes", scrapes * 2)
+    expected = [(at(-30), "SPAM", 6.0, 0.75), (at(-30), "NEUTRE", 2.0, 0.25)]
+    expected.append((at(30), "", 0.0, 0.0))
+    assert_same_rows(monitoring.scrape_prediction_shares(spark, folder), expected)
+
+
 def test_sketched_percentiles_keep_their_rank_error(spark, data_dir):
     groups = defaultdict(dict)
     for event in table_rows(data_dir, "metric_events"):
