@@ -5,7 +5,7 @@ import inspect
 import logging
 import types
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,9 +36,11 @@ _JOBS_ON_PATHS = {
     "best-run": promotion.best_run,
     "promote": promotion.run_promotion,
     "deployed": promotion.read_production_metadata,
+    "model-info": promotion.read_model_info,
     "drift": drift.run_drift_report,
     "release": release.run_release,
 }
+_PROMOTIONS = (promotion.run_promotion, promotion.promote_model, promotion.promote_stored_model)
 _MODULES = (
     ingestion,
     preprocessing,
@@ -56,10 +58,10 @@ _MODULES = (
 )
 
 
-def commands() -> dict[str, Callable]:
-    """The jobs on explicit paths, and every function from a data folder to a DataFrame."""
-    found = dict(_JOBS_ON_PATHS)
-    for module in _MODULES:
+def jobs_in(*modules: types.ModuleType) -> dict[str, Callable]:
+    """Every public function of some modules from a data folder to a DataFrame, by command name."""
+    found = {}
+    for module in modules:
         for name, function in inspect.getmembers(module, inspect.isfunction):
             annotations = function.__annotations__
             on_data_folder = "data_dir" in annotations and annotations.get("return") is DataFrame
@@ -68,6 +70,11 @@ def commands() -> dict[str, Callable]:
     return found
 
 
+def commands() -> dict[str, Callable]:
+    """The review jobs: those on explicit paths, and those on a data folder."""
+    return _JOBS_ON_PATHS | jobs_in(*_MODULES)
+
+
 def _add_arguments(parser: argparse.ArgumentParser, function: Callable) -> None:
     for name, parameter in inspect.signature(function).parameters.items():
         kind, flag = parameter.annotation, f"--{name.replace('_', '-')}"
@@ -88,15 +95,15 @@ def _add_arguments(parser: argparse.ArgumentParser, function: Callable) -> None:
             parser.add_argument(flag, type=parse, default=parameter.default)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="starsift", description="Review analytics on Spark.")
+def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="starsift", description="Text analytics on Spark.")
     parser.add_argument(
         "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
     )
     parser.add_argument("--show", type=int, default=20, help="how many result rows to print")
     parser.add_argument("--save", metavar="PATH", help="write the result as a new Parquet table")
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, function in commands().items():
+    for name, function in jobs.items():
         description = inspect.getdoc(function)
         command = subcommands.add_parser(
             name, help=description.splitlines()[0], description=description
@@ -106,9 +113,9 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> int:
     """Run one command. The exit status is 1 for a refused promotion and 2 for a missing input."""
-    arguments = vars(_parser().parse_args(argv))
+    arguments = vars(_parser(jobs or commands()).parse_args(argv))
     function, rows, target, settings = map(arguments.pop, ("function", "show", "save", "conf"))
     if "schedule" in function.__annotations__:
         options = {name: arguments.pop(name) for name in inspect.signature(Schedule).parameters}
@@ -123,5 +130,4 @@ def main(argv: Sequence[str] | None = None) -> int:
         logger.error("%s", error)
         return 2
     (store(result, target) if target else result).show(rows)
-    is_promotion = function in (promotion.run_promotion, promotion.promote_model)
-    return int(is_promotion and promotion.refused(result))
+    return int(function in _PROMOTIONS and promotion.refused(result))

@@ -1,8 +1,11 @@
 """A fitted review classifier: applying it to DataFrames, saving it and loading it."""
 
+import hashlib
 import io
+import time
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -36,22 +39,37 @@ class Classifier:
     features: Features
     head: Logistic | CalibratedMargins | BoostedTrees
 
+    @cached_property
+    def identity(self) -> str:
+        """Sixteen hex digits that change whenever the model's features or weights do."""
+        arrays = (np.ascontiguousarray(each).tobytes() for each in vars(self.head).values())
+        return hashlib.sha256(b"".join([self.features.digest(), *arrays])).hexdigest()[:16]
+
     def predict(
-        self, rows: DataFrame, source: Column, key: Sequence[str] = ("review_id",)
+        self,
+        rows: DataFrame,
+        source: Column,
+        key: Sequence[str] = ("review_id",),
+        timed: bool = False,
     ) -> DataFrame:
         """Add `probabilities`, the `predicted` class and its `confidence` for a text or embedding.
 
-        The text is taken as it is, so clean it first to match the training texts.
+        The text is taken as it is, so clean it first to match the training texts. `timed` also
+        adds `seconds`: the row's even share of the time that the model took for its Arrow batch.
         """
-        to_matrix, head = self.features.to_matrix, self.head
+        to_matrix, head, fields = self.features.to_matrix, self.head, ["probabilities", "seconds"]
 
-        @arrow_udf("array<double>")
+        @arrow_udf("probabilities array<double>, seconds double")
         def class_probabilities(features: pa.Array) -> pa.Array:
-            return to_lists(head.probabilities(to_matrix(features)))
+            started = time.perf_counter()
+            probabilities = to_lists(head.probabilities(to_matrix(features)))
+            seconds = np.full(len(features), (time.perf_counter() - started) / len(features))
+            return pa.StructArray.from_arrays([probabilities, seconds], fields)
 
         return (
             self.features.attach(rows, source, key)
-            .withColumn("probabilities", class_probabilities("features"))
+            .withColumn("features", class_probabilities("features"))
+            .withColumns({name: F.col("features")[name] for name in fields[: 1 + timed]})
             .withColumn("predicted", top_class("probabilities"))
             .withColumn("confidence", F.array_max("probabilities"))
             .drop("features")

@@ -16,12 +16,17 @@ SERVED_DECIMALS = 4
 
 
 def classify(
-    reviews: DataFrame, classifier: Classifier, key: Sequence[str], clean: bool = False
+    reviews: DataFrame,
+    classifier: Classifier,
+    key: Sequence[str],
+    clean: bool = False,
+    timed: bool = False,
 ) -> DataFrame:
     """Add `label`, `confidence`, the class probabilities, `is_reliable` and `by_rule`.
 
     Obvious spam is decided by rule, with certainty, and its text never reaches the model. The
     model sees the other texts as they are, or with `clean` in the form it was trained on.
+    `timed` also adds the `seconds` that the model spent on each review.
     """
     if isinstance(classifier.features, Embeddings):
         raise ValueError(f"Model {classifier.name} takes embeddings and cannot classify texts")
@@ -37,10 +42,11 @@ def classify(
         **labels.probability_columns(probabilities),
         "is_reliable": confidence >= RELIABLE_CONFIDENCE,
     }
-    return classifier.predict(flagged, text, key).select(
+    return classifier.predict(flagged, text, key, timed).select(
         *reviews.drop(*verdict, "by_rule").columns,
         *(value.alias(name) for name, value in verdict.items()),
         by_rule,
+        *(["seconds"] if timed else []),
     )
 
 

@@ -13,13 +13,14 @@ LEADERBOARD_SIZE = 20
 PROMOTION_THRESHOLD = 0.65
 MODEL_ARTIFACT = "model/model.pkl"
 UNKNOWN_MODEL = "Inconnu"
+DEFAULT_VERSION = "1.0"
 PRODUCTION, ARCHIVED = "Production", "Archived"
 CLASS_METRICS = tuple(f"f1_{name.lower()}" for name in CLASSES)
 RUN_METRICS = ("f1_weighted", "f1_macro", "accuracy", *CLASS_METRICS)
 METADATA_SCHEMA = f"""
     experiment_id bigint, run_id string, model_name string,
     {", ".join(f"{metric} double" for metric in RUN_METRICS)},
-    stage string, promoted_at timestamp_ntz"""
+    stage string, promoted_at timestamp_ntz, version string"""
 
 
 def _logged(metric: str) -> Column:
@@ -70,13 +71,21 @@ def production_models(versions: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+def gate(f1: Column, production_f1: Column, threshold: float = PROMOTION_THRESHOLD) -> Column:
+    """'promoted' if a score clears the threshold and beats production, or else the reason."""
+    return (
+        F.when(f1 < threshold, "below_threshold")
+        .when(f1 <= production_f1, "not_better")
+        .otherwise("promoted")
+    )
+
+
 def decide_promotions(
     leaderboard: DataFrame, production: DataFrame, threshold: float = PROMOTION_THRESHOLD
 ) -> DataFrame:
     """Per experiment, whether its best run clears the threshold and beats `production_f1`.
 
-    The gates judge the best run, while the best deployable one is deployed. To judge the run that
-    would be deployed, pass only the leaderboard's deployable rows.
+    The gates judge the best run, while the best deployable one is deployed.
     """
     run = F.struct("run_id", "f1_weighted")
     candidates = leaderboard.groupBy("experiment_id").agg(
@@ -84,12 +93,11 @@ def decide_promotions(
         F.min_by(run, F.when(F.col("deployable"), F.col("place"))).alias("stored"),
     )
     best_f1, production_f1 = F.col("best.f1_weighted"), F.coalesce("production_f1", F.lit(0.0))
+    verdict = gate(best_f1, production_f1, threshold)
     decision = (
         F.when(F.col("best").isNull(), "no_runs")
-        .when(best_f1 < threshold, "below_threshold")
-        .when(best_f1 <= production_f1, "not_better")
-        .when(F.col("stored").isNull(), "no_artifact")
-        .otherwise("promoted")
+        .when((verdict == "promoted") & F.col("stored").isNull(), "no_artifact")
+        .otherwise(verdict)
     )
     deployed = F.when(decision == "promoted", F.col("stored"))
     return candidates.join(production, "experiment_id", "full").select(
@@ -103,6 +111,45 @@ def decide_promotions(
     )
 
 
+def decide_stored_promotions(
+    leaderboard: DataFrame, production: DataFrame, threshold: float = PROMOTION_THRESHOLD
+) -> DataFrame:
+    """Like `decide_promotions`, but the gates judge the very run that would be deployed."""
+    run = F.struct("run_id", "f1_weighted")
+    candidates = leaderboard.groupBy("experiment_id").agg(
+        F.count("*").alias("runs"),
+        F.min_by(run, F.when(F.col("deployable"), F.col("place"))).alias("stored"),
+    )
+    stored, production_f1 = F.col("stored"), F.coalesce("production_f1", F.lit(0.0))
+    decision = (
+        F.when(F.col("runs").isNull(), "no_runs")
+        .when(stored.isNull(), "no_artifact")
+        .otherwise(gate(stored["f1_weighted"], production_f1, threshold))
+    )
+    deployed = F.when(decision == "promoted", stored)
+    return candidates.join(production, "experiment_id", "full").select(
+        "experiment_id",
+        decision.alias("decision"),
+        stored["run_id"].alias("candidate_run_id"),
+        stored["f1_weighted"].alias("candidate_f1"),
+        production_f1.alias("production_f1"),
+        deployed["run_id"].alias("deployed_run_id"),
+        deployed["f1_weighted"].alias("deployed_f1"),
+    )
+
+
+def registered_metadata(production: DataFrame) -> DataFrame:
+    """The production records that the rows of `production_models` amount to."""
+    return production.dropna(subset="version_no").select(
+        "experiment_id",
+        "run_id",
+        "model_name",
+        F.col("production_f1").alias("f1_weighted"),
+        F.lit(PRODUCTION).alias("stage"),
+        F.col("version_no").cast("string").alias("version"),
+    )
+
+
 def _deployments(decisions: DataFrame) -> DataFrame:
     promoted = decisions.where(F.col("decision") == "promoted")
     return promoted.select("experiment_id", F.col("deployed_run_id").alias("run_id"))
@@ -118,10 +165,11 @@ def upsert_production_metadata(
     records = runs.join(_deployments(decisions), ["experiment_id", "run_id"], "left_semi").select(
         "experiment_id",
         "run_id",
-        _model_name(F.lit(UNKNOWN_MODEL)).alias("model_name"),
+        _model_name(F.lit("")).alias("model_name"),
         *(_or_zero(metric).alias(metric) for metric in RUN_METRICS),
         F.lit(PRODUCTION).alias("stage"),
         utc_now().alias("promoted_at"),
+        F.lit(None).cast("string").alias("version"),
     )
     changed = records.join(stored, ["experiment_id", "run_id"], "left_anti")
     return stored.join(changed, "experiment_id", "left_anti").unionByName(changed)

@@ -41,6 +41,33 @@ PROMOTION_DECISIONS = f"""
     FROM ({PRODUCTION_MODELS})
     LEFT JOIN best USING (experiment_id) LEFT JOIN stored USING (experiment_id)"""
 
+STORED_PROMOTION_DECISIONS = f"""
+    WITH candidates AS (
+        SELECT DISTINCT ON (experiment_id)
+            experiment_id, run_id AS candidate_run_id, f1_weighted AS candidate_f1
+        FROM ({RUN_LEADERBOARD}) WHERE deployable ORDER BY place
+    )
+    SELECT experiment_id,
+        CASE WHEN experiment_id NOT IN (SELECT experiment_id FROM model_runs) THEN 'no_runs'
+             WHEN candidate_run_id IS NULL THEN 'no_artifact'
+             WHEN candidate_f1 < 0.65 THEN 'below_threshold'
+             WHEN candidate_f1 <= production_f1 THEN 'not_better' ELSE 'promoted' END AS decision,
+        candidate_run_id, candidate_f1, production_f1,
+        CASE WHEN decision = 'promoted' THEN candidate_run_id END AS deployed_run_id,
+        CASE WHEN decision = 'promoted' THEN candidate_f1 END AS deployed_f1
+    FROM ({PRODUCTION_MODELS}) LEFT JOIN candidates USING (experiment_id)"""
+
+DEPLOYED_MODELS = f"""
+    SELECT old.experiment_id,
+        if(decision = 'promoted', coalesce(run.model_name, run.model_type, ''), old.model_name)
+            AS model_name,
+        'NEGATIF,NEUTRE,POSITIF,SPAM' AS classes,
+        coalesce(if(decision = 'promoted', NULL, version_no::VARCHAR), '1.0') AS version,
+        coalesce(deployed_f1, if(version_no IS NULL, NULL, old.production_f1)) AS f1_score,
+        coalesce(deployed_run_id, old.run_id) AS run_id
+    FROM ({PRODUCTION_MODELS}) AS old JOIN ({STORED_PROMOTION_DECISIONS}) USING (experiment_id)
+    LEFT JOIN model_runs AS run ON run.run_id = deployed_run_id"""
+
 MERGED_REGISTRY = f"""
     WITH changes AS (
         SELECT experiment_id, deployed_run_id

@@ -5,13 +5,11 @@ Where a job takes `model`, that is any path that `load_classifier` accepts. The
 """
 
 import math
-from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.concurrency import side_by_side
 from starsift.functions import labels
 from starsift.functions.labels import PROBABILITY_COLUMNS, RELIABLE_CONFIDENCE
 from starsift.functions.spam import is_spam
@@ -21,6 +19,7 @@ from starsift.models import attribution, scoring
 from starsift.models.classifier import Classifier, load_classifier
 from starsift.operators import requests
 from starsift.operators.evaluation import accuracy_above_thresholds, evaluate
+from starsift.operators.service_metrics import scoring_events
 from starsift.sources import outputs
 from starsift.sources.scratch import new_folder
 from starsift.sources.tables import read_table, spread, table_path
@@ -35,39 +34,63 @@ def deployed_model(spark: SparkSession, data_dir: str, model: str | None = None)
 
 def _checked_requests(spark: SparkSession, data_dir: str, *kinds: str) -> DataFrame:
     received = read_table(spark, data_dir, "score_requests").where(F.col("kind").isin(*kinds))
-    return requests.check_requests(received.distinct())
+    # Copies merge before this shuffle, and regrouping a request's entries later needs no other.
+    return requests.check_requests(received.dropDuplicates(["request_id"]))
 
 
 def _is_accepted() -> Column:
     return F.col("outcome") == requests.ACCEPTED
 
 
-def _store_beside_quarantine(
-    rows: DataFrame, name: str, checked: DataFrame, version: str
-) -> list[DataFrame]:
-    tables = {name: rows, "quarantine": checked.where(~_is_accepted()).drop("reviews")}
-    writes = (partial(outputs.store, table, f"{version}/{part}") for part, table in tables.items())
-    return side_by_side(rows.sparkSession, writes)
+def _if_accepted(*names: str) -> list[Column]:
+    return [F.when(_is_accepted(), F.col(name)).alias(name) for name in names]
+
+
+def _store_by_outcome(rows: DataFrame, path: str) -> DataFrame:
+    """Write accepted rows and those of each reason for rejection to folders of their own."""
+    rows.write.partitionBy("outcome").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def validate_score_requests(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Check single and batch requests; publish the `accepted` ones and the `quarantine`."""
-    checked = _checked_requests(spark, data_dir, "single", "batch")
-    trimmed = checked.where(_is_accepted()).drop("text", "texts")
+    """Check single and batch requests, and publish them as `requests`, filed by outcome."""
+    payload = {name: F.when(~_is_accepted(), F.col(name)) for name in ("text", "texts")}
+    checked = _checked_requests(spark, data_dir, "single", "batch").withColumns(payload)
     with outputs.publish(spark, output or new_folder(spark, "requests")) as version:
-        accepted, rejected = _store_beside_quarantine(trimmed, "accepted", checked, version)
+        stored = _store_by_outcome(checked, f"{version}/requests")
     review_count = F.coalesce(F.array_size("reviews"), F.lit(0)).alias("review_count")
-    return accepted.unionByName(rejected, allowMissingColumns=True).select(
-        "request_id", "kind", "outcome", review_count
+    return stored.select("request_id", "kind", "outcome", review_count)
+
+
+def _answer(checked: DataFrame, classifier: Classifier, clean: bool) -> DataFrame:
+    """One row per review of the accepted requests, and one with the payload of each other."""
+    entries = requests.list_entries(checked)
+    return scoring.classify(entries, classifier, ["request_id", "entry_no"], clean, True).select(
+        *entries.drop("verified_purchase").columns,
+        *_if_accepted(*_VERDICT, "by_rule", "seconds"),
+        F.lit(classifier.identity).alias("model_id"),
+        utc_now().alias("scored_at"),
     )
 
 
-def _serve(checked: DataFrame, classifier: Classifier, clean: bool) -> DataFrame:
-    entries = requests.list_entries(checked.where(_is_accepted()))
-    predictions = scoring.classify(entries, classifier, ["request_id", "entry_no"], clean)
-    return scoring.round_as_served(predictions).withColumn("scored_at", utc_now())
+def publish_answers(received: DataFrame, classifier: Classifier, output: str) -> DataFrame:
+    """Answer single and batch requests, unrounded and filed by outcome; return the accepted."""
+    answers = _answer(requests.check_requests(received.distinct()), classifier, clean=False)
+    with outputs.publish(received.sparkSession, output) as version:
+        return _store_by_outcome(answers, f"{version}/responses").where(_is_accepted())
+
+
+def _per_request(answers: DataFrame) -> DataFrame:
+    """One response per request: its ordered `predictions` and its processing time."""
+    in_order = F.sort_array(F.collect_list(F.struct("entry_no", "text", *_VERDICT)))
+    shared = ("kind", "batch_size", "rejected_payload", "model_id", "scored_at", "outcome")
+    return answers.groupBy("request_id", *shared).agg(
+        F.when(_is_accepted(), in_order).alias("predictions"),
+        F.sum("seconds").alias("seconds"),
+        F.round(F.sum("seconds") * 1000, 2).alias("processing_ms"),
+    )
 
 
 def score_single_requests(
@@ -79,16 +102,15 @@ def score_single_requests(
 ) -> DataFrame:
     """Classify each valid single request, by the spam rule or else by the model.
 
-    Publishes the `responses`, the `quarantine` and the counts per label.
+    Publishes the `responses`, with rejected requests filed apart, and the counts per label.
     """
     checked = _checked_requests(spark, data_dir, "single")
-    responses = _serve(checked, deployed_model(spark, data_dir, model), clean).select(
-        "request_id", "text", *_VERDICT, "by_rule", "scored_at"
-    )
+    answers = _answer(checked, deployed_model(spark, data_dir, model), clean)
     with outputs.publish(spark, output or new_folder(spark, "responses")) as version:
-        stored, _ = _store_beside_quarantine(responses, "responses", checked, version)
-        outputs.write_report(spark, version, scoring.count_predictions(stored))
-    return stored.drop("scored_at")
+        stored = _store_by_outcome(scoring.round_as_served(answers), f"{version}/responses")
+        predictions = stored.where(_is_accepted())
+        outputs.write_report(spark, version, scoring.count_predictions(predictions))
+    return predictions.select("request_id", "text", *_VERDICT, "by_rule")
 
 
 def score_batch_requests(
@@ -100,22 +122,53 @@ def score_batch_requests(
 ) -> DataFrame:
     """Answer each valid batch with its ordered predictions; return one row per prediction.
 
-    Publishes one row per batch as `responses`, the `quarantine` and the counts per label.
+    Publishes one row per batch as `responses`, with its `processing_ms` and with rejected batches
+    filed apart, and the counts per label.
     """
     checked = _checked_requests(spark, data_dir, "batch")
-    in_order = F.sort_array(F.collect_list(F.struct("entry_no", "text", *_VERDICT)))
-    responses = (
-        _serve(checked, deployed_model(spark, data_dir, model), clean)
-        .groupBy("request_id", "batch_size", "scored_at")
-        .agg(in_order.alias("predictions"))
-    )
+    answers = _answer(checked, deployed_model(spark, data_dir, model), clean)
+    responses = _per_request(scoring.round_as_served(answers))
     with outputs.publish(spark, output or new_folder(spark, "responses")) as version:
-        stored, _ = _store_beside_quarantine(responses, "responses", checked, version)
+        stored = _store_by_outcome(responses, f"{version}/responses").where(_is_accepted())
         predictions = stored.select("request_id", "batch_size", F.inline("predictions"))
         outputs.write_report(spark, version, scoring.count_predictions(predictions))
     return predictions.select("request_id", "entry_no", "batch_size", "text", *_VERDICT)
 
 
+def score_and_record_metrics(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    model: str | None = None,
+    clean: bool = False,
+) -> DataFrame:
+    """Answer the requests that have no response yet, and record metric events for them.
+
+    `output` holds the logs `responses` and `metric_events.parquet`, so it serves as the data folder
+    of the monitoring jobs. Events are made from the stored responses, so a run that stopped between
+    the two is completed by the next. Returns all events, without the measured durations.
+    """
+    output = output or new_folder(spark, "service")
+    answered, recorded = f"{output}/responses", table_path(output, "metric_events")
+    checked = _checked_requests(spark, data_dir, "single", "batch")
+    unanswered = outputs.not_yet_logged(checked, answered, "request_id")
+    responses = _per_request(_answer(unanswered, deployed_model(spark, data_dir, model), clean))
+    outputs.append(responses, answered, ["outcome"])
+    served = outputs.read_log(spark, answered, responses.schema).where(_is_accepted())
+    events = scoring_events(outputs.not_yet_logged(served, recorded, "request_id"))
+    outputs.append(events, recorded)
+    return outputs.read_log(spark, recorded, events.schema).select(
+        "request_id",
+        "metric",
+        "entry_no",
+        "endpoint",
+        "http_method",
+        "status_code",
+        "label",
+        F.when(F.col("metric") != "request", F.col("value")).alias("value"),
+    )
+
+
 def split_pasted_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn pasted blocks of text into one review per line, ready for batch scoring."""
     return requests.split_pasted(read_table(spark, data_dir, "score_requests"))
@@ -168,7 +221,9 @@ def _archive_entries(reviews: DataFrame, classifier: Classifier, clean: bool) ->
     return scoring.classify(trimmed, classifier, ["review_id"], clean).select(
         "review_id",
         "parent_asin",
-        *(F.when(_is_accepted(), F.col(name)).alias(name) for name in (*_VERDICT, "by_rule")),
+        *_if_accepted(*_VERDICT, "by_rule"),
+        F.lit(classifier.identity).alias("model_id"),
+        F.lit(clean).alias("cleaned"),
         utc_now().alias("scored_at"),
         "outcome",
     )
@@ -186,10 +241,14 @@ def score_review_archive(
 
     The output is a log with one entry per review, committed range by range so that a restart
     keeps the finished ranges. Reviews that would be rejected as a request are set aside in it
-    under their reason.
+    under their reason. Entries name the model that scored them, and a log that another model
+    has begun is refused.
     """
     log = output or new_folder(spark, "archive")
     classifier = deployed_model(spark, data_dir, model)
+    begun = outputs.read_log(spark, log, "model_id string, cleaned boolean").first()
+    if begun and (begun.model_id, begun.cleaned) != (classifier.identity, clean):
+        raise ValueError(f"{log} was scored by another model or cleaning; choose a new output")
     dump = read_table(spark, data_dir, "raw_reviews").select(
         "review_id", "parent_asin", "text", "verified_purchase"
     )

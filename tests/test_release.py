@@ -1,9 +1,13 @@
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starsift import cli
+from starsift.functions.labels import CLASSES
 from starsift.models.runs import read_runs
 from starsift.plans import drift, promotion, release, scoring
 from starsift.sources import outputs
+from tests.support import add_file, assert_same_rows, table_rows
 
 
 def test_a_stopped_release_resumes_and_its_model_serves(spark, data_dir, output, monkeypatch):
@@ -30,6 +34,42 @@ def test_a_stopped_release_resumes_and_its_model_serves(spark, data_dir, output,
     assert promotion.run_promotion(spark, runs, production).first().decision == "not_better"
 
 
+def test_requests_are_served_by_whatever_is_in_production(spark, small_data_dir, output):
+    def serve(threshold: float) -> DataFrame:
+        return release.serve_promoted_model(spark, small_data_dir, output, ["tfidf_lr"], threshold)
+
+    for answers, model in ((serve(0.99), None), (serve(0.1), f"{output}/production")):
+        singles = scoring.score_single_requests(spark, small_data_dir, model=model)
+        served = answers.join(singles, "request_id", "left_semi")
+        assert_same_rows(
+            served.select("request_id", "label", F.bround("confidence", 4)),
+            singles.select("request_id", "label", "confidence").collect(),
+        )
+        best = promotion.best_run(spark, f"{output}/runs").first()
+        expected = ("tfidf_lr", best.f1_weighted) if model else ("Inconnu", None)
+        assert_same_rows(answers.select("model_name", "f1_weighted").distinct(), [expected])
+
+
+def test_only_drift_leads_to_retraining_and_only_a_better_model_is_deployed(
+    spark, small_data_dir, tmp_path, output
+):
+    reviews = table_rows(small_data_dir, "labeled_reviews")
+    old = [row for row in reviews if row["dataset"] != "recent"]
+    add_file(tmp_path, "model_terms", table_rows(small_data_dir, "model_terms")[:5])
+    folder = add_file(tmp_path, "labeled_reviews", old)
+    calm = release.retrain_on_drift(spark, folder, output, 0.1).first()
+    assert (calm.decision, calm.train_size, calm.candidate_f1) == ("no_drift", None, None)
+    # Made-up recent reviews in a style of their own.
+    shouting = {"dataset": "recent", "text": "BUY NOW!!!!", "label": "SPAM"}
+    add_file(tmp_path, "labeled_reviews", [{**shouting, "review_id": -n} for n in range(1, 51)])
+    first, again = (release.retrain_on_drift(spark, folder, output, 0.1).first() for _ in range(2))
+    trained = sum(row["dataset"] == "train" and row["label"] in CLASSES for row in old)
+    assert (first.decision, first.train_size) == ("promoted", trained + 50)
+    assert first.candidate_f1 > first.production_f1 == calm.production_f1
+    assert again.production_f1 > first.production_f1
+    assert (again.decision == "promoted") == (again.candidate_f1 > again.production_f1)
+
+
 def test_the_stages_chain_on_the_command_line(spark, small_data_dir, output, capsys):
     def run(line: str) -> int:
         return cli.main(line.format(data=small_data_dir, out=output).split())

@@ -11,9 +11,10 @@ from starsift.models.attribution import explain
 from starsift.models.classifier import Classifier
 from starsift.models.features import Tfidf
 from starsift.models.linear import CalibratedMargins
-from starsift.plans import features, scoring, scoring_sql
+from starsift.plans import features, monitoring, scoring, scoring_sql
 from starsift.sources import outputs
 from starsift.sources.tables import local_table
+from starsift.streaming import dashboard
 from tests import plain_python
 from tests.support import add_file, assert_matches_sql, assert_same_rows, table_rows, weighted_f1
 
@@ -68,7 +69,8 @@ def test_single_requests_are_answered_or_set_aside(spark, data_dir, model, outpu
     unsure = sum(not row[-2] for row in expected)
     counts = {**Counter(row[2] for row in expected), "low_confidence": unsure}
     assert outputs.read_report(spark, output) == counts
-    rejected = spark.read.parquet(f"{outputs.latest(spark, output)}/quarantine")
+    responses = spark.read.parquet(f"{outputs.latest(spark, output)}/responses")
+    rejected = responses.where("outcome != 'accepted' AND rejected_payload IS NOT NULL")
     assert rejected.count() == len(singles) - len(expected) > 0
 
 
@@ -84,7 +86,9 @@ def test_batches_keep_their_order(spark, data_dir, model, output):
         for number, text in enumerate(texts, 1)
     )
     assert_same_rows(scoring.score_batch_requests(spark, data_dir, output), expected)
-    for response in spark.read.parquet(f"{outputs.latest(spark, output)}/responses").collect():
+    accepted = f"{outputs.latest(spark, output)}/responses/outcome=accepted"
+    for response in spark.read.parquet(accepted).collect():
+        assert response.processing_ms == pytest.approx(1000 * response.seconds, abs=0.0051)
         assert [entry.text for entry in response.predictions] == batches[response.request_id]
 
 
@@ -133,6 +137,38 @@ def test_the_backfill_stores_each_review_once_across_runs(
     )
     assert_same_rows(totals, expected)
     assert outputs.read_log(spark, output, "review_id long").count() == len(dump)
+    add_file(tmp_path, "model_terms", table_rows(small_data_dir, "model_terms")[1:])
+    with pytest.raises(ValueError, match="another model"):
+        scoring.score_review_archive(spark, folder, output)
+
+
+def test_scoring_records_each_event_once_for_the_monitoring_jobs(
+    spark, small_data_dir, model, output, monkeypatch
+):
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(scoring, "scoring_events", lambda responses: 1 / 0)
+        scoring.score_and_record_metrics(spark, small_data_dir, output)
+    for _ in range(2):
+        events = scoring.score_and_record_metrics(spark, small_data_dir, output)
+    expected = []
+    for kind, endpoint in {"single": "/predict", "batch": "/predict/batch"}.items():
+        for row in requests_of(small_data_dir, kind):
+            key, texts, verdicts = row["request_id"], row["texts"] or [None], []
+            if kind == "single" and is_acceptable(row["text"]):
+                verdicts = [model.serve(row["text"], row["verified_purchase"])]
+            elif kind == "batch" and None not in texts and len(texts) <= 500:
+                verdicts = [model.predict(text) for text in texts if text.strip()]
+                expected += [(key, "batch", 0, *[None] * 4, float(len(verdicts)))] * bool(verdicts)
+            expected += [(key, "request", 0, endpoint, "POST", 200, None, None)] * bool(verdicts)
+            for number, verdict in enumerate(verdicts, 1):
+                expected.append((key, "prediction", number, None, None, None, *verdict[:2]))
+    assert_same_rows(events, expected)
+    counts = Counter(row[1] for row in expected)
+    overview = monitoring.monitoring_overview(spark, output).first()
+    assert (overview.requests, overview.predictions) == (counts["request"], counts["prediction"])
+    assert overview.mean_duration_ms > 0
+    minutes = dashboard.stream_health_counts(spark, output).collect()
+    assert sum(minute.requests for minute in minutes) == counts["request"]
 
 
 def test_attribution_terms_are_totalled_per_predicted_class(spark, small_data_dir, model):
