@@ -5,7 +5,7 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from starsift.functions.draws import draw_below
 from starsift.sources.scratch import checkpoint
@@ -23,15 +23,18 @@ def collect_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
     return head if head.num_rows <= max_rows else None
 
 
-def _row_bytes(schema: StructType) -> Column:
-    """About how much memory a row of numbers, strings and lists of numbers takes."""
-    size = F.lit(_BYTES_PER_ENTRY + 8 * len(schema))
-    for field in schema:
-        if isinstance(field.dataType, StringType | BinaryType):
-            size += F.coalesce(F.octet_length(field.name), F.lit(0))
-        elif isinstance(field.dataType, ArrayType):
-            size += 8 * F.coalesce(F.array_size(field.name), F.lit(0))
-    return size
+def _content_bytes(value: Column, kind: DataType) -> Column:
+    """About how much memory a value takes beyond its own eight-byte slot."""
+    size = F.lit(0)
+    if isinstance(kind, StringType | BinaryType):
+        size = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        size += sum(8 + _content_bytes(value[each.name], each.dataType) for each in kind)
+    elif isinstance(kind, ArrayType):
+        size = 8 * F.array_size(value).cast("long")
+        if not isinstance(kind.elementType, NumericType):
+            size = F.aggregate(value, size, lambda n, v: n + _content_bytes(v, kind.elementType))
+    return F.coalesce(size, F.lit(0)).cast("long")
 
 
 class Lookup:
@@ -39,7 +42,8 @@ class Lookup:
 
     def __init__(self, table: DataFrame):
         self._table = checkpoint(table)
-        size = self._table.agg(F.sum(_row_bytes(table.schema))).first()[0]
+        row_bytes = _BYTES_PER_ENTRY + _content_bytes(F.struct("*"), table.schema)
+        size = self._table.agg(F.sum(row_bytes)).first()[0]
         self.is_small = (size or 0) <= BROADCAST_BYTES
 
     def join(

@@ -1,6 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
 import math
+import re
 from collections import Counter
 from collections.abc import Iterable
 from pathlib import Path
@@ -37,7 +38,7 @@ def sql_rows(data_dir, sql: str, columns: list[str]) -> list[tuple]:
     """Run DuckDB SQL on the tables of a data folder. It must give exactly the named columns."""
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
-            if path.stem in SCHEMAS:
+            if re.search(rf"\b{path.stem}\b", sql):
                 source = path / "*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE VIEW {path.stem} AS FROM '{source}'")
         result = connection.sql(sql)

@@ -33,7 +33,9 @@ def test_a_salted_join_spreads_a_hot_key_over_tasks(spark, monkeypatch):
 def test_only_tables_of_checked_size_are_broadcast(spark):
     rows = spark.range(1000)
     assert joins.Lookup(rows.withColumn("text", F.repeat(F.lit("a"), 1000))).is_small
-    assert not joins.Lookup(rows.withColumn("text", F.repeat(F.lit("a"), 100_000))).is_small
+    long = F.repeat(F.lit("a"), 100_000)
+    for value in (long, F.array(long), F.struct(F.array(F.struct(long)))):
+        assert not joins.Lookup(rows.withColumn("value", value)).is_small
 
 
 def test_running_totals_cross_bucket_borders(spark):
