@@ -13,25 +13,32 @@ from itertools import compress
 from operator import mul
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.functions.draws import shuffle_key
 from starsift.llm.batches import map_texts, text_or_empty
 from starsift.llm.min_cut import source_side
 from starsift.llm.page_blocks import Block, Element, Page
+from starsift.matrices import to_lists, to_matrix
+
+MAX_TRAINING_BLOCKS = 100_000
 
 # Tags, and words of class names, ids and ARIA roles, by the part of a page that they announce.
 _BOILERPLATE_TAGS = frozenset("aside dialog footer menu nav search".split())
-_PROSE_TAGS = frozenset("blockquote dd h1 h2 h3 h4 h5 h6 li p pre".split())
+_PROSE_TAGS = frozenset("blockquote dd h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
-_COMMENT_WORDS = frozenset("comment commentlist comments discussion replies reply respond".split())
+_COMMENT_WORDS = frozenset(
+    "comment commentlist comments discussion reactions replies reply respond responses".split()
+)
 _BOILERPLATE_WORDS = frozenset(
-    """ad ads advert advertisement adverts alert alertdialog aside banner breadcrumb breadcrumbs
-    complementary consent contentinfo cookie cookies copyright dialog disclaimer foot footer gdpr
-    login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
-    recommended related search share sharing side sidebar signup social sponsor sponsored subscribe
-    tags toolbar topbar widget""".split()
+    """ad ads advert advertisement advertising adverts alert alertdialog aside banner breadcrumb
+    breadcrumbs complementary consent contentinfo cookie cookies copyright dialog disclaimer foot
+    footer gdpr legal login masthead menu modal nav navbar navigation newsletter notice overlay
+    pager pagination popular popup promo rail recommended related search share sharing side sidebar
+    signup social sponsor sponsored subscribe tags teaser toolbar topbar trending widget""".split()
 )
 _NOTICE = re.compile(
     r"©|\b(?:advertisement|all rights reserved|cookies?|copyright|log in|newsletter|posted by"
@@ -42,11 +49,14 @@ _NOTICE = re.compile(
 _MODIFIER = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S*")
 _NAME_WORD = re.compile(r"(?<![A-Za-z0-9])[A-Za-z][a-z]++|[A-Z][a-z]++|[A-Z]{2,}+")
 
+_OPENING_CHARS = 80
 _NOTICE_CHARS = 250
 _PARAGRAPH_CHARS = 400
+_CUE_FACTOR = 4
 _NEIGHBOUR_PULL = 2.0
 _SIBLING_PULL = 1.5
 _CAPACITY_UNITS = 100
+_FIT_STEPS = 500
 
 
 class Evidence(NamedTuple):
@@ -64,7 +74,8 @@ class Evidence(NamedTuple):
     reads_like_notice: float
 
 
-# Log-odds set by hand. No cue but explicit boilerplate markup decides a block on its own.
+# Log-odds set by hand, for pages whose true text is unknown; `fit_weights` learns from those where
+# it is known. No cue but explicit boilerplate markup decides a block on its own.
 WEIGHTS = Evidence(
     bias=-3.0,
     in_densest_region=4.5,
@@ -94,6 +105,14 @@ def _kind(tag: str, names: str) -> str:
     return "content" if tag in ("article", "main") or words & _CONTENT_WORDS else "plain"
 
 
+def _family(element: Element) -> tuple:
+    return element.parent, element.tag, element.names
+
+
+def _reads_like_notice(text: str) -> bool:
+    return len(text) < _NOTICE_CHARS and bool(_NOTICE.search(text))
+
+
 def _subtree_sums(page: Page, own: Counter) -> Counter:
     for element in reversed(page.elements[1:]):
         if element in own:
@@ -122,65 +141,87 @@ def _zones(page: Page) -> dict[Element, str]:
     return zones
 
 
-def _densest_region(page: Page, zones: dict[Element, str]) -> set[Element]:
-    """The elements of the subtree that holds the most prose near its top."""
+def _ancestry(element: Element | None) -> Iterator[Element]:
+    while element:
+        yield element
+        element = element.parent
+
+
+def _densest_holder(page: Page, blocks: list[Block], zones: dict[Element, str]) -> Element:
+    """The element that directly holds the most prose, favouring what markup and headlines point to.
+
+    A wrapper around a single block holds nothing itself. Where the best holder is one of several
+    siblings of the same name, the text is split into sections, and their parent is taken.
+    """
     sizes = _subtree_sums(page, Counter(block.element for block in page.blocks))
     root, *elements = page.elements
-    holder, article = {root: root}, {root: None}
+    holder = {root: root}
     for element in elements:
         stands_alone = sizes[element] > 1 or _kind(element.tag, element.names) == "content"
-        is_holder = stands_alone and element.tag not in _PROSE_TAGS | {"ol", "ul"}
+        is_holder = stands_alone and element.tag not in _PROSE_TAGS
         holder[element] = element if is_holder else holder[element.parent]
-        article[element] = element if element.tag == "article" else article[element.parent]
-    prose, titled = Counter(), set()
-    for block in page.blocks:
-        if zones[block.element] != "boilerplate":
-            element, mass = holder[block.element], len(block.text) * (1 - block.link_share)
-            prose[element] += mass
-            if element.parent:
-                prose[holder[element.parent]] += mass / 2
-            if block.element.tag == "h1":
-                titled.add(element)
+    prose, cues, headline = Counter(), Counter(), None
+    for block in blocks:
+        element, mass = holder[block.element], len(block.text) * (1 - block.link_share)
+        prose[element] += mass
+        if block.element.tag == "h1":
+            headline = element
+            cues[element] = max(cues[element], sizes[element] < sizes[root])
+        elif headline and mass >= _OPENING_CHARS and not _reads_like_notice(block.text):
+            cues[element], headline = 1 + (element is headline), None
 
     def merit(element: Element) -> float:
-        cues = (zones[element] == "content") + bool(article[element]) + (element in titled)
-        return prose[element] * 3**cues
+        marked = (zones[element] == "content") + (element.tag == "article")
+        return prose[element] * _CUE_FACTOR ** (cues[element] + marked)
 
     best = max(prose, key=merit, default=root)
-    is_one_of_several = (best.names or best.tag == "section") and any(
-        other is not best
-        and (other.parent, other.tag, other.names) == (best.parent, best.tag, best.names)
-        for other in sizes
-    )
-    region = {article[best] or (best.parent if is_one_of_several else best)}
-    for element in elements:
-        if element.parent in region:
-            region.add(element)
-    return region
+    sections = sum(_family(other) == _family(best) for other in sizes)
+    return best.parent if sections > 1 and (best.names or best.tag == "section") else best
+
+
+def _main_region(page: Page, zones: dict[Element, str]) -> tuple[set[Element], Element | None]:
+    """The elements around the densest prose, and the headline that stands in or before them.
+
+    The region widens to an enclosing article, or else to content markup that holds the headline.
+    """
+
+    def subtree(top: Element) -> set[Element]:
+        inside = {top}
+        for element in page.elements:
+            if element.parent in inside:
+                inside.add(element)
+        return inside
+
+    blocks = [block for block in page.blocks if zones[block.element] != "boilerplate"]
+    best, headline = _densest_holder(page, blocks, zones), None
+    region = subtree(best)
+    for block in blocks:
+        headline = block.element if block.element.tag == "h1" else headline
+        if block.element in region:
+            break
+    marked = [element for element in _ancestry(best) if zones[element] == "content"]
+    above_headline = set(_ancestry(headline))
+    wider = [element for element in marked if element.tag == "article"]
+    wider += [element for element in marked if element in above_headline]
+    return subtree(wider[0]) if wider else region, headline
 
 
 def _evidence(page: Page) -> Iterator[Evidence]:
     zones = _zones(page)
-    region = _densest_region(page, zones)
-    headline = None
-    for block in page.blocks:
-        if zones[block.element] != "boilerplate":
-            headline = block.element if block.element.tag == "h1" else headline
-            if block.element in region:
-                break
+    region, headline = _main_region(page, zones)
     for block in page.blocks:
         text, element = block.text, block.element
         yield Evidence(
             bias=1,
             in_densest_region=element in region,
-            in_content_markup=zones[element] == "content",
+            in_content_markup=element in region and zones[element] == "content",
             in_boilerplate_markup=zones[element] == "boilerplate",
             is_headline=element is headline,
             has_prose_tag=element.tag in _PROSE_TAGS,
             length=min(len(text) / _PARAGRAPH_CHARS, 1),
             ends_sentence=text[-1] in ".!?…。",
             link_share=block.link_share,
-            reads_like_notice=len(text) < _NOTICE_CHARS and bool(_NOTICE.search(text)),
+            reads_like_notice=_reads_like_notice(text),
         )
 
 
@@ -195,7 +236,7 @@ def _smoothness(blocks: list[Block], evidence: list[Evidence]) -> Iterator[tuple
             closeness = (2 / max(block.steps, 2)) ** 2
             likeness = 1 if blocks[number - 1].element.tag == element.tag else 0.5
             yield number - 1, number, _NEIGHBOUR_PULL * closeness * likeness
-        family = (element.parent, element.tag, element.names)
+        family = _family(element)
         if last_sibling.get(family, number - 1) != number - 1:
             yield last_sibling[family], number, _SIBLING_PULL
         last_sibling[family] = number
@@ -215,6 +256,41 @@ def main_text(html: str, weights: Evidence = WEIGHTS) -> str:
     return "\n".join(block.text for block in compress(page.blocks, is_content))
 
 
+def fit_weights(pages: DataFrame, max_blocks: int = MAX_TRAINING_BLOCKS) -> Evidence:
+    """Fit the block classifier to pages that have both `html` and their true main `text`.
+
+    A block is content if it is a line of that text. The fit is a logistic regression on a
+    repeatable random sample of at most `max_blocks` blocks, drawn towards `WEIGHTS`, which it
+    returns if there are no blocks. Pages whose text is null are ignored.
+    """
+
+    def label_blocks(batch: pa.RecordBatch) -> pa.RecordBatch:
+        rows, draws = [], []
+        for html, text, draw in zip(*batch.to_pydict().values(), strict=True):
+            page, lines = Page(html), set(text.split("\n"))
+            labels = (block.text in lines for block in page.blocks)
+            rows += [(*each, label) for each, label in zip(_evidence(page), labels, strict=True)]
+            draws += [draw ^ number for number in range(len(page.blocks))]
+        examples = np.array(rows, np.float64).reshape(-1, len(WEIGHTS) + 1)
+        return pa.record_batch({"draw": pa.array(draws, pa.int64()), "example": to_lists(examples)})
+
+    known = pages.where("text IS NOT NULL").select(
+        text_or_empty("html").alias("html"), "text", shuffle_key("html").alias("draw")
+    )
+    blocks = map_texts(known, label_blocks, "draw long, example array<double>", "html")
+    sample = blocks.orderBy(shuffle_key("draw")).limit(max_blocks).toArrow()
+    if not sample.num_rows:
+        return WEIGHTS
+    evidence, labels = np.hsplit(to_matrix(sample["example"]), [len(WEIGHTS)])
+    # The loss is nowhere more curved than this, so every step descends (Böhning and Lindsay, 1988).
+    spectrum, axes = np.linalg.eigh(evidence.T @ evidence / 4)
+    weights = np.array(WEIGHTS)
+    for _ in range(_FIT_STEPS):
+        errors = (1 + np.tanh(evidence @ weights / 2)) / 2 - labels[:, 0]
+        weights -= (axes / (spectrum + 1)) @ axes.T @ (errors @ evidence + weights - WEIGHTS)
+    return Evidence(*weights.tolist())
+
+
 def extract_main_text(pages: DataFrame, weights: Evidence = WEIGHTS) -> DataFrame:
     """`page_id`, `url`, main `text` and its `n_chars` for every row with `html`, without a shuffle.
 

@@ -10,7 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from starsift.llm import jobs
-from starsift.llm.extraction import extract_main_text, main_text
+from starsift.llm.extraction import WEIGHTS, extract_main_text, fit_weights, main_text
 from starsift.llm.min_cut import source_side
 from starsift.sources.tables import local_table
 from tests.llm.corpus import prose, with_clashes
@@ -30,6 +30,10 @@ LAYOUTS = {
         <div class="x3"><div class="x4">{STORY}</div><div class="x5"><h3>About</h3><p>{OTHER}</div>
         </div><div class="x6">{f'<div class="x7"><b>Ann</b><p>{REMARK}</div>' * 6}</div>
         <div class="x8">&copy; Site</div>""",
+    "headline apart, long remarks": f"""<body><h1>Title</h1><div class=a>{STORY[14:]}</div>
+        <div class=b>{f"<div><p>{REMARK}</div>" * 9}</div><div class=c>{OTHER}</div>""",
+    "unnamed rest of main": f"""<main><div class=post><h1>Title</h1><p>{ONE}<div class=post-text>
+        <p>Yes.<p>{TWO}<p>{THREE}</div></div><div><p>{REMARK}<p>{REMARK}</div></main>""",
     "table": f"""<table><tr><td>{LINKS}<td><h1>Title</h1>{ONE}<br><br>Yes.<br>{TWO}<br/>{THREE}
         <td>{LINKS}<tr><td>Copyright Site</table>""",
     "page in a form": f"<form><div>{LINKS}</div><div>{STORY}</div><button>Send</button></form>",
@@ -77,6 +81,19 @@ def test_the_cut_is_the_cheapest_labelling(terminals, edges):
     assert cost(source_side(terminals, edges)) == min(map(cost, product([False, True], repeat=6)))
 
 
+def test_fitted_weights_carry_over_to_pages_that_were_held_out(spark):
+    def reading_list(seed: int) -> tuple[str, str]:
+        titles = [prose(10 * seed + n, 9) for n in range(4)]
+        entries = "".join(f'<li><a href="/x">{title}</a>' for title in titles)
+        return f"<div>{LINKS}</div><article><p>{ONE}<ul>{entries}", "\n".join([ONE, *titles])
+
+    rows = [*map(reading_list, range(30)), (None, ""), (LINKS, None)]
+    known = local_table(spark, rows, "html string, text string")
+    page, text = reading_list(99)
+    assert main_text(page) != text == main_text(page, fit_weights(known))
+    assert fit_weights(known.where("html IS NULL")) == WEIGHTS
+
+
 def test_odd_pages(spark):
     long = f"<article>{f'<p>{ONE}' * 3000}"
     rows = [(1, None, None), (None, "u", ""), (3, "u", LINKS), (4, "u", ONE), (4, "u", ONE)]
