@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from starsift.functions.draws import draw_below
 from starsift.llm.batches import (
     Batches,
     cut_bytes,
@@ -36,6 +37,7 @@ from starsift.sources.scratch import stage
 from starsift.workers import ship_package
 
 SEGMENT_BYTES = 8 * 2**20
+PHRASES_PER_TASK = 1_000_000
 
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -202,7 +204,8 @@ class PositionalIndex:
         A phrase without words, or with a null one, matches nothing.
 
         A phrase is sent only to the segments that hold its rarest term, and only the lists of the
-        terms asked for are shuffled, so neither side has to be small.
+        terms asked for are shuffled. A task meets one segment and one bounded block of the queries,
+        so neither side has to be small.
         """
         ship_package(phrases.sparkSession)
         phrases = stage(phrases.select(F.col("query_id").cast("string"), "words").distinct())
@@ -217,10 +220,14 @@ class PositionalIndex:
             .agg(F.min(F.struct("frequency", "term"))["term"].alias("term"))
         )
         routed = Lookup(anchored).join(holders, ["term"], ["segment"])
+        blocks = 1 + phrases.count() // PHRASES_PER_TASK
+        every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1)))
+        dealt = routed.withColumn("block", draw_below(blocks, "query_id")).drop("term", "size")
         return (
             postings.unionByName(self.rows.where("term IS NULL").drop("gaps"), True)
-            .groupBy("segment")
-            .cogroup(routed.select("segment", "query_id", "words").groupBy("segment"))
+            .withColumn("block", every_block)
+            .groupBy("segment", "block")
+            .cogroup(dealt.groupBy("segment", "block"))
             .applyInArrow(
                 lambda index, asked: _search_segment(index, asked, slop),
                 from_arrow_schema(_MATCHES),

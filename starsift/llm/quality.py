@@ -25,8 +25,8 @@ _SLICE_BYTES = 2**19
 
 
 def is_held_out(doc_id: str = "doc_id") -> Column:
-    """Whether a document belongs to the fixed fifth whose labels are kept for evaluation."""
-    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % _HOLD_OUT_ONE_IN == 0
+    """Whether an id is in the fixed fifth whose labels are kept for evaluation. Null is not."""
+    return (F.crc32(F.col(doc_id).cast("string").cast("binary")) % _HOLD_OUT_ONE_IN).eqNullSafe(0)
 
 
 def train_quality_model(

@@ -40,7 +40,8 @@ def test_a_stored_index_answers_exact_and_proximity_queries(spark, output):
         assert_same_rows(found, [("q", 1, *span) for span in spans])
 
 
-def test_odd_rows_match_brute_force_when_nothing_is_broadcast(spark, nothing_is_small):
+def test_odd_rows_match_brute_force_when_nothing_is_broadcast(spark, nothing_is_small, monkeypatch):
+    monkeypatch.setattr("starsift.llm.positional_index.PHRASES_PER_TASK", 5)
     items = [(10, " ".join(ITEM)), (10, " ".join(ITEM)), (9, " ".join(ITEM[5:] + ["end"]))]
     items += [(1, "tied TEXT"), (2, None), (3, "?!"), (None, "one"), (4, "a " * 14), (5, "école")]
     quotes = [
