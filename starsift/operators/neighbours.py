@@ -18,13 +18,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from starsift.functions.draws import draw_below, draw_fraction, shuffle_key
+from starsift.functions.vectors import divided, vector_sum
 from starsift.matrices import to_matrix
 from starsift.operators.ordering import top_per_group
 from starsift.operators.sampling import per_stratum
@@ -92,7 +91,7 @@ class _Cells:
         in_turn = F.row_number().over(Window.partitionBy("scope").orderBy(draw))
         drawn = sample.where(draw < _SEED_DRAWS_PER_CELL).withColumn("cell", in_turn)
         cells = cls(drawn.where(F.col("cell") <= per_stratum("scope", counts)))
-        mean = vector_to_array(Summarizer.mean(array_to_vector("embedding")), "float32")
+        mean = divided(vector_sum("embedding"), F.count("*"))
         for _ in range(_K_MEANS_STEPS):
             placed = sample.withColumn("cell", cells.nearest(1)[0])
             cells = cls(placed.groupBy("scope", "cell").agg(mean.alias("embedding")))

@@ -12,14 +12,13 @@ from collections.abc import Callable, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from starsift.functions.draws import SEED, draw_below, draw_fraction
 from starsift.functions.text import words
+from starsift.functions.vectors import divided, vector_sum
 from starsift.matrices import SparseMatrix, to_lists, to_matrix
 from starsift.operators.joins import Lookup
 from starsift.sources.scratch import checkpoint, stage
@@ -41,14 +40,6 @@ def _by_frequency(counted: DataFrame) -> DataFrame:
     return counted.orderBy(F.desc("occurrences"), "word")
 
 
-def _sum_vectors(vectors: Column | str) -> Column:
-    return vector_to_array(Summarizer.sum(array_to_vector(vectors)))
-
-
-def _scaled(total: Column, divisor: Column) -> Column:
-    return F.transform(total, lambda value: (value / divisor).cast("float"))
-
-
 def _in_memory_sums(vectors: DataFrame) -> Callable[[Column], Column]:
     """A function from a list of words to how many are `known` and the `total` of their vectors."""
     table = vectors.select("word", "vector").toArrow()
@@ -108,7 +99,7 @@ def _inverse_gram(vectors: DataFrame, power: float) -> np.ndarray:
         return pa.record_batch({"row": np.arange(DIMENSIONS), "part": to_lists(matrix.T @ matrix)})
 
     parts = map_batches(vectors.select("vector"), gram, "row long, part array<double>")
-    table = parts.groupBy("row").agg(_sum_vectors("part").alias("sums")).toArrow().sort_by("row")
+    table = parts.groupBy("row").agg(vector_sum("part").alias("sums")).toArrow().sort_by("row")
     spectrum, axes = np.linalg.eigh(to_matrix(table["sums"]))
     return (axes * (np.abs(spectrum) + _RIDGE * spectrum.max()) ** power) @ axes.T
 
@@ -136,7 +127,7 @@ def _multiply(matrix: DataFrame, vectors: DataFrame, tiles: int) -> DataFrame:
         .cogroup(copied.groupBy("i", "j"))
         .applyInArrow(product, from_arrow_schema(_SUMS))
         .groupBy("word")
-        .agg(_sum_vectors("vector").alias("vector"))
+        .agg(vector_sum("vector").alias("vector"))
     )
 
 
@@ -192,7 +183,7 @@ def pool_word_vectors(
             .join(F.broadcast(frequent.select("word")), "word", "left_anti")
             .join(vectors, "word")
             .groupBy(*key)
-            .agg(F.count("*").alias("_rare_known"), _sum_vectors("vector").alias("_rare_total"))
+            .agg(F.count("*").alias("_rare_known"), vector_sum("vector").alias("_rare_total"))
         )
         split = split.join(rare_sums, list(key), "left")
         known = (known + F.coalesce("_rare_known", F.lit(0))).cast("int")
@@ -201,5 +192,5 @@ def pool_word_vectors(
         *rows.columns,
         F.size("_words").alias("total_words"),
         known.alias("known_words"),
-        _scaled(total, F.greatest(known, F.lit(1))).alias("vector"),
+        divided(total, F.greatest(known, F.lit(1))).alias("vector"),
     )

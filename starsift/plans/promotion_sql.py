@@ -48,14 +48,16 @@ STORED_PROMOTION_DECISIONS = f"""
         FROM ({RUN_LEADERBOARD}) WHERE deployable ORDER BY place
     )
     SELECT experiment_id,
-        CASE WHEN experiment_id NOT IN (SELECT experiment_id FROM model_runs) THEN 'no_runs'
+        CASE WHEN runs IS NULL THEN 'no_runs'
              WHEN candidate_run_id IS NULL THEN 'no_artifact'
              WHEN candidate_f1 < 0.65 THEN 'below_threshold'
              WHEN candidate_f1 <= production_f1 THEN 'not_better' ELSE 'promoted' END AS decision,
         candidate_run_id, candidate_f1, production_f1,
         CASE WHEN decision = 'promoted' THEN candidate_run_id END AS deployed_run_id,
         CASE WHEN decision = 'promoted' THEN candidate_f1 END AS deployed_f1
-    FROM ({PRODUCTION_MODELS}) LEFT JOIN candidates USING (experiment_id)"""
+    FROM ({PRODUCTION_MODELS}) LEFT JOIN candidates USING (experiment_id)
+    LEFT JOIN (SELECT experiment_id, count(*) AS runs FROM model_runs GROUP BY ALL)
+        USING (experiment_id)"""
 
 DEPLOYED_MODELS = f"""
     SELECT old.experiment_id,
