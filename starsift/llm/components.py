@@ -1,13 +1,19 @@
 """Connected components of a graph that stays distributed."""
 
+from collections.abc import Iterator
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.sources.scratch import stage
 
+EDGES_IN_MEMORY = 500_000
+
+Edges = tuple[np.ndarray, np.ndarray]
+
 
-def spanning_stars(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def spanning_stars(one: np.ndarray, other: np.ndarray) -> Edges:
     """Replace a batch of edges by fewer than one per node that connect the same nodes."""
     nodes, ends = np.unique(np.concatenate([one, other]), return_inverse=True)
     ends, roots = ends.reshape(2, -1), np.arange(len(nodes))
@@ -20,6 +26,22 @@ def spanning_stars(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.n
     return nodes[is_leaf], nodes[roots[is_leaf]]
 
 
+def condensed(batches: Iterator[Edges]) -> Iterator[Edges]:
+    """Far fewer edges that connect the same nodes as a stream of them, in bounded memory."""
+    held, size = [], 0
+    for edges in batches:
+        held.append(edges)
+        size += len(edges[0])
+        if size > EDGES_IN_MEMORY:
+            held = [spanning_stars(*np.hstack(held))]
+            size = len(held[0][0])
+            if 2 * size > EDGES_IN_MEMORY:
+                yield held.pop()
+                size = 0
+    if size:
+        yield spanning_stars(*np.hstack(held))
+
+
 def _simple_edges(edges: DataFrame) -> DataFrame:
     ordered = edges.selectExpr("least(one, other) AS one", "greatest(one, other) AS other")
     return stage(ordered.where("one < other").distinct())

@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.draws import draw_below
-from starsift.llm.batches import Batches, map_partitions, owners_of, runs_within
+from starsift.llm.batches import Batches, map_partitions, runs_within
+from starsift.llm.components import Edges
 from starsift.operators.joins import Lookup
 from starsift.sources.scratch import stage
 from starsift.workers import map_batches
@@ -34,8 +35,6 @@ _PROBE_COST = 32
 _PROBING_PER_TASK = 200_000
 _VALUES_PER_BATCH = 500_000
 
-Edges = tuple[np.ndarray, np.ndarray]
-
 
 def _mask(bits: tuple[int, ...]) -> int:
     """A signed 64-bit number with the given bits set."""
@@ -198,16 +197,26 @@ def _candidate_blocks(fingerprints: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
+def _verified(batches: Batches, distance: int) -> Iterator[Edges]:
+    for batch in batches:
+        for first, stop in runs_within(batch["members"].offsets.to_numpy(), _VALUES_PER_BATCH):
+            probes, blocks = batch.slice(first, stop - first).columns
+            one = probes.to_numpy().repeat(blocks.value_lengths().to_numpy())
+            other = blocks.flatten().to_numpy()
+            near = (one > other) & (np.bitwise_count((one ^ other).view(np.uint64)) <= distance)
+            yield one[near], other[near]
+
+
 def hamming_links(
     fingerprints: DataFrame,
     distance: int,
     partitions: int | None = None,
-    condense: Callable[[np.ndarray, np.ndarray], Edges] | None = None,
+    condense: Callable[[Iterator[Edges]], Iterator[Edges]] = iter,
 ) -> DataFrame:
     """Edges from `one` to a smaller `other` value of `fingerprint` within `distance` bits.
 
     Every such pair comes at least once. Equal values count once and nulls are ignored. `condense`
-    may replace each batch of verified links by fewer edges before they leave their task. By default
+    may replace the verified links of a task by fewer edges before they leave it. By default
     there are two or three `partitions`, each wide enough for about one fingerprint per bucket.
     """
     distinct = stage(fingerprints.select("fingerprint").dropna().distinct())
@@ -218,13 +227,7 @@ def hamming_links(
     layout = Layout.fit(distinct, count, distance, partitions)
 
     def verify(batches: Batches) -> Batches:
-        for batch in batches:
-            for first, stop in runs_within(batch["members"].offsets.to_numpy(), _VALUES_PER_BATCH):
-                probes, blocks = batch.slice(first, stop - first).columns
-                one = probes.to_numpy()[owners_of(blocks.value_lengths().to_numpy())]
-                other = blocks.flatten().to_numpy()
-                near = (one > other) & (np.bitwise_count((one ^ other).view(np.uint64)) <= distance)
-                edges = condense(one[near], other[near]) if condense else (one[near], other[near])
-                yield pa.record_batch(list(edges), ["one", "other"])
+        for edges in condense(_verified(batches, distance)):
+            yield pa.record_batch(list(edges), ["one", "other"])
 
     return map_partitions(_candidate_blocks(distinct, layout), verify, "one long, other long")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from starsift.llm.batches import id_and_text, map_texts
-from starsift.llm.components import connected_components, spanning_stars
+from starsift.llm.components import condensed, connected_components
 from starsift.llm.frames import without_documents
 from starsift.llm.hamming import hamming_links
 from starsift.operators.joins import Lookup
@@ -64,7 +64,7 @@ def near_duplicate_groups(
     never names a group, which has a null `component_id` only if it has no other id.
     """
     rows = stage(simhash_fingerprints(documents, shingle_words))
-    labels = connected_components(hamming_links(rows, max_distance, condense=spanning_stars))
+    labels = connected_components(hamming_links(rows, max_distance, condense=condensed))
     shared = stage(
         rows.groupBy("fingerprint")
         .agg(F.min("doc_id").alias("least"), F.count("*").alias("copies"))

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from starsift.llm import hamming, jobs
-from starsift.llm.components import connected_components, spanning_stars
+from starsift.llm.components import condensed, connected_components, spanning_stars
 from starsift.llm.simhash import near_duplicate_groups
 from starsift.sources.tables import local_table
 from tests.llm.corpus import ODD_DOCUMENTS, documents, plain_components, plain_simhash, prose
@@ -63,12 +63,15 @@ def test_links_equal_those_of_all_pairs(spark, monkeypatch, distance, partitions
     assert_same_rows(hamming.hamming_links(rows, distance, partitions).distinct(), expected)
 
 
-def test_chains_hubs_and_cliques_become_components(spark):
+def test_chains_hubs_and_cliques_become_components(spark, monkeypatch):
     edges = [*pairwise(range(120)), *((500, leaf) for leaf in range(501, 700))]
     edges += [*combinations(range(-30, 0), 2), (900, 901), (901, 900)]
     expected = plain_components({node for edge in edges for node in edge}, edges)
     stars = list(zip(*spanning_stars(*np.array(edges).T), strict=True))
     assert plain_components(expected, stars) == expected and len(stars) == len(expected) - 4
+    monkeypatch.setattr("starsift.llm.components.EDGES_IN_MEMORY", 100)
+    fewer = np.hstack(list(condensed(part.T for part in np.array_split(edges, 40)))).T
+    assert plain_components(expected, fewer) == expected and 2 * len(fewer) < len(edges)
     labels = dict(connected_components(local_table(spark, edges, "one long, other long")).collect())
     assert {node: expected[label] for node, label in labels.items()} == expected
     assert len(set(labels.values())) == 4
