@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from starsift.workers import ship_package
 
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 2 * 2**20
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -54,11 +54,17 @@ def runs_within(offsets: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
 
 
 def slices(batches: Batches, column: str = "text", max_bytes: int = SLICE_BYTES) -> Batches:
-    """Non-empty batches with at most `max_bytes` in a column, or else a single row."""
+    """Non-empty batches with at most `max_bytes` in a column, or else a single row.
+
+    What the work on one has freed goes back to the system before the next. Workers outlive their
+    tasks, and their allocators would otherwise each keep the most that they ever needed.
+    """
     for batch in batches:
         if batch.num_rows:
             for first, stop in runs_within(raw_bytes(batch[column])[1], max_bytes):
                 yield batch.slice(first, stop - first)
+                pa.default_memory_pool().release_unused()
+                pa.system_memory_pool().release_unused()
 
 
 def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

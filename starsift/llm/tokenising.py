@@ -1,8 +1,8 @@
 """Token ids from a `tokenizers` file, with each distinct word encoded only once per worker."""
 
 import os
-from functools import lru_cache
-from itertools import batched, chain
+from functools import cached_property, lru_cache
+from itertools import batched
 from pathlib import Path
 from typing import NamedTuple
 
@@ -18,7 +18,7 @@ from starsift.sources import files
 
 ID_TYPE = np.dtype("<u4")
 
-_CACHE_BYTES = 48 * 2**20
+_CACHE_BYTES = 16 * 2**20
 _WORDS_PER_CALL = 256
 # A Unicode noncharacter. It keeps apart the words that are encoded in one call.
 _SEPARATOR = "\uffff"
@@ -61,6 +61,18 @@ def ids_column(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return cut_bytes(ids.astype(ID_TYPE, copy=False), offsets * ID_TYPE.itemsize)
 
 
+def _load(definition: str) -> Tokenizer:
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+def _ids_of(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
 class _Encoder:
     """A tokenizer with a bounded cache of the ids of words.
 
@@ -70,24 +82,24 @@ class _Encoder:
     """
 
     def __init__(self, definition: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._plain, self._separating = (Tokenizer.from_str(definition) for _ in range(2))
-        for tokenizer in (self._plain, self._separating):
-            tokenizer.no_truncation()
-            tokenizer.no_padding()
-        self._separating.add_special_tokens([_SEPARATOR])
-        self._separator_id = self._separating.token_to_id(_SEPARATOR)
+        self._definition, self._tokenizer = definition, _load(definition)
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probe = _PROBE + "".join(f"a  {token}  b {token} c" for token in added)
+        uncut = _ids_of(self._tokenizer, probe)
+        self._tokenizer.add_special_tokens([_SEPARATOR])
+        self._separator_id = self._tokenizer.token_to_id(_SEPARATOR)
         self._words = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.uint32()))
         self._seen_again = np.zeros(0, bool)
-
-        added = [token.content for token in self._plain.get_added_tokens_decoder().values()]
         self._starts_word = np.ones(256, bool)
         self._starts_word[_MAY_START_WHITE_SPACE + [token.encode()[0] for token in added]] = False
-        probe = _PROBE + "".join(f"a  {token}  b {token} c" for token in added)
-        if self.encode(pa.array([probe]))[0].tolist() != self._each([probe])[0]:
+        if self.encode(pa.array([probe]))[0].tolist() != uncut:
             self._starts_word[:] = False
 
+    @cached_property
+    def _without_separator(self) -> Tokenizer:
+        return _load(self._definition)
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = raw_bytes(texts)
         blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
@@ -119,17 +131,13 @@ class _Encoder:
         return self._ids.take(entries)
 
     def _together(self, words: tuple[str, ...]) -> pa.ListArray:
-        joined = _SEPARATOR.join(chain(words, [""]))
-        (encoding,) = self._separating.encode_batch_fast([joined], add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE)
+        ids = np.array(_ids_of(self._tokenizer, _SEPARATOR.join([*words, ""])), ID_TYPE)
         ends = np.flatnonzero(ids == self._separator_id)
         if len(ends) != len(words):
-            return pa.array(self._each(list(words)), self._ids.type)
+            each = [_ids_of(self._without_separator, word) for word in words]
+            return pa.array(each, self._ids.type)
         return ragged_lists(pa.array(np.delete(ids, ends)), np.diff(ends, prepend=-1) - 1)
 
-    def _each(self, texts: list[str]) -> list[list[int]]:
-        return [each.ids for each in self._plain.encode_batch_fast(texts, add_special_tokens=False)]
-
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> _Encoder:
