@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starsift.llm.frames import without_documents
 from starsift.llm.positional_index import PositionalIndex, index_words
+from starsift.sources.scratch import stage, temporary_folder
 
 WINDOW_WORDS = 13
 WORDS_PER_HIT = 20
@@ -69,7 +70,10 @@ def measure_contamination(
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **rule: int) -> DataFrame:
     """The documents, with all their columns, that `measure_contamination` finds clean.
 
-    Rows that share a `doc_id` go together if one of them is contaminated.
+    Rows that share a `doc_id` go together if one of them is contaminated. The index is about as
+    large as the corpus, so it is kept only until the contaminated ids are stored.
     """
-    report = measure_contamination(PositionalIndex.build(documents), benchmark, **rule)
-    return without_documents(documents, report.where("contaminated"))
+    with temporary_folder(documents.sparkSession, "index") as folder:
+        report = measure_contamination(PositionalIndex.build(documents, folder), benchmark, **rule)
+        contaminated = stage(report.where("contaminated").select("doc_id"))
+    return without_documents(documents, contaminated)
