@@ -97,9 +97,13 @@ def minimise(
     """
 
     def evaluate(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        # Single precision halves what travels, and its error is far below the tolerance.
+        sent = weights.astype(np.float32)
+
         def block_gradient(block: Block) -> tuple[float, np.ndarray]:
-            value, slopes = loss(block, scores(block.features, weights))
-            return value, np.vstack([slopes.sum(axis=0), block.features.T @ slopes])
+            value, slopes = loss(block, scores(block.features, sent.astype(np.float64)))
+            gradient = np.vstack([slopes.sum(axis=0), block.features.T @ slopes])
+            return value, gradient.astype(np.float32)
 
         value, gradient = data.total(block_gradient)
         penalised = np.vstack([np.zeros(outputs), weights[1:]])

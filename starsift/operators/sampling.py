@@ -85,8 +85,8 @@ def split_train_test(
     return reviews.withColumn("split", F.when(draw.first(quotas), "train").otherwise("test"))
 
 
-def assign_folds(reviews: DataFrame, folds: int = FOLDS) -> DataFrame:
-    """Add `fold`: each label's reviews, in id order, cut into blocks of nearly equal size."""
+def fold_among(reviews: DataFrame, folds: int = FOLDS) -> Column:
+    """A review's fold: each label's reviews, in id order, cut into blocks of nearly equal size."""
     ranks = RankFinder(reviews, "label", F.col("review_id"))
     block_ends = {
         label: list(accumulate(size // folds + (fold < size % folds) for fold in range(folds - 1)))
@@ -97,7 +97,12 @@ def assign_folds(reviews: DataFrame, folds: int = FOLDS) -> DataFrame:
     for block in range(folds - 1):
         last_ids = {label: ids[label, ends[block]] for label, ends in block_ends.items()}
         fold += (F.col("review_id") > per_stratum("label", last_ids)).cast("int")
-    return reviews.withColumn("fold", fold)
+    return fold
+
+
+def assign_folds(reviews: DataFrame, folds: int = FOLDS) -> DataFrame:
+    """Add each review's `fold`."""
+    return reviews.withColumn("fold", fold_among(reviews, folds))
 
 
 def sample_for_fast_mode(
