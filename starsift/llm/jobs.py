@@ -17,7 +17,7 @@ from starsift.llm.simhash import near_duplicate_groups
 from starsift.llm.tokenising import load_vocabulary
 from starsift.sources import files
 from starsift.sources.scratch import new_folder
-from starsift.sources.tables import table_path
+from starsift.sources.tables import spread, table_path
 
 SHARDS = 8
 END_ID = 2
@@ -32,7 +32,7 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
-    return extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return extract_main_text(spread(read_corpus_table(spark, data_dir, "pages")))
 
 
 def shard_documents(spark: SparkSession, data_dir: str, shards: int = SHARDS) -> DataFrame:
@@ -65,7 +65,7 @@ def contamination_report(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """How much of each document quotes the benchmark. Give `output` to keep the index."""
-    index = PositionalIndex.build(read_corpus_table(spark, data_dir, "documents"), output)
+    index = PositionalIndex.build(spread(read_corpus_table(spark, data_dir, "documents")), output)
     return measure_contamination(index, read_corpus_table(spark, data_dir, "benchmark")).select(
         "doc_id",
         "n_words",
@@ -81,7 +81,7 @@ def pack_documents(
 ) -> DataFrame:
     """Where each piece of each document lies in the packed sequences, with its ids' checksum."""
     documents = read_corpus_table(spark, data_dir, "documents")
-    pieces = packing.cut_pieces(documents, load_vocabulary(spark, tokenizer, END_ID))
+    pieces = packing.cut_pieces(spread(documents), load_vocabulary(spark, tokenizer, END_ID))
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
@@ -96,7 +96,7 @@ def archive_pages(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash in hexadecimal, and the smallest id of its near-duplicate group."""
-    groups = near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
+    groups = near_duplicate_groups(spread(read_corpus_table(spark, data_dir, "documents")))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
@@ -104,7 +104,7 @@ def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the quality model on the labels that are not held out, and score every document."""
     documents = read_corpus_table(spark, data_dir, "documents")
     model = quality.train_quality_model(documents, read_corpus_table(spark, data_dir, "labels"))
-    return quality.score_quality(documents, model).select(
+    return quality.score_quality(spread(documents), model).select(
         "doc_id", quality.is_held_out().alias("held_out"), "score", "predicted"
     )
 
