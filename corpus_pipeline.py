@@ -11,6 +11,7 @@ from starsift.llm import decontamination, packing, quality, simhash
 from starsift.llm.jobs import END_ID, PACKING_TOKENIZER, read_corpus_table
 from starsift.llm.tokenising import load_vocabulary
 from starsift.sources.scratch import stage
+from starsift.sources.tables import spread
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,7 +67,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`, each reading the Parquet that the one before wrote."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs = spread(read_corpus_table(spark, sf_dir, "documents"))
     *filters, (_, last) = STAGES
     for _, function in filters:
         docs = stage(function(spark, docs, sf_dir))
