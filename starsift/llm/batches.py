@@ -5,14 +5,17 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starsift.workers import ship_package
 
+BATCH_BYTES = 8_000_000
 SLICE_BYTES = 2 * 2**20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -27,11 +30,27 @@ def id_and_text(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Limit Arrow batches to `BATCH_BYTES`, unless the session has a limit of its own.
+
+    Every running task holds several copies of a batch outside the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Allocators otherwise keep the most they ever had."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_partitions(
     rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
     """Run a function that uses this package over the Arrow batches of each partition."""
     ship_package(rows.sparkSession)
+    limit_batches(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
@@ -54,17 +73,12 @@ def runs_within(offsets: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
 
 
 def slices(batches: Batches, column: str = "text", max_bytes: int = SLICE_BYTES) -> Batches:
-    """Non-empty batches with at most `max_bytes` in a column, or else a single row.
-
-    What the work on one has freed goes back to the system before the next. Workers outlive their
-    tasks, and their allocators would otherwise each keep the most that they ever needed.
-    """
+    """Non-empty batches with at most `max_bytes` in a column, or else a single row."""
     for batch in batches:
         if batch.num_rows:
             for first, stop in runs_within(raw_bytes(batch[column])[1], max_bytes):
                 yield batch.slice(first, stop - first)
-                pa.default_memory_pool().release_unused()
-                pa.system_memory_pool().release_unused()
+                release_memory()
 
 
 def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -4,11 +4,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.draws import shuffle_key
-from starsift.llm.batches import id_and_text, map_texts, slices, text_or_empty
+from starsift.llm.batches import (
+    id_and_text,
+    limit_batches,
+    map_texts,
+    release_memory,
+    slices,
+    text_or_empty,
+)
 from starsift.llm.line_crf import LineModel, document_scores, fit_line_model
 from starsift.llm.line_features import FEATURES, Lines, describe_lines
 from starsift.matrices import ragged_lists
@@ -29,18 +36,10 @@ def is_held_out(doc_id: str = "doc_id") -> Column:
     return (F.crc32(F.col(doc_id).cast("string").cast("binary")) % _HOLD_OUT_ONE_IN).eqNullSafe(0)
 
 
-def train_quality_model(
-    documents: DataFrame,
-    labels: DataFrame,
-    max_documents: int = MAX_TRAINING_DOCUMENTS,
-    max_lines: int = MAX_TRAINING_LINES,
-) -> LineModel:
-    """Fit a model to `labels.quality` (1 good, 0 bad), leaving the held-out documents aside.
-
-    The fit uses a repeatable random sample of at most `max_documents` whole documents, with at
-    most `max_lines` lines in all. Labels that are null, contradict each other or match no document
-    are ignored. Without any label, every line scores 0.5.
-    """
+def _training_sample(
+    documents: DataFrame, labels: DataFrame, max_documents: int, max_lines: int
+) -> tuple[Lines, np.ndarray]:
+    """The lines of some labelled documents in random order, and whether each document is good."""
     verdicts = (
         labels.where(F.col("quality").isin(0, 1) & ~is_held_out())
         .groupBy(F.col("doc_id").cast("long").alias("doc_id"))
@@ -80,7 +79,24 @@ def train_quality_model(
         lengths.flatten().to_numpy(),
         lengths.value_lengths().to_numpy(),
     )
-    return fit_line_model(lines, table["quality"].to_numpy() == 1)
+    return lines, table["quality"].to_numpy() == 1
+
+
+def train_quality_model(
+    documents: DataFrame,
+    labels: DataFrame,
+    max_documents: int = MAX_TRAINING_DOCUMENTS,
+    max_lines: int = MAX_TRAINING_LINES,
+) -> LineModel:
+    """Fit a model to `labels.quality` (1 good, 0 bad), leaving the held-out documents aside.
+
+    The fit uses a repeatable random sample of at most `max_documents` whole documents, with at
+    most `max_lines` lines in all. Labels that are null, contradict each other or match no document
+    are ignored. Without any label, every line scores 0.5.
+    """
+    model = fit_line_model(*_training_sample(documents, labels, max_documents, max_lines))
+    release_memory()
+    return model
 
 
 def _judge(texts: pa.Array, model: LineModel) -> Iterator[tuple[Lines, np.ndarray]]:
@@ -91,6 +107,7 @@ def _judge(texts: pa.Array, model: LineModel) -> Iterator[tuple[Lines, np.ndarra
 
 def line_quality(text: Column | str, model: LineModel) -> Column:
     """For each line of a text, in order, the probability that it is good."""
+    limit_batches(SparkSession.active())
 
     @arrow_udf("array<double>")
     def marginals(texts: pa.Array) -> pa.Array:
@@ -106,6 +123,7 @@ def quality_score(text: Column | str, model: LineModel) -> Column:
 
     Blank lines weigh nothing, so a null, empty or blank text scores 0.
     """
+    limit_batches(SparkSession.active())
 
     @arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
