@@ -45,9 +45,14 @@ def sums_before(
     return sums.select("row.*", *((F.col(name) - F.col(own[name])).alias(name) for name in own))
 
 
+def split_documents(documents: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents whose `doc_id` is among those of `listed`, and the others. Null is an id."""
+    key = F.struct(F.col("doc_id").cast("long").alias("id")).alias("key")
+    ids = Lookup(listed.select(key, F.lit(True).alias("listed")).distinct())
+    rows = ids.join(documents.select(whole_row(documents), key), ["key"], ["row.text"], "left")
+    return rows.where("listed").select("row.*"), rows.where("listed IS NULL").select("row.*")
+
+
 def without_documents(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose `doc_id` is not among those of `unwanted`. Null is an id like others."""
-    key = F.struct(F.col("doc_id").cast("long").alias("id")).alias("key")
-    ids = Lookup(unwanted.select(key, F.lit(True).alias("unwanted")).distinct())
-    rows = documents.select(whole_row(documents), key)
-    return ids.join(rows, ["key"], ["row.text"], "left").where("unwanted IS NULL").select("row.*")
+    return split_documents(documents, unwanted)[1]

@@ -10,7 +10,7 @@ from xxhash import xxh64_intdigest
 
 from starsift.llm.batches import id_and_text, map_texts
 from starsift.llm.components import condensed, connected_components
-from starsift.llm.frames import without_documents
+from starsift.llm.frames import split_documents, without_documents
 from starsift.llm.hamming import hamming_links
 from starsift.operators.joins import Lookup
 from starsift.sources.scratch import stage
@@ -89,6 +89,9 @@ def drop_near_duplicates(
     groups = near_duplicate_groups(documents, shingle_words, max_distance)
     stays = F.col("doc_id").eqNullSafe(F.col("component_id"))
     kept = without_documents(documents, groups.where(~stays))
-    if groups.where(stays).groupBy("doc_id").count().where("count > 1").isEmpty():
+    repeated_ids = groups.where(stays).groupBy("doc_id").count().where("count > 1")
+    if repeated_ids.isEmpty():
         return kept
-    return kept.dropDuplicates(["doc_id", "text"])
+    # Only these rows are compared by text, so one repeat does not shuffle the whole corpus.
+    repeated, single = split_documents(kept, repeated_ids)
+    return single.union(repeated.dropDuplicates(["doc_id", "text"]))
