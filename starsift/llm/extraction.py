@@ -5,10 +5,7 @@ capacity from the source or to the sink. Edges join blocks that follow each othe
 in the document tree, so that a short line or a link stays with the paragraphs around it.
 """
 
-import re
-from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import compress
 from operator import mul
 from typing import NamedTuple
@@ -21,38 +18,13 @@ from pyspark.sql import functions as F
 from starsift.functions.draws import shuffle_key
 from starsift.llm.batches import map_texts, text_or_empty
 from starsift.llm.min_cut import source_side
-from starsift.llm.page_blocks import Block, Element, Page
+from starsift.llm.page_blocks import Block, Page
+from starsift.llm.page_regions import PROSE_TAGS, Regions, reads_like_notice
 from starsift.matrices import to_lists, to_matrix
 
 MAX_TRAINING_BLOCKS = 100_000
 
-# Tags, and words of class names, ids and ARIA roles, by the part of a page that they announce.
-_BOILERPLATE_TAGS = frozenset("aside dialog footer menu nav search".split())
-_PROSE_TAGS = frozenset("blockquote dd h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
-_CONTENT_WORDS = frozenset("article content entry main post story".split())
-_COMMENT_WORDS = frozenset(
-    "comment commentlist comments discussion reactions replies reply respond responses".split()
-)
-_BOILERPLATE_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts alert alertdialog aside banner breadcrumb
-    breadcrumbs complementary consent contentinfo cookie cookies copyright dialog disclaimer foot
-    footer gdpr legal login masthead menu modal nav navbar navigation newsletter notice overlay
-    pager pagination popular popup promo rail recommended related search share sharing side sidebar
-    signup social sponsor sponsored subscribe tags teaser toolbar topbar trending widget""".split()
-)
-_NOTICE = re.compile(
-    r"©|\b(?:advertisement|all rights reserved|cookies?|copyright|log in|newsletter|posted by"
-    r"|privacy policy|read more|share this|sign (?:in|up)|sponsored|subscribe|terms of)\b",
-    re.IGNORECASE,
-)
-# Names such as `has-sidebar` describe a layout or a topic, not the element that bears them.
-_MODIFIER = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S*")
-_NAME_WORD = re.compile(r"(?<![A-Za-z0-9])[A-Za-z][a-z]++|[A-Z][a-z]++|[A-Z]{2,}+")
-
-_OPENING_CHARS = 80
-_NOTICE_CHARS = 250
 _PARAGRAPH_CHARS = 400
-_CUE_FACTOR = 4
 _NEIGHBOUR_PULL = 2.0
 _SIBLING_PULL = 1.5
 _CAPACITY_UNITS = 100
@@ -66,6 +38,7 @@ class Evidence(NamedTuple):
     in_densest_region: float
     in_content_markup: float
     in_boilerplate_markup: float
+    in_furniture: float
     is_headline: float
     has_prose_tag: float
     length: float
@@ -75,12 +48,13 @@ class Evidence(NamedTuple):
 
 
 # Log-odds set by hand, for pages whose true text is unknown; `fit_weights` learns from those where
-# it is known. No cue but explicit boilerplate markup decides a block on its own.
+# it is known. Only boilerplate markup and furniture decide a block on their own.
 WEIGHTS = Evidence(
     bias=-3.0,
     in_densest_region=4.5,
     in_content_markup=1.5,
     in_boilerplate_markup=-30.0,
+    in_furniture=-8.0,
     is_headline=5.0,
     has_prose_tag=0.5,
     length=1.5,
@@ -90,153 +64,38 @@ WEIGHTS = Evidence(
 )
 
 
-@lru_cache(maxsize=4096)
-def _kind(tag: str, names: str) -> str:
-    """What an element says that it is. A `suspect` may turn out to wrap the whole page."""
-    words = {word.lower() for word in _NAME_WORD.findall(_MODIFIER.sub("", names))}
-    if tag in ("html", "body"):
-        return "plain"
-    if tag in _BOILERPLATE_TAGS or words & _COMMENT_WORDS and tag != "main":
-        return "boilerplate"
-    if tag == "form" or words & _BOILERPLATE_WORDS and tag != "main":
-        return "suspect"
-    if tag == "header" or "header" in words:
-        return "plain" if words & (_CONTENT_WORDS - {"main"}) else "header"
-    return "content" if tag in ("article", "main") or words & _CONTENT_WORDS else "plain"
-
-
-def _family(element: Element) -> tuple:
-    return element.parent, element.tag, element.names
-
-
-def _reads_like_notice(text: str) -> bool:
-    return len(text) < _NOTICE_CHARS and bool(_NOTICE.search(text))
-
-
-def _subtree_sums(page: Page, own: Counter) -> Counter:
-    for element in reversed(page.elements[1:]):
-        if element in own:
-            own[element.parent] += own[element]
-    return own
-
-
-def _zones(page: Page) -> dict[Element, str]:
-    """Whether the markup at or above each element makes it `content`, `boilerplate` or `plain`."""
-    chars = Counter()
-    for block in page.blocks:
-        chars[block.element] += len(block.text) * (1 - block.link_share)
-    chars = _subtree_sums(page, chars)
-    landmarks = _subtree_sums(page, Counter(e for e in page.elements if e.tag in ("h1", "main")))
-    root, *elements = page.elements
-    zones = {root: "plain"}
-    for element in elements:
-        kind, outer = _kind(element.tag, element.names), zones[element.parent]
-        if kind == "header":
-            kind = "content" if outer == "content" else "boilerplate"
-        elif kind == "suspect":
-            holds_landmarks = landmarks[element] or element.tag == "form" and not landmarks[root]
-            wraps_page = holds_landmarks and 2 * chars[element] > chars[root]
-            kind = "plain" if wraps_page else "boilerplate"
-        zones[element] = outer if kind == "plain" or outer == "boilerplate" else kind
-    return zones
-
-
-def _ancestry(element: Element | None) -> Iterator[Element]:
-    while element:
-        yield element
-        element = element.parent
-
-
-def _densest_holder(page: Page, blocks: list[Block], zones: dict[Element, str]) -> Element:
-    """The element that directly holds the most prose, favouring what markup and headlines point to.
-
-    A wrapper around a single block holds nothing itself. Where the best holder is one of several
-    siblings of the same name, the text is split into sections, and their parent is taken.
-    """
-    sizes = _subtree_sums(page, Counter(block.element for block in page.blocks))
-    root, *elements = page.elements
-    holder = {root: root}
-    for element in elements:
-        stands_alone = sizes[element] > 1 or _kind(element.tag, element.names) == "content"
-        is_holder = stands_alone and element.tag not in _PROSE_TAGS
-        holder[element] = element if is_holder else holder[element.parent]
-    prose, cues, headline = Counter(), Counter(), None
-    for block in blocks:
-        element, mass = holder[block.element], len(block.text) * (1 - block.link_share)
-        prose[element] += mass
-        if block.element.tag == "h1":
-            headline = element
-            cues[element] = max(cues[element], sizes[element] < sizes[root])
-        elif headline and mass >= _OPENING_CHARS and not _reads_like_notice(block.text):
-            cues[element], headline = 1 + (element is headline), None
-
-    def merit(element: Element) -> float:
-        marked = (zones[element] == "content") + (element.tag == "article")
-        return prose[element] * _CUE_FACTOR ** (cues[element] + marked)
-
-    best = max(prose, key=merit, default=root)
-    sections = sum(_family(other) == _family(best) for other in sizes)
-    return best.parent if sections > 1 and (best.names or best.tag == "section") else best
-
-
-def _main_region(page: Page, zones: dict[Element, str]) -> tuple[set[Element], Element | None]:
-    """The elements around the densest prose, and the headline that stands in or before them.
-
-    The region widens to an enclosing article, or else to content markup that holds the headline.
-    """
-
-    def subtree(top: Element) -> set[Element]:
-        inside = {top}
-        for element in page.elements:
-            if element.parent in inside:
-                inside.add(element)
-        return inside
-
-    blocks = [block for block in page.blocks if zones[block.element] != "boilerplate"]
-    best, headline = _densest_holder(page, blocks, zones), None
-    region = subtree(best)
-    for block in blocks:
-        headline = block.element if block.element.tag == "h1" else headline
-        if block.element in region:
-            break
-    marked = [element for element in _ancestry(best) if zones[element] == "content"]
-    above_headline = set(_ancestry(headline))
-    wider = [element for element in marked if element.tag == "article"]
-    wider += [element for element in marked if element in above_headline]
-    return subtree(wider[0]) if wider else region, headline
-
-
 def _evidence(page: Page) -> Iterator[Evidence]:
-    zones = _zones(page)
-    region, headline = _main_region(page, zones)
-    for block in page.blocks:
-        text, element = block.text, block.element
+    regions = Regions(page)
+    for number, block in enumerate(page.blocks):
+        zone = regions.zones[block.element]
         yield Evidence(
             bias=1,
-            in_densest_region=element in region,
-            in_content_markup=element in region and zones[element] == "content",
-            in_boilerplate_markup=zones[element] == "boilerplate",
-            is_headline=element is headline,
-            has_prose_tag=element.tag in _PROSE_TAGS,
-            length=min(len(text) / _PARAGRAPH_CHARS, 1),
-            ends_sentence=text[-1] in ".!?…。",
+            in_densest_region=number in regions.main,
+            in_content_markup=number in regions.main and zone == "content",
+            in_boilerplate_markup=zone == "boilerplate",
+            in_furniture=zone == "furniture",
+            is_headline=number == regions.headline,
+            has_prose_tag=block.element.tag in PROSE_TAGS,
+            length=min(len(block.text) / _PARAGRAPH_CHARS, 1),
+            ends_sentence=block.ends_sentence,
             link_share=block.link_share,
-            reads_like_notice=_reads_like_notice(text),
+            reads_like_notice=reads_like_notice(block),
         )
 
 
 def _smoothness(blocks: list[Block], evidence: list[Evidence]) -> Iterator[tuple[int, int, float]]:
-    """What it costs to label two blocks differently. Explicit boilerplate pulls at nothing."""
+    """What it costs to label two blocks differently. Boilerplate and furniture pull at nothing."""
+    is_apart = [each.in_boilerplate_markup or each.in_furniture for each in evidence]
     last_sibling = {}
     for number, block in enumerate(blocks):
-        if evidence[number].in_boilerplate_markup:
+        if is_apart[number]:
             continue
         element = block.element
-        if number and not evidence[number - 1].in_boilerplate_markup:
+        if number and not is_apart[number - 1]:
             closeness = (2 / max(block.steps, 2)) ** 2
             likeness = 1 if blocks[number - 1].element.tag == element.tag else 0.5
             yield number - 1, number, _NEIGHBOUR_PULL * closeness * likeness
-        family = _family(element)
+        family = element.family
         if last_sibling.get(family, number - 1) != number - 1:
             yield last_sibling[family], number, _SIBLING_PULL
         last_sibling[family] = number

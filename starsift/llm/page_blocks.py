@@ -15,7 +15,9 @@ _VOID_TAGS = frozenset("area base br col embed hr img input link meta source tra
 _UNREAD_TAGS = frozenset(
     "audio button canvas datalist iframe noscript object select svg template video".split()
 )
+_CONTROL_TAGS = frozenset("button input select".split())
 _ENDED_BY = {
+    "main": ("header", "nav"),
     "li": ("li",),
     "dd": ("dd", "dt"),
     "dt": ("dd", "dt"),
@@ -28,7 +30,8 @@ _ENDED_BY = {
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
     | <[!?][^>]*+>?
-    | <(?P<raw>script|style|textarea|title)(?=[\s>])[^>]*+(?<!/)>.*?(?:</(?P=raw)\b[^>]*+>?|\Z)
+    | <(?P<raw>script|style|textarea|title)(?=[\s>])[^>]*+(?<!/)>
+      (?P<inside>.*?)(?:</(?P=raw)\b[^>]*+>?|\Z)
     | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)
       (?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
@@ -41,12 +44,27 @@ _OVERLONG_NUMBER = re.compile(r"&#\d{100,};?")
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """A block-level element. `names` joins its class, id, role and item property."""
+    """A block-level element. `names` joins its class, id, role and item property.
+
+    It holds the page's blocks from `first` up to `stop`, and perhaps a form control.
+    """
 
     tag: str
     names: str
     parent: "Element | None"
     depth: int
+    first: int = 0
+    stop: int = 0
+    has_control: bool = False
+
+    @property
+    def span(self) -> range:
+        return range(self.first, self.stop)
+
+    @property
+    def family(self) -> tuple:
+        """What it shares with the siblings that are marked up like it."""
+        return self.parent, self.tag, self.names
 
 
 @dataclass(slots=True)
@@ -58,25 +76,44 @@ class Block:
     link_share: float
     steps: int
 
+    @property
+    def prose(self) -> float:
+        """Its characters outside links."""
+        return len(self.text) * (1 - self.link_share)
+
+    @property
+    def is_link(self) -> bool:
+        return self.link_share > 0.5
+
+    @property
+    def ends_sentence(self) -> bool:
+        return self.text[-1] in ".!?…。"
 
-def _describe(attributes: str) -> tuple[str, bool]:
-    """The names that a tag's attributes give it, and whether they hide it."""
+
+def _decoded(text: str) -> str:
+    return unescape(_OVERLONG_NUMBER.sub("\ufffd", text)) if "&" in text else text
+
+
+def _describe(attributes: str) -> tuple[str, bool, bool]:
+    """The names that a tag's attributes give it, whether they hide it, and whether they link."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(filter(None, map(values.get, ("class", "id", "role", "itemprop"))))
-    return names, "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
+    hidden = "hidden" in values or values.get("aria-hidden") == "true"
+    return names, hidden or bool(_HIDING_STYLE.search(values.get("style", ""))), "href" in values
 
 
 class Page:
-    """The `blocks` and block-level `elements` of some HTML, both in page order.
+    """The `title` of some HTML, and its `blocks` and block-level `elements` in page order.
 
-    Tags that are never closed end with their parent, and end tags without a start are ignored.
+    Tags that are never closed end with their parent, and end tags without a start are ignored,
+    except that `</p>` and `</br>` end a block as they do in a browser.
     """
 
     def __init__(self, html: str):
         self._element = Element("", "", None, 0)
-        self.elements, self.blocks = [self._element], []
+        self.title, self.elements, self.blocks = "", [self._element], []
         self._open, self._open_counts = [], Counter()
-        self._parts, self._link_chars = [], 0
+        self._parts, self._link_chars, self._anchor_links = [], 0, False
         self._unread = self._shallowest = 0
         position = 0
         for found in _MARKUP.finditer(html):
@@ -87,16 +124,19 @@ class Page:
                 self._end(found["tag"].lower())
             elif found["tag"]:
                 self._start(found["tag"].lower(), found["attributes"])
+            elif not self.title and (found["raw"] or "").lower() == "title":
+                self.title = " ".join(_decoded(found["inside"]).split())
         self._add_text(html[position:])
+        while self._open:
+            self._end(self._open[-1][0])
         self._end_block()
+        self._element.stop = len(self.blocks)
 
     def _add_text(self, text: str) -> None:
         if self._unread:
             return
-        if "&" in text:
-            text = unescape(_OVERLONG_NUMBER.sub("\ufffd", text))
-        self._parts.append(text)
-        if self._open_counts["a"]:
+        self._parts.append(text := _decoded(text))
+        if self._open_counts["a"] and self._anchor_links:
             self._link_chars += len(" ".join(text.split()))
 
     def _end_block(self) -> None:
@@ -112,31 +152,39 @@ class Page:
         self._parts, self._link_chars = [], 0
 
     def _start(self, tag: str, attributes: str) -> None:
+        if tag in _CONTROL_TAGS and "hidden" not in attributes:
+            self._element.has_control = True
         if tag in _VOID_TAGS or tag in _UNREAD_TAGS and attributes.endswith("/"):
             if tag in ("br", "hr"):
                 self._end_block()
             return
-        names, hidden = _describe(attributes) if attributes else ("", False)
+        names, hidden, links = _describe(attributes) if attributes else ("", False, False)
         is_block = tag in _BLOCK_TAGS
         if is_block:
             while self._element.tag == "p" or self._element.tag in _ENDED_BY.get(tag, ()):
                 self._end(self._element.tag)
             self._end_block()
-            self._element = Element(tag, names, self._element, self._element.depth + 1)
+            parent = self._element
+            self._element = Element(tag, names, parent, parent.depth + 1, len(self.blocks))
             self.elements.append(self._element)
         elif tag == "a":
             self._end("a")
+            self._anchor_links = links
         unread = hidden or tag in _UNREAD_TAGS or not is_block and bool(_ADVERT_NAME.search(names))
         self._open.append((tag, unread))
         self._open_counts[tag] += 1
         self._unread += unread
 
     def _end(self, tag: str) -> None:
+        if tag in ("br", "p") and not self._open_counts[tag]:
+            self._end_block()
         closed = None
         while self._open_counts[tag] and closed != tag:
             closed, unread = self._open.pop()
             if closed in _BLOCK_TAGS:
                 self._end_block()
+                self._element.stop = len(self.blocks)
+                self._element.parent.has_control |= self._element.has_control
                 self._element = self._element.parent
                 self._shallowest = min(self._shallowest, self._element.depth)
             self._open_counts[closed] -= 1
