@@ -5,6 +5,10 @@ to distance - m + 1. Any fingerprint within the distance is then within the thre
 one partition (Qin et al., "GPH: Similarity Search in Hamming Space", 2018). Each fingerprint picks
 the thresholds that promise it the least work, so it probes around crowded buckets where it can.
 The statistics steer only the cost: no link is missed whatever they say.
+
+A few bits of each partition name a cell, and its other bits a bucket within the cell. Spark sends
+a fingerprint to each cell within its threshold, and the probes of that cell's buckets are made
+there, so they are never shuffled.
 """
 
 import math
@@ -15,23 +19,28 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.draws import draw_below
-from starsift.llm.batches import Batches, map_partitions, runs_within
+from starsift.llm.batches import Batches, map_partitions, offsets_of, runs_within
 from starsift.llm.components import Edges
 from starsift.operators.joins import Lookup
 from starsift.sources.scratch import stage
 from starsift.workers import map_batches
 
-BLOCK_SIZE = 256
+BLOCK_SIZE = 2**15
 
 _BITS = 64
 _GROUP_BITS = 16
 _NARROWEST_PARTITION = 21
-# Shuffling and joining one probe costs about as much as verifying this many candidates.
-_PROBE_COST = 32
+_MIN_CELL_BITS = 4
+_VISITORS_PER_MEMBER = 16
+# The `spare` threshold that marks a fingerprint as a member of a cell and not as a visitor.
+_MEMBER = -1
+# Sending a fingerprint to a cell costs about as much as this many probes or verified candidates.
+_VISIT_COST = 100
 _PROBING_PER_TASK = 200_000
 _VALUES_PER_BATCH = 500_000
 
@@ -52,6 +61,17 @@ def _flips(bits: tuple[int, ...], threshold: int) -> np.ndarray:
     return np.fromiter(map(_mask, chosen), np.int64)
 
 
+def _count_flips(bits: tuple[int, ...], distance: int) -> np.ndarray:
+    """How many `_flips` there are for each threshold from 0 to `distance`."""
+    return np.cumsum([math.comb(len(bits), count) for count in range(distance + 1)])
+
+
+def _chunks(values: np.ndarray, copies: int) -> list[np.ndarray]:
+    """Values in parts that are of bounded size even with so many copies of each."""
+    step = max(_VALUES_PER_BATCH // copies, 1)
+    return [values[start : start + step] for start in range(0, len(values), step)]
+
+
 def _bit_correlations(fingerprints: DataFrame, count: int) -> np.ndarray:
     """How strongly each two bits go together, over all fingerprints."""
 
@@ -110,12 +130,14 @@ class Layout:
 
     A partition consists of groups of at most 16 bits. `shares[group][d, v]` is the exact share of
     all fingerprints that differ from the value v in d bits of that group: a few megabytes at most.
+    Its `cell_bits` are its least correlated ones, as they spread a crowd over the most cells.
     """
 
     count: int
     distance: int
     groups: dict[tuple, list[tuple]]
     shares: dict[tuple, np.ndarray]
+    cell_bits: dict[tuple, tuple]
 
     @classmethod
     def fit(cls, fingerprints: DataFrame, count: int, distance: int, partitions: int) -> "Layout":
@@ -135,7 +157,11 @@ class Layout:
             at[0, _project(value_of[own], group)] = count_of[own] / count
             for bit in range(len(group)):
                 at[1:] += at[:-1, np.arange(at.shape[1]) ^ 1 << bit]
-        return cls(count, distance, groups, shares)
+        # A bit that never varies correlates with nothing, itself included, and spreads nothing.
+        dependence = np.where(correlations.diagonal() > 0.5, correlations.sum(axis=1), np.inf)
+        width = max((count // BLOCK_SIZE).bit_length(), _MIN_CELL_BITS)
+        cell_bits = {bits: tuple(sorted(bits, key=dependence.item)[:width]) for bits in groups}
+        return cls(count, distance, groups, shares, cell_bits)
 
     def candidates(self, values: np.ndarray, partition: tuple) -> np.ndarray:
         """The expected candidates for thresholds from 0 up, taking groups to be independent."""
@@ -148,63 +174,84 @@ class Layout:
         """Each fingerprint's threshold on each partition."""
         costs = np.zeros((len(self.groups), self.distance + 2, len(values)))
         for cost, partition in zip(costs, self.groups, strict=True):
-            probes = np.cumsum([math.comb(len(partition), d) for d in range(self.distance + 1)])
-            cost[1:] = self.candidates(values, partition) + _PROBE_COST * probes[:, None]
+            probes = _count_flips(partition, self.distance)
+            visits = _count_flips(self.cell_bits[partition], self.distance)
+            cost[1:] = self.candidates(values, partition) + (probes + _VISIT_COST * visits)[:, None]
         return allocate_thresholds(costs)
 
-    def probes(self, values: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """The `bucket` of every probe that some fingerprints make, in batches of bounded size."""
-        for partition, thresholds in zip(self.groups, self.thresholds(values), strict=True):
+    def entries(self, values: np.ndarray) -> Iterator[tuple]:
+        """Fingerprints as members of their own cells, and as visitors of those that they reach.
+
+        Gives bounded batches of the partition's number, the cells, the thresholds that are spare
+        after reaching them, and the fingerprints. The four broadcast to one shape.
+        """
+        partitions = zip(self.cell_bits.values(), self.thresholds(values), strict=True)
+        for number, (bits, thresholds) in enumerate(partitions):
+            yield number, values & _mask(bits), _MEMBER, values
             for threshold in np.unique(thresholds[thresholds >= 0]):
-                probing, flips = values[thresholds == threshold], _flips(partition, threshold)
-                batches = math.ceil(len(probing) * len(flips) / _VALUES_PER_BATCH)
-                for part in np.array_split(probing, batches):
-                    buckets = ((part[:, None] & _mask(partition)) ^ flips).ravel()
-                    yield pa.record_batch({"bucket": buckets, "probe": part.repeat(len(flips))})
+                flips = _flips(bits, threshold)
+                spare = threshold - np.bitwise_count(flips.view(np.uint64))
+                for part in _chunks(values[thresholds == threshold, None], len(flips)):
+                    yield number, (part & _mask(bits)) ^ flips, spare, part
 
 
-def _candidate_blocks(fingerprints: DataFrame, layout: Layout) -> DataFrame:
-    """Each `probe` with the `members` of a bucket that it reaches, a block at a time.
+def _tiles(fingerprints: DataFrame, layout: Layout) -> DataFrame:
+    """The members and visitors of every cell, in tiles of bounded size.
 
-    A crowded bucket is dealt into blocks of about `BLOCK_SIZE` that go to different tasks.
+    Both sides of a crowded cell are dealt into blocks, and each two blocks meet in one tile.
     """
 
-    def probe(batches: Batches) -> Batches:
+    def enter(batches: Batches) -> Batches:
         for batch in batches:
-            yield from layout.probes(batch["fingerprint"].to_numpy())
-
-    buckets = F.array(*(F.col("fingerprint").bitwiseAND(_mask(bits)) for bits in layout.groups))
-    entries = fingerprints.withColumn("bucket", F.explode(buckets))
-    sizes = entries.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK_SIZE).alias("n_blocks"))
-    crowded = Lookup(sizes.where("n_blocks > 1"))
-    n_blocks = F.coalesce("n_blocks", F.lit(1))
-    blocks = (
-        crowded.join(entries, ["bucket"], ["fingerprint"], "left")
-        .groupBy("bucket", draw_below(n_blocks, "fingerprint").alias("block"))
-        .agg(F.collect_list("fingerprint").alias("members"), F.min("fingerprint").alias("least"))
-    )
-    tasks = max(
-        math.ceil(layout.count / _PROBING_PER_TASK),
-        fingerprints.sparkSession.sparkContext.defaultParallelism,
+            for columns in layout.entries(batch["fingerprint"].to_numpy()):
+                flat = [column.ravel() for column in np.broadcast_arrays(*columns)]
+                yield pa.record_batch(flat, ["part", "cell", "spare", "fingerprint"])
+
+    def block(count: str, is_own_side: Column) -> Column:
+        blocks = F.greatest(count, F.lit(1))
+        own = F.array(draw_below(blocks, "fingerprint"))
+        return F.explode(F.when(is_own_side, own).otherwise(F.sequence(F.lit(0), blocks - 1)))
+
+    schema = "part long, cell long, spare long, fingerprint long"
+    entries, is_member = map_partitions(fingerprints, enter, schema), F.col("spare") == _MEMBER
+    sizes = entries.groupBy("part", "cell").agg(
+        F.ceil(F.count_if(is_member) / BLOCK_SIZE).alias("member_blocks"),
+        F.ceil(F.count_if(~is_member) / BLOCK_SIZE / _VISITORS_PER_MEMBER).alias("visitor_blocks"),
     )
-    probes = map_partitions(fingerprints.repartition(tasks), probe, "bucket long, probe long")
     return (
-        crowded.join(probes, ["bucket"], ["probe"], "left")
-        .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), n_blocks - 1)))
-        .join(blocks.hint("merge"), ["bucket", "block"])
-        .where("probe > least")
-        .select("probe", "members")
+        Lookup(sizes.where("member_blocks > 1 OR visitor_blocks > 1"))
+        .join(entries, ["part", "cell"], ["fingerprint"], "left")
+        .withColumn("member_block", block("member_blocks", is_member))
+        .withColumn("visitor_block", block("visitor_blocks", ~is_member))
+        .drop("member_blocks", "visitor_blocks")
     )
 
 
-def _verified(batches: Batches, distance: int) -> Iterator[Edges]:
-    for batch in batches:
-        for first, stop in runs_within(batch["members"].offsets.to_numpy(), _VALUES_PER_BATCH):
-            probes, blocks = batch.slice(first, stop - first).columns
-            one = probes.to_numpy().repeat(blocks.value_lengths().to_numpy())
-            other = blocks.flatten().to_numpy()
-            near = (one > other) & (np.bitwise_count((one ^ other).view(np.uint64)) <= distance)
-            yield one[near], other[near]
+def _candidates(tile: pa.Table, bucket_bits: tuple[int, ...]) -> Iterator[Edges]:
+    """Each visitor with the members of the buckets that it reaches, in batches of bounded size."""
+    values, spare = tile["fingerprint"].to_numpy(), tile["spare"].to_numpy()
+    members, mask = values[spare == _MEMBER], _mask(bucket_bits)
+    members = members[np.argsort(members & mask)]
+    buckets, firsts, sizes = np.unique(members & mask, return_index=True, return_counts=True)
+    for threshold in range(spare.max() + 1):
+        flips = _flips(bucket_bits, threshold)
+        for part in _chunks(values[spare == threshold], len(flips)):
+            found = pc.index_in(((part[:, None] & mask) ^ flips).ravel(), pa.array(buckets))
+            visitors = part[np.flatnonzero(found.is_valid()) // len(flips)]
+            reached = found.drop_null().to_numpy()
+            counts = sizes[reached]
+            offsets = offsets_of(counts)
+            shifts = firsts[reached] - offsets[:-1]
+            for first, stop in runs_within(offsets, _VALUES_PER_BATCH):
+                probe = np.arange(first, stop).repeat(counts[first:stop])
+                places = np.arange(offsets[first], offsets[stop]) + shifts[probe]
+                yield visitors[probe], members[places]
+
+
+def _verified(candidates: Iterator[Edges], distance: int) -> Iterator[Edges]:
+    for one, other in candidates:
+        near = (one > other) & (np.bitwise_count((one ^ other).view(np.uint64)) <= distance)
+        yield one[near], other[near]
 
 
 def hamming_links(
@@ -216,7 +263,7 @@ def hamming_links(
     """Edges from `one` to a smaller `other` value of `fingerprint` within `distance` bits.
 
     Every such pair comes at least once. Equal values count once and nulls are ignored. `condense`
-    may replace the verified links of a task by fewer edges before they leave it. By default
+    may replace the verified links of a tile by fewer edges before they leave it. By default
     there are two or three `partitions`, each wide enough for about one fingerprint per bucket.
     """
     distinct = stage(fingerprints.select("fingerprint").dropna().distinct())
@@ -225,9 +272,16 @@ def hamming_links(
         return distinct.selectExpr("fingerprint AS one", "fingerprint AS other")
     partitions = partitions or max(_BITS // max(count.bit_length(), _NARROWEST_PARTITION), 2)
     layout = Layout.fit(distinct, count, distance, partitions)
-
-    def verify(batches: Batches) -> Batches:
-        for edges in condense(_verified(batches, distance)):
-            yield pa.record_batch(list(edges), ["one", "other"])
-
-    return map_partitions(_candidate_blocks(distinct, layout), verify, "one long, other long")
+    bucket_bits = [tuple(sorted({*bits} - {*cell})) for bits, cell in layout.cell_bits.items()]
+
+    def search(tile: pa.Table) -> pa.Table:
+        candidates = _candidates(tile, bucket_bits[tile["part"][0].as_py()])
+        edges = condense(_verified(candidates, distance))
+        return pa.table(list(np.hstack([np.zeros((2, 0), np.int64), *edges])), ["one", "other"])
+
+    # The rows are small for the work that they cause, so tasks are not sized by bytes.
+    cores = distinct.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(count / _PROBING_PER_TASK), cores)
+    tile = ["part", "cell", "member_block", "visitor_block"]
+    tiles = _tiles(distinct.repartition(tasks), layout).repartition(tasks, *tile)
+    return tiles.groupBy(*tile).applyInArrow(search, "one long, other long")

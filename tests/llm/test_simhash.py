@@ -63,6 +63,20 @@ def test_links_equal_those_of_all_pairs(spark, monkeypatch, distance, partitions
     assert_same_rows(hamming.hamming_links(rows, distance, partitions).distinct(), expected)
 
 
+def test_a_crowded_cell_is_searched_whole_in_bounded_tiles(spark, monkeypatch):
+    monkeypatch.setattr(hamming, "BLOCK_SIZE", 64)
+    monkeypatch.setattr(hamming, "_VISITORS_PER_MEMBER", 1)
+    values = [signed(2**63 | n << 27) for n in random.Random(3).sample(range(2**11), 600)]
+    rows = local_table(spark, zip(values), "fingerprint long")
+    tiles = hamming._tiles(rows, hamming.Layout.fit(rows, len(values), distance=3, partitions=3))
+    sizes = tiles.groupBy("part", "cell", "member_block", "visitor_block").count()
+    members, visitors, largest = sizes.groupBy().max(*sizes.columns[2:]).first()
+    assert members > 0 and visitors > 0 and largest < 3 * 64
+    pairs = combinations(sorted(values, reverse=True), 2)
+    expected = [(a, b) for a, b in pairs if (a ^ b).bit_count() <= 3]
+    assert_same_rows(hamming.hamming_links(rows, 3).distinct(), expected)
+
+
 def test_chains_hubs_and_cliques_become_components(spark, monkeypatch):
     edges = [*pairwise(range(120)), *((500, leaf) for leaf in range(501, 700))]
     edges += [*combinations(range(-30, 0), 2), (900, 901), (901, 900)]
