@@ -9,6 +9,7 @@ from starsift.operators import joins
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
+    (folder / "events").mkdir()
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.ui.enabled", "false")
@@ -18,6 +19,10 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.checkpoint.dir", str(folder / "checkpoints"))
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
+        .config("spark.eventLog.enabled", "true")
+        .config("spark.eventLog.dir", str(folder / "events"))
+        .config("spark.eventLog.compress", "false")
+        .config("spark.eventLog.rolling.enabled", "false")
         # A zone with daylight saving and a half-hour offset: no result may depend on it.
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .getOrCreate()

@@ -3,7 +3,7 @@ import pytest
 
 from starsift.operators import neighbours
 from starsift.sources.tables import local_table
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, traffic
 
 SCHEMA = "review_id long, scope string, embedding array<float>, wanted boolean"
 
@@ -78,3 +78,16 @@ def test_distances_too_fine_or_too_large_for_single_precision_are_still_exact(sp
 
 def test_no_points_have_no_neighbours(spark):
     assert neighbours.nearest_neighbours(local_table(spark, [], SCHEMA), 5).isEmpty()
+
+
+def scattered_points(size: int, dimensions: int) -> list[tuple]:
+    vectors = np.random.default_rng(9).normal(size=(size, dimensions)).astype(np.float32)
+    return [(number, "all", vector, True) for number, vector in enumerate(vectors.tolist())]
+
+
+def test_the_exact_search_shuffles_a_vector_once_however_many_blocks_there_are(spark, small_blocks):
+    points = scattered_points(400, 384)
+    with traffic(spark) as moved:
+        found = neighbours.nearest_neighbours(local_table(spark, points, SCHEMA), 5).collect()
+    assert_same_rows(found, by_brute_force(points))
+    assert 0 < moved["shuffled"] < 2 * len(points) * 384 * 4
