@@ -13,6 +13,7 @@ from starsift.models.training_set import Block, TrainingSet, reduce_blocks
 from starsift.operators.calibration import fit_sigmoids
 from starsift.sources.tables import local_table
 from starsift.workers import ship_package
+from tests.support import traffic
 
 
 def sparse(matrix: np.ndarray) -> SparseMatrix:
@@ -90,6 +91,16 @@ def test_a_single_class_and_an_empty_vocabulary_still_fit(spark, problem, terms)
         assert (head.probabilities(sparse(features)).argmax(axis=1) == 2).all()
 
 
+@pytest.mark.parametrize("tasks", [12, 40])
+def test_a_pass_returns_one_sum_however_many_tasks_it_has(spark, tasks):
+    ship_package(spark)
+    blocks = spark.sparkContext.parallelize(range(30), tasks)
+    with traffic(spark) as moved:
+        (total,) = reduce_blocks(blocks, lambda block: (np.full(100_000, block),))
+    assert (total == sum(range(30))).all()
+    assert 0 < moved["returned"] < 2 * total.nbytes
+
+
 def greedy_tree(answers, gradients, curvatures, rows, depth) -> np.ndarray:
     """The leaf value of every row, from trying every split at every node."""
 
