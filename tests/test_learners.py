@@ -167,6 +167,27 @@ def test_boosting_survives_the_loss_of_every_cached_block(spark, problem, monkey
     assert np.array_equal(refitted.values, expected.values)
 
 
+@pytest.fixture(scope="module")
+def wide_problem() -> tuple[np.ndarray, np.ndarray]:
+    random = np.random.default_rng(6)
+    features = 0.5 * (random.random((600, 3000)) < 0.2)
+    return features, (features[:, ::750] + random.random((600, 4))).argmax(axis=1)
+
+
+def test_boosting_returns_splits_instead_of_histograms(spark, wide_problem):
+    with traffic(spark) as moved:
+        boosting.fit_boosted_trees(distribute(spark, *wide_problem), 2, max_depth=4)
+    assert 0 < moved["returned"] < 500_000
+
+
+def test_trees_are_the_same_when_rows_are_counted_in_groups(spark, wide_problem, monkeypatch):
+    (expected,) = boosting.fit_boosted_trees(distribute(spark, *wide_problem), 2, max_depth=4)
+    monkeypatch.setattr(boosting, "_ENTRIES_PER_GROUP", 80_000)
+    (grouped,) = boosting.fit_boosted_trees(distribute(spark, *wide_problem), 2, max_depth=4)
+    assert np.array_equal(grouped.questions, expected.questions)
+    assert np.allclose(grouped.values, expected.values, rtol=0, atol=1e-12)
+
+
 def assert_sigmoids_are_optimal(spark):
     random = np.random.default_rng(2)
     groups = {
