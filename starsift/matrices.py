@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 
 _ENTRIES_AT_A_TIME = 16_000
+_ENTRIES_PER_BAND = 4096
 
 
 class SparseMatrix(NamedTuple):
@@ -49,13 +50,65 @@ class SparseMatrix(NamedTuple):
         return result.T
 
 
+def _bands(matrix: SparseMatrix) -> list[tuple]:
+    """Rows of about equal length, with their columns and values padded into rectangles."""
+    order = matrix.rows.argsort(kind="stable")
+    lengths = np.bincount(matrix.rows, minlength=matrix.shape[0])
+    starts = lengths.cumsum() - lengths
+    # Rounding up to three leading bits leaves few widths and pads by a quarter at most.
+    widths = lengths + -lengths % (1 << np.maximum(np.frexp(lengths)[1] - 3, 0))
+    bands = []
+    for width in np.unique(widths[widths > 0]):
+        alike, places = np.flatnonzero(widths == width), np.arange(width)
+        height = max(1, _ENTRIES_PER_BAND // width)
+        for rows in np.split(alike, range(height, len(alike), height)):
+            entries = order[starts[rows, None] + np.minimum(places, lengths[rows, None] - 1)]
+            values = matrix.values[entries] * (places < lengths[rows, None])
+            bands.append((rows.astype(matrix.rows.dtype), matrix.columns[entries], values))
+    return bands
+
+
+class BandedMatrix(NamedTuple):
+    """A sparse matrix laid out for many products, which serve all dense columns at once."""
+
+    by_row: list[tuple]
+    by_column: list[tuple]
+    shape: tuple[int, int]
+
+    @classmethod
+    def of(cls, matrix: SparseMatrix) -> "BandedMatrix":
+        return cls(_bands(matrix), _bands(matrix.T), matrix.shape)
+
+    @property
+    def T(self) -> "BandedMatrix":
+        return BandedMatrix(self.by_column, self.by_row, self.shape[::-1])
+
+    def __matmul__(self, dense: np.ndarray) -> np.ndarray:
+        dense = np.ascontiguousarray(dense, np.float64)
+        result = np.zeros((self.shape[0], dense.shape[1]))
+        for rows, columns, values in self.by_row:
+            result[rows] = (values[:, None].astype(np.float64) @ dense.take(columns, axis=0))[:, 0]
+        return result
+
+    def to_sparse(self) -> SparseMatrix:
+        """The non-zero entries, ordered by row."""
+        parts = [
+            (rows.repeat(columns.shape[1]), columns.ravel(), values.ravel())
+            for rows, columns, values in self.by_row
+        ] or [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))]
+        rows, columns, values = map(np.concatenate, zip(*parts, strict=True))
+        kept = np.flatnonzero(values)
+        kept = kept[rows[kept].argsort(kind="stable")]
+        return SparseMatrix(rows[kept], columns[kept], values[kept], self.shape)
+
+
 class SharedMatrix(NamedTuple):
     """A sparse matrix that several fits share, each with its own scale for every row and column.
 
     A product takes the columns of the first fit, then equally many of the second, and so on.
     """
 
-    entries: SparseMatrix
+    entries: SparseMatrix | BandedMatrix
     row_scales: np.ndarray
     column_scales: np.ndarray
 
@@ -69,14 +122,16 @@ class SharedMatrix(NamedTuple):
         return product * self.row_scales.repeat(width, axis=1)
 
 
-Matrix = SparseMatrix | SharedMatrix | np.ndarray
+Matrix = SparseMatrix | BandedMatrix | SharedMatrix | np.ndarray
 
 
 def of_fit(matrix: Matrix, fit: int) -> SparseMatrix | np.ndarray:
     """A matrix as one of the fits that share it sees it."""
+    if isinstance(matrix, BandedMatrix):
+        return matrix.to_sparse()
     if not isinstance(matrix, SharedMatrix):
         return matrix
-    rows, columns, values, shape = matrix.entries
+    rows, columns, values, shape = of_fit(matrix.entries, fit)
     values = values * matrix.row_scales[rows, fit] * matrix.column_scales[columns, fit]
     kept = np.flatnonzero(values)
     return SparseMatrix(rows[kept], columns[kept], values[kept], shape)
@@ -95,14 +150,15 @@ def dense_columns(matrix: SparseMatrix | np.ndarray, columns: np.ndarray) -> np.
 
 
 def compact(matrix: Matrix) -> Matrix:
-    """The matrix in single precision and with the narrowest indexes, for keeping in a cache."""
+    """The matrix in single precision, and banded with narrow indexes if sparse, for a cache."""
     if isinstance(matrix, np.ndarray):
         return matrix.astype(np.float32)
     if isinstance(matrix, SharedMatrix):
         return SharedMatrix(*map(compact, matrix))
     rows, columns, values, shape = matrix
     index = np.min_scalar_type(max(shape))
-    return SparseMatrix(rows.astype(index), columns.astype(index), values.astype(np.float32), shape)
+    narrow = rows.astype(index), columns.astype(index), values.astype(np.float32)
+    return BandedMatrix.of(SparseMatrix(*narrow, shape))
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -7,7 +7,7 @@ from functools import partial
 import numpy as np
 import pytest
 
-from starsift.matrices import SharedMatrix, SparseMatrix
+from starsift.matrices import BandedMatrix, SharedMatrix, SparseMatrix, compact, of_fit
 from starsift.models import boosting, linear
 from starsift.models.training_set import Block, TrainingSet, reduce_blocks
 from starsift.operators.calibration import fit_sigmoids
@@ -101,6 +101,19 @@ def test_a_pass_returns_one_sum_however_many_tasks_it_has(spark, tasks):
     assert 0 < moved["returned"] < 2 * total.nbytes
 
 
+@pytest.mark.parametrize("shape", [(900, 70), (3, 6000), (5, 0)])
+def test_a_cached_matrix_is_banded_and_multiplies_like_a_dense_one(shape):
+    random = np.random.default_rng(7)
+    is_filled = random.random(shape) < np.linspace(0, 1, shape[0])[:, None]
+    dense = random.random(shape, np.float32) * is_filled
+    cached = compact(sparse(dense))
+    assert isinstance(cached, BandedMatrix)
+    for matrix, expected in ((cached, dense), (cached.T, dense.T)):
+        weights = random.normal(size=(expected.shape[1], 12))
+        assert np.allclose(matrix @ weights, expected @ weights, rtol=0, atol=1e-10)
+    assert all(map(np.array_equal, of_fit(cached, 0), sparse(dense)))
+
+
 def greedy_tree(answers, gradients, curvatures, rows, depth) -> np.ndarray:
     """The leaf value of every row, from trying every split at every node."""
 
