@@ -5,10 +5,12 @@ from dataclasses import replace
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from starsift.matrices import BandedMatrix, SharedMatrix, SparseMatrix, compact, of_fit
 from starsift.models import boosting, linear
+from starsift.models.features import Tfidf
 from starsift.models.training_set import Block, TrainingSet, reduce_blocks
 from starsift.operators.calibration import fit_sigmoids
 from starsift.sources.tables import local_table
@@ -114,6 +116,31 @@ def test_a_cached_matrix_is_banded_and_multiplies_like_a_dense_one(shape):
     assert all(map(np.array_equal, of_fit(cached, 0), sparse(dense)))
 
 
+def test_words_that_overlap_with_their_pairs_do_not_slow_a_fit(monkeypatch):
+    random = np.random.default_rng(12)
+    words = [f"w{number}" for number in range(30)]
+    terms = words + [f"{first} {second}" for first in words for second in words]
+    tfidf = Tfidf(pa.array(terms), np.repeat([2.0, 6.0], [30, 900]))
+    drawn = (31 ** random.random((20_000, 20))).astype(int) - 1
+    noise = (random.random(20_000) < 0.5) * random.integers(4, size=20_000)
+    codes = (drawn.max(axis=1) + noise) % 4
+    block = Block(tfidf.to_matrix(pa.array(np.array(words)[drawn].tolist())), codes, codes * 0)
+    passes = []
+
+    def in_process(data, summarise):
+        passes.append(data.overlaps is not None)
+        return summarise(block)
+
+    monkeypatch.setattr(TrainingSet, "total", in_process)
+    monkeypatch.setattr(linear, "_CORRELATED_FEATURES", 30)
+    plain = TrainingSet(None, np.bincount(codes))
+    (slow,) = linear.fit_logistic(plain, c=10)
+    (fast,) = linear.fit_logistic(replace(plain, overlaps=tfidf.overlaps()), c=10)
+    assert passes.count(True) < 0.75 * passes.count(False)
+    expected = slow.probabilities(block.features)
+    assert np.abs(fast.probabilities(block.features) - expected).mean() < 0.001
+
+
 def greedy_tree(answers, gradients, curvatures, rows, depth) -> np.ndarray:
     """The leaf value of every row, from trying every split at every node."""
 
