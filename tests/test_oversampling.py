@@ -3,12 +3,12 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from starsift.operators import imbalance
+from starsift.operators import imbalance, neighbours
 from starsift.operators.imbalance import Oversampler
 from starsift.plans import features, features_sql
 from starsift.sources import outputs
 from starsift.sources.tables import local_table
-from tests.support import assert_same_rows, sql_rows, table_rows
+from tests.support import assert_same_rows, sql_rows, table_rows, traffic
 
 
 def examples(spark, sizes: dict[str, int], apart: float):
@@ -104,3 +104,15 @@ def test_nothing_is_made_for_a_tiny_minority_or_none(spark, sizes):
     result = Oversampler(examples(spark, sizes, apart=1)).apply("adasyn")
     assert (result.strategy, result.rows_after) == ("none", sizes)
     assert result.training_set().count() == sum(sizes.values())
+
+
+def test_adasyn_shuffles_no_more_when_its_searches_need_many_blocks(spark, monkeypatch):
+    vectors = np.random.default_rng(3).normal(size=(240, 384)).tolist()
+    labelled = [(n, "POSITIF" if n % 3 else "SPAM", vector) for n, vector in enumerate(vectors)]
+    rows = local_table(spark, labelled, "review_id long, label string, embedding array<float>")
+    with traffic(spark) as whole:
+        expected = Oversampler(rows).apply("adasyn").synthetic.collect()
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 40)
+    with traffic(spark) as cut:
+        assert_same_rows(Oversampler(rows).apply("adasyn").synthetic, expected)
+    assert 0 < cut["shuffled"] < 1.5 * whole["shuffled"]
