@@ -42,6 +42,8 @@ BLOCK_ROWS = 32_768
 AUDIT_ROWS = 400
 MAX_CENTRE_BYTES = 512 * 2**20
 
+# The exact search holds two whole blocks in double precision, so it cuts them this much finer.
+_EXACT_CUTS = 4
 _SAMPLE_PER_CELL = 256
 _SEED_DRAWS_PER_CELL = 16
 _K_MEANS_STEPS = 3
@@ -255,7 +257,9 @@ def _stored_blocks(points: DataFrame, size: int, count: int) -> RDD:
             block = _mark_first_copies(pa.Table.from_batches(filled), count)
             yield pa.record_batch({"block": [pickle.dumps(block)]})
 
-    blocks = math.ceil(size / BLOCK_ROWS)
+    blocks = math.ceil(size * _EXACT_CUTS / BLOCK_ROWS)
+    if blocks > 1:
+        blocks += -blocks % points.sparkSession.sparkContext.defaultParallelism
     dealt = points.repartition(blocks, "review_id").select(
         "review_id",
         "scope",

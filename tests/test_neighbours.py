@@ -1,8 +1,11 @@
+import pickle
+
 import numpy as np
 import pytest
 
 from starsift.operators import neighbours
 from starsift.sources.tables import local_table
+from starsift.workers import ship_package
 from tests.support import assert_same_rows, traffic
 
 SCHEMA = "review_id long, scope string, embedding array<float>, wanted boolean"
@@ -91,3 +94,14 @@ def test_the_exact_search_shuffles_a_vector_once_however_many_blocks_there_are(s
         found = neighbours.nearest_neighbours(local_table(spark, points, SCHEMA), 5).collect()
     assert_same_rows(found, by_brute_force(points))
     assert 0 < moved["shuffled"] < 2 * len(points) * 384 * 4
+
+
+def test_the_exact_search_holds_small_blocks(spark):
+    ship_package(spark)
+    points = spark.range(30_000).selectExpr(
+        "id AS review_id", "'all' AS scope", "array(float(id)) AS embedding", "true AS wanted"
+    )
+    blocks = neighbours._stored_blocks(points, 30_000, 5)
+    sizes = [pickle.loads(block).num_rows for block in blocks.collect()]
+    blocks.unpersist()
+    assert sum(sizes) == 30_000 and max(sizes) < 9000
