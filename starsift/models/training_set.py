@@ -117,6 +117,14 @@ class TrainingSet:
         return np.array(self.total(count))
 
 
+def _task_count(rows: int, fits: int, cores: int) -> int:
+    """Every task sends a gradient per pass, so only many rows justify more tasks than cores."""
+    # More tasks shorten the work of a pass but add to its overhead; the square root balances them.
+    worthwhile = min(math.sqrt(rows * fits / _ROWS_WORTH_A_TASK), cores)
+    tasks = math.ceil(max(worthwhile, rows / _MAX_ROWS_PER_TASK))
+    return tasks if tasks <= cores else tasks + -tasks % cores
+
+
 @contextmanager
 def training_set(
     examples: DataFrame,
@@ -129,9 +137,8 @@ def training_set(
     sizes = dict(examples.groupBy("label").count().collect())
     if not sizes:
         raise ValueError("There are no training rows")
-    rows = sum(sizes.values()) * len(left_out)
-    # More tasks shorten the work of a pass but add to its overhead; the square root balances them.
-    tasks = math.ceil(max(math.sqrt(rows / _ROWS_WORTH_A_TASK), rows / _MAX_ROWS_PER_TASK))
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    tasks = _task_count(sum(sizes.values()), len(left_out), cores)
 
     def pack(batch: pa.RecordBatch) -> pa.RecordBatch:
         features, codes, folds = batch.columns

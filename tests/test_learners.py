@@ -8,10 +8,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from starsift.matrices import BandedMatrix, SharedMatrix, SparseMatrix, compact, of_fit
+from starsift.matrices import BandedMatrix, SharedMatrix, SparseMatrix, compact, of_fit, to_matrix
 from starsift.models import boosting, linear
 from starsift.models.features import Tfidf
-from starsift.models.training_set import Block, TrainingSet, reduce_blocks
+from starsift.models.training_set import Block, TrainingSet, reduce_blocks, training_set
 from starsift.operators.calibration import fit_sigmoids
 from starsift.sources.tables import local_table
 from starsift.workers import ship_package
@@ -141,6 +141,14 @@ def test_words_that_overlap_with_their_pairs_do_not_slow_a_fit(monkeypatch):
     assert np.abs(fast.probabilities(block.features) - expected).mean() < 0.001
 
 
+def test_fits_that_share_their_passes_do_not_multiply_the_tasks(spark):
+    examples = spark.range(20_000).selectExpr("array(float(id)) AS features", "'SPAM' AS label")
+    cores = spark.sparkContext.defaultParallelism
+    with training_set(examples, to_matrix, range(20 * cores)) as data:
+        assert data.blocks.getNumPartitions() <= cores
+        assert data.total(lambda block: (len(block.codes),)) == (20_000,)
+
+
 def greedy_tree(answers, gradients, curvatures, rows, depth) -> np.ndarray:
     """The leaf value of every row, from trying every split at every node."""
 
