@@ -105,3 +105,11 @@ def test_the_exact_search_holds_small_blocks(spark):
     sizes = [pickle.loads(block).num_rows for block in blocks.collect()]
     blocks.unpersist()
     assert sum(sizes) == 30_000 and max(sizes) < 9000
+
+
+def test_the_approximate_search_does_not_shuffle_a_vector_per_visited_cell(spark):
+    points = scattered_points(900, 384)
+    with traffic(spark) as moved:
+        found = neighbours.nearest_neighbours(local_table(spark, points, SCHEMA), 5, 0.96).collect()
+    assert len(found) == 5 * len(points)
+    assert 0 < moved["shuffled"] < 10 * len(points) * 384 * 4
