@@ -24,12 +24,13 @@ NO_FOLD = -1
 
 _ROWS_WORTH_A_TASK = 5000
 _MAX_ROWS_PER_TASK = 200_000
+_MAX_BLOCK_BYTES = 3 * 2**20
 _REDUCE_FAN_IN = 32
 _COLLECTED_SUMMARIES = 5
 
 
 class Block(NamedTuple):
-    """One Arrow batch of training rows: their features, class codes and folds."""
+    """A few megabytes of training rows: their features, class codes and folds."""
 
     features: Matrix
     codes: np.ndarray
@@ -140,10 +141,14 @@ def training_set(
     cores = examples.sparkSession.sparkContext.defaultParallelism
     tasks = _task_count(sum(sizes.values()), len(left_out), cores)
 
-    def pack(batch: pa.RecordBatch) -> pa.RecordBatch:
+    def to_block(batch: pa.RecordBatch) -> Block:
         features, codes, folds = batch.columns
-        block = Block(compact(to_features(features)), codes.to_numpy(), folds.to_numpy())
-        return pa.record_batch({"block": [pickle.dumps(block)]})
+        return Block(compact(to_features(features)), codes.to_numpy(), folds.to_numpy())
+
+    def pack(batch: pa.RecordBatch) -> pa.RecordBatch:
+        rows = math.ceil(batch.num_rows / math.ceil(batch.nbytes / _MAX_BLOCK_BYTES))
+        parts = (batch.slice(start, rows) for start in range(0, batch.num_rows, rows))
+        return pa.record_batch({"block": [pickle.dumps(to_block(part)) for part in parts]})
 
     fold = F.col("fold") if "fold" in examples.columns else F.lit(0)
     columns = examples.select("features", class_code("label").alias("code"), fold.alias("fold"))

@@ -149,6 +149,17 @@ def test_fits_that_share_their_passes_do_not_multiply_the_tasks(spark):
         assert data.total(lambda block: (len(block.codes),)) == (20_000,)
 
 
+def test_wide_rows_are_cached_in_small_blocks(spark):
+    examples = spark.range(5000).selectExpr(
+        "array_repeat(float(id), 384) AS features", "'SPAM' AS label", "id AS fold"
+    )
+    with training_set(examples, to_matrix) as data:
+        blocks = data.blocks.collect()
+    assert max(block.features.nbytes for block in blocks) < 4 * 2**20
+    assert all((block.features == block.folds[:, None]).all() for block in blocks)
+    assert sorted(np.concatenate([block.folds for block in blocks])) == list(range(5000))
+
+
 def greedy_tree(answers, gradients, curvatures, rows, depth) -> np.ndarray:
     """The leaf value of every row, from trying every split at every node."""
 
