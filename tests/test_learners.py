@@ -124,7 +124,8 @@ def test_words_that_overlap_with_their_pairs_do_not_slow_a_fit(monkeypatch):
     drawn = (31 ** random.random((20_000, 20))).astype(int) - 1
     noise = (random.random(20_000) < 0.5) * random.integers(4, size=20_000)
     codes = (drawn.max(axis=1) + noise) % 4
-    block = Block(tfidf.to_matrix(pa.array(np.array(words)[drawn].tolist())), codes, codes * 0)
+    features = tfidf.to_matrix(pa.array(np.array(words)[drawn].tolist()))
+    block = Block(compact(features), codes, codes * 0)
     passes = []
 
     def in_process(data, summarise):
