@@ -76,7 +76,7 @@ def assert_matches_sql(result: DataFrame, data_dir, sql: str) -> None:
 
 @contextmanager
 def traffic(spark: SparkSession) -> Iterator[Counter]:
-    """Once the block has ended, the bytes that its tasks `shuffled` and `returned`."""
+    """Once the block has ended, the bytes that its tasks `read`, `shuffled` and `returned`."""
     (path,) = Path(spark.conf.get("spark.eventLog.dir")).glob("local*")
     events, moved = spark.sparkContext._jsc.sc().listenerBus(), Counter()
     events.waitUntilEmpty()
@@ -87,6 +87,7 @@ def traffic(spark: SparkSession) -> Iterator[Counter]:
         for line in log:
             if line.startswith(b'{"Event":"SparkListenerTaskEnd"') and line.endswith(b"\n"):
                 if metrics := json.loads(line).get("Task Metrics"):
+                    moved["read"] += metrics["Input Metrics"]["Bytes Read"]
                     moved["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
                     moved["returned"] += metrics["Result Size"]
 

@@ -113,3 +113,13 @@ def test_the_approximate_search_does_not_shuffle_a_vector_per_visited_cell(spark
         found = neighbours.nearest_neighbours(local_table(spark, points, SCHEMA), 5, 0.96).collect()
     assert len(found) == 5 * len(points)
     assert 0 < moved["shuffled"] < 10 * len(points) * 384 * 4
+
+
+def test_the_exact_search_reads_the_blocks_only_for_wanted_points(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 200)
+    points = [(*point[:3], point[0] < 20 or None) for point in scattered_points(400, 384)]
+    with traffic(spark) as moved:
+        found = neighbours.nearest_neighbours(local_table(spark, points, SCHEMA), 5).collect()
+    assert_same_rows(found, by_brute_force(points))
+    assert 0 < moved["read"] < 3 * len(points) * 384 * 4
+    assert neighbours.nearest_neighbours(local_table(spark, points[-9:], SCHEMA), 5).isEmpty()
