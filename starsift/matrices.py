@@ -161,11 +161,16 @@ def compact(matrix: Matrix) -> Matrix:
     return BandedMatrix.of(SparseMatrix(*narrow, shape))
 
 
+def matrix_view(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A non-empty Arrow column of equally long lists as a read-only matrix of its own type."""
+    if isinstance(vectors, pa.ChunkedArray):
+        vectors = vectors.chunk(0) if vectors.num_chunks == 1 else vectors.combine_chunks()
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+
+
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty Arrow column of equally long lists as a matrix of doubles."""
-    if isinstance(vectors, pa.ChunkedArray):
-        vectors = vectors.combine_chunks()
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1).astype(np.float64)
+    return matrix_view(vectors).astype(np.float64)
 
 
 def to_lists(matrix: np.ndarray) -> pa.ListArray:

@@ -30,7 +30,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from starsift.functions.draws import draw_below, draw_fraction, shuffle_key
 from starsift.functions.vectors import divided, vector_sum
-from starsift.matrices import to_matrix
+from starsift.matrices import matrix_view, to_matrix
 from starsift.operators.ordering import top_per_group
 from starsift.operators.sampling import per_stratum
 from starsift.sources.scratch import checkpoint
@@ -44,7 +44,7 @@ BLOCK_ROWS = 32_768
 AUDIT_ROWS = 400
 MAX_CENTRE_BYTES = 512 * 2**20
 
-# The exact search holds two whole blocks in double precision, so it cuts them this much finer.
+# The exact search compares two whole blocks at a time, so it cuts them this much finer.
 _EXACT_CUTS = 4
 _SAMPLE_PER_CELL = 256
 _SEED_DRAWS_PER_CELL = 16
@@ -152,43 +152,73 @@ class _Cells:
         return list_cells("scope", "embedding", F.lit(count))
 
 
-def _close_pairs(queries: np.ndarray, targets: np.ndarray, count: int) -> Iterator[tuple]:
-    """Row numbers of queries and targets that include each query's `count` closest targets.
+def _extended(vectors: np.ndarray, origin: np.ndarray, scale: float) -> np.ndarray:
+    """Moved and scaled vectors in single precision, each followed by its squared length and 1."""
+    extended = np.ones((len(vectors), vectors.shape[1] + 2), np.float32)
+    for part in _slices(len(vectors)):
+        extended[part, :-2] = (vectors[part] - origin) / scale
+    extended[:, -2] = np.einsum("ij,ij->i", extended[:, :-2], extended[:, :-2])
+    return extended
+
+
+def _close_pairs(
+    queries: np.ndarray, targets: np.ndarray, count: int, reach: np.ndarray
+) -> Iterator[tuple]:
+    """Row numbers of queries and targets that include each query's `count` closest within `reach`.
 
     A single-precision product estimates all distances, and whatever it cannot rule out within its
     rounding error is kept. The minima of a few stripes of targets bound the last wanted distance.
     """
-    origin = np.median(targets[:_STRIPES], axis=0)
-    scale = max(np.abs(side - origin).max() for side in (queries, targets)) or 1.0
-    queries, targets = (((side - origin) / scale).astype(np.float32) for side in (queries, targets))
+    origin = np.median(targets[:_STRIPES].astype(np.float64), axis=0)
+    ends = [end(side, axis=0) for side in (queries, targets) for end in (np.min, np.max)]
+    scale = np.abs(ends - origin).max() or 1.0
     precision = np.finfo(np.float32)
-    error = 8 * (targets.shape[1] + 4) * precision.eps
-    stripes = min(len(targets), max(_STRIPES, count))
+    error = 10 * (targets.shape[1] + 4) * precision.eps
+    targets, stripes = _extended(targets, origin, scale), min(len(targets), max(_STRIPES, count))
+    estimates = np.empty((min(len(queries), _SLICE_ROWS), len(targets)), np.float32)
     for part in _slices(len(queries)):
-        squared = _squared_distances(queries[part], targets)
+        own = _extended(queries[part], origin, scale)
+        factors = np.column_stack([-2 * own[:, :-2], own[:, -1], own[:, -2]])
+        squared = np.matmul(factors, targets.T, out=estimates[: len(own)])
         striped = squared[:, : len(targets) // stripes * stripes].reshape(len(squared), -1, stripes)
         bound = np.sort(striped.min(axis=1))[:, min(count, stripes) - 1]
-        bound += error * (np.abs(bound) + np.square(queries[part]).sum(axis=1)) + precision.tiny
+        bound = np.minimum(bound, np.square(reach[part] / scale)).astype(np.float32)
+        bound += error * (np.abs(bound) + own[:, -2]) + precision.tiny
         rows, columns = np.divmod(np.flatnonzero(squared <= bound[:, None]), len(targets))
         yield rows + part.start, columns
 
 
-def _compare_blocks(seekers: pa.Table, members: pa.Table, count: int) -> pa.Table:
-    """The `count` closest other members of every seeker, by directly measured distances."""
+def _reach(query_ids: np.ndarray, closest: pa.Table, count: int) -> np.ndarray:
+    """How far each query's last of `count` neighbours is in a result of `_keep_closest`."""
+    ids = closest["review_id"].to_numpy()
+    start, end = (ids.searchsorted(query_ids, side) for side in ("left", "right"))
+    distances = np.append(closest["distance"].to_numpy(), np.inf)
+    return distances[np.where(end - start == count, end - 1, -1)]
+
+
+def _compare_blocks(
+    seekers: pa.Table, members: pa.Table, count: int, closest: pa.Table | None = None
+) -> pa.Table:
+    """The `count` closest other members of every seeker, by directly measured distances.
+
+    Members that lie beyond all of a seeker's `closest` so far may be left out.
+    """
     if not seekers.num_rows or not members.num_rows:
         return _CANDIDATES.empty_table()
-    queries, targets = to_matrix(seekers["embedding"]), to_matrix(members["embedding"])
+    queries, targets = matrix_view(seekers["embedding"]), matrix_view(members["embedding"])
     query_ids, target_ids = seekers["review_id"].to_numpy(), members["review_id"].to_numpy()
+    reach = _reach(query_ids, closest, count) if closest else np.full(len(queries), np.inf)
     found = []
-    for rows, columns in _close_pairs(queries, targets, count + 1):
+    for rows, columns in _close_pairs(queries, targets, count + 1, reach):
         others = query_ids[rows] != target_ids[columns]
         rows, columns = rows[others], columns[others]
         distances = np.empty(len(rows))
         for part in _slices(len(rows)):
-            distances[part] = np.linalg.norm(queries[rows[part]] - targets[columns[part]], axis=1)
+            gaps = np.subtract(queries[rows[part]], targets[columns[part]], dtype=np.float64)
+            distances[part] = np.linalg.norm(gaps, axis=1)
         order = np.lexsort((target_ids[columns], distances, rows))
-        closest = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < count]
-        found.append((rows[closest], target_ids[columns[closest]], distances[closest]))
+        kept = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < count]
+        found.append((rows[kept], target_ids[columns[kept]], distances[kept]))
     rows, neighbour_ids, distances = map(np.concatenate, zip(*found, strict=True))
     return (
         seekers.select(["review_id", "scope", "cell_rank"])
@@ -289,12 +319,17 @@ def _possible_neighbours(points: DataFrame, count: int) -> DataFrame:
 def _mark_first_copies(block: pa.Table, count: int) -> pa.Table:
     """Mark as `eligible` what `_possible_neighbours` leaves of one block."""
     block = block.sort_by([("vector_hash", "ascending"), ("review_id", "ascending")])
-    vectors, places = to_matrix(block["embedding"]), np.arange(block.num_rows)
+    vectors, places = matrix_view(block["embedding"]), np.arange(block.num_rows)
     is_new = np.append(True, (vectors[1:] != vectors[:-1]).any(axis=1))
     eligible = places - np.maximum.accumulate(places * is_new) <= count
     return block.append_column("eligible", pa.array(eligible))
 
 
+def _eligible(block: pa.Table) -> pa.Table:
+    """The `eligible` rows of a block, which is not copied if that is all of them."""
+    return block if pc.all(block["eligible"]).as_py() else block.filter(block["eligible"])
+
+
 def _stored_blocks(points: DataFrame, size: int, count: int) -> RDD:
     """The `size` points of a scope as pickled Arrow tables on disk, one per partition."""
 
@@ -323,9 +358,8 @@ def _search_exactly(points: DataFrame, count: int) -> DataFrame:
         closest, seekers = _CANDIDATES.empty_table(), None
         for own, other in pairs:
             if seekers is None:
-                seekers = pickle.loads(own).filter(pc.field("wanted"))
-            block = pickle.loads(other)
-            found = _compare_blocks(seekers, block.filter(block["eligible"]), count)
+                seekers = pickle.loads(own)
+            found = _compare_blocks(seekers, _eligible(pickle.loads(other)), count, closest)
             closest = _keep_closest([closest, found], count)
         return zip(*closest.to_pydict().values(), strict=True)
 

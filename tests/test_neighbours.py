@@ -1,12 +1,14 @@
 import pickle
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from starsift.matrices import to_lists
 from starsift.operators import neighbours
 from starsift.sources.tables import local_table
 from starsift.workers import ship_package
-from tests.support import assert_same_rows, traffic
+from tests.support import assert_same_rows, traffic, with_peak_bytes
 
 SCHEMA = "review_id long, scope string, embedding array<float>, wanted boolean"
 
@@ -123,3 +125,30 @@ def test_the_exact_search_reads_the_blocks_only_for_wanted_points(spark, monkeyp
     assert_same_rows(found, by_brute_force(points))
     assert 0 < moved["read"] < 3 * len(points) * 384 * 4
     assert neighbours.nearest_neighbours(local_table(spark, points[-9:], SCHEMA), 5).isEmpty()
+
+
+def block_of(vectors: np.ndarray, first_id: int = 0) -> pa.Table:
+    return pa.table(
+        {
+            "review_id": first_id + np.arange(len(vectors)),
+            "scope": ["all"] * len(vectors),
+            "cell_rank": np.zeros(len(vectors), np.int32),
+            "embedding": to_lists(vectors.astype(np.float32)),
+        }
+    )
+
+
+def test_comparing_full_blocks_makes_no_copies_in_double_precision():
+    block = block_of(np.random.default_rng(2).normal(size=(8192, 384)))
+    found, peak = with_peak_bytes(neighbours._compare_blocks, block, block, 5)
+    assert found.num_rows == 5 * block.num_rows
+    assert peak < 4 * block.nbytes
+
+
+def test_a_later_block_yields_ties_but_nothing_beyond_the_closest_so_far():
+    seeker, earlier = block_of(np.zeros((1, 5))), block_of(np.eye(5), 100)
+    closest = neighbours._keep_closest([neighbours._compare_blocks(seeker, earlier, 5)], 5)
+    later = block_of(np.diag([3, 1, 0.5, 2, 4]), 10)
+    found = neighbours._compare_blocks(seeker, later, 5, closest)
+    assert found["neighbour_id"].to_pylist() == [12, 11]
+    assert neighbours._compare_blocks(seeker, later, 5, closest[:4]).num_rows == 5
