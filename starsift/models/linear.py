@@ -20,6 +20,9 @@ _CORRELATED_FEATURES = 768
 # With fewer rows per feature the penalty settles overlapping features quickly by itself.
 _ROWS_PER_FEATURE_FOR_OVERLAPS = 5
 _REMEMBERED_STEPS = 10
+# Remembering more steps saves passes, which pays once a pass takes far longer than weighing them.
+_ROWS_FOR_LONG_MEMORY = 400_000
+_LONG_MEMORY_STEPS = 40
 _RELATIVE_TOLERANCE = 1e-6
 _SMALLEST_STEP = 1e-12
 _UNREACHABLE = 1e4
@@ -154,7 +157,8 @@ def minimise(
     size, precondition = _preconditioner(data, curvatures)
     weights = np.zeros((size, outputs))
     value, gradient = evaluate(weights)
-    steps = deque(maxlen=_REMEMBERED_STEPS)
+    has_slow_passes = data.class_sizes.sum() >= _ROWS_FOR_LONG_MEMORY
+    steps = deque(maxlen=_LONG_MEMORY_STEPS if has_slow_passes else _REMEMBERED_STEPS)
     for _ in range(max_iterations):
         direction = _search_direction(gradient, steps, precondition)
         expected_gain = -_dot(gradient, direction)

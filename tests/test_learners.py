@@ -142,6 +142,24 @@ def test_words_that_overlap_with_their_pairs_do_not_slow_a_fit(monkeypatch):
     assert np.abs(fast.probabilities(block.features) - expected).mean() < 0.001
 
 
+def test_a_fit_on_many_rows_remembers_more_steps_and_saves_passes(monkeypatch):
+    random = np.random.default_rng(13)
+    features = (random.normal(size=(1000, 20)) * 0.7 ** np.arange(20)) @ random.random((20, 20))
+    codes = (features @ random.normal(size=(20, 4)) + random.gumbel(size=(1000, 4))).argmax(axis=1)
+    block, copies, passes = Block(features, codes, codes * 0), 500, []
+
+    def over_copies(data, summarise):
+        passes.append(data.class_sizes.sum())
+        return tuple(copies * part for part in summarise(block))
+
+    monkeypatch.setattr(TrainingSet, "total", over_copies)
+    monkeypatch.setattr(linear, "_CORRELATED_FEATURES", 2)
+    (slow,) = linear.fit_logistic(TrainingSet(None, np.bincount(codes)))
+    (fast,) = linear.fit_logistic(TrainingSet(None, copies * np.bincount(codes)))
+    assert passes.count(copies * len(codes)) < 0.75 * passes.count(len(codes))
+    assert np.abs(fast.probabilities(features) - slow.probabilities(features)).mean() < 0.01
+
+
 def test_fits_that_share_their_passes_do_not_multiply_the_tasks(spark):
     examples = spark.range(20_000).selectExpr("array(float(id)) AS features", "'SPAM' AS label")
     cores = spark.sparkContext.defaultParallelism
