@@ -33,6 +33,7 @@ TILE_ENTRIES = 2_000_000
 TILE_WORDS = 100_000
 
 _RIDGE = 1e-12
+_WORDS_AT_A_TIME = 4096
 _SUMS = pa.schema({"word": pa.string(), "vector": pa.list_(pa.float64())})
 
 
@@ -104,20 +105,35 @@ def _inverse_gram(vectors: DataFrame, power: float) -> np.ndarray:
     return (axes * (np.abs(spectrum) + _RIDGE * spectrum.max()) ** power) @ axes.T
 
 
+def _tile_sums(entries: pa.Table, contexts: pa.Table, whitening: np.ndarray) -> pa.Table:
+    """Each word's weighted sum of its contexts' whitened vectors, within one tile.
+
+    Both steps take a few words at a time, so that only the whitened vectors are held as a copy.
+    """
+    if not entries.num_rows:
+        return _SUMS.empty_table()
+    whitened = np.empty((contexts.num_rows, DIMENSIONS), order="F")
+    for start in range(0, contexts.num_rows, _WORDS_AT_A_TIME):
+        part = slice(start, start + _WORDS_AT_A_TIME)
+        whitened[part] = to_matrix(contexts["vector"][part]) @ whitening
+    owners, strengths = entries["word"].unique(), entries["strength"].to_numpy()
+    rows = pc.index_in(entries["word"], owners).to_numpy()
+    columns = pc.index_in(entries["context"], contexts["word"]).to_numpy()
+    order, starts = np.argsort(rows), np.arange(0, len(owners), _WORDS_AT_A_TIME, rows.dtype)
+    parts, sums = np.split(order, rows.searchsorted(starts[1:], sorter=order)), []
+    for start, own in zip(starts, parts, strict=True):
+        shape = (min(_WORDS_AT_A_TIME, len(owners) - start), contexts.num_rows)
+        band = SparseMatrix(rows[own] - start, columns[own], strengths[own], shape)
+        sums.append(to_lists(band @ whitened))
+    return pa.table({"word": owners, "vector": pa.chunked_array(sums)})
+
+
 def _multiply(matrix: DataFrame, vectors: DataFrame, tiles: int) -> DataFrame:
     """One pass: each word's sum of its contexts' orthonormalised vectors, a tile at a time."""
     whitening = _inverse_gram(vectors, -1 / 2)
 
     def product(entries: pa.Table, contexts: pa.Table) -> pa.Table:
-        if not entries.num_rows:
-            return _SUMS.empty_table()
-        owners = entries["word"].combine_chunks().dictionary_encode()
-        rows, strengths = owners.indices.to_numpy(), entries["strength"].to_numpy()
-        columns = pc.index_in(entries["context"], contexts["word"]).to_numpy()
-        order, shape = np.argsort(rows), (len(owners.dictionary), contexts.num_rows)
-        tile = SparseMatrix(rows[order], columns[order], strengths[order], shape)
-        sums = tile @ (to_matrix(contexts["vector"]) @ whitening)
-        return pa.table({"word": owners.dictionary, "vector": to_lists(sums)})
+        return _tile_sums(entries, contexts, whitening)
 
     tiled = matrix.withColumns({"i": draw_below(tiles, "word"), "j": draw_below(tiles, "context")})
     every_tile = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(tiles - 1)))
